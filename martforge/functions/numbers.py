@@ -16,6 +16,16 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
 
 
+def cents(amount: str) -> str:
+    """SQL for an amount as a whole number of cents, which Spark sums about twice as fast as a decimal."""
+    return f"CAST({amount} * 100 AS BIGINT)"
+
+
+def from_cents(number: str) -> Column:
+    """The exact amount of a SQL expression in cents."""
+    return F.expr(f"CAST(({number}) * 0.01 AS {AMOUNT})")
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
@@ -44,7 +54,8 @@ def exact_cast(value: Column, source: DataType, target: DataType) -> Column:
         return F.when(converted.try_cast(source) == value, converted)
     if isinstance(target, DecimalType) and isinstance(source, StringType):
         finest = DecimalType(38, 38 - target.precision + target.scale)
-        return F.when(converted == value.try_cast(finest), converted)
+        may_lose_digits = value.rlike(rf"\.[0-9]{{{target.scale + 1}}}|[eE]")
+        return F.when(~may_lose_digits | (converted == value.try_cast(finest)), value).try_cast(target)
     return converted
 
 

@@ -1,25 +1,24 @@
 """Strict reading of JSON text with ``from_json``.
 
-On its own, ``from_json`` reads "5" and 5 into the same string, ignores whatever follows the first
-value, and loses a whole list over one element of the wrong kind. The variant type tells kinds apart, but
-reorders keys and rejects repeated ones. So every string literal first gets a mark after its opening
-quote. Values are then read as text, one level at a time, and the first character of such a *marked value*
-gives its kind: the mark for a string, a bracket for a list or an object, and so on.
+On its own, ``from_json`` reads "5" and 5 into the same string, ignores whatever follows the first value, and
+loses a whole list over one element of the wrong kind. The variant type tells kinds apart, but reorders keys
+and rejects repeated ones. So every string literal first gets a mark after its opening quote, and scalars and
+list elements are read as text. The first character of such a *marked value* gives its kind: the mark for a
+string, a bracket for a list or an object, and so on.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from martforge.functions.names import quoted
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 MARK = "s"
+ANY_FIELDS = MapType(StringType(), StringType())
 
 # What follows the opening quote of a string literal; possessive, so that matching takes linear time.
 _LITERAL_REST = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ANY_FIELDS = "map<string,string>"
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -27,31 +26,36 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _fields_schema(names: Sequence[str] | None) -> str:
-    if names is None:
-        return _ANY_FIELDS
-    return "struct<" + ",".join(["end:string", *(f"{quoted(MARK + name)}:string" for name in names)]) + ">"
-
-
-def parse_object(text: Column, names: Sequence[str] | None = None) -> Column:
+def parse_object(text: Column, shape: StructType | MapType) -> Column:
     """The fields of ``text`` if it is exactly one valid JSON object, otherwise null.
 
-    With ``names`` only those fields are read, for ``field``; without, all of them, for ``entries``.
+    A struct ``shape`` names the fields to read with ``field``; ``ANY_FIELDS`` reads all, for ``entries``. A
+    field declared as a list, map or struct is null if it is of another kind.
     """
-    marked = F.regexp_replace(text, '"' + _LITERAL_REST, f'"{MARK}$1')
-    # The closing object has an unmarked name, which no input can imitate. Reaching it as the second
-    # element proves that the text held one value and nothing after it.
-    pair = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"end":1}]')), f"array<{_fields_schema(names)}>", _STRICT)
-    return using(pair, lambda both: F.when(F.get(both, 1)["end"].isNotNull(), both[0]))
 
+    def checked(parsed: Column) -> Column:
+        # Spark carries on after an error within a field, be it a wrong kind or broken syntax. Only in that
+        # rare case is the text parsed again, to tell which it was.
+        is_sound = parsed["flawed"].isNull() | is_object(text)
+        return F.when(F.get(parsed["pair"], 1)["end"].isNotNull() & is_sound, parsed["pair"][0])
+
+    return using(_parse_pair(text, _marked_type(shape)), checked)
 
-def as_object(value: Column, names: Sequence[str] | None = None) -> Column:
-    """The fields of a marked value that is an object, as ``parse_object`` gives them; otherwise null."""
-    return F.when(value.startswith("{"), F.from_json(value, _fields_schema(names)))
+
+def is_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one valid JSON object."""
+    pair = _parse_pair(text, StructType([]))["pair"]
+    return using(pair, lambda both: F.get(both, 0).isNotNull() & F.get(both, 1)["end"].isNotNull())
+
+
+def parse_nested(value: Column, shape: DataType) -> Column:
+    """A marked value that is itself a list or an object, read in that ``shape``; null if it is of another kind."""
+    opening = "[" if isinstance(shape, ArrayType) else "{"
+    return F.when(value.startswith(opening), F.from_json(value, _marked_type(shape)))
 
 
 def field(fields: Column, name: str) -> Column:
-    """The marked value of a named field. If the name occurs twice, its last value counts."""
+    """A named field of a parsed object. If the name occurs twice, its last value counts."""
     return fields[MARK + name]
 
 
@@ -68,25 +72,19 @@ def entries(fields: Column, convert: Callable[[Column], Column]) -> Column:
         def last_pair(name: Column) -> Column:
             return pair(name, F.element_at(values, -F.array_position(F.reverse(names), name).cast("int")))
 
-        return F.when(F.size(distinct) == F.size(names), F.zip_with(names, values, pair)).otherwise(
-            F.transform(distinct, last_pair)
-        )
+        has_repeats = F.size(distinct) < F.size(names)
+        return F.when(has_repeats, F.transform(distinct, last_pair)).otherwise(F.zip_with(names, values, pair))
 
     return using(fields, pairs)
 
 
-def as_list(value: Column) -> Column:
-    """The marked elements of a marked value that is a list; otherwise null."""
-    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
-
-
 def as_string(value: Column) -> Column:
     """The decoded text of a marked value that is a string; otherwise null."""
     return F.when(value.startswith(MARK), F.substr(value, F.lit(len(MARK) + 1)))
 
 
 def as_text(value: Column) -> Column:
-    """A string's decoded text, or the compact JSON of any other value; a null stays null."""
+    """A string's decoded text, or the compact JSON of any other marked value; a null stays null."""
     return F.coalesce(as_string(value), F.regexp_replace(value, f'"{MARK}{_LITERAL_REST}', '"$1'))
 
 
@@ -100,3 +98,24 @@ def kind_of(value: Column) -> Column:
         .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
+
+
+def _marked_type(shape: DataType) -> DataType:
+    if isinstance(shape, StructType):
+        return StructType([StructField(MARK + part.name, _marked_type(part.dataType)) for part in shape])
+    if isinstance(shape, ArrayType):
+        return ArrayType(StringType())
+    return ANY_FIELDS if isinstance(shape, MapType) else StringType()
+
+
+def _parse_pair(text: Column, element: StructType | MapType) -> Column:
+    """Parse the marked text as the first of two list elements.
+
+    The second has an unmarked name, which no input can imitate. Reaching it in second place proves that the
+    text held one value and nothing after it.
+    """
+    if isinstance(element, StructType):
+        element = StructType([*element, StructField("end", StringType())])
+    schema = StructType([StructField("pair", ArrayType(element)), StructField("flawed", StringType())])
+    marked = F.regexp_replace(text, '"' + _LITERAL_REST, f'"{MARK}$1')
+    return F.from_json(F.concat(F.lit('{"pair":['), marked, F.lit(',{"end":1}]}')), schema, _OPTIONS)

@@ -9,6 +9,7 @@ from martforge.functions.text import drop_nul
 from martforge.functions.times import to_utc
 from martforge.marts.layers import OWNER, Fact, Layer, MartFamily
 from martforge.marts.transactions import VALID_STATUS, Transactions
+from martforge.operators.joins import join_totals
 from martforge.sources.schemas import SOLD_AT, TRANSACTION_ID
 
 # Codes of the point-of-sale system.
@@ -64,7 +65,7 @@ def compliment_facts(transactions: Transactions) -> DataFrame:
     """One row per authorised order that has at least one compliment promotion."""
     promos = compliment_promos(transactions.children("transaction_has_promo"))
     values = promos.groupBy(TRANSACTION_ID).agg(first_promo_value())
-    return as_compliments(authorised_orders(transactions.headers).join(values, TRANSACTION_ID))
+    return as_compliments(join_totals(authorised_orders(transactions.headers), values, TRANSACTION_ID, "inner"))
 
 
 def _control_totals(_: Layer) -> list[Column]:

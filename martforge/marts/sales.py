@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.numbers import AMOUNT, TOTAL
+from martforge.functions.numbers import TOTAL, cents, from_cents, or_zero
 from martforge.marts.layers import OWNER, Fact, Layer, MartFamily, Rollup, month_and_year, regrain
 from martforge.marts.transactions import CASH_METHOD, LINE_ID, Transactions, is_refund, valid_sales
+from martforge.operators.joins import join_totals
 from martforge.periods import Grain
 from martforge.sources.schemas import SOLD_AT, TRANSACTION_ID
 
@@ -29,13 +30,13 @@ MEASURES = tuple(_CONTRIBUTIONS)
 
 
 def costed_lines(transactions: Transactions) -> DataFrame:
-    """Each line with its ``product`` quantity, ``gross_sales`` and the costs ``hpp_product`` and ``hpp_addon``.
+    """Each line with its ``product`` quantity and, in cents, ``gross_sales``, ``hpp_product`` and ``hpp_addon``.
 
-    Add-ons are summed per line first, so they never multiply it; the line's quantity is no factor in them.
+    Add-ons are summed per line first, so they never multiply it; the line's quantity is no factor in their cost.
     """
     addon_cost = (
-        "transaction_addon_detail_harga_modal"
-        " * (CAST(transaction_addon_detail_quantity AS BIGINT) * transaction_addon_detail_quantity_bahan)"
+        f"{cents('transaction_addon_detail_harga_modal')}"
+        " * transaction_addon_detail_quantity * transaction_addon_detail_quantity_bahan"
     )
     addons = transactions.children("transaction_addon_detail")
     return (
@@ -45,8 +46,8 @@ def costed_lines(transactions: Transactions) -> DataFrame:
             TRANSACTION_ID,
             "m_item_id_item",
             "transaction_detail_jumlah AS product",
-            "transaction_detail_total_price AS gross_sales",
-            "transaction_detail_price_modal * transaction_detail_jumlah AS hpp_product",
+            f"{cents('transaction_detail_total_price')} AS gross_sales",
+            f"{cents('transaction_detail_price_modal')} * transaction_detail_jumlah AS hpp_product",
             "hpp_addon",
         )
     )
@@ -59,17 +60,18 @@ def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
-    """Per transaction: its fees, the amount tendered, how many payments have one, and the first one's method."""
+    """Per transaction: fees and amount tendered in cents, how many payments have an amount, and the first's method."""
     return payments.groupBy(TRANSACTION_ID).agg(
-        F.sum("transaction_has_payment_method_mdr").alias("mdr"),
-        F.sum("transaction_has_payment_method_value").alias("tendered"),
+        F.expr(f"sum({cents('transaction_has_payment_method_mdr')}) AS mdr"),
+        F.expr(f"sum({cents('transaction_has_payment_method_value')}) AS tendered"),
         F.count("transaction_has_payment_method_value").alias("tenders"),
         F.min_by("payment_method_id_payment_method", "payment_id").alias("first_method"),
     )
 
 
 def commission_totals(commissions: DataFrame) -> DataFrame:
-    return commissions.groupBy(TRANSACTION_ID).agg(F.sum("commission_total_nominal").alias("commission"))
+    """Each transaction's ``commission`` in cents, whether or not it is earned."""
+    return commissions.groupBy(TRANSACTION_ID).agg(F.expr(f"sum({cents('commission_total_nominal')}) AS commission"))
 
 
 def earns_commission() -> Column:
@@ -89,36 +91,36 @@ def sales_facts(transactions: Transactions) -> DataFrame:
     Each child table is reduced to one row per transaction before it is joined. Children therefore never
     multiply each other, all joins share one partitioning, and no transaction's size can skew them.
     """
+    sales = valid_sales(transactions.headers).withColumns({"earns": earns_commission(), "counts": is_countable()})
+    for totals in (
+        line_totals(costed_lines(transactions)),
+        payment_totals(transactions.children("transaction_has_payment_method")),
+        commission_totals(transactions.children("transaction_commission")),
+    ):
+        sales = join_totals(sales, totals, TRANSACTION_ID)
 
-    def amount(sql: str, name: str) -> Column:
-        return F.expr(f"CAST(coalesce({sql}, 0) AS {AMOUNT}) AS {name}")
+    def amount(in_cents: str) -> Column:
+        return from_cents(f"coalesce({in_cents}, 0)")
 
     # If the first payment is cash, the change comes off every payment, and unknown change leaves nothing paid.
-    paid = f"if(first_method = {CASH_METHOD}, tendered - tenders * transaction_kembalian, tendered)"
-    return (
-        valid_sales(transactions.headers)
-        .withColumns({"is_refund": is_refund(), "earns": earns_commission(), "counts": is_countable()})
-        .join(line_totals(costed_lines(transactions)), TRANSACTION_ID, "left")
-        .join(payment_totals(transactions.children("transaction_has_payment_method")), TRANSACTION_ID, "left")
-        .join(commission_totals(transactions.children("transaction_commission")), TRANSACTION_ID, "left")
-        .select(
-            TRANSACTION_ID,
-            *OWNER,
-            "is_refund",
-            F.expr(f"{SOLD_AT} AS datetime"),
-            F.expr(f"to_date({SOLD_AT}) AS date"),
-            amount("transaction_total", "sales_value"),
-            amount(paid, "payment_value"),
-            amount("gross_sales", "gross_sales"),
-            amount("transaction_refund", "refund"),
-            F.expr(f"coalesce(transaction_type, {UNKNOWN_ORDER_TYPE}) AS order_type"),
-            F.expr("coalesce(product, 0) AS product"),
-            amount("hpp_product", "hpp_product"),
-            amount("hpp_addon", "hpp_addon"),
-            amount("mdr", "mdr"),
-            amount("if(earns, commission, NULL)", "commission"),
-            F.expr("CAST(counts AS INT) AS count_transaction"),
-        )
+    paid = f"if(first_method = {CASH_METHOD}, tendered - tenders * {cents('transaction_kembalian')}, tendered)"
+    return sales.select(
+        TRANSACTION_ID,
+        *OWNER,
+        is_refund().alias("is_refund"),
+        F.col(SOLD_AT).alias("datetime"),
+        F.to_date(SOLD_AT).alias("date"),
+        or_zero("transaction_total").alias("sales_value"),
+        amount(paid).alias("payment_value"),
+        amount("gross_sales").alias("gross_sales"),
+        or_zero("transaction_refund").alias("refund"),
+        F.coalesce("transaction_type", F.lit(UNKNOWN_ORDER_TYPE)).alias("order_type"),
+        or_zero("product").alias("product"),
+        amount("hpp_product").alias("hpp_product"),
+        amount("hpp_addon").alias("hpp_addon"),
+        amount("mdr").alias("mdr"),
+        amount("if(earns, commission, NULL)").alias("commission"),
+        F.col("counts").cast("int").alias("count_transaction"),
     )
 
 

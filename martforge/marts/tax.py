@@ -2,17 +2,18 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from martforge.functions import strict_json
-from martforge.functions.numbers import AMOUNT, TOTAL, or_zero
+from martforge.functions.numbers import TOTAL, cents, from_cents
 from martforge.functions.text import flatten
 from martforge.marts.layers import OWNER, Fact, Layer, MartFamily, Rollup, month_and_year, regrain
 from martforge.marts.transactions import LINE_ID, Transactions, is_sale
+from martforge.operators.joins import join_totals
 from martforge.periods import Grain
 from martforge.sources.schemas import SOLD_AT, TRANSACTION_ID
 
 MEASURES = ("transaction_value", "tax_value", "tax_product")
-DEFAULT_BASE_TYPE = 1
 
 # What a sale needs in order to be taxable. A null fails each of them.
 HAS_REAL_TIME = f"{SOLD_AT} > TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -25,29 +26,32 @@ def taxable_sales(headers: DataFrame) -> DataFrame:
 
 
 def base_type(type_detail: Column) -> Column:
-    """The top-level ``tax_base_type`` of a JSON text if it is a positive integer, quoted or not; else the default."""
-    fields = strict_json.parse_object(type_detail, ["tax_base_type"])
-    digits = F.regexp_extract(strict_json.field(fields, "tax_base_type"), rf"\A{strict_json.MARK}?0*([1-9][0-9]*)\z", 1)
-    return F.coalesce(digits.try_cast("bigint"), F.lit(DEFAULT_BASE_TYPE))
+    """The top-level ``tax_base_type`` of a JSON text if it is a positive integer, quoted or not; otherwise 1."""
+    fields = strict_json.parse_object(type_detail, StructType([StructField("tax_base_type", StringType())]))
+    stated = strict_json.field(fields, "tax_base_type")
+    # The leading zero makes "no digits" a number too; a cast that fails costs an exception per row.
+    number = F.concat(F.lit("0"), F.regexp_extract(stated, rf"\A{strict_json.MARK}?([0-9]+)\z", 1))
+    return F.greatest(number.try_cast("bigint"), F.lit(1))
 
 
 def line_taxes(transactions: Transactions) -> DataFrame:
-    """Per transaction with lines: how they are marked, and the taxes that they carry.
+    """Per transaction with lines: how they are marked, and the taxes that they carry, in cents.
 
     An extension row marks a line as taxed by line, and the line with the lowest id decides ``by_line`` for
     the whole sale. ``line_tax`` and ``product_tax`` count a line once per extension row, as the report
     always has; ``line_tax_once`` counts each line once.
     """
     marks = transactions.children("transaction_detail_extend").groupBy(LINE_ID).agg(F.count("*").alias("marks"))
+    line_tax, product_tax = cents("transaction_detail_total_pajak_produk"), cents("transaction_detail_pajak_produk")
     return (
         transactions.children("transaction_detail")
         .join(marks, LINE_ID, "left")
         .groupBy(TRANSACTION_ID)
         .agg(
             F.expr(f"min_by(marks IS NOT NULL, {LINE_ID}) AS by_line"),
-            F.expr("sum(transaction_detail_total_pajak_produk * coalesce(marks, 1)) AS line_tax"),
-            F.expr("sum(transaction_detail_pajak_produk * coalesce(marks, 1)) AS product_tax"),
-            F.expr("sum(transaction_detail_total_pajak_produk) AS line_tax_once"),
+            F.expr(f"sum({line_tax} * coalesce(marks, 1)) AS line_tax"),
+            F.expr(f"sum({product_tax} * coalesce(marks, 1)) AS product_tax"),
+            F.expr(f"sum({line_tax}) AS line_tax_once"),
             F.expr("count(*) AS line_count"),
             F.expr("count(marks) AS marked_lines"),
         )
@@ -56,26 +60,22 @@ def line_taxes(transactions: Transactions) -> DataFrame:
 
 def reported_tax() -> Column:
     """The tax of a header joined to its ``line_taxes``: that of its lines if it is taxed by line, else its own."""
-    return F.expr(f"CAST(if(by_line, line_tax, transaction_tax_nominal) AS {AMOUNT})")
+    return F.when(F.col("by_line"), from_cents("line_tax")).otherwise(F.col("transaction_tax_nominal"))
 
 
 def tax_facts(transactions: Transactions) -> DataFrame:
     """One row per taxable sale, with its tax base type and its header or line tax."""
-    return (
-        taxable_sales(transactions.headers)
-        .withColumn("base_type", base_type(F.col("transaction_type_detail")))
-        .join(line_taxes(transactions), TRANSACTION_ID, "left")
-        .select(
-            TRANSACTION_ID,
-            *OWNER,
-            F.col(SOLD_AT).alias("datetime"),
-            F.to_date(SOLD_AT).alias("date"),
-            flatten(F.col("transaction_no_nota")).alias("no_nota"),
-            F.col("transaction_total").alias("transaction_value"),
-            "base_type",
-            reported_tax().alias("tax_value"),
-            or_zero("product_tax").cast(AMOUNT).alias("tax_product"),
-        )
+    sales = taxable_sales(transactions.headers).withColumn("base_type", base_type(F.col("transaction_type_detail")))
+    return join_totals(sales, line_taxes(transactions), TRANSACTION_ID).select(
+        TRANSACTION_ID,
+        *OWNER,
+        F.col(SOLD_AT).alias("datetime"),
+        F.to_date(SOLD_AT).alias("date"),
+        flatten(F.col("transaction_no_nota")).alias("no_nota"),
+        F.col("transaction_total").alias("transaction_value"),
+        "base_type",
+        reported_tax().alias("tax_value"),
+        from_cents("coalesce(product_tax, 0)").alias("tax_product"),
     )
 
 

@@ -1,67 +1,57 @@
 """The probability that a sale is refunded, from what is known when it is rung up.
 
-A logistic regression over hashed features: the model's size is fixed however many merchants and cashiers
-there are, and one that was never seen needs no special case.
+A sale's refund rate is the product of one factor per feature. Each factor compares the refunds seen with its
+value to those that the earlier features expected, and is pulled towards 1 where the evidence is thin. The
+model is thus a table that aggregation learns and joins apply, so it can hold any number of cashiers, and a
+value that was never seen simply has no effect.
 """
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.marts.transactions import is_refund, valid_sales
 from martforge.sources.schemas import MERCHANT, OUTLET, SOLD_AT, TRANSACTION_ID
+from martforge.workspace import staged
 
 # The total is taken without its sign, which would give a refund away.
-_SALE_FEATURES = {
-    "order_type": "coalesce(CAST(transaction_type AS STRING), 'unknown')",
-    "time_of_day": f"CAST(hour({SOLD_AT}) DIV 4 AS STRING)",
-    "is_free": "transaction_total <=> 0",
-    "has_no_total": "transaction_total IS NULL",
-    "size": "coalesce(ln(nullif(abs(transaction_total), 0) / 100000), 0)",
-}
-_SELLER_FEATURES = {
-    "merchant": f"CAST({MERCHANT} AS STRING)",
-    "outlet": f"CAST({OUTLET} AS STRING)",
-    "cashier": "CAST(transaction_id_kasir_bayar AS STRING)",
+FEATURES = {
+    "order_type": "transaction_type",
+    "time_of_day": f"hour({SOLD_AT}) DIV 4",
+    "size": "floor(ln(1 + abs(transaction_total)))",
+    "merchant": MERCHANT,
+    "outlet": OUTLET,
+    "cashier": "transaction_id_kasir_bayar",
 }
-_SALE_SLOTS = 1 << 12
-_PENALTY = 5.0
-
-
-def train(headers: DataFrame, model_path: str, seller_slots: int = 1 << 16) -> PipelineModel:
-    """Learn from the valid sales among ``headers``, and save the model at a path that must be new.
-
-    Sellers are hashed apart from the few features of the sale itself, so that they cannot crowd those out.
-    The penalty does not grow with the data: it restrains a cashier with few sales, but not one with many.
-    """
-    examples = _features(headers).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        count = examples.count()
-        if not count:
-            raise ValueError("there are no valid sales to learn from")
-        stages = [
-            FeatureHasher(inputCols=list(_SALE_FEATURES), outputCol="sale", numFeatures=_SALE_SLOTS),
-            FeatureHasher(inputCols=list(_SELLER_FEATURES), outputCol="seller", numFeatures=seller_slots),
-            VectorAssembler(inputCols=["sale", "seller"], outputCol="features"),
-            LogisticRegression(family="binomial", regParam=_PENALTY / count, standardization=False, maxIter=30, tol=1e-5),
-        ]
-        model = Pipeline(stages=stages).fit(examples)
-    finally:
-        examples.unpersist()
-    model.save(model_path)
-    return model
-
-
-def score(headers: DataFrame, model: PipelineModel | str) -> DataFrame:
-    """``(id_transaction, is_refund, risk)`` for each valid sale, by a model or by the path of a saved one."""
-    model = PipelineModel.load(model) if isinstance(model, str) else model
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(_features(headers)).select(TRANSACTION_ID, "is_refund", risk.alias("risk"))
+
+PRIOR_REFUNDS = 10.0
+"""How many expected refunds it takes to move a factor halfway from 1 to what was seen."""
+PRIOR_SALES, PRIOR_RATE = 30.0, 0.03
+"""The first feature gives the rate itself; each of its values starts as if seen that often at that rate."""
+
+_FACTORS = "value string, factor double"
+
+
+def train(headers: DataFrame, model_path: str) -> None:
+    """Learn from the valid sales among ``headers``, and store one table of factors per feature in a new folder."""
+    counts = _features(headers).groupBy(*FEATURES).agg(F.count("*").alias("sales"), F.count_if("is_refund").alias("refunds"))
+    with staged(counts) as cells:
+        learnt: list[str] = []
+        for feature in FEATURES:
+            seen, expected = (PRIOR_REFUNDS, PRIOR_REFUNDS) if learnt else (PRIOR_SALES * PRIOR_RATE, PRIOR_SALES)
+            factor = (F.sum("refunds") + seen) / (F.sum(F.col("sales") * F.col("rate")) + expected)
+            by_value = _with_rate(cells, model_path, learnt).groupBy(F.col(feature).alias("value"))
+            by_value.agg(factor.alias("factor")).write.parquet(f"{model_path}/{feature}")
+            learnt.append(feature)
+
+
+def score(headers: DataFrame, model_path: str) -> DataFrame:
+    """``(id_transaction, is_refund, risk)`` for each valid sale, by a stored model."""
+    rated = _with_rate(_features(headers), model_path, list(FEATURES))
+    return rated.select(TRANSACTION_ID, "is_refund", (1 - F.exp(-F.col("rate"))).alias("risk"))
 
 
 def area_under_curve(scored: DataFrame) -> float:
@@ -71,7 +61,15 @@ def area_under_curve(scored: DataFrame) -> float:
 
 
 def _features(headers: DataFrame) -> DataFrame:
-    features = [F.expr(sql).alias(name) for name, sql in (_SALE_FEATURES | _SELLER_FEATURES).items()]
-    return valid_sales(headers).select(
-        TRANSACTION_ID, is_refund().alias("is_refund"), is_refund().cast("double").alias("label"), *features
-    )
+    values = [F.expr(f"coalesce(CAST({sql} AS STRING), 'unknown') AS {name}") for name, sql in FEATURES.items()]
+    return valid_sales(headers).select(TRANSACTION_ID, is_refund().alias("is_refund"), *values)
+
+
+def _with_rate(rows: DataFrame, model_path: str, features: Sequence[str]) -> DataFrame:
+    """``rows`` with the product of their stored factors. Spark broadcasts the tables that are small on disk."""
+
+    def apply(rated: DataFrame, feature: str) -> DataFrame:
+        factors = rows.sparkSession.read.schema(_FACTORS).parquet(f"{model_path}/{feature}").toDF(feature, "factor")
+        return rated.join(factors, feature, "left").withColumn("rate", F.expr("rate * coalesce(factor, 1)")).drop("factor")
+
+    return reduce(apply, features, rows.withColumn("rate", F.lit(1.0)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +45,9 @@ class TextRule(StrEnum):
 
 
 def _convert_columns(
-    rows: DataFrame, types: tuple[type, ...], convert: Callable[[Column, T.DataType], Column]
+    rows: DataFrame, types: tuple[type, ...], convert: Callable[[Column, T.DataType], Column], spare: Sequence[str] = ()
 ) -> DataFrame:
-    chosen = [field for field in rows.schema if isinstance(field.dataType, types)]
+    chosen = [field for field in rows.schema if isinstance(field.dataType, types) and field.name not in spare]
     return rows.withColumns({field.name: convert(column(field.name), field.dataType) for field in chosen})
 
 
@@ -60,9 +61,9 @@ def clean_text(rows: DataFrame, rule: TextRule, pattern: str = text.LINE_BREAKS_
     return _convert_columns(rows, (T.StringType,), lambda value, _: clean(value))
 
 
-def null_markers(rows: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """Turn marker texts and NaN into nulls, in every column."""
-    return _convert_columns(rows, (T.StringType, *_FLOATS), lambda value, kind: null_if_missing(value, kind, markers))
+def null_markers(rows: DataFrame, markers: Sequence[str] = MISSING_MARKERS, spare: Sequence[str] = ()) -> DataFrame:
+    """Turn marker texts and NaN into nulls, in every column but those to ``spare``."""
+    return _convert_columns(rows, (T.StringType, *_FLOATS), partial(null_if_missing, markers=markers), spare)
 
 
 def null_epoch_dates(rows: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ def look_up(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` that have each key once to ``totals`` that were aggregated on it.
+
+    The totals grow with the rows and are already partitioned by the key, so they are merged where they lie
+    and never broadcast.
+    """
+    return rows.join(totals.hint("merge"), key, how)
+
+
 def keep_listed(rows: DataFrame, key: str | Sequence[str], listed: DataFrame) -> DataFrame:
     """The rows whose key is in a list of values or tuples, each once. A null matches nothing.
 
@@ -79,3 +88,8 @@ class IdScope:
         if self.count > BROADCAST_ID_LIMIT:
             return nearby
         return nearby.join(F.broadcast(self._ids), column(id_column) == F.col("_scope_id"), "left_semi")
+
+    def keep(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """Exactly the rows with one of the ids."""
+        narrowed = self.narrow(rows, id_column)
+        return keep_listed(narrowed, id_column, self._ids) if self.count > BROADCAST_ID_LIMIT else narrowed

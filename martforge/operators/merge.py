@@ -7,7 +7,7 @@ inserted. The keyed functions expect one batch row per key; ``one_per_key`` gets
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martforge.functions.names import quoted
@@ -57,12 +57,15 @@ def one_per_key(
     return winners.union(rows.where(~_is_complete(keys)))
 
 
-def require_unique(rows: DataFrame, key: str | Sequence[str]) -> None:
-    """Fail if any complete key occurs more than once."""
+def repeated_key(rows: DataFrame, key: str | Sequence[str]) -> Row | None:
+    """Any one complete key that occurs more than once. Only the key columns are read."""
     keys = key_columns(key)
     copies = rows.where(_is_complete(keys)).groupBy(*map(quoted, keys)).agg(F.count("*").alias("_copies"))
-    example = copies.where("_copies > 1").drop("_copies").first()
-    if example:
+    return copies.where("_copies > 1").drop("_copies").first()
+
+
+def require_unique(rows: DataFrame, key: str | Sequence[str]) -> None:
+    if example := repeated_key(rows, key):
         raise RepeatedKeyError(f"the batch repeats the key {example.asDict()}; name an order to choose a row")
 
 

@@ -20,11 +20,14 @@ def corrections_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.dated_table("header_corrections", SOLD_AT)
 
 
-def corrected_headers(source: Source, corrections: DataFrame) -> DataFrame:
-    """The whole header of each correction. Columns that corrections lack come from the source, or are null."""
+def corrected_headers(source: Source, corrections: DataFrame, ids: IdScope) -> DataFrame:
+    """The whole header of each correction, whose id is among ``ids``.
+
+    Columns that corrections lack come from the source, or are null for a new id.
+    """
     headers = source.table("pos_transactions")
     supplied = [name for name in corrections.columns if name != TRANSACTION_ID]
-    rest = IdScope(corrections, TRANSACTION_ID).narrow(headers.drop(*supplied), TRANSACTION_ID)
+    rest = ids.narrow(headers.drop(*supplied), TRANSACTION_ID)
     return corrections.join(rest, TRANSACTION_ID, "left").selectExpr(*headers.columns)
 
 
@@ -34,5 +37,6 @@ def current_headers(source: Source, warehouse: Warehouse, condition: Column) ->
     if not table.is_loaded():
         return headers
     corrections = table.read()
-    corrected = corrected_headers(source, corrections.where(condition))
+    relevant = corrections.where(condition)
+    corrected = corrected_headers(source, relevant, IdScope(relevant, TRANSACTION_ID))
     return without_keys(headers, corrections, TRANSACTION_ID).unionByName(corrected)

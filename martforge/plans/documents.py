@@ -18,7 +18,7 @@ from martforge.operators.merge import LoadMode, one_per_key
 from martforge.operators.projection import DOCUMENT_ID, pick_renamed, project_fields
 from martforge.operators.windows import changed_in
 from martforge.periods import ALL_TIME, TimeWindow
-from martforge.sinks.loads import Key, load, load_unique, replace_keys
+from martforge.sinks.loads import Key, load_unique, replace_keys
 from martforge.sinks.table import StoredTable
 from martforge.sources.documents import LINE_NO, any_kind_field, read_documents, unreadable_lines
 from martforge.sources.schemas import PRODUCT_DOCUMENT, product_fields
@@ -38,6 +38,10 @@ class DocumentExtract:
     """The fields to load and their column names; all if empty. A field that no document has loads as null."""
     schema: StructType = field(default_factory=lambda: PRODUCT_DOCUMENT)
 
+    @property
+    def id_column(self) -> str:
+        return self.renames.get(DOCUMENT_ID, DOCUMENT_ID)
+
     def rows(self, lines: DataFrame, window: TimeWindow) -> DataFrame:
         """The chosen fields of the window's documents, with ``line_no`` to order their versions."""
         undeclared = [name for name in self.renames if name not in (LINE_NO, DOCUMENT_ID, *self.schema.names)]
@@ -48,7 +52,7 @@ class DocumentExtract:
 
 def quarantine_unreadable(lines: DataFrame, quarantine: StoredTable) -> None:
     """Store each unreadable line with its number and the reason, unless it is already there."""
-    load(quarantine, unreadable_lines(lines), LoadMode.IGNORE, LINE_NO, order_by="reason")
+    load_unique(quarantine, unreadable_lines(lines).distinct(), LoadMode.IGNORE, LINE_NO)
 
 
 def upsert_documents(
@@ -73,7 +77,7 @@ def upsert_documents(
             return json_text(convert_leaves(value, data_type, as_text))
         return null_if_missing(value, data_type).cast("string")
 
-    rows = null_markers(extract.rows(lines, window))
+    rows = null_markers(extract.rows(lines, window), spare=[extract.id_column])
     textual = [entry for entry in rows.schema if isinstance(entry.dataType, (TimestampNTZType, *NESTED_TYPES))]
     rows = rows.withColumns({entry.name: as_text(column(entry.name), entry.dataType) for entry in textual})
     return _load_documents(lines, rows, target, quarantine, mode, key)
@@ -97,7 +101,7 @@ def bulk_load_documents(
     rows = extract.rows(lines, window)
     require_columns(rows, list_columns)
     rows = rows.withColumns({name: join_elements(column(name)) for name in list_columns})
-    rows = null_epoch_dates(null_markers(stringify_unrecognised(rows)))
+    rows = null_epoch_dates(null_markers(stringify_unrecognised(rows), spare=[extract.id_column]))
     return _load_documents(lines, rows, target, quarantine, mode, key)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from martforge.marts.layers import OWNER, Layer, MartFamily, Rollup
 from martforge.marts.transactions import Transactions
 from martforge.operators.compare import IS_ADDED, differences, row_changes
-from martforge.operators.joins import keep_listed
+from martforge.operators.joins import IdScope
 from martforge.operators.merge import without_keys
 from martforge.plans.corrections import SEQUENCE, corrected_headers, corrections_table
 from martforge.plans.mart_loads import roll_up
@@ -50,8 +50,8 @@ def apply_corrections(
     """
     table = corrections_table(warehouse)
     upsert_newer(table, corrections, TRANSACTION_ID, SEQUENCE)
-    latest = keep_listed(table.read(), TRANSACTION_ID, corrections.select(TRANSACTION_ID))
-    with staged(corrected_headers(source, latest)) as headers:
+    ids = IdScope(corrections, TRANSACTION_ID)
+    with staged(corrected_headers(source, ids.keep(table.read(), TRANSACTION_ID), ids)) as headers:
         return apply_headers(family, source, warehouse, headers, rollups)
 
 
@@ -124,9 +124,7 @@ def _replace_facts(family: MartFamily, warehouse: Warehouse, transactions: Trans
     if not base.number:
         table.write(current, base=base)
         return
-    nearby = transactions.header_ids.within_range(table.read(version=base), fact.key)
-    stored = nearby.join(transactions.headers.selectExpr(f"{TRANSACTION_ID} AS {fact.key}"), fact.key, "left_semi")
-
+    stored = transactions.header_ids.keep(table.read(version=base), fact.key)
     with staged(row_changes(stored, current)) as changes:
         changed_days = changes.selectExpr(fact.day, IS_ADDED).distinct().collect()
         if not changed_days:

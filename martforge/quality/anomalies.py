@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martforge.functions.numbers import AMOUNT, TOTAL, or_zero, total
 from martforge.functions.times import plus_hours
 from martforge.marts.transactions import CASH_METHOD, Transactions, unrefunded_sales, valid_sales
+from martforge.operators.joins import join_totals
 from martforge.sources.schemas import MERCHANT, OUTLET, SOLD_AT, TRANSACTION_ID
 
 NIGHTLY_LOAD_HOUR = 1
@@ -56,10 +57,9 @@ def payment_mismatches(transactions: Transactions) -> DataFrame:
             F.bool_or(F.col("payment_method_id_payment_method") == CASH_METHOD).alias("has_cash"),
         )
     )
+    paid_sales = unrefunded_sales(transactions.headers).where("transaction_tgl_payment IS NOT NULL")
     return (
-        unrefunded_sales(transactions.headers)
-        .where("transaction_tgl_payment IS NOT NULL")
-        .join(payments, TRANSACTION_ID, "left")
+        join_totals(paid_sales, payments, TRANSACTION_ID)
         .select(
             TRANSACTION_ID,
             or_zero("payment_count").alias("payment_count"),

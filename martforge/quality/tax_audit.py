@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.numbers import or_zero, total
+from martforge.functions.numbers import from_cents, or_zero, total
 from martforge.functions.times import month_start
 from martforge.marts import sales, tax
 from martforge.marts.layers import OWNER
 from martforge.marts.transactions import Transactions, unrefunded_sales
+from martforge.operators.joins import join_totals
 from martforge.operators.projection import stack
 from martforge.sources.schemas import MERCHANT, SOLD_AT, TRANSACTION_ID
 
@@ -27,8 +28,8 @@ def header_versus_line_tax(transactions: Transactions) -> DataFrame:
         .otherwise("all")
     )
     return (
-        tax.taxable_sales(transactions.headers)
-        .join(tax.line_taxes(transactions), TRANSACTION_ID, "left")
+        join_totals(tax.taxable_sales(transactions.headers), tax.line_taxes(transactions), TRANSACTION_ID)
+        .withColumn("line_tax_once", from_cents("line_tax_once"))
         .groupBy(MERCHANT, month_start(SOLD_AT).alias("month_start"), coverage.alias("coverage"))
         .agg(
             F.count("*").alias("sale_count"),

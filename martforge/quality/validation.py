@@ -47,7 +47,7 @@ def header_rules() -> dict[str, Column]:
         "negative_amount": F.expr("transaction_total < 0 OR transaction_refund < 0"),
         "no_receipt": F.expr("coalesce(transaction_no_nota, '') = ''"),
         "null_change": F.expr("transaction_kembalian IS NULL AND transaction_tgl_payment IS NOT NULL"),
-        "bad_json": (detail != "") & strict_json.parse_object(detail, []).isNull(),
+        "bad_json": (detail != "") & ~strict_json.is_object(detail),
     }
 
 

@@ -29,8 +29,9 @@ def refund_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refund risk of every sale from February 2024 on, by a stored model of the earlier ones."""
     source, warehouse = trial(spark, data_dir)
     headers, is_new = source.table("pos_transactions"), F.col(SOLD_AT) >= wall_clock(midnight(LAST_LEARNT_DAY + ONE_DAY))
-    model = refunds.train(headers.where(~is_new), warehouse.path("refund_model"))
-    scored = materialize(refunds.score(headers.where(is_new), model))
+    model_path = warehouse.path("refund_model")
+    refunds.train(headers.where(~is_new), model_path)
+    scored = materialize(refunds.score(headers.where(is_new), model_path))
     log.info("refund risk: area under the ROC curve %.4f", refunds.area_under_curve(scored))
     return scored
 

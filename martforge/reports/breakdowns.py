@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.numbers import TOTAL, or_zero, total
+from martforge.functions.numbers import TOTAL, cents, from_cents, or_zero, total
 from martforge.functions.times import month_start
 from martforge.marts.layers import OWNER
 from martforge.marts.sales import costed_lines, line_totals
@@ -24,8 +24,8 @@ def takings_by_payment_method(transactions: Transactions) -> DataFrame:
         .groupBy(TRANSACTION_ID, F.col("payment_method_id_payment_method").alias("payment_method"))
         .agg(
             F.count("*").alias("payments"),
-            F.sum("transaction_has_payment_method_value").alias("tendered"),
-            F.sum("transaction_has_payment_method_mdr").alias("fees"),
+            F.expr(f"sum({cents('transaction_has_payment_method_value')}) AS tendered"),
+            F.expr(f"sum({cents('transaction_has_payment_method_mdr')}) AS fees"),
         )
     )
     change = F.when(F.col("payment_method") == CASH_METHOD, F.col("transaction_kembalian"))
@@ -36,8 +36,8 @@ def takings_by_payment_method(transactions: Transactions) -> DataFrame:
         .agg(
             F.sum("payments").alias("payment_count"),
             F.count("*").alias("sale_count"),
-            total("tendered").alias("tendered"),
-            total("fees").alias("fees"),
+            total(from_cents("tendered")).alias("tendered"),
+            total(from_cents("fees")).alias("fees"),
             total(change).alias("change_given"),
         )
         .withColumn("net_value", F.expr("tendered - change_given - fees").cast(TOTAL))
@@ -57,7 +57,7 @@ def item_margins(transactions: Transactions) -> DataFrame:
         .agg(
             F.count("*").alias("sale_count"),
             or_zero(F.sum("product")).alias("product_qty"),
-            *(total(name).alias(name) for name in ("gross_sales", "hpp_product", "hpp_addon")),
+            *(total(from_cents(name)).alias(name) for name in ("gross_sales", "hpp_product", "hpp_addon")),
         )
         .withColumn("margin", F.expr("gross_sales - hpp_product - hpp_addon").cast(TOTAL))
     )

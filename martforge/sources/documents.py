@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions import strict_json
+from martforge.functions.nested import NESTED_TYPES
 from martforge.operators.projection import DOCUMENT_ID
 from martforge.sources.schemas import PRODUCT_DOCUMENT
 
 LINE_NO = "line_no"
 
 _ANY_KIND = "any_kind"
+_ID_FIELD = T.StructField(DOCUMENT_ID, T.StructType([T.StructField("$oid", T.StringType())]))
 _TIME_DIGITS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _MARKED_TIME = rf'\A\{{"{strict_json.MARK}\$date":"{strict_json.MARK}({_TIME_DIGITS})Z"\}}\z'
 
@@ -31,9 +33,9 @@ def read_documents(lines: DataFrame, schema: T.StructType = PRODUCT_DOCUMENT) ->
     maps of text, values other than strings become their JSON text. ``unreadable_lines`` gives the rest.
     """
     fields = F.col("fields")
-    values = [_decode_field(fields, field) for field in schema]
-    parsed = _parse(lines, [DOCUMENT_ID, *schema.names]).withColumn(DOCUMENT_ID, _object_id(fields))
-    return parsed.where(F.col(DOCUMENT_ID).isNotNull()).select(LINE_NO, DOCUMENT_ID, *values)
+    never_null_id = F.coalesce(_object_id(fields), F.lit("")).alias(DOCUMENT_ID)
+    readable = _parse(lines, schema).where(_object_id(fields).isNotNull())
+    return readable.select(LINE_NO, never_null_id, *(_decode_field(fields, field) for field in schema))
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
@@ -43,13 +45,13 @@ def unreadable_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("fields").isNull(), "not_a_json_object")
         .otherwise("no_id")
     )
-    parsed = _parse(lines, [DOCUMENT_ID])
+    parsed = _parse(lines, T.StructType([]))
     return parsed.where(_object_id(F.col("fields")).isNull()).select(LINE_NO, "doc", reason.alias("reason"))
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """How often each top-level field occurs with each kind of value, over every line that is an object."""
-    kinds = strict_json.entries(strict_json.parse_object(F.col("doc")), strict_json.kind_of)
+    kinds = strict_json.entries(strict_json.parse_object(F.col("doc"), strict_json.ANY_FIELDS), strict_json.kind_of)
     return (
         lines.select(LINE_NO, F.inline(kinds))
         .groupBy(F.col("key").alias("field_name"), F.col("value").alias("kind"))
@@ -61,15 +63,14 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse(lines: DataFrame, names: list[str]) -> DataFrame:
+def _parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    fields = strict_json.parse_object(F.col("doc"), T.StructType([_ID_FIELD, *schema]))
     # Exploding a one-element list keeps Spark from copying the parse into every filter above it.
-    fields = F.explode(F.array(strict_json.parse_object(F.col("doc"), names)))
-    return lines.select(LINE_NO, "doc", fields.alias("fields"))
+    return lines.select(LINE_NO, "doc", F.explode(F.array(fields)).alias("fields"))
 
 
 def _object_id(fields: Column) -> Column:
-    wrapper = strict_json.as_object(strict_json.field(fields, DOCUMENT_ID), ["$oid"])
-    return strict_json.using(strict_json.field(wrapper, "$oid"), strict_json.as_string)
+    return strict_json.as_string(strict_json.field(strict_json.field(fields, DOCUMENT_ID), "$oid"))
 
 
 def _decode_field(fields: Column, field: T.StructField) -> Column:
@@ -80,7 +81,7 @@ def _decode_field(fields: Column, field: T.StructField) -> Column:
 
 
 def _decode(value: Column, data_type: T.DataType) -> Column:
-    """A marked JSON value in its declared type, or null if it is of another kind."""
+    """A parsed JSON value in its declared type, or null if it is of another kind."""
     if isinstance(data_type, T.StringType):
         return strict_json.as_text(value)
     if isinstance(data_type, T.BooleanType):
@@ -90,13 +91,15 @@ def _decode(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.TimestampNTZType):
         return F.nullif(F.regexp_extract(value, _MARKED_TIME, 1), F.lit("")).try_cast(data_type)
     if isinstance(data_type, T.ArrayType):
-        return F.transform(strict_json.as_list(value), lambda element: _decode(element, data_type.elementType))
+        return F.transform(value, lambda element: _decode_element(element, data_type.elementType))
     if isinstance(data_type, T.MapType):
-        pairs = strict_json.entries(strict_json.as_object(value), lambda entry: _decode(entry, data_type.valueType))
-        return F.map_from_entries(pairs)
+        return F.map_from_entries(strict_json.entries(value, lambda entry: _decode_element(entry, data_type.valueType)))
     if isinstance(data_type, T.StructType):
-        return strict_json.using(
-            strict_json.as_object(value, data_type.names),
-            lambda fields: F.when(fields.isNotNull(), F.struct(*(_decode_field(fields, part) for part in data_type))),
-        )
+        return F.when(value.isNotNull(), F.struct(*(_decode_field(value, part) for part in data_type)))
     raise ValueError(f"a document field cannot be declared {data_type.simpleString()}")
+
+
+def _decode_element(value: Column, data_type: T.DataType) -> Column:
+    if not isinstance(data_type, NESTED_TYPES):
+        return _decode(value, data_type)
+    return strict_json.using(strict_json.parse_nested(value, data_type), lambda parsed: _decode(parsed, data_type))

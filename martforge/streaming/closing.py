@@ -56,7 +56,7 @@ class DayClosing:
         return self.warehouse.dated_table("sales_timely", "date")
 
     def start(self, headers: DataFrame, source: Source, run: StreamRun) -> StreamingQuery:
-        return run.start(headers, lambda batch, name: self._load(Transactions(source, batch), name), latest_headers)
+        return run.start(headers, lambda batch, name: self._load(Transactions(source, latest_headers(batch)), name))
 
     def balance(self) -> DataFrame:
         """Every sale seen so far, in daily buckets whose ``state`` is 'closed', still 'open' or 'late'."""

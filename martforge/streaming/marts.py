@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martforge.marts import compliments
 from martforge.marts.layers import MartFamily, Rollup
-from martforge.operators.merge import LoadMode, one_per_key
+from martforge.operators.merge import LoadMode, one_per_key, repeated_key
 from martforge.plans.corrections import corrections_table
 from martforge.plans.refresh import apply_corrections, apply_headers
 from martforge.plans.warehouse import Warehouse
@@ -19,8 +19,8 @@ from martforge.streaming.runner import StreamRun
 
 
 def latest_headers(batch: DataFrame) -> DataFrame:
-    """Each header once, in case one was delivered twice within a batch."""
-    return one_per_key(batch.where(F.col(TRANSACTION_ID).isNotNull()), TRANSACTION_ID, "updatedate")
+    """Each header of a batch once. Repeats are rare, so the wide rows are only shuffled if there are any."""
+    return one_per_key(batch, TRANSACTION_ID, "updatedate") if repeated_key(batch, TRANSACTION_ID) else batch
 
 
 def stream_headers(
@@ -39,10 +39,10 @@ def stream_headers(
     """
 
     def load(batch: DataFrame, _: str) -> None:
-        apply_headers(family, source, warehouse, batch, rollups)
+        apply_headers(family, source, warehouse, latest_headers(batch), rollups)
         warehouse.mart(family.fact).compact()
 
-    return run.start(headers, load, latest_headers)
+    return run.start(headers, load)
 
 
 def stream_header_corrections(
