@@ -1,3 +1 @@
 """Point-of-sale data marts, keyed loads and exports on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators.joins import IdScope
 from martforge.sources.schemas import SOLD_AT, TRANSACTION_ID
-from martforge.sources.tables import Source
+from martforge.sources.tables import Source, Span
 
 # Codes of the point-of-sale system.
 VALID_STATUS = "1"
@@ -56,15 +56,22 @@ class Transactions:
     def __init__(self, source: Source, headers: DataFrame | None = None):
         self._source = source
         self._is_whole = headers is None
+        self._children: dict[str, DataFrame] = {}
         self.headers = source.table("pos_transactions") if headers is None else headers
 
     def children(self, table: str) -> DataFrame:
         """A child table's rows, with the foreign key renamed to its parent's id. Join them to drop orphans."""
-        foreign_key, parent_id = FOREIGN_KEYS[table]
-        rows = self._source.table(table).withColumnRenamed(foreign_key, parent_id)
+        if table not in self._children:
+            self._children[table] = self._read(table).withColumnRenamed(*FOREIGN_KEYS[table])
+        return self._children[table]
+
+    def _read(self, table: str) -> DataFrame:
         if self._is_whole:
-            return rows
-        return (self.header_ids if parent_id == TRANSACTION_ID else self._line_ids).narrow(rows, parent_id)
+            return self._source.table(table)
+        foreign_key, parent_id = FOREIGN_KEYS[table]
+        parents = self.header_ids if parent_id == TRANSACTION_ID else self._line_ids
+        rows = self._source.table(table, Span(foreign_key, parents.lowest, parents.highest))
+        return parents.narrow(rows, foreign_key)
 
     @cached_property
     def header_ids(self) -> IdScope:

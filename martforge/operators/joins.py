@@ -70,13 +70,14 @@ class IdScope:
 
     def __init__(self, rows: DataFrame, id_column: str):
         self._ids = rows.select(column(id_column).alias("_scope_id"))
-        self.count, self._lowest, self._highest = self._ids.selectExpr(
-            "count(_scope_id)", "min(_scope_id)", "max(_scope_id)"
+        # Without ids, the range is one that holds nothing.
+        self.count, self.lowest, self.highest = self._ids.selectExpr(
+            "count(_scope_id)", "coalesce(min(_scope_id), 1)", "coalesce(max(_scope_id), 0)"
         ).first()
 
     def within_range(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The rows between the lowest and highest id. Ids rise over time, so the scan skips most files."""
-        return rows.where(column(id_column).between(self._lowest, self._highest) if self.count else F.lit(False))
+        return rows.where(column(id_column).between(self.lowest, self.highest))
 
     def narrow(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Every row with one of the ids, and possibly others that a later join must drop.

@@ -18,11 +18,16 @@ REPLICA_JOB = "replica_repair"
 
 @dataclass(frozen=True)
 class Config:
-    """``keys`` gives a job's target another key than its usual one; the warehouse can give it another name."""
+    """Where the jobs read and write.
+
+    ``keys`` gives a job's target another key than its usual one, as the warehouse can give it another name.
+    ``serving`` is the database that marts are published to, if there is one.
+    """
 
     source: Source
     warehouse: Warehouse
     keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    serving: Database | None = None
     retries: int = 1
     retry_delay_seconds: float = 30
 
@@ -36,6 +41,8 @@ class Config:
             source = DatabaseSource(spark, Database(**where), tables)
         else:
             source = ParquetSource(spark, **where)
+        if "serving" in rest:
+            rest["serving"] = Database(**rest["serving"])
         return cls(source, Warehouse(spark, **rest.pop("warehouse")), **rest)
 
     @classmethod

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 
 from martforge.operators.joins import IdScope
 from martforge.operators.merge import without_keys
+from martforge.periods import ALL_TIME, TimeWindow
 from martforge.plans.warehouse import Warehouse
 from martforge.sinks.table import StoredTable
 from martforge.sources.schemas import SOLD_AT, TRANSACTION_ID
-from martforge.sources.tables import Source
+from martforge.sources.tables import Source, Span
 
 SEQUENCE = "update_id"
 
@@ -25,15 +26,18 @@ def corrected_headers(source: Source, corrections: DataFrame, ids: IdScope) -> D
 
     Columns that corrections lack come from the source, or are null for a new id.
     """
-    headers = source.table("pos_transactions")
+    headers = source.table("pos_transactions", Span(TRANSACTION_ID, ids.lowest, ids.highest))
     supplied = [name for name in corrections.columns if name != TRANSACTION_ID]
     rest = ids.narrow(headers.drop(*supplied), TRANSACTION_ID)
     return corrections.join(rest, TRANSACTION_ID, "left").selectExpr(*headers.columns)
 
 
-def current_headers(source: Source, warehouse: Warehouse, condition: Column) -> DataFrame:
-    """The headers that meet a condition on time and merchant once the stored corrections are applied."""
-    headers, table = source.table("pos_transactions").where(condition), corrections_table(warehouse)
+def current_headers(
+    source: Source, warehouse: Warehouse, condition: Column, within: TimeWindow = ALL_TIME
+) -> DataFrame:
+    """The corrected headers that meet a condition on time and merchant, which only holds ``within`` a window."""
+    headers = source.table("pos_transactions", Span(SOLD_AT, within.start, within.end)).where(condition)
+    table = corrections_table(warehouse)
     if not table.is_loaded():
         return headers
     corrections = table.read()

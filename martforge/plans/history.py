@@ -69,7 +69,8 @@ class LoadHistory:
             yield
             state = SUCCESS
         finally:
-            self._record(job, sorted(days), state, started, (time.monotonic() - clock) * 1000)
+            if days:
+                self._record(job, sorted(days), state, started, (time.monotonic() - clock) * 1000)
 
     def _record(self, job: str, days: list[date], state: str, started: datetime, duration_ms: float) -> None:
         with self._lock:

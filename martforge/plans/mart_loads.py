@@ -35,7 +35,7 @@ def load_fact(
     if window.is_open and merchant is None and not corrections_table(warehouse).is_loaded():
         transactions = Transactions(source)
     else:
-        transactions = _transactions(source, warehouse, in_window(SOLD_AT, window), merchant)
+        transactions = _transactions(source, warehouse, in_window(SOLD_AT, window), window, merchant)
     return _store_facts(fact, warehouse, transactions, key)
 
 
@@ -43,7 +43,9 @@ def load_fact_days(
     fact: Fact, source: Source, warehouse: Warehouse, days: Collection[date], merchant: int | None = None
 ) -> DataFrame:
     """Load in one job what the daily runs of ``days`` would load one by one, and return the stored table."""
-    return _store_facts(fact, warehouse, _transactions(source, warehouse, in_daily_windows(SOLD_AT, days), merchant))
+    span = TimeWindow.of_days(min(days), max(days)) if days else ALL_TIME
+    transactions = _transactions(source, warehouse, in_daily_windows(SOLD_AT, days), span, merchant)
+    return _store_facts(fact, warehouse, transactions)
 
 
 def roll_up_days(
@@ -77,9 +79,11 @@ def roll_up(rollup: Rollup, warehouse: Warehouse, days: Collection[date] | None
         mart.replace_days(rollup.sum_up(below.read_days(days)), rollup.grain.whole_periods(days))
 
 
-def _transactions(source: Source, warehouse: Warehouse, in_time: Column, merchant: int | None) -> Transactions:
+def _transactions(
+    source: Source, warehouse: Warehouse, in_time: Column, span: TimeWindow, merchant: int | None
+) -> Transactions:
     wanted = in_time if merchant is None else in_time & (F.col(MERCHANT) == merchant)
-    return Transactions(source, current_headers(source, warehouse, wanted))
+    return Transactions(source, current_headers(source, warehouse, wanted, span))
 
 
 def _store_facts(

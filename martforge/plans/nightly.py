@@ -19,6 +19,7 @@ from martforge.plans.history import LoadHistory
 from martforge.plans.mart_loads import load_fact, roll_up
 from martforge.plans.replica import repair_replica
 from martforge.session import run_together
+from martforge.sources.tables import Span
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +37,10 @@ def run_nightly(config: Config, day: date) -> DataFrame:
     day itself, after their fact. A failed job is retried and then fails the run, without holding up jobs that
     do not depend on it. Every attempt goes into the load history, and the run can be repeated.
     """
-    source, warehouse = config.source, config.warehouse
+    source, warehouse, window = config.source, config.warehouse, TimeWindow.of_days(day)
 
     def fact(layer: Fact, amount: str) -> _Job:
-        load = partial(load_fact, layer, source, warehouse, TimeWindow.of_days(day), key=config.keys.get(layer.job))
+        load = partial(load_fact, layer, source, warehouse, window, key=config.keys.get(layer.job))
         return _Job(layer.job, load, layer.prefix + amount)
 
     def rollup(layer: Rollup, amount: str) -> _Job:
@@ -50,7 +51,8 @@ def run_nightly(config: Config, day: date) -> DataFrame:
         return _Job(layer.job, load, layer.prefix + amount)
 
     def repair() -> DataFrame:
-        return repair_replica(source.table("m_item_attribute"), config.replica(), config.replica_key, day, day + ONE_DAY)
+        master = source.table("m_item_attribute", Span("created_at", window.start, window.end))
+        return repair_replica(master, config.replica(), config.replica_key, day, day + ONE_DAY)
 
     chains = [
         [fact(sales.FACT, "sales_value"), rollup(sales.HOURLY, "sales_value"), rollup(sales.DAILY, "sales_value")],
@@ -79,4 +81,5 @@ def _run_with_retries(job: _Job, day: date, config: Config, history: LoadHistory
 
 
 def _summary(job: _Job, target: DataFrame) -> DataFrame:
-    return target.agg(F.lit(job.name).alias("job"), F.count("*").alias("row_count"), total(job.amount_column).alias("amount"))
+    amount = total(job.amount_column).alias("amount")
+    return target.agg(F.lit(job.name).alias("job"), F.count("*").alias("row_count"), amount)

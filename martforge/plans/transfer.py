@@ -84,7 +84,9 @@ def audited_load(
     """
     started, clock = local_now(), time.monotonic()
     if mode == LoadMode.APPEND:
-        row_count = target.append(extract).count()
+        counted: list[int] = []
+        target.write(extract, check=lambda stored: counted.append(stored.count()))
+        (row_count,) = counted
     else:
         with staged(extract) as rows:
             row_count = rows.count()

@@ -17,6 +17,8 @@ from martforge.sinks.loads import load
 from martforge.sources.schemas import MERCHANT, OUTLET, SOLD_AT, TRANSACTION_ID
 from martforge.sources.tables import ParquetSource
 
+FIRST_REPAIRED_DAY = date(2022, 1, 27)
+
 _CLEAN_HEADERS = """
     id_transaction bigint, m_user_id_user bigint, m_cabang_id_cabang bigint, transaction_tgl timestamp_ntz,
     status string, transaction_total decimal(18,2), transaction_refund boolean, transaction_no_nota string,
@@ -114,7 +116,14 @@ def table_transfer_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica after re-copying the master rows created since 2022-01-27."""
     source = ParquetSource(spark, data_dir)
-    return repair_replica(source.table("m_item_attribute"), stored_replica(source), "id", first=date(2022, 1, 27))
+    return repair_replica(source.table("m_item_attribute"), stored_replica(source), "id", first=FIRST_REPAIRED_DAY)
+
+
+def replica_repair_changed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replica after a repair that also re-copies the rows that were updated, not only created, since then."""
+    source = ParquetSource(spark, data_dir)
+    master, changes = source.table("m_item_attribute"), ("created_at", "updated_at")
+    return repair_replica(master, stored_replica(source), "id", first=FIRST_REPAIRED_DAY, change_columns=changes)
 
 
 def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:

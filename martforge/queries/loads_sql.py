@@ -84,6 +84,7 @@ def replica_after_upsert(condition: str) -> str:
 
 
 REPLICA_REPAIR = replica_after_upsert("created_at >= TIMESTAMP '2022-01-27'")
+REPLICA_REPAIR_CHANGED = replica_after_upsert("greatest(created_at, updated_at) >= TIMESTAMP '2022-01-27'")
 
 _CHANGED = ", ".join(f"CASE WHEN s.{name} IS DISTINCT FROM r.{name} THEN '{name}' END" for name in _ATTRIBUTE_COLUMNS)
 

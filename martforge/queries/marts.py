@@ -95,6 +95,13 @@ def sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("grain", {mart.grain.value: by_period(mart) for mart in (sales.DAILY, sales.MONTHLY, sales.YEARLY)})
 
 
+def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published daily sales figures that the corrections change, before and after."""
+    source, warehouse = built(spark, data_dir, sales.FAMILY, [sales.DAILY])
+    refresh = apply_corrections(sales.FAMILY, source, warehouse, source.table("transaction_updates"), [sales.DAILY])
+    return restatement(sales.DAILY, warehouse, refresh, ["order_type", "date"])
+
+
 def tax_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tax fact: one row per taxable sale."""
     return load_fact(tax.FACT, *trial(spark, data_dir))
@@ -142,6 +149,13 @@ def compliment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_fact(compliments.FACT, *trial(spark, data_dir))
 
 
+def compliment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compliment mart after the corrections: voided orders leave it, and moved ones change day or outlet."""
+    source, warehouse = built(spark, data_dir, compliments.FAMILY)
+    apply_corrections(compliments.FAMILY, source, warehouse, source.table("transaction_updates"))
+    return warehouse.read(compliments.FACT)
+
+
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each target holds after one night's run of all daily jobs."""
     return run_nightly(Config(*trial(spark, data_dir)), SCHEDULED_DAY)

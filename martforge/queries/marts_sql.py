@@ -1,5 +1,7 @@
 """The results of ``marts`` in DuckDB SQL."""
 
+from collections.abc import Collection
+
 from martforge.queries.loads_sql import LOAD_UPSERT, flattened, replica_after_upsert
 
 OWNER = "m_user_id_user, m_cabang_id_cabang"
@@ -136,6 +138,18 @@ def _stored(mart: str, prefix: str, columns: str, condition: str = "true", marts
     return f"{marts} SELECT {', '.join(names)} FROM {mart} WHERE {condition}"
 
 
+def _restated(mart: str, keys: str, measures: Collection[str]) -> str:
+    sides = (f'max("{name}") FILTER (side = {side!r}) AS {side}_{name}' for side in ("old", "new") for name in measures)
+    return f"""
+    SELECT {OWNER}, {keys},
+           CASE WHEN count(*) = 2 THEN 'changed' WHEN min(side) = 'new' THEN 'added' ELSE 'removed' END AS change_type,
+           {", ".join(sides)}
+    FROM (({WITH_MARTS} SELECT 'old' AS side, * FROM {mart})
+          UNION ALL ({WITH_CORRECTED_MARTS} SELECT 'new', * FROM {mart}))
+    GROUP BY {OWNER}, {keys}
+    HAVING count(*) = 1 OR {" OR ".join(f"old_{name} IS DISTINCT FROM new_{name}" for name in measures)}"""
+
+
 def _finished_days(job: str) -> str:
     return f"""(
         SELECT data_date FROM load_history WHERE job_name = '{job}'
@@ -157,6 +171,11 @@ _TAX_FACT = (
     "raw_mart_tax_report_",
     f"id_transaction, {OWNER}, datetime, date, no_nota, transaction_value, base_type, tax_value, tax_product",
 )
+_COMPLIMENT_FACT = (
+    "compliment_fact",
+    "raw_mart_compliment_",
+    f"no, transaction_id, {OWNER}, no_nota, datetime, date, cashier_id, product_qty, auth_id, value, note",
+)
 
 SALES_FACT = _stored(*_SALES_FACT)
 SALES_HOURLY = _stored("sales_hourly", "mart_sales_dashboard_hourly_", f"{OWNER}, order_type, hour, date, {_SALES}")
@@ -168,11 +187,8 @@ TAX_FACT = _stored(*_TAX_FACT)
 TAX_DAILY = _stored("tax_daily", "mart_tax_report_", f"{OWNER}, date, base_type, {_TAX}")
 TAX_MONTHLY = _stored("tax_monthly", "mart_tax_report_", f"{OWNER}, month, year, base_type, {_TAX}")
 TAX_YEARLY = _stored("tax_yearly", "mart_tax_report_", f"{OWNER}, year, base_type, {_TAX}")
-COMPLIMENT_FACT = _stored(
-    "compliment_fact",
-    "raw_mart_compliment_",
-    f"no, transaction_id, {OWNER}, no_nota, datetime, date, cashier_id, product_qty, auth_id, value, note",
-)
+COMPLIMENT_FACT = _stored(*_COMPLIMENT_FACT)
+COMPLIMENT_REFRESH = _stored(*_COMPLIMENT_FACT, marts=WITH_CORRECTED_MARTS)
 
 SALES_FACT_MERCHANT_WINDOW = _stored(
     *_SALES_FACT,
@@ -221,15 +237,8 @@ SELECT grain, date_trunc(grain, date)::DATE AS period_start, {OWNER}, order_type
 FROM (SELECT unnest(['day', 'month', 'year']) AS grain, * FROM sales_daily)
 GROUP BY ALL"""
 
-TAX_REFRESH = f"""
-SELECT {OWNER}, year, month, base_type,
-       CASE WHEN count(*) = 2 THEN 'changed' WHEN min(side) = 'new' THEN 'added' ELSE 'removed' END AS change_type,
-       {", ".join(f"max({name}) FILTER (side = 'old') AS old_{name}" for name in _TAX_MEASURES)},
-       {", ".join(f"max({name}) FILTER (side = 'new') AS new_{name}" for name in _TAX_MEASURES)}
-FROM (({WITH_MARTS} SELECT 'old' AS side, * FROM tax_monthly)
-      UNION ALL ({WITH_CORRECTED_MARTS} SELECT 'new', * FROM tax_monthly))
-GROUP BY {OWNER}, year, month, base_type
-HAVING count(*) = 1 OR {" OR ".join(f"old_{name} IS DISTINCT FROM new_{name}" for name in _TAX_MEASURES)}"""
+SALES_RESTATEMENT = _restated("sales_daily", "order_type, date", SALES_MEASURES)
+TAX_REFRESH = _restated("tax_monthly", "year, month, base_type", _TAX_MEASURES)
 
 _THE_NIGHT = "BETWEEN TIMESTAMP '2023-12-23' AND TIMESTAMP '2023-12-24'"
 _NIGHTLY_TARGETS = {

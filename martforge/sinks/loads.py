@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -29,14 +30,16 @@ def load(
     column that the table lacks is not loaded; any other such column is an error.
     """
     mode = LoadMode(mode)
-    base = table.version()
     if mode is LoadMode.APPEND:
         table.append(batch)
-    elif order_by and not base.partitions:
-        table.write(_resolve(batch, base.schema, mode, key_columns(key), order_by), base=base)
+        return
+    keys, base = key_columns(key), table.version()
+    if base.partitions:
+        with keyed_batch(batch, base.schema, mode, keys, order_by) as rows:
+            load_staged(table, rows, mode, keys, base)
     else:
-        with keyed_batch(batch, base.schema, mode, key, order_by) as rows:
-            load_staged(table, rows, mode, key, base)
+        check = None if order_by else partial(merge.require_unique, key=keys)
+        table.write(_resolve(batch, base.schema, mode, keys, order_by), base=base, check=check)
 
 
 def load_unique(table: StoredTable, batch: DataFrame, mode: LoadMode, key: Key) -> None:
@@ -68,17 +71,18 @@ def load_staged(table: StoredTable, batch: DataFrame, mode: LoadMode, key: Key,
 def upsert_newer(table: StoredTable, batch: DataFrame, key: Key, sequence: str) -> None:
     """Upsert only rows whose ``sequence`` is above the stored one, so repeats and stragglers change nothing.
 
-    The table keeps the sequence column; a stored null means that the row was never updated.
+    The table keeps the sequence column; a stored null means that the row was never updated. The batch is
+    read twice, so it should come from files.
     """
     keys, base = key_columns(key), table.version()
     if not base.partitions:
         load(table, batch, LoadMode.UPSERT, keys, sequence)
         return
-    with keyed_batch(batch, base.schema, LoadMode.UPSERT, keys, sequence) as rows:
-        stored = _near_keys(table.read(version=base), rows, keys).select(*keys, column(sequence).alias("_stored"))
-        is_newer = F.col("_stored").isNull() | (column(sequence) > F.col("_stored"))
-        with staged(rows.join(stored, keys, "left").where(is_newer).drop("_stored")) as newer:
-            load_staged(table, newer, LoadMode.UPSERT, keys, base)
+    stored = _near_keys(table.read(version=base), batch, keys).select(*keys, column(sequence).alias("_stored"))
+    latest = _resolve(batch, base.schema, LoadMode.UPSERT, keys, sequence).join(stored, keys, "left")
+    is_newer = F.col("_stored").isNull() | (column(sequence) > F.col("_stored"))
+    with staged(latest.where(is_newer).drop("_stored")) as newer:
+        load_staged(table, newer, LoadMode.UPSERT, keys, base)
 
 
 def replace_keys(

@@ -13,7 +13,7 @@ reading the version it was made from.
 
 import json
 import threading
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any, Self
@@ -142,9 +142,9 @@ class StoredTable:
         version = version or self.version()
         return self.read(version.layout.partitions_of(days), version).where(on_days(version.layout.day, days))
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, matching columns by name, and return them as stored. No existing file is rewritten."""
-        return self.write(rows)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, matching columns by name. No existing file is rewritten."""
+        self.write(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -166,11 +166,12 @@ class StoredTable:
         replacing: Collection[str] = (),
         base: Version | None = None,
         notes: Mapping[str, Any] | None = None,
-    ) -> DataFrame:
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """In one step, empty the partitions in ``replacing``, add ``rows`` and update ``notes``.
 
         ``base`` is the version that the rows were worked out from; the write fails if it is no longer the
-        latest. Returns the added rows as stored.
+        latest. ``check`` sees the added rows as stored and may raise to prevent the load.
         """
         target = base or self.version()
         schema = target.schema or rows.schema.toNullable()
@@ -179,6 +180,8 @@ class StoredTable:
             rows = lay_out(rows, schema)
         with FreshFolder(self._files, self.path, "load") as load:
             written = self._write_files(rows, load, target.layout)
+            if check:
+                check(self._scan([self._folder(load.name, name) for name in written], schema))
             if written:
                 load.keep()
         with self._publishing:
@@ -187,7 +190,6 @@ class StoredTable:
             for name in written:
                 loads.setdefault(name, []).append(load.name)
             self._publish(base, Version(base.number + 1, target.layout, schema, loads, {**base.notes, **(notes or {})}))
-        return self._scan([self._folder(load.name, name) for name in written], schema)
 
     def annotate(self, notes: Mapping[str, Any], base: Version) -> None:
         """Update the notes of the latest version, ``base``, and leave its rows alone."""

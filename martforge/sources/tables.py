@@ -1,7 +1,8 @@
 """Where the point-of-sale tables are read from."""
 
 from collections.abc import Mapping
-from typing import Protocol
+from datetime import datetime
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,12 +11,21 @@ from martforge.files import Files
 from martforge.sources.schemas import SCHEMAS, require_schema
 
 
+class Span(NamedTuple):
+    """The rows whose id or time in ``column`` lies between two bounds, both included. A None bound is open."""
+
+    column: str
+    lowest: int | datetime | None
+    highest: int | datetime | None
+
+
 class Source(Protocol):
     """Anything that serves the tables of ``SCHEMAS`` by name, in their declared columns and types."""
 
     spark: SparkSession
 
-    def table(self, name: str) -> DataFrame: ...
+    def table(self, name: str, needed: Span | None = None) -> DataFrame:
+        """The table's rows, the same each time they are read. Rows outside ``needed`` may be left out."""
 
 
 class ParquetSource:
@@ -44,8 +54,8 @@ class ParquetSource:
             self._checked.add(name)
         return SCHEMAS[name]
 
-    def table(self, name: str) -> DataFrame:
-        """The table as it is now."""
+    def table(self, name: str, needed: Span | None = None) -> DataFrame:
+        """The table's present files. The caller's own filters reach the scan, so ``needed`` adds nothing."""
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -82,10 +82,11 @@ def stream_compliments(headers: DataFrame, promos: DataFrame, warehouse: Warehou
         .where("header IS NOT NULL AND promo_id IS NOT NULL")
         .select(TRANSACTION_ID, "header.*", "value")
     )
-    mart = warehouse.mart(compliments.FACT)
+    facts, mart = compliments.FACT.prefixed(compliments.as_compliments(matched)), warehouse.mart(compliments.FACT)
+    mart.create(facts.schema)
 
     def load(batch: DataFrame, _: str) -> None:
         load_staged(mart, batch, LoadMode.UPSERT, compliments.FACT.key)
         mart.compact()
 
-    return run.start(compliments.FACT.prefixed(compliments.as_compliments(matched)), load, output_mode="update")
+    return run.start(facts, load, output_mode="update")
