@@ -7,6 +7,7 @@ list elements are read as text. The first character of such a *marked value* giv
 string, a bracket for a list or an object, and so on.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ ANY_FIELDS = MapType(StringType(), StringType())
 _LITERAL_REST = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
+# Most short texts are one flat object without escapes, which a pattern recognises far faster than a parser.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_FIELD = rf"{_PLAIN_STRING}: ?(?:0|[1-9][0-9]{{0,17}}+|{_PLAIN_STRING}|true|false|null)"
+_FLAT_OBJECT = rf"\A\{{{_PLAIN_FIELD}(?:, ?{_PLAIN_FIELD})*+\}}\z"
+
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body mentions it."""
@@ -45,7 +51,15 @@ def parse_object(text: Column, shape: StructType | MapType) -> Column:
 def is_object(text: Column) -> Column:
     """Whether ``text`` is exactly one valid JSON object."""
     pair = _parse_pair(text, StructType([]))["pair"]
-    return using(pair, lambda both: F.get(both, 0).isNotNull() & F.get(both, 1)["end"].isNotNull())
+    is_parsed = using(pair, lambda both: F.get(both, 0).isNotNull() & F.get(both, 1)["end"].isNotNull())
+    return text.rlike(_FLAT_OBJECT) | is_parsed
+
+
+def field_text(text: Column, name: str) -> Column:
+    """One top-level field as ``as_text`` gives it; empty if it is null or absent, or ``text`` is no JSON object."""
+    parsed = field(parse_object(text, StructType([StructField(name, StringType())])), name)
+    last_value = F.regexp_extract(text, rf'(?s)\A.*"{re.escape(name)}": ?(?:null|"?((?<=")[^"]*|\w+))', 1)
+    return F.when(text.rlike(_FLAT_OBJECT), last_value).otherwise(F.coalesce(using(parsed, as_text), F.lit("")))
 
 
 def parse_nested(value: Column, shape: DataType) -> Column:

@@ -35,11 +35,6 @@ def instant_in_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(_EPOCH))
 
 
-def utc_instant(moment: Column) -> Column:
-    """The zoned timestamp at which clocks in UTC show ``moment``."""
-    return F.timestamp_seconds((moment - wall_clock(_EPOCH)).cast("decimal(20,6)"))
-
-
 def month_start(moment: Column | str) -> Column:
     return F.trunc(moment, "month")
 

@@ -10,6 +10,7 @@ from martforge.functions.times import to_utc
 from martforge.marts.layers import OWNER, Fact, Layer, MartFamily
 from martforge.marts.transactions import VALID_STATUS, Transactions
 from martforge.operators.joins import join_totals
+from martforge.operators.merge import LoadMode
 from martforge.sources.schemas import SOLD_AT, TRANSACTION_ID
 
 # Codes of the point-of-sale system.
@@ -78,6 +79,7 @@ FACT = Fact(
     prefix="raw_mart_compliment_",
     day="raw_mart_compliment_date",
     key="raw_mart_compliment_transaction_id",
+    mode=LoadMode.UPSERT,
     rule=compliment_facts,
 )
 FAMILY = MartFamily("compliment", FACT, (), _control_totals)

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from martforge.functions.numbers import TOTAL
 from martforge.marts.transactions import Transactions
+from martforge.operators.merge import LoadMode
 from martforge.periods import Grain
 from martforge.sources.schemas import MERCHANT, OUTLET
 
@@ -35,9 +36,10 @@ class Layer:
 
 @dataclass(frozen=True, kw_only=True)
 class Fact(Layer):
-    """A mart with one row per transaction, whose id is in the column ``key``."""
+    """A mart with one row per transaction. It is loaded in ``mode`` by ``key``, the column that holds the id."""
 
     key: str
+    mode: LoadMode = LoadMode.REPLACE
     rule: Callable[[Transactions], DataFrame]
 
     def compute(self, transactions: Transactions) -> DataFrame:

@@ -76,7 +76,8 @@ def commission_totals(commissions: DataFrame) -> DataFrame:
 
 def earns_commission() -> Column:
     """Commission is earned once a sale is paid, and on a split bill only by its first payment."""
-    return F.expr("transaction_tgl_payment IS NOT NULL AND (NOT transaction_pisah <=> 1 OR transaction_no_payment <= 1)")
+    is_first_payment = F.expr("NOT transaction_pisah <=> 1 OR transaction_no_payment <= 1")
+    return F.col("transaction_tgl_payment").isNotNull() & is_first_payment
 
 
 def is_countable() -> Column:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from martforge.functions import strict_json
 from martforge.functions.numbers import TOTAL, cents, from_cents
@@ -27,10 +26,9 @@ def taxable_sales(headers: DataFrame) -> DataFrame:
 
 def base_type(type_detail: Column) -> Column:
     """The top-level ``tax_base_type`` of a JSON text if it is a positive integer, quoted or not; otherwise 1."""
-    fields = strict_json.parse_object(type_detail, StructType([StructField("tax_base_type", StringType())]))
-    stated = strict_json.field(fields, "tax_base_type")
+    stated = strict_json.field_text(type_detail, "tax_base_type")
     # The leading zero makes "no digits" a number too; a cast that fails costs an exception per row.
-    number = F.concat(F.lit("0"), F.regexp_extract(stated, rf"\A{strict_json.MARK}?([0-9]+)\z", 1))
+    number = F.concat(F.lit("0"), F.regexp_extract(stated, r"\A([0-9]+)\z", 1))
     return F.greatest(number.try_cast("bigint"), F.lit(1))
 
 

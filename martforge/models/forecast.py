@@ -107,7 +107,7 @@ def backtest(headers: DataFrame, learn_from: date, learn_through: date, forecast
                 "forecast_value",
             )
         )
-    errors = [or_zero(F.sum((F.col(name) - F.col("actual_value")) ** 2)) for name in ("forecast_value", "baseline_value")]
+    errors = [or_zero(F.expr(f"sum(pow({name}_value - actual_value, 2))")) for name in ("forecast", "baseline")]
     result = Backtest(rows, *rows.agg(*errors).first())
     log.info("total squared error: forecast %.4g, baseline %.4g", result.forecast_error, result.baseline_error)
     return result

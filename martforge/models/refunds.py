@@ -37,7 +37,8 @@ _FACTORS = "value string, factor double"
 
 def train(headers: DataFrame, model_path: str) -> None:
     """Learn from the valid sales among ``headers``, and store one table of factors per feature in a new folder."""
-    counts = _features(headers).groupBy(*FEATURES).agg(F.count("*").alias("sales"), F.count_if("is_refund").alias("refunds"))
+    alike = _features(headers).groupBy(*FEATURES)
+    counts = alike.agg(F.count("*").alias("sales"), F.count_if("is_refund").alias("refunds"))
     with staged(counts) as cells:
         learnt: list[str] = []
         for feature in FEATURES:
@@ -70,6 +71,7 @@ def _with_rate(rows: DataFrame, model_path: str, features: Sequence[str]) -> Dat
 
     def apply(rated: DataFrame, feature: str) -> DataFrame:
         factors = rows.sparkSession.read.schema(_FACTORS).parquet(f"{model_path}/{feature}").toDF(feature, "factor")
-        return rated.join(factors, feature, "left").withColumn("rate", F.expr("rate * coalesce(factor, 1)")).drop("factor")
+        joined = rated.join(factors, feature, "left")
+        return joined.withColumn("rate", F.expr("rate * coalesce(factor, 1)")).drop("factor")
 
     return reduce(apply, features, rows.withColumn("rate", F.lit(1.0)))

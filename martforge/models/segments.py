@@ -43,7 +43,8 @@ def segment_outlets(headers: DataFrame, centres_table: StoredTable, segments: in
     """Cluster the outlets' profiles by k-means, store the centres, and return each outlet's segment."""
     profiles = materialize(hourly_profiles(headers))
     centres = [] if profiles.isEmpty() else _settle(profiles, _fit(profiles, segments, seed), segments)
-    centres_table.overwrite(small_frame(headers.sparkSession, list(enumerate(centres)), "segment int, centre array<double>"))
+    numbered = small_frame(headers.sparkSession, list(enumerate(centres)), "segment int, centre array<double>")
+    centres_table.overwrite(numbered)
     return assign_segments(profiles, centres).drop("profile")
 
 

@@ -118,7 +118,8 @@ def profile_floats(rows: DataFrame) -> DataFrame:
     """
     names = [field.name for field in rows.schema if isinstance(field.dataType, _FLOATS)]
     tallies = [
-        F.array(F.count_if(value.isNull() | F.isnan(value)), F.count_if(is_whole(value))) for value in map(column, names)
+        F.array(F.count_if(value.isNull() | F.isnan(value)), F.count_if(is_whole(value)))
+        for value in map(column, names)
     ]
     row_count, *counts = rows.agg(F.count("*"), *tallies).first()
     profile = []

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.names import column, quoted
+from martforge.workspace import materialize
 
 BROADCAST_ID_LIMIT = 1_000_000
 
@@ -60,9 +61,13 @@ def drop_listed(rows: DataFrame, key: str | Sequence[str], listed: DataFrame) ->
 
 
 def _join_list(rows: DataFrame, keys: list[str], listed: DataFrame, how: str) -> DataFrame:
+    """The distinct entries are written out first, so that Spark plans the join from their true size.
+
+    A short list is then broadcast and ``rows`` are not shuffled at all; a long one is joined like any table.
+    """
     if len(listed.columns) != len(keys):
         raise ValueError(f"the list has {len(listed.columns)} values per entry, but the key has {len(keys)} columns")
-    return look_up(rows, listed.toDF(*keys).distinct(), keys, how).selectExpr(*map(quoted, rows.columns))
+    return rows.join(materialize(listed.toDF(*keys).distinct()), keys, how).selectExpr(*map(quoted, rows.columns))
 
 
 class IdScope:
@@ -93,4 +98,7 @@ class IdScope:
     def keep(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Exactly the rows with one of the ids."""
         narrowed = self.narrow(rows, id_column)
-        return keep_listed(narrowed, id_column, self._ids) if self.count > BROADCAST_ID_LIMIT else narrowed
+        if self.count <= BROADCAST_ID_LIMIT:
+            return narrowed
+        exact = look_up(narrowed, self._ids.toDF(id_column).distinct(), id_column, "left_semi")
+        return exact.selectExpr(*map(quoted, rows.columns))

@@ -25,7 +25,7 @@ def pick_renamed(rows: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """Only the mapped columns, in the map's order and under their new names; an absent one is null text."""
     present = set(rows.columns)
     return rows.selectExpr(
-        *(f"{quoted(old) if old in present else 'CAST(NULL AS STRING)'} AS {quoted(new)}" for old, new in renames.items())
+        *(f"{quoted(old) if old in present else 'string(NULL)'} AS {quoted(new)}" for old, new in renames.items())
     )
 
 

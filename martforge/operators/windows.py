@@ -46,11 +46,11 @@ def days_of(rows: DataFrame, day: str) -> list[date]:
     return sorted(row[0] for row in rows.selectExpr(day).distinct().collect() if row[0])
 
 
-def changed_in(rows: DataFrame, change_columns: Sequence[str], window: TimeWindow) -> DataFrame:
-    """The rows in which any change time lies in the window. No change columns means a full load."""
+def changed_in(change_columns: Sequence[str], window: TimeWindow) -> Column:
+    """Whether any change time lies in the window. No change columns means a full load, which takes every row."""
     if not change_columns:
-        return rows
-    return rows.where(reduce(operator.or_, (in_window(name, window) for name in change_columns)))
+        return F.lit(True)
+    return reduce(operator.or_, (in_window(name, window) for name in change_columns))
 
 
 def runs_reading(moment: Column, schedule: DailySchedule) -> Column:

@@ -88,9 +88,9 @@ def catch_up(fact: Fact, source: Source, warehouse: Warehouse, days_per_load: in
     return warehouse.read(fact) if warehouse.mart(fact).is_loaded() else load_fact_days(fact, source, warehouse, [])
 
 
-def release_ready_months(monthly: Rollup, warehouse: Warehouse, history: DataFrame, fact_job: str) -> MonthlyRelease:
-    """Roll up the months in which ``fact_job`` has finished every calendar day, and leave the others untouched."""
-    tried = last_attempts(history.where(F.col("job_name") == fact_job)).get(fact_job, {})
+def release_ready_months(monthly: Rollup, warehouse: Warehouse, history: DataFrame, daily_job: str) -> MonthlyRelease:
+    """Roll up the months in which ``daily_job`` has finished every calendar day, and leave the others untouched."""
+    tried = last_attempts(history.where(F.col("job_name") == daily_job)).get(daily_job, {})
     known_days = [*tried, *days_of(warehouse.read(monthly.below), Grain.MONTH.first_day_sql(monthly.below.day))]
     days = Grain.MONTH.whole_periods(known_days)
     held_back: dict[date, list[date]] = {}

@@ -1,6 +1,7 @@
 """Loading a dump of documents into relational tables. Unreadable lines go to a quarantine table, once each."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampNTZType
 
 from martforge.functions.missing import null_if_marker, null_if_missing
-from martforge.functions.names import column, require_columns
+from martforge.functions.names import column
 from martforge.functions.nested import NESTED_TYPES, convert_leaves, json_text
 from martforge.functions.text import join_elements
 from martforge.functions.times import labelled_time
@@ -20,7 +21,7 @@ from martforge.operators.windows import changed_in
 from martforge.periods import ALL_TIME, TimeWindow
 from martforge.sinks.loads import Key, load_unique, replace_keys
 from martforge.sinks.table import StoredTable
-from martforge.sources.documents import LINE_NO, any_kind_field, read_documents, unreadable_lines
+from martforge.sources.documents import LINE_NO, ParsedDump, any_kind_field, parse_dump
 from martforge.sources.schemas import PRODUCT_DOCUMENT, product_fields
 from martforge.workspace import staged
 
@@ -42,17 +43,29 @@ class DocumentExtract:
     def id_column(self) -> str:
         return self.renames.get(DOCUMENT_ID, DOCUMENT_ID)
 
-    def rows(self, lines: DataFrame, window: TimeWindow) -> DataFrame:
-        """The chosen fields of the window's documents, with ``line_no`` to order their versions."""
+    def changed(self, lines: DataFrame, window: TimeWindow) -> ParsedDump:
+        """The window's documents. A field that is mapped but not declared is read as text."""
         undeclared = [name for name in self.renames if name not in (LINE_NO, DOCUMENT_ID, *self.schema.names)]
-        documents = read_documents(lines, StructType([*self.schema, *map(any_kind_field, undeclared)]))
-        taken = project_fields(changed_in(documents, self.change_fields, window), self.projection, keep=[LINE_NO])
-        return pick_renamed(taken, {**self.renames, LINE_NO: LINE_NO}) if self.renames else taken
+        dump = parse_dump(lines, StructType([*self.schema, *map(any_kind_field, undeclared)]))
+        return dump.where(changed_in(self.change_fields, window))
 
+    def chosen_fields(self, documents: DataFrame) -> DataFrame:
+        """The projected and renamed fields, with ``line_no`` to order the versions of a document."""
+        projected = project_fields(documents, self.projection, keep=[LINE_NO])
+        return pick_renamed(projected, {**self.renames, LINE_NO: LINE_NO}) if self.renames else projected
 
-def quarantine_unreadable(lines: DataFrame, quarantine: StoredTable) -> None:
+
+def quarantine_unreadable(dump: ParsedDump, quarantine: StoredTable) -> None:
     """Store each unreadable line with its number and the reason, unless it is already there."""
-    load_unique(quarantine, unreadable_lines(lines).distinct(), LoadMode.IGNORE, LINE_NO)
+    load_unique(quarantine, dump.unreadable_lines().distinct(), LoadMode.IGNORE, LINE_NO)
+
+
+@contextmanager
+def screened(dump: ParsedDump, quarantine: StoredTable) -> Iterator[DataFrame]:
+    """The documents of a dump that is parsed only once, after its unreadable lines have been quarantined."""
+    with staged(dump.rows) as rows:
+        quarantine_unreadable(ParsedDump(rows), quarantine)
+        yield ParsedDump(rows).documents()
 
 
 def upsert_documents(
@@ -77,10 +90,12 @@ def upsert_documents(
             return json_text(convert_leaves(value, data_type, as_text))
         return null_if_missing(value, data_type).cast("string")
 
-    rows = null_markers(extract.rows(lines, window), spare=[extract.id_column])
-    textual = [entry for entry in rows.schema if isinstance(entry.dataType, (TimestampNTZType, *NESTED_TYPES))]
-    rows = rows.withColumns({entry.name: as_text(column(entry.name), entry.dataType) for entry in textual})
-    return _load_documents(lines, rows, target, quarantine, mode, key)
+    with screened(extract.changed(lines, window), quarantine) as documents:
+        rows = _one_version(null_markers(extract.chosen_fields(documents), spare=[extract.id_column]), mode, key)
+        textual = [entry for entry in rows.schema if isinstance(entry.dataType, (TimestampNTZType, *NESTED_TYPES))]
+        rows = rows.withColumns({entry.name: as_text(column(entry.name), entry.dataType) for entry in textual})
+        load_unique(target, rows, mode, key)
+    return target.read()
 
 
 def bulk_load_documents(
@@ -98,11 +113,12 @@ def bulk_load_documents(
     Under ignore the first version of a key wins, under replace the last. ``list_columns`` become their
     elements joined by ', ', other nested values JSON, and times at or before the epoch null.
     """
-    rows = extract.rows(lines, window)
-    require_columns(rows, list_columns)
-    rows = rows.withColumns({name: join_elements(column(name)) for name in list_columns})
-    rows = null_epoch_dates(null_markers(stringify_unrecognised(rows), spare=[extract.id_column]))
-    return _load_documents(lines, rows, target, quarantine, mode, key)
+    with screened(extract.changed(lines, window), quarantine) as documents:
+        rows = extract.chosen_fields(documents)
+        rows = rows.withColumns({name: join_elements(column(name)) for name in list_columns})
+        rows = null_epoch_dates(null_markers(stringify_unrecognised(rows), spare=[extract.id_column]))
+        load_unique(target, _one_version(rows, mode, key), mode, key)
+    return target.read()
 
 
 def load_document_items(lines: DataFrame, target: StoredTable, quarantine: StoredTable) -> DataFrame:
@@ -110,9 +126,9 @@ def load_document_items(lines: DataFrame, target: StoredTable, quarantine: Store
 
     All stored items of a loaded document are replaced, so one that now has no items loses them.
     """
-    quarantine_unreadable(lines, quarantine)
-    documents = read_documents(lines, product_fields("items"))
-    with staged(one_per_key(documents, DOCUMENT_ID, LINE_NO).withColumnRenamed(DOCUMENT_ID, "document_id")) as latest:
+    with screened(parse_dump(lines, product_fields("items")), quarantine) as documents:
+        versions = documents.withColumnRenamed(DOCUMENT_ID, "document_id")
+        latest = one_per_key(versions, "document_id", LINE_NO)
         items = latest.select("document_id", F.posexplode("items").alias("index", "item")).select(
             "document_id",
             (F.col("index") + 1).alias("position"),
@@ -120,18 +136,12 @@ def load_document_items(lines: DataFrame, target: StoredTable, quarantine: Store
             "item.qty",
             F.col("item.at").alias("item_at"),
         )
-        replace_keys(target, latest.select("document_id"), items)
+        replace_keys(target, versions.select("document_id").distinct(), items)
     return target.read()
 
 
-def _load_documents(
-    lines: DataFrame, rows: DataFrame, target: StoredTable, quarantine: StoredTable, mode: LoadMode, key: Key | None
-) -> DataFrame:
+def _one_version(rows: DataFrame, mode: LoadMode, key: Key | None) -> DataFrame:
+    """The version of each key that counts under ``mode``; an append takes them all."""
     if mode != LoadMode.APPEND:
         rows = one_per_key(rows, key_columns(key), LINE_NO, last=mode != LoadMode.IGNORE)
-    quarantine_unreadable(lines, quarantine)
-    if mode == LoadMode.APPEND:
-        target.append(rows.drop(LINE_NO))
-    else:
-        load_unique(target, rows.drop(LINE_NO), mode, key)
-    return target.read()
+    return rows.drop(LINE_NO)

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.marts import compliments
 from martforge.marts.layers import Fact, Layer, Rollup
 from martforge.marts.transactions import Transactions
-from martforge.operators.merge import LoadMode
 from martforge.operators.windows import in_daily_windows, in_window
 from martforge.periods import ALL_TIME, Grain, TimeWindow, calendar_days
 from martforge.plans.corrections import corrections_table, current_headers
@@ -48,6 +48,13 @@ def load_fact_days(
     return _store_facts(fact, warehouse, transactions)
 
 
+def load_compliments(
+    source: Source, warehouse: Warehouse, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """Upsert the compliments from the midnight of ``first`` to that of ``last``, and return the stored mart."""
+    return load_fact(compliments.FACT, source, warehouse, TimeWindow.between_midnights(first, last))
+
+
 def roll_up_days(
     rollup: Rollup, warehouse: Warehouse, first: date | None = None, last: date | None = None
 ) -> DataFrame:
@@ -91,9 +98,9 @@ def _store_facts(
 ) -> DataFrame:
     table = warehouse.mart(fact)
     if key is None:
-        load_unique(table, fact.compute(transactions), LoadMode.REPLACE, fact.key)
+        load_unique(table, fact.compute(transactions), fact.mode, fact.key)
     else:
-        load(table, fact.compute(transactions), LoadMode.REPLACE, key)
+        load(table, fact.compute(transactions), fact.mode, key)
     return table.read()
 
 

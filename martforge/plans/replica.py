@@ -46,7 +46,7 @@ def repair_replica(
     This is the cheap daily repair of gaps in replication. It reads only the window and compares nothing, so
     it misses deletes and, unless ``change_columns`` names an update time, later updates.
     """
-    batch = changed_in(master, change_columns, TimeWindow.between_midnights(first, last))
+    batch = master.where(changed_in(change_columns, TimeWindow.between_midnights(first, last)))
     load(replica, clean_text(batch, TextRule.UPSERT), LoadMode.UPSERT, key)
     return replica.read()
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from martforge.functions import strict_json
 from martforge.marts.tax import HAS_REAL_TIME
 from martforge.marts.transactions import FOREIGN_KEYS, LINE_ID, is_sale
-from martforge.operators.joins import look_up
 from martforge.operators.projection import stack
 from martforge.plans.warehouse import Warehouse
 from martforge.session import run_together
+from martforge.sinks.table import StoredTable
 from martforge.sources.schemas import MERCHANT, OUTLET, TRANSACTION_ID
 from martforge.sources.tables import Source
+from martforge.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -72,16 +73,16 @@ def validate_headers(headers: DataFrame, warehouse: Warehouse) -> Validation:
     return Validation(accepted.read(), quarantined, counts)
 
 
-def unreachable_rows(children: DataFrame, foreign_key: str, parent_ids: DataFrame) -> DataFrame:
-    """The child rows whose foreign key is null or has no parent.
+def quarantine_unreachable(children: DataFrame, foreign_key: str, parent_ids: DataFrame, table: StoredTable) -> None:
+    """Make ``table`` hold the child rows whose foreign key is null or has no parent.
 
-    The missing keys are found from the key columns alone. They are normally few, so the wide child rows are
-    then picked out without being shuffled.
+    The missing keys are found from the key columns alone, and staged so that Spark knows their size. They are
+    normally few enough to broadcast, and the wide child rows are then picked out without a shuffle.
     """
-    linked = children.where(F.col(foreign_key).isNotNull())
-    missing = linked.select(foreign_key).distinct().join(parent_ids.toDF(foreign_key), foreign_key, "left_anti")
-    orphans = look_up(linked, missing, foreign_key, "left_semi")
-    return children.where(F.col(foreign_key).isNull()).unionByName(orphans)
+    keys = children.select(foreign_key).dropna().distinct()
+    with staged(keys.join(parent_ids.toDF(foreign_key), foreign_key, "left_anti")) as missing:
+        flagged = children.join(missing.toDF("_missing"), F.col(foreign_key) == F.col("_missing"), "left")
+        table.overwrite(flagged.where(f"{foreign_key} IS NULL OR _missing IS NOT NULL").drop("_missing"))
 
 
 def check_foreign_keys(source: Source, warehouse: Warehouse) -> DataFrame:
@@ -91,13 +92,12 @@ def check_foreign_keys(source: Source, warehouse: Warehouse) -> DataFrame:
     def check(table: str) -> DataFrame:
         foreign_key, parent_id = FOREIGN_KEYS[table]
         children, quarantine = source.table(table), warehouse.plain_table(f"{table}_quarantine")
-        quarantine.overwrite(unreachable_rows(children, foreign_key, parents[parent_id]))
-        set_aside = quarantine.read().selectExpr(f"{foreign_key} AS key", "true AS set_aside")
-        return set_aside.union(children.selectExpr("NULL", "false")).agg(
-            F.expr("count_if(NOT set_aside) AS row_count"),
-            F.expr("count_if(set_aside AND key IS NULL) AS null_keys"),
-            F.expr("count(key) AS orphans"),
-            F.expr("count(DISTINCT key) AS missing_parents"),
+        quarantine_unreachable(children, foreign_key, parents[parent_id], quarantine)
+        return quarantine.read().agg(
+            F.lit(children.count()).cast("bigint").alias("row_count"),
+            F.count_if(F.col(foreign_key).isNull()).alias("null_keys"),
+            F.count(foreign_key).alias("orphans"),
+            F.count_distinct(foreign_key).alias("missing_parents"),
         )
 
     counts = run_together(warehouse.spark, [partial(check, table) for table in FOREIGN_KEYS])

@@ -35,7 +35,8 @@ SELECT id, coalesce({unmarked("name")}, 'unnamed') AS name, {unmarked("descripti
 FROM m_item_attribute"""
 
 CLEAN_INT_CASTS = f"""
-SELECT id, new_barcode AS barcode, new_order AS sort_order, new_stock AS stock, coalesce(is_active, 0) != 0 AS is_active,
+SELECT id, new_barcode AS barcode, new_order AS sort_order, new_stock AS stock,
+       coalesce(is_active, 0) != 0 AS is_active,
        concat_ws(',',
            CASE WHEN a.barcode NOT IN {MARKERS} AND new_barcode IS NULL THEN 'barcode' END,
            CASE WHEN a.sort_order NOT IN {MARKERS} AND new_order IS NULL THEN 'sort_order' END,

@@ -19,9 +19,10 @@ from martforge.plans.documents import (
 from martforge.plans.warehouse import Warehouse
 from martforge.queries.trial import trial_warehouse
 from martforge.sinks.table import StoredTable
-from martforge.sources.documents import LINE_NO, profile_fields, read_documents
+from martforge.sources.documents import LINE_NO, ParsedDump, parse_dump, profile_fields
 from martforge.sources.schemas import product_fields
 from martforge.sources.tables import ParquetSource
+from martforge.workspace import materialize
 
 _CHANGE_FIELDS = ("created_at", "updated_at")
 _RENAMED = {DOCUMENT_ID: "id", "name": "product_name", "has_active_status": "is_active"}
@@ -31,6 +32,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetSource(spark, data_dir).table("product_documents")
 
 
+def _documents(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return parse_dump(_lines(spark, data_dir), product_fields(*fields)).documents()
+
+
 def document_warehouse(spark: SparkSession, data_dir: str) -> tuple[Warehouse, StoredTable]:
     """A warehouse sized for the dump, and its quarantine of unreadable lines."""
     warehouse = trial_warehouse(ParquetSource(spark, data_dir), "product_documents")
@@ -44,20 +49,21 @@ def _changed_products(*unrenamed: str) -> DocumentExtract:
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable line as a typed, nested row; the others are quarantined."""
     lines, (_, quarantine) = _lines(spark, data_dir), document_warehouse(spark, data_dir)
-    quarantine_unreadable(lines, quarantine)
-    return read_documents(lines).withColumn("attrs", F.map_entries("attrs"))
+    dump = ParsedDump(materialize(parse_dump(lines).rows))
+    quarantine_unreadable(dump, quarantine)
+    return dump.documents().withColumn("attrs", F.map_entries("attrs"))
 
 
 def documents_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that each daily run selects, and which change time made it do so."""
-    documents = read_documents(_lines(spark, data_dir), product_fields(*_CHANGE_FIELDS))
+    documents = _documents(spark, data_dir, *_CHANGE_FIELDS)
     flags = {"created_at": "by_created", "updated_at": "by_updated"}
     return changes_per_run(documents, flags, DailySchedule()).drop(*_CHANGE_FIELDS)
 
 
 def documents_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document under one projection that lists fields to keep, and one that lists fields to remove."""
-    documents = read_documents(_lines(spark, data_dir), product_fields("name", "qty", "tags", "items"))
+    documents = _documents(spark, data_dir, "name", "qty", "tags", "items")
     projections = {
         "include": {"name": True, "items.sku": True},
         "exclude": {DOCUMENT_ID: False, "tags": False, "items.qty": False},
@@ -71,7 +77,7 @@ def documents_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of each document's open-keyed ``attrs`` object, as a JSON array."""
-    documents, attrs = read_documents(_lines(spark, data_dir), product_fields("attrs")), F.col("attrs")
+    documents, attrs = _documents(spark, data_dir, "attrs"), F.col("attrs")
     key_count = F.array_size(F.map_keys(attrs))
     return documents.select(LINE_NO, DOCUMENT_ID, keys_as_json(attrs).alias("attr_keys"), key_count.alias("key_count"))
 

@@ -76,7 +76,8 @@ SELECT line_no, _id, CASE WHEN attrs IS NOT NULL THEN to_json([pair.key FOR pair
 FROM ({SCAN_DOCUMENTS})"""
 
 DOCUMENTS_FIELD_PROFILE = f"""
-SELECT field_name, CASE WHEN kind IN {_NUMBERS} THEN 'number' WHEN kind = 'VARCHAR' THEN 'string' ELSE lower(kind) END AS kind,
+SELECT field_name,
+       CASE WHEN kind IN {_NUMBERS} THEN 'number' WHEN kind = 'VARCHAR' THEN 'string' ELSE lower(kind) END AS kind,
        count(*) AS line_count, min(line_no) AS first_line_no, max(line_no) AS last_line_no
 FROM (
     SELECT line_no, field_name, arg_max(kind, place) AS kind
@@ -101,10 +102,12 @@ SELECT _id AS id, {unmarked("name")} AS product_name, has_active_status AS is_ac
            if(e IS NULL, NULL, {{'sku': {unmarked("e.sku")}, 'qty': e.qty::VARCHAR, 'at': {_labelled("e['at']")}}})
            FOR e IN items])::VARCHAR END AS items,
        CASE WHEN attrs IS NOT NULL
-            THEN to_json(map_from_entries([(pair.key, {unmarked("pair.value")}) FOR pair IN attrs]))::VARCHAR END AS attrs
+            THEN to_json(map_from_entries([(pair.key, {unmarked("pair.value")}) FOR pair IN attrs]))::VARCHAR
+       END AS attrs
 FROM (
     SELECT * FROM ({SCAN_DOCUMENTS}) WHERE {_changed("2023-09-01", "2024-04-01")}
-    QUALIFY row_number() OVER (PARTITION BY _id ORDER BY {_changed("2023-12-01", "2024-04-01")} DESC, line_no DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY _id ORDER BY {_changed("2023-12-01", "2024-04-01")} DESC, line_no DESC) = 1)"""
 
 DOCUMENTS_BULK_LOAD = f"""
 SELECT _id AS id, {unmarked("name")} AS product_name, has_active_status AS is_active, qty,

@@ -20,9 +20,10 @@ def _time_text(name: str) -> str:
 
 EXPORT_JSON = f"""
 SELECT id, m_item_id_item, name, description, barcode, sort_order, extra_price::VARCHAR::DOUBLE AS extra_price,
-       {", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in ("stock", "weight", "pack_size"))},
+       if(isfinite(stock), stock, NULL) AS stock, if(isfinite(weight), weight, NULL) AS weight,
+       if(isfinite(pack_size), pack_size, NULL) AS pack_size,
        is_active::BIGINT AS is_active, try_cast('0x0' || hex(flags) AS BIGINT) AS flags, base64(icon) AS icon,
-       CASE WHEN serve_from BETWEEN 0 AND 86399 THEN (TIME '00:00:00' + to_seconds(serve_from))::VARCHAR END AS serve_from,
+       if(serve_from BETWEEN 0 AND 86399, (TIME '00:00:00' + to_seconds(serve_from))::VARCHAR, NULL) AS serve_from,
        valid_from::VARCHAR AS valid_from, {_time_text("created_at")}, {_time_text("updated_at")}
 FROM m_item_attribute"""
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from martforge.functions.numbers import total
 from martforge.functions.times import labelled_time, to_utc
 from martforge.marts.transactions import is_refund, valid_sales
-from martforge.operators.joins import drop_listed, keep_listed, look_up
+from martforge.operators.joins import drop_listed, keep_listed
 from martforge.operators.projection import stack
 from martforge.operators.windows import rows_per_run
 from martforge.periods import DailySchedule, TimeWindow
 from martforge.plans.sql_steps import run_script, run_sql, run_window_step
 from martforge.sources.schemas import MERCHANT, OUTLET, SOLD_AT, TRANSACTION_ID
 from martforge.sources.tables import ParquetSource
-from martforge.workspace import scratch_folder
+from martforge.workspace import materialize, scratch_folder
 
 STEPS = Path(__file__).with_name("steps")
 
@@ -117,7 +117,7 @@ def sql_result_handler(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sales = valid_sales(_headers(spark, data_dir))
     outlets = run_sql(spark, _REFUNDS_PER_OUTLET, tables={"sales": sales}, handler=refunding_often)
-    refunds = look_up(sales.where(is_refund()), outlets, OUTLET, "inner")
+    refunds = sales.where(is_refund()).join(materialize(outlets), OUTLET)
     return refunds.select(TRANSACTION_ID, OUTLET, "transaction_refund", "outlet_sales", "outlet_refunds")
 
 

@@ -30,7 +30,8 @@ SELECT id_transaction_detail, transactions_id_transaction, m_item_id_item, trans
        transaction_detail_total_price
 FROM transaction_detail
 WHERE m_item_id_item IN (SELECT m_item_id_item FROM m_item_attribute WHERE is_active = 1)
-  AND NOT EXISTS (SELECT 1 FROM transaction_updates WHERE status = '9' AND id_transaction = transactions_id_transaction)"""
+  AND NOT EXISTS (
+      SELECT 1 FROM transaction_updates WHERE status = '9' AND id_transaction = transactions_id_transaction)"""
 
 JOIN_KEY_TUPLES = """
 SELECT id_transaction, m_cabang_id_cabang, transaction_tgl, status, transaction_total
@@ -60,11 +61,13 @@ QUALIFY transaction_refund != 0 AND 100 * outlet_refunds > 4 * outlet_sales"""
 
 SQL_FILE_STEP = rf"""
 SELECT m_user_id_user, date_trunc('month', transaction_tgl)::DATE AS month_start,
-       coalesce(nullif(lower(trim(regexp_replace(transaction_refund_reason, '[ \t\r\n]+', ' ', 'g'), ' ')), ''), 'unknown')
+       coalesce(
+           nullif(lower(trim(regexp_replace(transaction_refund_reason, '[ \t\r\n]+', ' ', 'g'), ' ')), ''), 'unknown')
            AS reason,
        count(*) AS refunds, sum(transaction_refund)::DECIMAL(28,2) AS refund_value
 FROM pos_transactions
-WHERE transaction_tgl BETWEEN TIMESTAMP '2023-09-01' AND TIMESTAMP '2024-03-01' AND {IS_SALE} AND transaction_refund != 0
+WHERE transaction_tgl BETWEEN TIMESTAMP '2023-09-01' AND TIMESTAMP '2024-03-01'
+  AND {IS_SALE} AND transaction_refund != 0
 GROUP BY ALL"""
 
 SQL_SCRIPT = f"""

@@ -89,7 +89,12 @@ def project_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     source, warehouse = trial(spark, data_dir, "transaction_updates")
     target = warehouse.plain_table("correction_log")
     target.create(_CORRECTION_LOG)
-    renames = {TRANSACTION_ID: "transaction_id", OUTLET: "outlet_id", SOLD_AT: "sale_date", "transaction_total": "total"}
+    renames = {
+        TRANSACTION_ID: "transaction_id",
+        OUTLET: "outlet_id",
+        SOLD_AT: "sale_date",
+        "transaction_total": "total",
+    }
     return lay_out(source.table("transaction_updates"), target.version().schema, ["transaction_catatan"], renames)
 
 

@@ -13,7 +13,14 @@ from martforge.periods import calendar_days
 from martforge.plans.backfill import backfill, catch_up, release_ready_months
 from martforge.plans.config import Config
 from martforge.plans.history import LoadHistory
-from martforge.plans.mart_loads import load_fact, load_fact_days, roll_up_days, roll_up_month, roll_up_year
+from martforge.plans.mart_loads import (
+    load_compliments,
+    load_fact,
+    load_fact_days,
+    roll_up_days,
+    roll_up_month,
+    roll_up_year,
+)
 from martforge.plans.nightly import run_nightly
 from martforge.plans.refresh import apply_corrections, rebuild_above, restatement
 from martforge.plans.warehouse import Warehouse
@@ -146,7 +153,7 @@ def tax_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compliment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of authorised complimentary orders."""
-    return load_fact(compliments.FACT, *trial(spark, data_dir))
+    return load_compliments(*trial(spark, data_dir))
 
 
 def compliment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ sales_fact AS (
         SELECT transactions_id_transaction AS id, sum(commission_total_nominal) AS earned
         FROM transaction_commission GROUP BY 1) c ON c.id = h.id_transaction
     WHERE {IS_VALID_SALE}),
-sales_hourly AS (SELECT {OWNER}, order_type, hour(datetime)::INT AS hour, date, {_FROM_FACTS} FROM sales_fact GROUP BY ALL),
+sales_hourly AS (
+    SELECT {OWNER}, order_type, hour(datetime)::INT AS hour, date, {_FROM_FACTS} FROM sales_fact GROUP BY ALL),
 sales_daily AS (SELECT {OWNER}, order_type, date, {_FROM_FACTS} FROM sales_fact GROUP BY ALL),
 sales_monthly AS (
     SELECT {OWNER}, order_type, month(date)::INT AS month, year(date)::INT AS year, {SALES_SUMS}
@@ -100,11 +101,14 @@ tax_fact AS (
                 ELSE 1 END AS base_type,
            CASE WHEN first_mark IS NULL THEN transaction_tax_nominal ELSE line_tax END::DECIMAL(18,2) AS tax_value,
            coalesce(product_tax, 0)::DECIMAL(18,2) AS tax_product
-    FROM (SELECT *, json_extract_string({json_object("transaction_type_detail")}, '$.tax_base_type') AS stated FROM headers)
+    FROM (
+        SELECT *, json_extract_string({json_object("transaction_type_detail")}, '$.tax_base_type') AS stated
+        FROM headers)
     LEFT JOIN (
         SELECT transactions_id_transaction AS id,
                first(id_transaction_detail_extend ORDER BY id_transaction_detail) AS first_mark,
-               sum(transaction_detail_total_pajak_produk) AS line_tax, sum(transaction_detail_pajak_produk) AS product_tax
+               sum(transaction_detail_total_pajak_produk) AS line_tax,
+               sum(transaction_detail_pajak_produk) AS product_tax
         FROM transaction_detail
         LEFT JOIN transaction_detail_extend ON transaction_detail_id_transaction_detail = id_transaction_detail
         GROUP BY 1) ON id = id_transaction
@@ -112,7 +116,8 @@ tax_fact AS (
       AND transaction_no_nota IS NOT NULL),
 tax_daily AS (SELECT {OWNER}, date, base_type, {_TAX_SUMS} FROM tax_fact GROUP BY ALL),
 tax_monthly AS (
-    SELECT {OWNER}, month(date)::INT AS month, year(date)::INT AS year, base_type, {_TAX_SUMS} FROM tax_daily GROUP BY ALL),
+    SELECT {OWNER}, month(date)::INT AS month, year(date)::INT AS year, base_type, {_TAX_SUMS}
+    FROM tax_daily GROUP BY ALL),
 tax_yearly AS (SELECT {OWNER}, year, base_type, {_TAX_SUMS} FROM tax_monthly GROUP BY ALL),
 compliment_fact AS (
     SELECT concat(digest[1:8], '-', digest[9:12], '-3', digest[14:16], '-8', digest[18:20], '-', digest[21:32]) AS "no",
@@ -200,7 +205,8 @@ SALES_FACT_MERCHANT_WINDOW = _stored(
 SALES_READY_MONTHS = _stored(
     *_SALES_MONTHLY,
     f"""last_day(make_date(year, month, 1)) IN (
-        SELECT last_day(data_date) FROM {_finished_days("sales_fact")} GROUP BY 1 HAVING count(*) = day(max(last_day(data_date))))""",
+        SELECT last_day(data_date) FROM {_finished_days("sales_fact")}
+        GROUP BY 1 HAVING count(*) = day(max(last_day(data_date))))""",
 )
 
 TAX_CATCH_UP = _stored(

@@ -28,7 +28,8 @@ def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refund risk of every sale from February 2024 on, by a stored model of the earlier ones."""
     source, warehouse = trial(spark, data_dir)
-    headers, is_new = source.table("pos_transactions"), F.col(SOLD_AT) >= wall_clock(midnight(LAST_LEARNT_DAY + ONE_DAY))
+    headers = source.table("pos_transactions")
+    is_new = F.col(SOLD_AT) >= wall_clock(midnight(LAST_LEARNT_DAY + ONE_DAY))
     model_path = warehouse.path("refund_model")
     refunds.train(headers.where(~is_new), model_path)
     scored = materialize(refunds.score(headers.where(is_new), model_path))

@@ -37,7 +37,8 @@ ORPHAN_ROWS = " UNION ALL ".join(
 
 DUPLICATE_RECEIPTS = f"""
 SELECT m_cabang_id_cabang, transaction_no_nota, count(*) AS copies, min(id_transaction) AS first_id,
-       max(id_transaction) AS last_id, coalesce(sum(transaction_total) FILTER (place > 1), 0)::DECIMAL(28,2) AS surplus_value
+       max(id_transaction) AS last_id,
+       coalesce(sum(transaction_total) FILTER (place > 1), 0)::DECIMAL(28,2) AS surplus_value
 FROM (
     SELECT *, row_number() OVER (PARTITION BY m_cabang_id_cabang, transaction_no_nota ORDER BY id_transaction) AS place
     FROM pos_transactions WHERE {IS_VALID_SALE} AND m_cabang_id_cabang IS NOT NULL AND transaction_no_nota != '')
@@ -66,7 +67,8 @@ TAX_HEADER_VS_LINES = f"""{WITH_MARTS}
 SELECT f.m_user_id_user, date_trunc('month', date)::DATE AS month_start,
        CASE WHEN every_line THEN 'all' WHEN any_line THEN 'mixed' WHEN NOT any_line THEN 'none' ELSE 'no_lines' END
            AS coverage,
-       count(*) AS sale_count, count(*) FILTER (coalesce(transaction_tax_nominal, 0) != coalesce(of_lines, 0)) AS mismatches,
+       count(*) AS sale_count,
+       count(*) FILTER (coalesce(transaction_tax_nominal, 0) != coalesce(of_lines, 0)) AS mismatches,
        coalesce(sum(transaction_tax_nominal), 0)::DECIMAL(28,2) AS header_tax,
        coalesce(sum(of_lines), 0)::DECIMAL(28,2) AS line_tax, coalesce(sum(tax_value), 0)::DECIMAL(28,2) AS reported_tax
 FROM tax_fact f JOIN pos_transactions USING (id_transaction)

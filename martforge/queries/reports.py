@@ -30,7 +30,8 @@ def sales_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, tax and compliments per outlet and trading day."""
     transactions = _transactions(spark, data_dir)
-    return dashboard.outlet_overview(*(mart.compute(transactions) for mart in (sales.DAILY, tax.DAILY, compliments.FACT)))
+    marts = (mart.compute(transactions) for mart in (sales.DAILY, tax.DAILY, compliments.FACT))
+    return dashboard.outlet_overview(*marts)
 
 
 def compliments_by_authoriser(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ OUTLET_DAILY_OVERVIEW = f"""{WITH_MARTS}
 SELECT s.*,
        (SELECT coalesce(sum(tax_value), 0) FROM tax_daily o WHERE {_SAME_OUTLET_DAY})::DECIMAL(28,2) AS tax_value,
        (SELECT count(*) FROM compliment_fact o WHERE {_SAME_OUTLET_DAY}) AS compliments,
-       (SELECT coalesce(sum(value), 0) FROM compliment_fact o WHERE {_SAME_OUTLET_DAY})::DECIMAL(28,2) AS compliment_value
+       (SELECT coalesce(sum(value), 0) FROM compliment_fact o WHERE {_SAME_OUTLET_DAY})::DECIMAL(28,2)
+           AS compliment_value
 FROM (
     SELECT {OWNER}, date AS sale_date, sum(sales_value)::DECIMAL(28,2) AS sales_value,
            sum(gross_value)::DECIMAL(28,2) AS gross_value, sum(refund)::DECIMAL(28,2) AS refund,

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martforge.marts import compliments, sales, tax
 from martforge.marts.layers import MartFamily, Rollup
@@ -12,8 +11,8 @@ from martforge.plans.corrections import SEQUENCE
 from martforge.plans.warehouse import Warehouse
 from martforge.queries.documents import document_warehouse
 from martforge.queries.marts import built
-from martforge.queries.trial import stored_replica, trial
-from martforge.sources.schemas import SOLD_AT, TRANSACTION_ID, product_fields
+from martforge.queries.trial import stored_headers, stored_replica, trial
+from martforge.sources.schemas import TRANSACTION_ID, product_fields
 from martforge.sources.tables import ParquetSource
 from martforge.streaming import marts, tables
 from martforge.streaming.closing import DayClosing
@@ -34,10 +33,8 @@ def _stream_headers(spark: SparkSession, data_dir: str, family: MartFamily, roll
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored headers after a stream of corrections, in which each id's highest sequence number wins."""
-    source, warehouse = trial(spark, data_dir)
-    target = warehouse.dated_table("pos_transactions", SOLD_AT)
-    target.overwrite(source.table("pos_transactions").withColumn(SEQUENCE, F.lit(None).cast("bigint")))
-    corrections = source.stream("transaction_updates")
+    source = ParquetSource(spark, data_dir)
+    target, corrections = stored_headers(source), source.stream("transaction_updates")
     tables.stream_corrections(corrections, target, TRANSACTION_ID, SEQUENCE, _new_run(spark)).awaitTermination()
     return target.read().drop(SEQUENCE)
 

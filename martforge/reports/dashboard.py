@@ -50,7 +50,7 @@ def outlet_overview(sales_daily: DataFrame, tax_daily: DataFrame, compliment_fac
     """
     keys = [*OWNER, "date AS sale_date"]
     marts = {
-        "sales": sales.DAILY.plain(sales_daily).selectExpr(*keys, "sales_value", "gross_value", "refund", "transaction"),
+        "sales": sales.DAILY.plain(sales_daily).selectExpr(*keys, *sales.MEASURES),
         "tax": tax.DAILY.plain(tax_daily).selectExpr(*keys, "tax_value"),
         "compliment": compliments.FACT.plain(compliment_facts).selectExpr(*keys, "value"),
     }

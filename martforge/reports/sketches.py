@@ -61,12 +61,13 @@ def store_daily_variety(source: Source, summaries: StoredTable, days: Collection
     else:
         on_those_days = in_daily_windows(SOLD_AT, days) & on_days(sale_date, days)
         transactions = Transactions(source, source.table("pos_transactions").where(on_those_days))
+    # Lines are counted per transaction and item first, so that a huge transaction does not skew the join.
+    items = transactions.children("transaction_detail").groupBy(TRANSACTION_ID, "m_item_id_item").count()
     daily = (
-        transactions.children("transaction_detail")
-        .join(valid_sales(transactions.headers), TRANSACTION_ID)
+        items.join(valid_sales(transactions.headers), TRANSACTION_ID)
         .groupBy(F.expr(sale_date).alias("sale_date"))
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum("count").alias("line_count"),
             F.hll_sketch_agg("m_item_id_item", _HLL_LOG_BUCKETS).alias("items"),
             F.hll_sketch_agg(OUTLET, _HLL_LOG_BUCKETS).alias("outlets"),
         )

@@ -42,15 +42,14 @@ def load(
         table.write(_resolve(batch, base.schema, mode, keys, order_by), base=base, check=check)
 
 
-def load_unique(table: StoredTable, batch: DataFrame, mode: LoadMode, key: Key) -> None:
+def load_unique(table: StoredTable, batch: DataFrame, mode: LoadMode, key: Key | None) -> None:
     """``load`` for a batch that has each key once by construction, which spares the check."""
-    keys, base = key_columns(key), table.version()
-    require_columns(batch, keys)
-    if not base.partitions:
+    mode, base = LoadMode(mode), table.version()
+    if mode is LoadMode.APPEND or not base.partitions:
         table.write(batch, base=base)
         return
     with staged(cast_like(batch, base.schema)) as rows:
-        load_staged(table, rows, LoadMode(mode), keys, base)
+        load_staged(table, rows, mode, key, base)
 
 
 def load_staged(table: StoredTable, batch: DataFrame, mode: LoadMode, key: Key, base: Version | None = None) -> None:

@@ -14,13 +14,13 @@ reading the version it was made from.
 import json
 import threading
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from martforge.files import Files, FreshFolder
 from martforge.functions.names import quoted
@@ -126,7 +126,13 @@ class StoredTable:
         """Fix the columns of a new table ahead of its first load. An existing table is left as it is."""
         if not self.is_loaded():
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(self.version(0), Version(1, self._first_layout, columns.toNullable()))
+            self._publish(self.version(0), schema=columns.toNullable())
+
+    def add_column(self, column: StructField) -> None:
+        """Add a column unless it is there. It is null in the existing rows, none of which is rewritten."""
+        base = self.version()
+        if column.name not in base.schema.names:
+            self._publish(base, schema=StructType([*base.schema, column]).toNullable())
 
     def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The table's rows. With ``partitions``, no other partition's files are even listed."""
@@ -189,11 +195,11 @@ class StoredTable:
             loads = {name: list(names) for name, names in base.loads.items() if name not in replacing}
             for name in written:
                 loads.setdefault(name, []).append(load.name)
-            self._publish(base, Version(base.number + 1, target.layout, schema, loads, {**base.notes, **(notes or {})}))
+            self._publish(base, schema=base.schema or schema, loads=loads, notes={**base.notes, **(notes or {})})
 
     def annotate(self, notes: Mapping[str, Any], base: Version) -> None:
         """Update the notes of the latest version, ``base``, and leave its rows alone."""
-        self._publish(base, Version(base.number + 1, base.layout, base.schema, base.loads, {**base.notes, **notes}))
+        self._publish(base, notes={**base.notes, **notes})
 
     def compact(self, max_loads: int = 32) -> None:
         """Rewrite the partitions that more than ``max_loads`` small loads have added to. The rows stay the same."""
@@ -221,8 +227,10 @@ class StoredTable:
         divided.write.partitionBy(_PARTITION).parquet(load.path)
         return self._partitions_in(load.path)
 
-    def _publish(self, base: Version, version: Version) -> None:
-        if base.number and (version.loads, version.notes) == (base.loads, base.notes):
+    def _publish(self, base: Version, **changes: Any) -> None:
+        """Write the version that follows ``base``, unless it would be the same."""
+        version = replace(base, **changes)
+        if version == base:
             return
         saved = {
             "layout": asdict(version.layout),
@@ -231,7 +239,7 @@ class StoredTable:
             "notes": version.notes,
         }
         try:
-            self._files.create_text(self._version_path(version.number), json.dumps(saved))
+            self._files.create_text(self._version_path(base.number + 1), json.dumps(saved))
         except FileExistsError as error:
             raise ConcurrentLoadError(f"{self.path} changed during the load; run it again") from error
 

@@ -16,6 +16,7 @@ from martforge.sources.schemas import PRODUCT_DOCUMENT
 LINE_NO = "line_no"
 
 _ANY_KIND = "any_kind"
+_UNREADABLE = "_unreadable"
 _ID_FIELD = T.StructField(DOCUMENT_ID, T.StructType([T.StructField("$oid", T.StringType())]))
 _TIME_DIGITS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _MARKED_TIME = rf'\A\{{"{strict_json.MARK}\$date":"{strict_json.MARK}({_TIME_DIGITS})Z"\}}\z'
@@ -26,27 +27,52 @@ def any_kind_field(name: str) -> T.StructField:
     return T.StructField(name, T.StringType(), metadata={_ANY_KIND: True})
 
 
-def read_documents(lines: DataFrame, schema: T.StructType = PRODUCT_DOCUMENT) -> DataFrame:
-    """``line_no``, ``_id`` and the fields of ``schema``, for every line that is one JSON object with an id.
+class ParsedDump:
+    """Every line of a dump, as a document or with the reason why it is none.
 
-    A field that is absent, null or of the wrong kind is null and leaves the others intact. In lists and
-    maps of text, values other than strings become their JSON text. ``unreadable_lines`` gives the rest.
+    Stage ``rows`` to get both ``documents`` and ``unreadable_lines`` from a single pass over the dump.
     """
-    fields = F.col("fields")
-    never_null_id = F.coalesce(_object_id(fields), F.lit("")).alias(DOCUMENT_ID)
-    readable = _parse(lines, schema).where(_object_id(fields).isNotNull())
-    return readable.select(LINE_NO, never_null_id, *(_decode_field(fields, field) for field in schema))
 
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
 
-def unreadable_lines(lines: DataFrame) -> DataFrame:
-    """``(line_no, doc, reason)`` for exactly the lines that ``read_documents`` leaves out."""
+    def where(self, condition: Column) -> "ParsedDump":
+        """Only the documents that meet a condition, and still every unreadable line."""
+        return ParsedDump(self.rows.where(F.col(DOCUMENT_ID).isNull() | condition))
+
+    def documents(self) -> DataFrame:
+        """``line_no``, ``_id`` and the declared fields of every line that is one JSON object with an id."""
+        readable = self.rows.where(F.col(DOCUMENT_ID).isNotNull()).drop(_UNREADABLE)
+        # Marks the id as never null, which spares keyed loads a pass in search of incomplete keys.
+        return readable.withColumn(DOCUMENT_ID, F.coalesce(DOCUMENT_ID, F.lit("")))
+
+    def unreadable_lines(self) -> DataFrame:
+        """``(line_no, doc, reason)`` of every other line."""
+        return self.rows.where(F.col(DOCUMENT_ID).isNull()).select(LINE_NO, f"{_UNREADABLE}.*")
+
+
+def parse_dump(lines: DataFrame, schema: T.StructType = PRODUCT_DOCUMENT) -> ParsedDump:
+    """Read the fields of ``schema`` from each line.
+
+    A field that is absent, null or of the wrong kind is null and leaves the others intact. In lists and maps of
+    text, values other than strings become their JSON text.
+    """
+    text, fields = F.col("doc"), F.col("fields")
+    parsed = strict_json.parse_object(text, T.StructType([_ID_FIELD, *schema]))
+    object_id = strict_json.as_string(strict_json.field(strict_json.field(fields, DOCUMENT_ID), "$oid"))
     reason = (
-        F.when(F.col("doc").isNull() | F.col("doc").rlike(r"\A\s*\z"), "empty_line")
-        .when(F.col("fields").isNull(), "not_a_json_object")
+        F.when(text.isNull() | text.rlike(r"\A\s*\z"), "empty_line")
+        .when(fields.isNull(), "not_a_json_object")
         .otherwise("no_id")
     )
-    parsed = _parse(lines, T.StructType([]))
-    return parsed.where(_object_id(F.col("fields")).isNull()).select(LINE_NO, "doc", reason.alias("reason"))
+    # Exploding a one-element list keeps Spark from copying the parse into every filter above it.
+    rows = lines.select(LINE_NO, text, F.explode(F.array(parsed)).alias("fields")).select(
+        LINE_NO,
+        object_id.alias(DOCUMENT_ID),
+        *(_decode_field(fields, field) for field in schema),
+        F.when(object_id.isNull(), F.struct(text, reason.alias("reason"))).alias(_UNREADABLE),
+    )
+    return ParsedDump(rows)
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
@@ -63,16 +89,6 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    fields = strict_json.parse_object(F.col("doc"), T.StructType([_ID_FIELD, *schema]))
-    # Exploding a one-element list keeps Spark from copying the parse into every filter above it.
-    return lines.select(LINE_NO, "doc", F.explode(F.array(fields)).alias("fields"))
-
-
-def _object_id(fields: Column) -> Column:
-    return strict_json.as_string(strict_json.field(strict_json.field(fields, DOCUMENT_ID), "$oid"))
-
-
 def _decode_field(fields: Column, field: T.StructField) -> Column:
     value = strict_json.field(fields, field.name)
     if isinstance(field.dataType, T.StringType) and not field.metadata.get(_ANY_KIND):

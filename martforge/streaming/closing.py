@@ -7,14 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martforge.functions.times import instant_in_utc, utc_instant
 from martforge.marts import sales
-from martforge.marts.layers import OWNER
 from martforge.marts.transactions import Transactions
-from martforge.operators.joins import look_up
 from martforge.operators.merge import without_keys
 from martforge.operators.projection import stack
-from martforge.operators.windows import days_of
 from martforge.periods import Grain
 from martforge.plans.warehouse import Warehouse
 from martforge.sinks.table import StoredTable
@@ -74,7 +70,8 @@ class DayClosing:
         base, open_from = self.closed_days.version(), self._first_open_day()
         if base.notes.get(_LAST_BATCH) == batch_name:
             return
-        arrivals = transactions.headers.select(TRANSACTION_ID, F.to_date(F.col("updatedate") - self.lateness).alias("cut"))
+        first_open_on_arrival = F.to_date(F.col("updatedate") - self.lateness)
+        arrivals = transactions.headers.select(TRANSACTION_ID, first_open_on_arrival.alias("cut"))
         self._sort_sales(sales.sales_facts(transactions).join(arrivals, TRANSACTION_ID), transactions, open_from)
         open_next = max(arrivals.agg(F.max("cut")).first()[0] or open_from, open_from)
         notes = {_LAST_BATCH: batch_name, _OPEN_FROM: open_next.isoformat()}
@@ -84,7 +81,8 @@ class DayClosing:
         """Store each new fact as timely or late. One that is already stored as either stays what it is."""
         for table in (self._timely_sales, self.late_sales):
             if table.is_loaded():
-                facts = without_keys(facts, transactions.header_ids.narrow(table.read(), TRANSACTION_ID), TRANSACTION_ID)
+                stored = transactions.header_ids.narrow(table.read(), TRANSACTION_ID)
+                facts = without_keys(facts, stored, TRANSACTION_ID)
         is_late = F.col("date") < F.greatest("cut", F.lit(open_from.isoformat()).cast("date"))
         with staged(facts) as new:
             for table, rows in ((self._timely_sales, new.where(~is_late)), (self.late_sales, new.where(is_late))):
@@ -97,33 +95,3 @@ class DayClosing:
         earliest = Grain(version.layout.grain).first_day(first).isoformat()
         facts = self._timely_sales.read([name for name in version.partitions if name >= earliest], version)
         return sales.daily_sales(facts.where(f"date >= DATE '{first}' AND date < DATE '{before}'"))
-
-
-def stream_tumbling_sales(
-    facts: DataFrame, target: StoredTable, run: StreamRun, length: str = "1 hour", lateness: str = "1 day"
-) -> StreamingQuery:
-    """Keep the eight measures per tumbling window of local time, from a stream of rows of the sales fact.
-
-    This is the light alternative to ``stream_headers``: it stores no facts and its state is bounded by a
-    watermark, but a sale more than ``lateness`` behind the newest one may be left for a refresh to pick up.
-    ``target`` must be divided by the period of ``window_start``.
-    """
-    # Watermarks need instants. Reading wall-clock time as if it were UTC aligns windows on local midnight.
-    timed = sales.FACT.plain(facts).withColumn("instant", utc_instant(F.col("datetime")))
-    buckets = (
-        timed.withWatermark("instant", lateness)
-        .groupBy(*OWNER, "order_type", F.window("instant", length))
-        .agg(*sales.measures())
-        .select(*OWNER, "order_type", instant_in_utc(F.col("window.start")).alias("window_start"), *sales.MEASURES)
-    )
-    key = [*OWNER, "order_type", "window_start"]
-
-    def load(changed: DataFrame, _: str) -> None:
-        if not target.is_loaded():
-            target.append(changed)
-            return
-        days = days_of(changed, "to_date(window_start)")
-        unchanged = look_up(target.read_days(days), changed.select(*key), key, "left_anti", nulls_match=True)
-        target.replace_days(unchanged.unionByName(changed), days)
-
-    return run.start(buckets, load, output_mode="update")

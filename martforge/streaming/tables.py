@@ -12,13 +12,12 @@ from martforge.operators.cleaning import TextRule, clean_text
 from martforge.operators.joins import key_columns
 from martforge.operators.merge import LoadMode, one_per_key
 from martforge.operators.projection import DOCUMENT_ID
-from martforge.plans.documents import quarantine_unreadable
+from martforge.plans.documents import screened
 from martforge.sinks.loads import Key, load_staged, replace_keys, upsert_newer
 from martforge.sinks.table import StoredTable
-from martforge.sources.documents import LINE_NO, read_documents
+from martforge.sources.documents import LINE_NO, parse_dump
 from martforge.sources.schemas import PRODUCT_DOCUMENT
 from martforge.streaming.runner import StreamRun
-from martforge.workspace import staged
 
 _LAST_BATCH = "last_batch"
 
@@ -28,9 +27,11 @@ def stream_corrections(
 ) -> StreamingQuery:
     """Upsert a stream in which the highest ``sequence`` of a key wins, whenever it arrives.
 
-    The target must have the sequence column, in which it remembers each row's latest correction.
+    The target gains the sequence column, in which it remembers each row's latest correction.
     """
     keys = key_columns(key)
+    if target.is_loaded():
+        target.add_column(corrections.schema[sequence])
 
     def load(batch: DataFrame, _: str) -> None:
         upsert_newer(target, batch, keys, sequence)
@@ -74,15 +75,11 @@ def stream_latest_documents(
         base = target.version()
         if base.notes.get(_LAST_BATCH) == batch_name:
             return
-        quarantine_unreadable(batch, quarantine)
-        arriving = latest(read_documents(batch, schema).withColumn("versions", F.lit(1)))
-        if not base.partitions:
-            target.write(arriving, base=base, notes={_LAST_BATCH: batch_name})
-            return
-        with staged(arriving) as arrived:
-            ids = arrived.select(DOCUMENT_ID)
-            known = target.read(version=base).join(ids, DOCUMENT_ID, "left_semi")
-            replace_keys(target, ids, latest(known.unionByName(arrived)), base, {_LAST_BATCH: batch_name})
+        with screened(parse_dump(batch, schema), quarantine) as documents:
+            ids, versions = documents.select(DOCUMENT_ID).distinct(), documents.withColumn("versions", F.lit(1))
+            if base.partitions:
+                versions = versions.unionByName(target.read(version=base).join(ids, DOCUMENT_ID, "left_semi"))
+            replace_keys(target, ids, latest(versions), base, {_LAST_BATCH: batch_name})
         target.compact()
         quarantine.compact()
 

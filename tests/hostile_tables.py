@@ -39,8 +39,9 @@ TIMES = [
     )
 ]
 TYPE_DETAILS = ["", "{}", "[]", "2", "dine in", '{"tax_base_ty', '{"Tax_Base_Type":2}', "{'tax_base_type':2}"]
-TYPE_DETAILS += ['{"tax_base_type":2} x', '[{"tax_base_type":2}]', '{"a":{"tax_base_type":3}}', ' {"tax_base_type" : 4 } ']
-TYPE_DETAILS += [f'{{"tax_base_type":{value}}}' for value in (2, '"3"', '"007"', 0, -2, 2.0, "true", "null", 2**63, [2])]
+TYPE_DETAILS += ['{"tax_base_type":2} x', '[{"tax_base_type":2}]', '{"a":{"tax_base_type":3}}']
+TYPE_DETAILS += [' {"tax_base_type" : 4 } ', '{"tax_base_type":[2]}']
+TYPE_DETAILS += [f'{{"tax_base_type":{value}}}' for value in (2, '"3"', '"007"', 0, -2, 2.0, "true", "null", 2**63)]
 
 _BY_TYPE = {
     "bigint": [1, 2, 2**40],
@@ -121,11 +122,13 @@ def _document_line(draw: random.Random) -> str | None:
         return draw.choice([*TEXTS[:-1], "5", "true", '{"a":1}', 5, 2.5, True, None])
 
     def some_of(fields: dict) -> dict:
-        kept = [(name, scalar() if draw.random() < 0.1 else value) for name, value in fields.items() if draw.random() < 0.9]
+        spoilt = [(name, scalar() if draw.random() < 0.1 else value) for name, value in fields.items()]
+        kept = [pair for pair in spoilt if draw.random() < 0.9]
         return dict(draw.sample(kept, len(kept)))
 
     def item() -> object:
-        return scalar() if draw.random() < 0.15 else some_of({"sku": scalar(), "qty": draw.choice([3, 2**31]), "at": time()})
+        sound = {"sku": scalar(), "qty": draw.choice([3, 2**31]), "at": time()}
+        return scalar() if draw.random() < 0.15 else some_of(sound)
 
     fields = {
         "_id": {"$oid": draw.choice([*(f"id{number}" for number in range(90)), "None", 5])},

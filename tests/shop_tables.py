@@ -58,7 +58,9 @@ def correction(sequence: int, number: int, sold_at: str, total: int, **others) -
 HEADERS = [
     header(1, "2023-10-02 09:15", 100, kembalian=20, tax_nominal=10, type_detail='{"tax_base_type": 2}'),
     header(2, "2023-10-02 09:45", 50, refund=50),
-    header(3, "2023-10-02 13:00", 30, type=None, refund=None, kembalian=None, pisah=1, no_nota_parent="N1", no_payment=2),
+    header(
+        3, "2023-10-02 13:00", 30, type=None, refund=None, kembalian=None, pisah=1, no_nota_parent="N1", no_payment=2
+    ),
     header(4, "2023-10-02 03:30", 80, kembalian=10, tax_nominal=8, type_detail="", otoritas=7, id_kasir_bayar=3),
     header(5, "2023-10-03 00:00", 10, type_detail='{"tax_base_type": 0}'),
     header(6, "2023-10-02 10:00", 999, status="9"),

@@ -7,11 +7,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from martforge.functions.strict_json import field_text, is_object
 from martforge.operators.merge import LoadMode
 from martforge.operators.projection import project_fields
 from martforge.periods import TimeWindow
 from martforge.plans.documents import DocumentExtract, bulk_load_documents, load_document_items, upsert_documents
-from martforge.sources.documents import profile_fields, read_documents, unreadable_lines
+from martforge.sources.documents import parse_dump, profile_fields
 from martforge.sources.schemas import SCHEMAS
 from tests.shop_tables import DAY
 from tests.support import assert_rows
@@ -39,6 +40,20 @@ def quarantine(warehouse):
     return warehouse.plain_table("quarantine")
 
 
+def read_documents(lines):
+    return parse_dump(lines).documents()
+
+
+def corruptions(sound, count):
+    draw = random.Random(5)
+    for _ in range(count):
+        text = sound
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randrange(len(text) + 1)
+            text = text[:at] + draw.choice(["", *"{}[]\",:\\' \t0x"]) + text[at + draw.randint(0, 2) :]
+        yield text
+
+
 def has_id_by_the_standard_parser(text):
     try:
         return isinstance(json.loads(text)["_id"]["$oid"], str)
@@ -47,24 +62,33 @@ def has_id_by_the_standard_parser(text):
 
 
 def test_exactly_the_lines_that_a_standard_parser_accepts_are_read(dump):
-    draw = random.Random(5)
-    sound = f'{{{ID},"name":"a\\"b","qty":1.5,"tags":[1,true,"x"],"items":[{{"sku":null}}],"attrs":{{"k":[2]}},"z":[{{}}]}}'
+    sound = "{" + ID + r',"name":"a\"b","qty":1.5,"tags":[1,true,"x"],"items":[{"sku":null}],"attrs":{"k":[2]},"z":[]}'
     texts = [sound, sound + "]", sound + ',{"end":1}]}', sound + "],[" + sound, sound + "," + sound, f"[{sound}]"]
-    for _ in range(4000):
-        text = sound
-        for _ in range(draw.randint(1, 2)):
-            at = draw.randrange(len(text) + 1)
-            text = text[:at] + draw.choice(["", *"{}[]\",:\\' \t0x"]) + text[at + draw.randint(0, 2) :]
-        texts.append(text)
+    texts += corruptions(sound, 4000)
     readable = {number for number, text in enumerate(texts, 1) if has_id_by_the_standard_parser(text)}
 
-    lines = dump(*texts)
-    assert {row.line_no for row in read_documents(lines).collect()} == readable
-    assert {row.line_no for row in unreadable_lines(lines).collect()} == set(range(1, len(texts) + 1)) - readable
+    parsed = parse_dump(dump(*texts))
+    assert {row.line_no for row in parsed.documents().collect()} == readable
+    assert {row.line_no for row in parsed.unreadable_lines().collect()} == set(range(1, len(texts) + 1)) - readable
+
+
+def test_the_shortcut_for_flat_objects_agrees_with_a_standard_parser(frame):
+    def expected(text):
+        try:
+            value = json.loads(text).get("k")
+        except (ValueError, AttributeError):
+            return text, False, ""
+        return text, True, value if isinstance(value, str) else "" if value is None else json.dumps(value)
+
+    sound = ['{"k":10,"z":true}', '{"k": "x y", "kk": 0}', '{"k":1,"z":"k","k":null}', '{"z":"","k":false}']
+    texts = [*sound, *(text for original in sound for text in corruptions(original, 1000))]
+    text = F.col("text")
+    checked = frame("text string", *zip(texts)).select(text, is_object(text), field_text(text, "k"))
+    assert_rows(checked, map(expected, texts))
 
 
 def test_unreadable_lines_come_with_a_reason(dump):
-    reasons = unreadable_lines(dump(None, " ", "[]", '{"_id":', '{"_id":null}', '{"_id":{"$oid":5}}', {}))
+    reasons = parse_dump(dump(None, " ", "[]", '{"_id":', '{"_id":null}', '{"_id":{"$oid":5}}', {})).unreadable_lines()
     expected = ["empty_line"] * 2 + ["not_a_json_object"] * 2 + ["no_id"] * 2
     assert_rows(reasons.drop("doc"), enumerate(expected, 1))
 
@@ -112,8 +136,9 @@ def test_a_projection_cannot_mix_included_and_excluded_fields(dump):
 
 
 def test_a_full_upsert_takes_undeclared_and_absent_fields_and_can_be_rerun(dump, target, quarantine):
-    lines = dump({"name": "old"}, {"name": "O'Neil", "code": 7, "items": [{"at": {"$date": "2023-10-02T09:15:00Z"}}]}, "{")
-    extract = DocumentExtract(renames={"_id": "id", "name": "label", "code": "code", "never": "never", "items": "items"})
+    latest = {"name": "O'Neil", "code": 7, "items": [{"at": {"$date": "2023-10-02T09:15:00Z"}}]}
+    lines = dump({"name": "old"}, latest, "{")
+    extract = DocumentExtract(renames={"_id": "id", "name": "label", "code": "code", "never": "no", "items": "items"})
     for _ in range(2):
         stored = upsert_documents(lines, extract, target, quarantine, "id", zone_label="+08")
     assert_rows(stored, [("a", "O'Neil", "7", None, '[{"sku":null,"qty":null,"at":"2023-10-02T09:15:00+08"}]')])
@@ -124,7 +149,8 @@ def test_a_window_takes_a_document_if_any_change_time_is_in_it(dump, target, qua
     extract = DocumentExtract(["created_at", "updated_at"], projection={"name": True})
     at_the_end = {"created_at": {"$date": "2020-01-01T00:00:00Z"}, "updated_at": {"$date": "2023-10-03T00:00:00Z"}}
     lines = dump({"name": "changed", **at_the_end}, {"name": "undated"})
-    assert_rows(upsert_documents(lines, extract, target, quarantine, "_id", TimeWindow.of_days(DAY)), [("a", "changed")])
+    stored = upsert_documents(lines, extract, target, quarantine, "_id", TimeWindow.of_days(DAY))
+    assert_rows(stored, [("a", "changed")])
     version = target.version()
     upsert_documents(lines, extract, target, quarantine, "_id", TimeWindow(start=datetime(2030, 1, 1)))
     assert target.version() == version
@@ -133,13 +159,15 @@ def test_a_window_takes_a_document_if_any_change_time_is_in_it(dump, target, qua
 def test_an_upsert_needs_a_key_but_an_append_does_not(dump, target, quarantine):
     with pytest.raises(ValueError, match="key is required"):
         upsert_documents(dump({}), DocumentExtract(), target, quarantine, None)
-    assert upsert_documents(dump({}, {}), DocumentExtract(), target, quarantine, None, mode=LoadMode.APPEND).count() == 2
+    appended = upsert_documents(dump({}, {}), DocumentExtract(), target, quarantine, None, mode=LoadMode.APPEND)
+    assert appended.count() == 2
 
 
 @pytest.mark.parametrize(("mode", "tags"), [(LoadMode.IGNORE, "a, , 5"), (LoadMode.REPLACE, None)])
 def test_a_bulk_load_matches_columns_by_name(dump, target, quarantine, mode, tags):
     target.create("tags string, unloaded int, id string")
-    extract, lines = DocumentExtract(renames={"_id": "id", "tags": "tags"}), dump({"tags": ["a", None, "", 5]}, {"tags": []})
+    extract = DocumentExtract(renames={"_id": "id", "tags": "tags"})
+    lines = dump({"tags": ["a", None, "", 5]}, {"tags": []})
     stored = bulk_load_documents(lines, extract, target, quarantine, "id", list_columns=["tags"], mode=mode)
     assert_rows(stored, [(tags, None, "a")])
 

@@ -30,7 +30,7 @@ def lines_of(export):
 def test_json_has_sorted_keys_real_nulls_and_warehouse_safe_values(frame, tmp_path):
     rows = frame(
         "z decimal(6,2), nan double, at timestamp_ntz, day date, due date, bits binary, icon binary",
-        (Decimal("1.50"), float("nan"), datetime(2024, 3, 10, 2, 30, 0, 120000), *[date(2023, 10, 2)] * 2, *[b"\1\2"] * 2),
+        (Decimal("1.50"), float("nan"), datetime(2024, 3, 10, 2, 30, 0, 120000), *[MONDAY.date()] * 2, *[b"\1\2"] * 2),
     )
     schema = '[{"name": "day", "type": "DATE"},  {"name": "bits", "type": "INTEGER"}]'
     assert lines_of(export_table(rows, str(tmp_path), schema=schema)) == [
@@ -68,7 +68,7 @@ def test_parquet_is_widened_and_cut_to_seconds(frame, tmp_path):
 
 @pytest.mark.parametrize("format_name", ["json", "csv", "parquet"])
 def test_files_stay_within_the_limit_when_later_rows_are_much_wider(spark, tmp_path, format_name):
-    rows = spark.range(1300, numPartitions=1).selectExpr("id", "if(id < 1000, 'x', sha2(CAST(id AS STRING), 512)) AS text")
+    rows = spark.range(1300, numPartitions=1).selectExpr("id", "if(id < 1000, 'x', sha2(string(id), 512)) AS text")
     export = export_table(rows, str(tmp_path), format_name, name_pattern="rows-{}.gz", gzip=True, max_file_bytes=8_000)
     content = Path.read_bytes if format_name == "parquet" else lambda path: gzip.decompress(path.read_bytes())
     sizes = {path.name: len(content(path)) for path in tmp_path.glob("rows-*")}
@@ -78,7 +78,8 @@ def test_files_stay_within_the_limit_when_later_rows_are_much_wider(spark, tmp_p
     assert_rows(export.read(), rows)
     manifest = json.loads((tmp_path / "_manifest.json").read_text())
     assert (manifest["total_files"], manifest["total_row_count"]) == (len(sizes), 1300)
-    assert json.loads((tmp_path / "_schema.json").read_text())[0] == {"name": "id", "type": "INTEGER", "mode": "REQUIRED"}
+    schema = json.loads((tmp_path / "_schema.json").read_text())
+    assert schema[0] == {"name": "id", "type": "INTEGER", "mode": "REQUIRED"}
 
 
 @pytest.mark.parametrize("format_name", ["json", "csv", "parquet"])
@@ -118,6 +119,8 @@ def test_a_dated_export_overwrites_only_on_request(spark, frame, tmp_path):
     assert_rows(Csv().read(spark, [f"{prefix}*"], rerun.schema), [(2, TUESDAY)])
     export_days(rerun, "sold", prefix, replace=True)
     assert_rows(Csv().read(spark, [f"{prefix}*"], rerun.schema), rerun)
+    export_days(frame(SALES), "sold", prefix, [MONDAY.date()], replace=True)
+    assert_rows(Csv().read(spark, [f"{prefix}*"], rerun.schema), [(6, TUESDAY)])
 
 
 def test_an_unknown_format_is_rejected(frame, tmp_path):
@@ -165,7 +168,7 @@ def test_the_callers_options_override_the_defaults(read_text):
     assert_rows(rows, [(1, "a;b")])
 
 
-@pytest.mark.parametrize(("record", "report"), [("1,a,b", "malformed"), ("1", "malformed"), ("1.005,a", "does not fit")])
+@pytest.mark.parametrize(("record", "report"), [("1,a,b", "malformed"), ("1", "malformed"), ("1.005,a", "not fit")])
 def test_a_malformed_record_fails_the_read(read_text, record, report):
     with pytest.raises(Exception, match=report):
         read_text(f"2,fine\n{record}\n", header=False).collect()

@@ -107,7 +107,8 @@ def test_a_backfill_redoes_rollups_whose_fact_was_loaded_after_them(shop, wareho
 
 def test_catching_up_loads_unfinished_days_and_then_finds_nothing_due(shop, warehouse, frame):
     history, after_the_gap = LoadHistory(warehouse), date(2023, 10, 4)
-    history.table.append(attempts(frame, "tax_fact", (DAY, "success"), (after_the_gap, "success"), (after_the_gap, None)))
+    tried = [(DAY, "success"), (after_the_gap, "success"), (after_the_gap, None)]
+    history.table.append(attempts(frame, "tax_fact", *tried))
     assert_rows(catch_up(tax.FACT, shop, warehouse).select(tax.FACT.key), [(5,)])
     added = history.table.read().where("attempt_id > 3").select("data_date", "try_number", "run_state")
     assert_rows(added, [(NEXT_DAY, 1, "success"), (after_the_gap, 2, "success")])

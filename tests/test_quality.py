@@ -16,7 +16,8 @@ def test_every_checked_header_is_either_accepted_or_quarantined_whole(shop, ware
     outcome = validate_headers(headers, warehouse)
     assert_rows(outcome.accepted, headers.where("id_transaction IN (1, 2, 4, 5)"))
     assert_rows(outcome.quarantined.drop("rules"), headers.where("id_transaction = 3"))
-    assert {rule: count for rule, count in outcome.count_per_rule.items() if count} == {"null_refund": 1, "null_change": 1}
+    broken = {rule: count for rule, count in outcome.count_per_rule.items() if count}
+    assert broken == {"null_refund": 1, "null_change": 1}
 
 
 def test_rows_without_a_parent_are_quarantined_with_their_repeats(spark, warehouse, tmp_path):

@@ -38,9 +38,10 @@ def comparisons(request, spark, tmp_path_factory):
         query, sql = STATED[name]
         assert_matches_sql(query(spark.newSession(), data_dir), sql, data_dir)
 
-    tests = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    tests = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [test["name"] for test in tests if test["comparisons"] == request.param]
     with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {test["name"]: pool.submit(compare, test["name"]) for test in tests if test["comparisons"] == request.param}
+        yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 

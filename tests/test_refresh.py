@@ -34,7 +34,8 @@ def batch(spark, tmp_path_factory):
 def corrected(spark, tmp_path):
     """The transactions as they would be had the source applied the void and the move itself."""
     headers = [*HEADERS[1:4], header(5, "2024-01-01 12:00", 12)]
-    return Transactions(ParquetSource(spark, write_tables(tmp_path / "corrected", SHOP | {"pos_transactions": headers})))
+    folder = write_tables(tmp_path / "corrected", SHOP | {"pos_transactions": headers})
+    return Transactions(ParquetSource(spark, folder))
 
 
 def build(family, source, warehouse):

@@ -38,7 +38,7 @@ def hot_rows(spark):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    return session.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    return session.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) key", "md5(string(id)) payload")
 
 
 @pytest.mark.parametrize("fact", [sales.FACT, tax.FACT, compliments.FACT], ids=lambda fact: fact.job)

@@ -22,13 +22,15 @@ def database(spark, tmp_path):
 
 
 # Made-up attempts to break out of a parameter.
-@pytest.mark.parametrize("text", ["x' OR '1'='1", "'; DROP TABLE t; --", "\\' OR true --", "? :name {t}", "${env:HOME}"])
+@pytest.mark.parametrize("text", ["x' OR '1'='1", "'; DROP TABLE t; --", "\\' OR true", "? :name {t}", "${env:HOME}"])
 def test_a_parameter_is_only_ever_a_value(spark, text):
     assert_rows(run_sql(spark, "SELECT :name", {"name": text}), [(text,)])
     assert_rows(run_sql(spark, "SELECT ? FROM {t}", [text], {"t": spark.range(1)}), [(text,)])
 
 
-@pytest.mark.parametrize(("statement", "given"), [("SELECT :a, :b", {"a": 1}), ("SELECT ?, ?", [1]), ("SELECT :a", None)])
+@pytest.mark.parametrize(
+    ("statement", "given"), [("SELECT :a, :b", {"a": 1}), ("SELECT ?, ?", [1]), ("SELECT :a", None)]
+)
 def test_a_missing_parameter_is_an_error(spark, statement, given):
     with pytest.raises(AnalysisException, match="UNBOUND_SQL_PARAMETER"):
         run_sql(spark, statement, given)

@@ -14,8 +14,9 @@ from martforge.plans.mart_loads import load_fact
 from martforge.sources.schemas import product_fields
 from martforge.sources.tables import ParquetSource
 from martforge.streaming import marts, tables
-from martforge.streaming.closing import DayClosing, stream_tumbling_sales
+from martforge.streaming.closing import DayClosing
 from martforge.streaming.runner import StreamRun
+from martforge.streaming.tumbling import stream_tumbling_sales
 from tests.shop_tables import DAY, HEADERS, NEXT_DAY, correction, header, write_file
 from tests.support import assert_rows
 
@@ -68,7 +69,8 @@ def test_the_highest_sequence_wins_whenever_it_arrives(inbox, warehouse, run):
     target = warehouse.dated_table("headers", "transaction_tgl")
 
     def start(how):
-        return tables.stream_corrections(inbox.stream("transaction_updates"), target, "id_transaction", "update_id", how)
+        stream = inbox.stream("transaction_updates")
+        return tables.stream_corrections(stream, target, "id_transaction", "update_id", how)
 
     inbox.deliver("transaction_updates", correction(9, 1, "2023-10-02", 90))
     with_a_replay(start, run)
@@ -81,14 +83,17 @@ def test_the_highest_sequence_wins_whenever_it_arrives(inbox, warehouse, run):
 def test_a_streamed_replica_keeps_its_own_columns_and_rows(inbox, shop, warehouse, run):
     replica = Config(shop, warehouse).replica()
     inbox.deliver("m_item_attribute", {"id": 1, "name": "huge\x00", "updated_at": datetime(2023, 10, 9)}, {"id": 2})
-    with_a_replay(lambda how: tables.stream_replica(inbox.stream("m_item_attribute"), replica, "id", "updated_at", how), run)
+    master = inbox.stream("m_item_attribute")
+    with_a_replay(lambda how: tables.stream_replica(master, replica, "id", "updated_at", how), run)
     assert_rows(
         replica.read().select("id", "name", "synced_at"),
         [(1, "huge", datetime(2023, 10, 2, 9)), (2, None, None), (9, "gone", None)],
     )
 
 
-@pytest.mark.parametrize(("family", "mart"), [(sales.FAMILY, sales.HOURLY), (tax.FAMILY, tax.DAILY)], ids=["sales", "tax"])
+@pytest.mark.parametrize(
+    ("family", "mart"), [(sales.FAMILY, sales.HOURLY), (tax.FAMILY, tax.DAILY)], ids=["sales", "tax"]
+)
 def test_late_and_redelivered_headers_count_once_in_their_own_period(inbox, shop, warehouse, run, family, mart):
     def start(how):
         return marts.stream_headers(family, inbox.stream("pos_transactions"), shop, warehouse, how, [mart])
@@ -108,7 +113,8 @@ def test_streamed_corrections_withdraw_a_sale_from_its_earlier_day(inbox, shop,
     load_fact(tax.FACT, shop, warehouse)
     inbox.deliver("transaction_updates", correction(8, 5, "2023-10-02 12:00", 15))
     with_a_replay(start, run)
-    inbox.deliver("transaction_updates", correction(7, 5, "2023-10-09", 99), correction(9, 1, "2023-10-02", 1, status="9"))
+    straggler, void = correction(7, 5, "2023-10-09", 99), correction(9, 1, "2023-10-02", 1, status="9")
+    inbox.deliver("transaction_updates", straggler, void)
     start(run).awaitTermination()
     assert_rows(tax.DAILY.plain(warehouse.read(tax.DAILY)).select("date", "transaction_value"), [(DAY, 95)])
 
