@@ -67,7 +67,8 @@ def _squared_distances(profile: Column, centres: Centres) -> Column:
 
 def _fit(profiles: DataFrame, segments: int, seed: int) -> Centres:
     features = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=_SETTLED).fit(features)
+    # The block solver fails if there are fewer distinct profiles than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=_SETTLED, solver="row").fit(features)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

@@ -46,15 +46,14 @@ FROM (
            CASE WHEN stock = floor(stock) THEN try_cast(stock AS INT) END AS new_stock
     FROM m_item_attribute) a"""
 
-CLEAN_NARROW_FLOATS = """
-SELECT column_name, count(*) FILTER (value IS NULL OR isnan(value)) AS missing_values,
-       count(try_cast(value AS BIGINT)) FILTER (value = floor(value)) AS whole_values,
-       count(*) - missing_values - whole_values AS other_values,
-       if(missing_values > 0 AND other_values = 0, 'bigint', 'double') AS result_type
-FROM (
-    SELECT unnest(['stock', 'weight', 'pack_size']) AS column_name, unnest([stock, weight, pack_size]) AS value
-    FROM m_item_attribute)
-GROUP BY column_name"""
+CLEAN_NARROW_FLOATS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, count(*) FILTER ({name} IS NULL OR isnan({name})) AS missing_values,
+               count(try_cast({name} AS BIGINT)) FILTER ({name} = floor({name})) AS whole_values,
+               count(*) - missing_values - whole_values AS other_values,
+               if(missing_values > 0 AND other_values = 0, 'bigint', 'double') AS result_type
+        FROM m_item_attribute"""
+    for name in ("stock", "weight", "pack_size")
+)
 
 CLEAN_STRINGIFY = """
 SELECT id, name, weight, created_at, extra_price::VARCHAR AS extra_price, valid_from::VARCHAR AS valid_from,

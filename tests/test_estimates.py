@@ -151,9 +151,10 @@ def test_every_outlet_is_nearest_to_the_mean_of_its_own_segment(spark, sample_di
 
 @pytest.mark.parametrize("distinct_profiles", [0, 1, 3, 4])
 def test_as_many_segments_are_used_as_the_profiles_allow(headers_of, warehouse, distinct_profiles):
-    hours = [min(outlet, distinct_profiles - 1) for outlet in range(30 * distinct_profiles)]
-    sales = [(outlet, f"2023-10-02 {hour:02d}:00", 1) for outlet, hour in enumerate(hours)]
+    peaks = [min(outlet, distinct_profiles - 1) for outlet in range(30 * distinct_profiles)]
+    sales = [(outlet, f"{DAY} {hour:02d}:00", 1) for outlet, peak in enumerate(peaks) for hour in (peak, *range(24))]
     centres = warehouse.plain_table("centres")
     rows = segments.segment_outlets(headers_of(*sales), centres).collect()
-    assert {(row.segment, row.distance) for row in rows} == {(segment, 0) for segment in range(distinct_profiles)}
+    assert {row.segment for row in rows} == set(range(distinct_profiles))
+    assert all(row.distance == pytest.approx(0) for row in rows)
     assert centres.read().count() == distinct_profiles
