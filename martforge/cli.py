@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.marts import compliments, sales, tax
-from martforge.marts.layers import Fact
+from martforge.marts.layers import Fact, MartFamily
 from martforge.periods import ALL_TIME, Grain, TimeWindow, local_now
 from martforge.plans import mart_loads
 from martforge.plans.backfill import backfill, catch_up, release_ready_months
@@ -16,7 +16,7 @@ from martforge.plans.config import Config
 from martforge.plans.history import LoadHistory
 from martforge.plans.nightly import run_nightly
 from martforge.plans.publish import publish_mart
-from martforge.plans.refresh import apply_corrections
+from martforge.plans.refresh import apply_arrivals, apply_corrections
 from martforge.plans.replica import sync_replica
 from martforge.quality.validation import check_foreign_keys, validate_headers
 from martforge.session import build_session
@@ -46,6 +46,7 @@ _ARGUMENTS = {
     "--table": {"help": "the table in the database, if it is not named like the mart's own"},
     "--corrections": {"action": "store_true", "help": "follow the corrections instead of the headers"},
     "--interval": {"help": "keep running, with a batch every such time; without it, stop once caught up"},
+    "--versions-kept": {"type": int, "default": 10, "help": "how many versions of each table stay readable"},
 }
 
 
@@ -86,12 +87,21 @@ def _release_months(config: Config, options: Options) -> None:
             release_ready_months(rollup, config.warehouse, history, rollup.below.job)
 
 
+def _stored_families(config: Config) -> list[MartFamily]:
+    return [family for family in FAMILIES.values() if config.warehouse.mart(family.fact).is_loaded()]
+
+
 def _refresh(config: Config, _: Options) -> None:
     """Carry the source's header corrections through every stored mart."""
     corrections = config.source.table("transaction_updates")
-    for family in FAMILIES.values():
-        if config.warehouse.mart(family.fact).is_loaded():
-            apply_corrections(family, config.source, config.warehouse, corrections, rollups=[])
+    for family in _stored_families(config):
+        apply_corrections(family, config.source, config.warehouse, corrections, rollups=[])
+
+
+def _absorb_late(config: Config, options: Options) -> None:
+    """Carry the headers that arrived on a day, whenever they were sold, through every stored mart."""
+    for family in _stored_families(config):
+        apply_arrivals(family, config.source, config.warehouse, TimeWindow.of_days(options.day), rollups=[])
 
 
 def _sync_replica(config: Config, _: Options) -> None:
@@ -129,6 +139,13 @@ def _stream(config: Config, options: Options) -> None:
     start(FAMILIES[options.family], rows, config.source, config.warehouse, run).awaitTermination()
 
 
+def _unused_paths(config: Config, options: Options) -> None:
+    """Print the paths that recent versions of the stored tables no longer need. Nothing is removed."""
+    for table in config.warehouse.stored_tables():
+        for path in table.unused_paths(options.versions_kept):
+            print(path)
+
+
 _COMMANDS: dict[str, tuple[Callable[[Config, Options], DataFrame | None], Sequence[str]]] = {
     "nightly": (_nightly, ["day"]),
     "load": (_load, ["mart", "--first", "--last", "--merchant"]),
@@ -136,11 +153,13 @@ _COMMANDS: dict[str, tuple[Callable[[Config, Options], DataFrame | None], Sequen
     "catch-up": (_catch_up, ["family"]),
     "release-months": (_release_months, ["family"]),
     "refresh": (_refresh, []),
+    "absorb-late": (_absorb_late, ["day"]),
     "sync-replica": (_sync_replica, []),
     "validate": (_validate, []),
     "export": (_export, ["mart", "folder", "--format", "--gzip", "--replace"]),
     "publish": (_publish, ["mart", "--first", "--last", "--table"]),
     "stream": (_stream, ["family", "--corrections", "--interval"]),
+    "unused-paths": (_unused_paths, ["--versions-kept"]),
 }
 
 

@@ -78,6 +78,7 @@ FACT = Fact(
     table="raw_mart_compliment",
     prefix="raw_mart_compliment_",
     day="raw_mart_compliment_date",
+    zone="UTC",
     key="raw_mart_compliment_transaction_id",
     mode=LoadMode.UPSERT,
     rule=compliment_facts,

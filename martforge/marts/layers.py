@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 from martforge.functions.numbers import TOTAL
 from martforge.marts.transactions import Transactions
 from martforge.operators.merge import LoadMode
-from martforge.periods import Grain
+from martforge.periods import LOCAL_ZONE, Grain
 from martforge.sources.schemas import MERCHANT, OUTLET
 
 OWNER = (MERCHANT, OUTLET)
@@ -18,13 +18,17 @@ OWNER = (MERCHANT, OUTLET)
 
 @dataclass(frozen=True, kw_only=True)
 class Layer:
-    """A stored mart. ``day`` is SQL for the date of a row, or the first day of its period."""
+    """A stored mart.
+
+    ``day`` is SQL for the date of a row, or the first day of its period. ``zone`` is that of its wall-clock times.
+    """
 
     job: str
     table: str
     prefix: str
     day: str
     grain: Grain = Grain.DAY
+    zone: str = LOCAL_ZONE
 
     def plain(self, rows: DataFrame) -> DataFrame:
         """The layer's rows without the prefix of their column names."""

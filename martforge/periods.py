@@ -7,6 +7,7 @@ from enum import StrEnum
 from typing import Self
 
 LOCAL_OFFSET_HOURS = 7
+LOCAL_ZONE = f"{LOCAL_OFFSET_HOURS:+03d}:00"
 ONE_DAY = timedelta(days=1)
 
 

@@ -7,7 +7,7 @@ rerun of an old day does not bring a voided sale back, and the header table itse
 from pyspark.sql import Column, DataFrame
 
 from martforge.operators.joins import IdScope
-from martforge.operators.merge import without_keys
+from martforge.operators.merge import upsert, without_keys
 from martforge.periods import ALL_TIME, TimeWindow
 from martforge.plans.warehouse import Warehouse
 from martforge.sinks.table import StoredTable
@@ -44,3 +44,12 @@ def current_headers(
     relevant = corrections.where(condition)
     corrected = corrected_headers(source, relevant, IdScope(relevant, TRANSACTION_ID))
     return without_keys(headers, corrections, TRANSACTION_ID).unionByName(corrected)
+
+
+def with_corrections(headers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The given headers as their stored corrections leave them."""
+    table = corrections_table(warehouse)
+    if not table.is_loaded():
+        return headers
+    corrections = IdScope(headers, TRANSACTION_ID).keep(table.read(), TRANSACTION_ID)
+    return upsert(headers, corrections.drop(SEQUENCE), TRANSACTION_ID)

@@ -3,6 +3,8 @@
 Only days on which a fact really changed are rebuilt, both those it left and those it entered. These days
 are noted on the fact in the same step that changes it, and the note is cleared when the last rollup is
 done. A refresh that stops midway therefore loses nothing, and the next one finishes it.
+
+``rollups`` are the marts that a refresh maintains, by default all. Any other that is stored is kept right too.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,18 +13,21 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martforge.marts.layers import OWNER, Layer, MartFamily, Rollup
 from martforge.marts.transactions import Transactions
 from martforge.operators.compare import IS_ADDED, differences, row_changes
 from martforge.operators.joins import IdScope
 from martforge.operators.merge import without_keys
-from martforge.plans.corrections import SEQUENCE, corrected_headers, corrections_table
+from martforge.operators.windows import in_window
+from martforge.periods import TimeWindow
+from martforge.plans.corrections import SEQUENCE, corrected_headers, corrections_table, with_corrections
 from martforge.plans.mart_loads import roll_up
 from martforge.plans.warehouse import Warehouse
 from martforge.session import run_together
 from martforge.sinks.loads import upsert_newer
-from martforge.sources.schemas import TRANSACTION_ID
+from martforge.sources.schemas import SOLD_AT, TRANSACTION_ID
 from martforge.sources.tables import Source
 from martforge.workspace import staged
 
@@ -52,7 +57,7 @@ def apply_corrections(
     upsert_newer(table, corrections, TRANSACTION_ID, SEQUENCE)
     ids = IdScope(corrections, TRANSACTION_ID)
     with staged(corrected_headers(source, ids.keep(table.read(), TRANSACTION_ID), ids)) as headers:
-        return apply_headers(family, source, warehouse, headers, rollups)
+        return _refresh(family, warehouse, Transactions(source, headers), rollups)
 
 
 def apply_headers(
@@ -62,22 +67,24 @@ def apply_headers(
     headers: DataFrame,
     rollups: Sequence[Rollup] | None = None,
 ) -> Refresh:
-    """Make the stored tables reflect new or changed headers, one per id. One that no longer counts is withdrawn.
+    """Make the stored tables reflect new or changed headers, one per id. One that no longer counts is withdrawn."""
+    return _refresh(family, warehouse, Transactions(source, with_corrections(headers, warehouse)), rollups)
 
-    ``rollups`` are the marts to maintain, by default all. Any other that is already stored is kept right too.
-    """
-    wanted = family.rollups if rollups is None else rollups
-    maintained = [rollup for rollup in family.rollups if rollup in wanted or warehouse.mart(rollup).is_loaded()]
-    _replace_facts(family, warehouse, Transactions(source, headers))
 
-    facts = warehouse.mart(family.fact)
-    version = facts.version()
-    note = version.notes.get(_UNFINISHED) or _new_note(family, warehouse)
-    days = [date.fromisoformat(day) for day in note["days"]]
-    rebuild_above(family.fact, maintained, warehouse, days)
-    if days:
-        facts.annotate({_UNFINISHED: None}, version)
-    return Refresh(days, note["versions"])
+def apply_arrivals(
+    family: MartFamily,
+    source: Source,
+    warehouse: Warehouse,
+    window: TimeWindow,
+    rollups: Sequence[Rollup] | None = None,
+) -> Refresh:
+    """Apply the headers that reached the database in a window, whatever their time of sale.
+
+    Loads by time of sale miss a sale that arrives after its day has run; runs of this job over consecutive
+    windows do not. A header without an arrival time counts as having arrived when it was sold.
+    """
+    arrived = in_window("updatedate", window) | (F.col("updatedate").isNull() & in_window(SOLD_AT, window))
+    return apply_headers(family, source, warehouse, source.table("pos_transactions").where(arrived), rollups)
 
 
 def restatement(rollup: Rollup, warehouse: Warehouse, refresh: Refresh, keys: Sequence[str]) -> DataFrame:
@@ -112,6 +119,23 @@ def rebuild_above(
     run_together(warehouse.spark, [partial(rebuild, rollup) for rollup in rollups if rollup.below == layer])
 
 
+def _refresh(
+    family: MartFamily, warehouse: Warehouse, transactions: Transactions, rollups: Sequence[Rollup] | None
+) -> Refresh:
+    wanted = family.rollups if rollups is None else rollups
+    maintained = [rollup for rollup in family.rollups if rollup in wanted or warehouse.mart(rollup).is_loaded()]
+    _replace_facts(family, warehouse, transactions)
+
+    facts = warehouse.mart(family.fact)
+    version = facts.version()
+    note = version.notes.get(_UNFINISHED) or _new_note(family, warehouse)
+    days = [date.fromisoformat(day) for day in note["days"]]
+    rebuild_above(family.fact, maintained, warehouse, days)
+    if days:
+        facts.annotate({_UNFINISHED: None}, version)
+    return Refresh(days, note["versions"])
+
+
 def _new_note(family: MartFamily, warehouse: Warehouse) -> dict:
     return {"days": [], "versions": {layer.job: warehouse.mart(layer).version().number for layer in family.layers}}
 

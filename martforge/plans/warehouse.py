@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martforge.files import Files
 from martforge.marts.layers import Layer
 from martforge.periods import Grain
 from martforge.sinks.table import Layout, StoredTable
@@ -48,3 +49,8 @@ class Warehouse:
     def plain_table(self, name: str) -> StoredTable:
         """An undivided table, for what is only ever appended to or rewritten whole."""
         return StoredTable(self.spark, self.path(name))
+
+    def stored_tables(self) -> list[StoredTable]:
+        """Every table that has been loaded."""
+        candidates = map(self.plain_table, Files(self.spark, self.root).names(self.root))
+        return [table for table in candidates if table.is_loaded()]

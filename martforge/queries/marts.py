@@ -1,7 +1,7 @@
 """The sales, tax and compliment marts: loads, backfills and refreshes."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martforge.marts import compliments, sales, tax
 from martforge.marts.layers import OWNER, MartFamily, Rollup
 from martforge.operators.projection import stack
-from martforge.periods import calendar_days
+from martforge.periods import TimeWindow, calendar_days
 from martforge.plans.backfill import backfill, catch_up, release_ready_months
 from martforge.plans.config import Config
 from martforge.plans.history import LoadHistory
@@ -22,7 +22,7 @@ from martforge.plans.mart_loads import (
     roll_up_year,
 )
 from martforge.plans.nightly import run_nightly
-from martforge.plans.refresh import apply_corrections, rebuild_above, restatement
+from martforge.plans.refresh import apply_arrivals, apply_corrections, rebuild_above, restatement
 from martforge.plans.warehouse import Warehouse
 from martforge.queries.trial import trial
 from martforge.sources.schemas import MERCHANT
@@ -102,6 +102,15 @@ def sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("grain", {mart.grain.value: by_period(mart) for mart in (sales.DAILY, sales.MONTHLY, sales.YEARLY)})
 
 
+def sales_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sales mart after two runs by time of arrival, of which the second adds the first one's late sales."""
+    source, warehouse = trial(spark, data_dir)
+    cut = datetime(2024, 2, 15)
+    for window in (TimeWindow(end=cut), TimeWindow(start=cut)):
+        apply_arrivals(sales.FAMILY, source, warehouse, window, [sales.DAILY])
+    return warehouse.read(sales.DAILY)
+
+
 def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published daily sales figures that the corrections change, before and after."""
     source, warehouse = built(spark, data_dir, sales.FAMILY, [sales.DAILY])

@@ -185,6 +185,7 @@ _COMPLIMENT_FACT = (
 SALES_FACT = _stored(*_SALES_FACT)
 SALES_HOURLY = _stored("sales_hourly", "mart_sales_dashboard_hourly_", f"{OWNER}, order_type, hour, date, {_SALES}")
 SALES_DAILY = _stored(*_SALES_DAILY)
+SALES_BY_ARRIVAL = SALES_DAILY
 CORRECTED_SALES_DAILY = _stored(*_SALES_DAILY, marts=WITH_CORRECTED_MARTS)
 SALES_MONTHLY = _stored(*_SALES_MONTHLY)
 SALES_YEARLY = _stored("sales_yearly", "mart_sales_dashboard_yearly_", f"{OWNER}, order_type, year, {_SALES}")

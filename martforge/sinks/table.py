@@ -54,7 +54,7 @@ class Layout:
     @classmethod
     def by_period(cls, day: str, grain: Grain = Grain.DAY) -> Self:
         """One partition per calendar period of the SQL date expression ``day``."""
-        return cls(day=day, grain=grain)
+        return cls(day=day, grain=Grain(grain))
 
     @classmethod
     def by_bucket(cls, key: Sequence[str], buckets: int) -> Self:
@@ -69,7 +69,7 @@ class Layout:
     def partition_sql(self) -> str:
         """SQL for the name of a row's partition."""
         if self.day:
-            return f"coalesce(CAST({Grain(self.grain).first_day_sql(self.day)} AS STRING), 'undated')"
+            return f"coalesce(CAST({self.grain.first_day_sql(self.day)} AS STRING), 'undated')"
         if self.buckets > 1:
             return f"CAST(pmod(xxhash64({', '.join(map(quoted, self.bucket_key))}), {self.buckets}) AS STRING)"
         return f"'{_WHOLE_TABLE}'"
@@ -77,7 +77,7 @@ class Layout:
     def partitions_of(self, days: Iterable[date]) -> set[str]:
         if self.day is None:
             raise ValueError("the table is not divided by period")
-        return {Grain(self.grain).first_day(day).isoformat() for day in days}
+        return {self.grain.first_day(day).isoformat() for day in days}
 
 
 @dataclass(frozen=True)
@@ -111,13 +111,12 @@ class StoredTable:
     def version(self, number: int | None = None) -> Version:
         """The latest version, or an earlier one."""
         if number is None:
-            names = self._files.names(f"{self.path}/_versions")
-            number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+            number = max(self._version_numbers(), default=0)
         if number == 0:
             return Version(0, self._first_layout)
         saved = json.loads(self._files.read_text(self._version_path(number)))
-        schema = StructType.fromJson(saved["schema"])
-        return Version(number, Layout(**saved["layout"]), schema, saved["loads"], saved["notes"])
+        layout = Layout(**saved["layout"] | {"grain": Grain(saved["layout"]["grain"])})
+        return Version(number, layout, StructType.fromJson(saved["schema"]), saved["loads"], saved["notes"])
 
     def is_loaded(self) -> bool:
         return self.version().number > 0
@@ -161,7 +160,7 @@ class StoredTable:
         """Make ``rows`` all that the table holds for ``days``. A day without rows ends up empty."""
         base = self.version()
         partitions = base.layout.partitions_of(days) & base.partitions
-        neighbours = set(Grain(base.layout.grain).whole_periods(days)).difference(days)
+        neighbours = set(base.layout.grain.whole_periods(days)).difference(days)
         if partitions and neighbours:
             rows = rows.unionByName(self.read_days(neighbours, base))
         self.write(rows, partitions, base)
@@ -208,14 +207,16 @@ class StoredTable:
         if scattered:
             self.write(self.read(scattered, base), scattered, base)
 
-    def unused_folders(self, versions_kept: int = 2) -> list[str]:
-        """Data folders that none of the latest versions reads, for a retention job to remove between loads."""
-        latest = self.version().number
-        kept = [self.version(number) for number in range(max(latest - versions_kept, 0) + 1, latest + 1)]
+    def unused_paths(self, versions_kept: int = 2) -> list[str]:
+        """The folders and files that none of the latest versions needs, for a retention job to remove between loads."""
+        if versions_kept < 1:
+            raise ValueError("the latest version must be kept")
+        numbers = self._version_numbers()
+        kept = [self.version(number) for number in numbers[-versions_kept:]]
         used = {self._folder(load, name) for version in kept for name, loads in version.loads.items() for load in loads}
         loads = [name for name in self._files.names(self.path) if name.startswith("load-")]
         folders = [self._folder(load, name) for load in loads for name in self._partitions_in(f"{self.path}/{load}")]
-        return [folder for folder in folders if folder not in used]
+        return sorted({*folders, *map(self._version_path, numbers[:-versions_kept])} - used)
 
     def _write_files(self, rows: DataFrame, load: FreshFolder, layout: Layout) -> list[str]:
         if not layout.is_divided:
@@ -253,5 +254,9 @@ class StoredTable:
     def _folder(self, load: str, partition: str) -> str:
         return f"{self.path}/{load}/{_PARTITION}={partition}"
 
+    def _version_numbers(self) -> list[int]:
+        names = self._files.names(f"{self.path}/_versions")
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
     def _version_path(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"

@@ -4,16 +4,18 @@ Ids look like ``{"$oid": "..."}`` and times like ``{"$date": "2023-10-02T09:15:0
 digits of a time are local wall-clock time and are kept unshifted.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions import strict_json
 from martforge.functions.nested import NESTED_TYPES
 from martforge.operators.projection import DOCUMENT_ID
+from martforge.session import small_frame
 from martforge.sources.schemas import PRODUCT_DOCUMENT
 
 LINE_NO = "line_no"
+MAX_COLUMNS = 10_000
 
 _ANY_KIND = "any_kind"
 _UNREADABLE = "_unreadable"
@@ -27,6 +29,25 @@ def any_kind_field(name: str) -> T.StructField:
     return T.StructField(name, T.StringType(), metadata={_ANY_KIND: True})
 
 
+def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """JSON-lines files as ``(line_no, doc)``. The numbers have gaps, but rise by file name and then by position.
+
+    Each block of a file is numbered from its byte offset, so no task has to wait for, or see, any other block.
+    """
+    text = spark.read.text(path)
+    names = sorted(text.inputFiles())
+    starts = small_frame(spark, [(name, rank << 40) for rank, name in enumerate(names)], "file string, start long")
+    lines = text.selectExpr(
+        "value AS doc",
+        "input_file_name() AS file",
+        "input_file_block_start() AS block",
+        "monotonically_increasing_id() AS position",
+    )
+    within_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("position"))
+    numbered = lines.withColumn("offset", F.col("block") + within_block)
+    return numbered.join(starts, "file").selectExpr(f"start + offset AS {LINE_NO}", "doc")
+
+
 class ParsedDump:
     """Every line of a dump, as a document or with the reason why it is none.
 
@@ -89,6 +110,25 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def discover_schema(lines: DataFrame, declared: T.StructType = PRODUCT_DOCUMENT) -> T.StructType:
+    """``declared``, followed by every other top-level field that any line has.
+
+    A field that is always a number or always a boolean gets that type, and any other is read as text.
+    """
+    known = [LINE_NO, DOCUMENT_ID, *declared.names]
+    non_null_kinds = F.collect_set(F.nullif("kind", F.lit("null")))
+    others = profile_fields(lines).where(~F.col("field_name").isin(known)).groupBy("field_name").agg(non_null_kinds)
+    found = sorted(others.take(MAX_COLUMNS + 1))
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the documents have more than {MAX_COLUMNS} fields; declare the ones to read")
+    types = {("number",): T.DoubleType(), ("boolean",): T.BooleanType()}
+    fields = [
+        T.StructField(name, types[tuple(kinds)]) if tuple(kinds) in types else any_kind_field(name)
+        for name, kinds in found
+    ]
+    return T.StructType([*declared, *fields])
+
+
 def _decode_field(fields: Column, field: T.StructField) -> Column:
     value = strict_json.field(fields, field.name)
     if isinstance(field.dataType, T.StringType) and not field.metadata.get(_ANY_KIND):

@@ -11,7 +11,6 @@ from martforge.marts import sales
 from martforge.marts.transactions import Transactions
 from martforge.operators.merge import without_keys
 from martforge.operators.projection import stack
-from martforge.periods import Grain
 from martforge.plans.warehouse import Warehouse
 from martforge.sinks.table import StoredTable
 from martforge.sources.schemas import TRANSACTION_ID
@@ -92,6 +91,6 @@ class DayClosing:
     def _buckets(self, first: date, before: date) -> DataFrame:
         """The daily buckets of the timely sales from ``first`` up to, but without, ``before``."""
         version = self._timely_sales.version()
-        earliest = Grain(version.layout.grain).first_day(first).isoformat()
+        earliest = version.layout.grain.first_day(first).isoformat()
         facts = self._timely_sales.read([name for name in version.partitions if name >= earliest], version)
         return sales.daily_sales(facts.where(f"date >= DATE '{first}' AND date < DATE '{before}'"))

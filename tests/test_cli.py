@@ -27,10 +27,12 @@ def test_commands_share_one_warehouse(spark, config_file, tmp_path, capsys):
         "backfill tax --first 2023-10-01 --last 2023-10-31",
         "catch-up tax",
         "refresh",
+        "absorb-late 2023-10-02",
         "release-months tax",
         "load tax_yearly --first 2023-01-01",
         "stream compliment",
         "sync-replica",
+        "unused-paths --versions-kept 1",
         f"export tax_yearly {tmp_path}/out --format csv",
     ):
         cli.run(spark, cli.parse_options(["--config", config_file, *command.split()]))
@@ -39,7 +41,8 @@ def test_commands_share_one_warehouse(spark, config_file, tmp_path, capsys):
     assert_rows(tax.YEARLY.plain(config.warehouse.read(tax.YEARLY)).select("transaction_value"), [(90,)])
     assert config.warehouse.read(compliments.FACT).count() == 1
     assert_rows(config.replica().read().select("id"), [(1,), (2,), (3,)])
-    assert "part-0.csv" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "part-0.csv" in printed and "raw_mart_tax_report/_versions/0000000001.json" in printed
 
 
 def test_a_last_day_needs_a_first_day():

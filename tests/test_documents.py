@@ -12,8 +12,8 @@ from martforge.operators.merge import LoadMode
 from martforge.operators.projection import project_fields
 from martforge.periods import TimeWindow
 from martforge.plans.documents import DocumentExtract, bulk_load_documents, load_document_items, upsert_documents
-from martforge.sources.documents import parse_dump, profile_fields
-from martforge.sources.schemas import SCHEMAS
+from martforge.sources.documents import discover_schema, parse_dump, profile_fields, read_dump_files
+from martforge.sources.schemas import SCHEMAS, product_fields
 from tests.shop_tables import DAY
 from tests.support import assert_rows
 
@@ -87,6 +87,23 @@ def test_the_shortcut_for_flat_objects_agrees_with_a_standard_parser(frame):
     assert_rows(checked, map(expected, texts))
 
 
+def test_dump_files_are_numbered_in_order_however_they_are_split(spark, tmp_path):
+    texts = [f"line {number}" if number % 7 else "" for number in range(300)]
+    (tmp_path / "dump b.json").write_text("\n".join(texts[40:]))
+    (tmp_path / "dump a.json").write_text("\n".join(texts[:40]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    lines = dict(read_dump_files(session, str(tmp_path)).collect())
+    assert [lines[number] for number in sorted(lines)] == texts
+
+
+def test_a_discovered_schema_is_the_union_of_all_fields(dump):
+    lines = dump({"n": 1, "mixed": 1}, {"n": None, "mixed": "a", "a.b": True})
+    documents = parse_dump(lines, discover_schema(lines, product_fields("name"))).documents()
+    assert documents.columns == ["line_no", "_id", "name", "a.b", "mixed", "n"]
+    assert_rows(documents, [(1, "a", None, None, "1", 1.0), (2, "a", None, True, "a", None)])
+
+
 def test_unreadable_lines_come_with_a_reason(dump):
     reasons = parse_dump(dump(None, " ", "[]", '{"_id":', '{"_id":null}', '{"_id":{"$oid":5}}', {})).unreadable_lines()
     expected = ["empty_line"] * 2 + ["not_a_json_object"] * 2 + ["no_id"] * 2

@@ -8,7 +8,7 @@ from martforge.marts import sales, tax
 from martforge.marts.transactions import Transactions
 from martforge.periods import TimeWindow
 from martforge.plans.mart_loads import load_fact
-from martforge.plans.refresh import apply_corrections, rebuild_above, restatement
+from martforge.plans.refresh import apply_arrivals, apply_corrections, rebuild_above, restatement
 from martforge.sources.tables import ParquetSource
 from tests.shop_tables import DAY, HEADERS, NEXT_DAY, SHOP, correction, header, write_tables
 from tests.support import assert_rows
@@ -91,3 +91,4 @@ def test_rerunning_an_old_day_does_not_undo_its_corrections(shop, warehouse, bat
     apply_corrections(tax.FAMILY, shop, warehouse, batch(VOID_THE_FIRST, MOVE_THE_LAST), rollups=[])
     assert_rows(load_fact(tax.FACT, shop, warehouse, TimeWindow.of_days(DAY)), tax.FACT.compute(corrected))
     assert_rows(load_fact(sales.FACT, shop, warehouse), sales.FACT.compute(corrected))
+    assert not apply_arrivals(tax.FAMILY, shop, warehouse, TimeWindow.of_days(DAY), rollups=[]).days

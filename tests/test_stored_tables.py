@@ -162,5 +162,6 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(table, frame):
     table.append(frame(COLUMNS, (3, "z", FIRST)))
     table.compact(max_loads=1)
     assert_rows(table.read(), [*START, (3, "z", FIRST)])
-    assert table.unused_folders(versions_kept=2) == []
-    assert [folder.rpartition("=")[2] for folder in table.unused_folders(versions_kept=1)] == ["2023-10-01"] * 2
+    assert [Path(path).name for path in table.unused_paths(versions_kept=2)] == ["0000000001.json"]
+    unused = [Path(path).name for path in table.unused_paths(versions_kept=1)]
+    assert unused == ["0000000001.json", "0000000002.json", *["_partition=2023-10-01"] * 2]
