@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.marts import compliments, sales, tax
 from martforge.marts.layers import Fact, MartFamily
-from martforge.periods import ALL_TIME, Grain, TimeWindow, local_now
+from martforge.periods import ALL_TIME, Grain, TimeWindow, calendar_days, local_now
 from martforge.plans import mart_loads
 from martforge.plans.backfill import backfill, catch_up, release_ready_months
 from martforge.plans.config import Config
@@ -58,15 +58,17 @@ def _nightly(config: Config, options: Options) -> DataFrame:
 def _load(config: Config, options: Options) -> None:
     """Load one fact or rollup. A month is summed through --first, and a year is that of --first."""
     layer, first = LAYERS[options.mart], options.first
-    if isinstance(layer, Fact):
-        window = TimeWindow.of_days(first, options.last) if first else ALL_TIME
-        mart_loads.load_fact(layer, config.source, config.warehouse, window, options.merchant)
-    elif layer.grain is Grain.DAY:
-        mart_loads.roll_up_days(layer, config.warehouse, first, options.last)
-    elif layer.grain is Grain.MONTH:
-        mart_loads.roll_up_month(layer, config.warehouse, first)
-    else:
-        mart_loads.roll_up_year(layer, config.warehouse, first and first.year)
+    days = calendar_days(first, options.last or first) if first and layer.grain is Grain.DAY else []
+    with LoadHistory(config.warehouse).attempt(layer.job, [] if options.merchant else days):
+        if isinstance(layer, Fact):
+            window = TimeWindow.of_days(first, options.last) if first else ALL_TIME
+            mart_loads.load_fact(layer, config.source, config.warehouse, window, options.merchant)
+        elif layer.grain is Grain.DAY:
+            mart_loads.roll_up_days(layer, config.warehouse, first, options.last)
+        elif layer.grain is Grain.MONTH:
+            mart_loads.roll_up_month(layer, config.warehouse, first)
+        else:
+            mart_loads.roll_up_year(layer, config.warehouse, first and first.year)
 
 
 def _backfill(config: Config, options: Options) -> DataFrame:
