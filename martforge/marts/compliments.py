@@ -81,6 +81,7 @@ FACT = Fact(
     zone="UTC",
     key="raw_mart_compliment_transaction_id",
     mode=LoadMode.UPSERT,
+    child_tables=("transaction_has_promo",),
     rule=compliment_facts,
 )
 FAMILY = MartFamily("compliment", FACT, (), _control_totals)

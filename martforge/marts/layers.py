@@ -44,9 +44,11 @@ class Fact(Layer):
 
     key: str
     mode: LoadMode = LoadMode.REPLACE
+    child_tables: Sequence[str]
     rule: Callable[[Transactions], DataFrame]
 
     def compute(self, transactions: Transactions) -> DataFrame:
+        transactions.require(self.child_tables)
         return self.prefixed(self.rule(transactions))
 
 

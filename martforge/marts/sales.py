@@ -164,6 +164,12 @@ FACT = Fact(
     prefix="raw_mart_sales_dashboard_",
     day="raw_mart_sales_dashboard_date",
     key="raw_mart_sales_dashboard_id_transaction",
+    child_tables=(
+        "transaction_detail",
+        "transaction_addon_detail",
+        "transaction_has_payment_method",
+        "transaction_commission",
+    ),
     rule=sales_facts,
 )
 HOURLY = Rollup(

@@ -99,6 +99,7 @@ FACT = Fact(
     prefix="raw_mart_tax_report_",
     day="raw_mart_tax_report_date",
     key="raw_mart_tax_report_id_transaction",
+    child_tables=("transaction_detail", "transaction_detail_extend"),
     rule=tax_facts,
 )
 DAILY = Rollup(

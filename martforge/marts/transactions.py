@@ -1,5 +1,6 @@
 """Transaction headers together with their child tables."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,9 @@ class Transactions:
         self._children: dict[str, DataFrame] = {}
         self.headers = source.table("pos_transactions") if headers is None else headers
 
+    def require(self, child_tables: Sequence[str]) -> None:
+        self._source.check(child_tables)
+
     def children(self, table: str) -> DataFrame:
         """A child table's rows, with the foreign key renamed to its parent's id. Join them to drop orphans."""
         if table not in self._children:

@@ -85,20 +85,18 @@ class IdScope:
         return rows.where(column(id_column).between(self.lowest, self.highest))
 
     def narrow(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """Every row with one of the ids, and possibly others that a later join must drop.
+        """Every row with one of the ids, and possibly others that a later join must drop. It never shuffles.
 
-        Up to ``BROADCAST_ID_LIMIT`` ids are broadcast as an exact filter. Beyond that only their range is
-        used, so that the rows can still be aggregated before they are first shuffled.
+        Only the range is used if the ids are too many to broadcast, or if they fill most of it anyway.
         """
-        nearby = self.within_range(rows, id_column)
-        if self.count > BROADCAST_ID_LIMIT:
-            return nearby
-        return nearby.join(F.broadcast(self._ids), column(id_column) == F.col("_scope_id"), "left_semi")
+        if self.count > BROADCAST_ID_LIMIT or 2 * self.count > self.highest - self.lowest:
+            return self.within_range(rows, id_column)
+        return self.keep(rows, id_column)
 
     def keep(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """Exactly the rows with one of the ids."""
-        narrowed = self.narrow(rows, id_column)
+        """Exactly the rows with one of the ids, which are broadcast up to ``BROADCAST_ID_LIMIT``."""
+        nearby = self.within_range(rows, id_column)
         if self.count <= BROADCAST_ID_LIMIT:
-            return narrowed
-        exact = look_up(narrowed, self._ids.toDF(id_column).distinct(), id_column, "left_semi")
+            return nearby.join(F.broadcast(self._ids), column(id_column) == F.col("_scope_id"), "left_semi")
+        exact = look_up(nearby, self._ids.toDF(id_column).distinct(), id_column, "left_semi")
         return exact.selectExpr(*map(quoted, rows.columns))

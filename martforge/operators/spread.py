@@ -1,0 +1,13 @@
+"""Parallelism for costly work on a small input."""
+
+from pyspark.sql import DataFrame
+
+_BYTES_WORTH_A_TASK = 128 << 10
+_BYTES_PER_SCAN_TASK = 32 << 20
+
+
+def spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal out ``rows`` over the cores if their files are too small for the scan to occupy them all."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and stored_bytes < cores * _BYTES_PER_SCAN_TASK else rows

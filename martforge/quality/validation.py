@@ -55,15 +55,14 @@ def header_rules() -> dict[str, Column]:
 def validate_headers(headers: DataFrame, warehouse: Warehouse) -> Validation:
     """Store every sale's header in ``headers_accepted`` or, if it breaks a rule, in ``headers_quarantine``."""
     rules = header_rules()
-    broken = F.array_compact(F.array(*(F.when(condition, name) for name, condition in rules.items())))
-    # Exploding a one-element list keeps Spark from checking the rules again in each filter.
-    checked = headers.where(is_sale()).withColumn("rules", F.explode(F.array(broken)))
+    sales = headers.where(is_sale())
+    broken = F.concat_ws(",", *(F.when(condition, name) for name, condition in rules.items()))
     accepted, quarantine = warehouse.plain_table("headers_accepted"), warehouse.plain_table("headers_quarantine")
     run_together(
         warehouse.spark,
         [
-            partial(accepted.overwrite, checked.where("size(rules) = 0").drop("rules")),
-            partial(quarantine.overwrite, checked.where("size(rules) > 0")),
+            partial(accepted.overwrite, sales.where(broken == "")),
+            partial(quarantine.overwrite, sales.where(broken != "").withColumn("rules", F.split(broken, ","))),
         ],
     )
     quarantined = quarantine.read()

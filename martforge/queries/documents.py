@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.nested import keys_as_json
 from martforge.operators.projection import DOCUMENT_ID, project_fields, stack
+from martforge.operators.spread import spread
 from martforge.operators.windows import changes_per_run
 from martforge.periods import DailySchedule, TimeWindow
 from martforge.plans.documents import (
@@ -29,7 +30,8 @@ _RENAMED = {DOCUMENT_ID: "id", "name": "product_name", "has_active_status": "is_
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ParquetSource(spark, data_dir).table("product_documents")
+    source = ParquetSource(spark, data_dir)
+    return spread(source.table("product_documents"), source.size("product_documents"))
 
 
 def _documents(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

@@ -54,16 +54,15 @@ def load_unique(table: StoredTable, batch: DataFrame, mode: LoadMode, key: Key |
 
 def load_staged(table: StoredTable, batch: DataFrame, mode: LoadMode, key: Key, base: Version | None = None) -> None:
     """``load_unique`` for a batch that is already on disk in the table's types, and so can be read twice."""
-    keys, base = key_columns(key), base or table.version()
-    if mode == LoadMode.REPLACE:
-        replace_keys(table, batch.selectExpr(*map(quoted, keys)), batch, base)
-        return
-    touched = _partitions_holding(table, base, batch, keys)
-    if not touched or mode == LoadMode.APPEND:
+    mode, keys, base = LoadMode(mode), key_columns(key), base or table.version()
+    if mode is LoadMode.APPEND or not base.partitions:
         table.write(batch, base=base)
-    elif mode == LoadMode.IGNORE:
-        table.write(merge.without_keys(batch, table.read(touched, base), keys), base=base)
+    elif mode is LoadMode.IGNORE:
+        table.write(merge.without_keys(batch, _near_keys(table.read(version=base), batch, keys), keys), base=base)
+    elif mode is LoadMode.REPLACE:
+        replace_keys(table, batch.selectExpr(*map(quoted, keys)), batch, base)
     else:
+        touched = _partitions_holding(table, base, batch, keys)
         table.write(merge.upsert(table.read(touched, base), batch, keys), touched, base)
 
 

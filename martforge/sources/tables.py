@@ -1,13 +1,15 @@
 """Where the point-of-sale tables are read from."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martforge.files import Files
+from martforge.session import run_together
 from martforge.sources.schemas import SCHEMAS, require_schema
 
 
@@ -24,6 +26,9 @@ class Source(Protocol):
 
     spark: SparkSession
 
+    def check(self, names: Sequence[str]) -> None:
+        """Fail if any of the tables does not fit its declaration, so that a job can stop before it starts work."""
+
     def table(self, name: str, needed: Span | None = None) -> DataFrame:
         """The table's rows, the same each time they are read. Rows outside ``needed`` may be left out."""
 
@@ -47,6 +52,9 @@ class ParquetSource:
         """The table's bytes on disk."""
         return Files(self.spark, self.path(name)).size(self.path(name))
 
+    def check(self, names: Sequence[str]) -> None:
+        run_together(self.spark, [partial(self.schema, name) for name in names if name not in self._checked])
+
     def schema(self, name: str) -> StructType:
         """The declared schema, checked against the files first, as Spark reads a missing column as nulls."""
         if name not in self._checked:

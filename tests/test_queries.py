@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import martforge.queries
+from martforge.queries import trial
 from tests.hostile_tables import hostile_tables
 from tests.shop_tables import write_tables
 from tests.support import assert_matches_sql
@@ -27,21 +28,28 @@ STATED = _stated_queries()
 
 
 @pytest.fixture(scope="module", params=["sample", "hostile"])
-def comparisons(request, spark, tmp_path_factory):
-    """The selected comparisons over one set of tables, under way side by side, each in a session of its own."""
+def data_dir(request, tmp_path_factory):
+    """The sample tables, or hostile ones whose warehouses are divided as finely as those of a large source."""
     if request.param == "sample":
-        data_dir = request.getfixturevalue("sample_dir")
-    else:
-        data_dir = write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables())
+        yield request.getfixturevalue("sample_dir")
+        return
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(trial, "DAILY_PARTITIONS_FROM_BYTES", 0)
+        patch.setattr(trial, "BYTES_PER_BUCKET", 8_000)
+        yield write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables())
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, under way side by side, each in a session of its own."""
 
     def compare(name: str) -> None:
         query, sql = STATED[name]
         assert_matches_sql(query(spark.newSession(), data_dir), sql, data_dir)
 
-    tests = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    names = [test["name"] for test in tests if test["comparisons"] == request.param]
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
     with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {name: pool.submit(compare, name) for name in names}
+        yield {name: pool.submit(compare, name) for name in STATED if name in selected}
         pool.shutdown(cancel_futures=True)
 
 
