@@ -90,11 +90,12 @@ def upsert_documents(
             return json_text(convert_leaves(value, data_type, as_text))
         return null_if_missing(value, data_type).cast("string")
 
+    keys = None if mode == LoadMode.APPEND else key_columns(key)
     with screened(extract.changed(lines, window), quarantine) as documents:
-        rows = _one_version(null_markers(extract.chosen_fields(documents), spare=[extract.id_column]), mode, key)
+        rows = _one_version(null_markers(extract.chosen_fields(documents), spare=[extract.id_column]), mode, keys)
         textual = [entry for entry in rows.schema if isinstance(entry.dataType, (TimestampNTZType, *NESTED_TYPES))]
         rows = rows.withColumns({entry.name: as_text(column(entry.name), entry.dataType) for entry in textual})
-        load_unique(target, rows, mode, key)
+        load_unique(target, rows, mode, keys)
     return target.read()
 
 
@@ -113,11 +114,12 @@ def bulk_load_documents(
     Under ignore the first version of a key wins, under replace the last. ``list_columns`` become their
     elements joined by ', ', other nested values JSON, and times at or before the epoch null.
     """
+    keys = None if mode == LoadMode.APPEND else key_columns(key)
     with screened(extract.changed(lines, window), quarantine) as documents:
         rows = extract.chosen_fields(documents)
         rows = rows.withColumns({name: join_elements(column(name)) for name in list_columns})
         rows = null_epoch_dates(null_markers(stringify_unrecognised(rows), spare=[extract.id_column]))
-        load_unique(target, _one_version(rows, mode, key), mode, key)
+        load_unique(target, _one_version(rows, mode, keys), mode, keys)
     return target.read()
 
 
@@ -140,8 +142,8 @@ def load_document_items(lines: DataFrame, target: StoredTable, quarantine: Store
     return target.read()
 
 
-def _one_version(rows: DataFrame, mode: LoadMode, key: Key | None) -> DataFrame:
-    """The version of each key that counts under ``mode``; an append takes them all."""
-    if mode != LoadMode.APPEND:
-        rows = one_per_key(rows, key_columns(key), LINE_NO, last=mode != LoadMode.IGNORE)
+def _one_version(rows: DataFrame, mode: LoadMode, keys: Sequence[str] | None) -> DataFrame:
+    """The version of each key that counts under ``mode``; without a key, all of them."""
+    if keys:
+        rows = one_per_key(rows, keys, LINE_NO, last=mode != LoadMode.IGNORE)
     return rows.drop(LINE_NO)

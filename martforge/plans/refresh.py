@@ -94,7 +94,7 @@ def restatement(rollup: Rollup, warehouse: Warehouse, refresh: Refresh, keys: Se
     """
     mart, days = warehouse.mart(rollup), rollup.grain.whole_periods(refresh.days)
     new, before = rollup.plain(mart.read_days(days)), refresh.versions_before[rollup.job]
-    old = rollup.plain(mart.read_days(days, mart.version(before))) if before else new.limit(0)
+    old = rollup.plain(mart.read_days(days, mart.version(before))) if before else new.where("false")
     measures = [name for name in new.columns if name not in (*OWNER, *keys)]
     return differences(old, new, [*OWNER, *keys]).selectExpr(
         *OWNER,

@@ -23,7 +23,7 @@ SALES_SUMS = ", ".join(f'sum("{name}")::{kind} AS "{name}"' for name, kind in SA
 _TAX_MEASURES = ("transaction_value", "tax_value", "tax_product")
 _TAX_SUMS = ", ".join(f"sum({name})::DECIMAL(28,2) AS {name}" for name in _TAX_MEASURES)
 
-_FROM_FACTS = """
+MEASURES_OF_FACTS = """
     coalesce(sum(sales_value) FILTER (NOT is_refund), 0)::DECIMAL(28,2) AS sales_value,
     coalesce(sum(payment_value) FILTER (NOT is_refund), 0)::DECIMAL(28,2) AS payment_value,
     sum(sales_value + if(is_refund, 1, -1) * (mdr::DECIMAL(24,2) + hpp_product + hpp_addon + commission))::DECIMAL(28,2)
@@ -88,8 +88,8 @@ sales_fact AS (
         FROM transaction_commission GROUP BY 1) c ON c.id = h.id_transaction
     WHERE {IS_VALID_SALE}),
 sales_hourly AS (
-    SELECT {OWNER}, order_type, hour(datetime)::INT AS hour, date, {_FROM_FACTS} FROM sales_fact GROUP BY ALL),
-sales_daily AS (SELECT {OWNER}, order_type, date, {_FROM_FACTS} FROM sales_fact GROUP BY ALL),
+    SELECT {OWNER}, order_type, hour(datetime)::INT AS hour, date, {MEASURES_OF_FACTS} FROM sales_fact GROUP BY ALL),
+sales_daily AS (SELECT {OWNER}, order_type, date, {MEASURES_OF_FACTS} FROM sales_fact GROUP BY ALL),
 sales_monthly AS (
     SELECT {OWNER}, order_type, month(date)::INT AS month, year(date)::INT AS year, {SALES_SUMS}
     FROM sales_daily GROUP BY ALL),

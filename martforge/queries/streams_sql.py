@@ -11,6 +11,14 @@ STREAM_TAX_DAILY = marts_sql.TAX_DAILY
 STREAM_SALES_REFRESH = marts_sql.CORRECTED_SALES_DAILY
 STREAM_COMPLIMENTS = marts_sql.COMPLIMENT_FACT
 
+STREAM_SALES_CLOSED_DAYS = f"""{marts_sql.WITH_MARTS}
+SELECT CASE WHEN updatedate >= date + INTERVAL 2 DAY THEN 'late'
+            WHEN latest_arrival >= date + INTERVAL 2 DAY THEN 'closed' ELSE 'open' END AS state,
+       {marts_sql.OWNER}, order_type, date, {marts_sql.MEASURES_OF_FACTS}
+FROM sales_fact
+JOIN (SELECT id_transaction, updatedate, max(updatedate) OVER () AS latest_arrival FROM headers) USING (id_transaction)
+GROUP BY ALL"""
+
 STREAM_DOCUMENTS_LATEST = f"""
 SELECT _id, line_no, name, has_active_status, qty, tags, created_at, updated_at, count(*) OVER same_id AS versions
 FROM ({SCAN_DOCUMENTS})

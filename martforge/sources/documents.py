@@ -33,6 +33,7 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines files as ``(line_no, doc)``. The numbers have gaps, but rise by file name and then by position.
 
     Each block of a file is numbered from its byte offset, so no task has to wait for, or see, any other block.
+    Files that are added later, under later names, leave the earlier lines their numbers.
     """
     text = spark.read.text(path)
     names = sorted(text.inputFiles())

@@ -1,5 +1,6 @@
 """Corrections carried through stored marts give what a full rebuild would."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from martforge.marts.transactions import Transactions
 from martforge.periods import TimeWindow
 from martforge.plans.mart_loads import load_fact
 from martforge.plans.refresh import apply_arrivals, apply_corrections, rebuild_above, restatement
+from martforge.plans.warehouse import Warehouse
 from martforge.sources.tables import ParquetSource
 from tests.shop_tables import DAY, HEADERS, NEXT_DAY, SHOP, correction, header, write_tables
 from tests.support import assert_rows
@@ -43,6 +45,20 @@ def build(family, source, warehouse):
     rebuild_above(family.fact, family.rollups, warehouse)
 
 
+@pytest.fixture(scope="module")
+def built_once(spark, shop, tmp_path_factory):
+    original = Warehouse(spark, str(tmp_path_factory.mktemp("built")))
+    build(tax.FAMILY, shop, original)
+    return original.root
+
+
+@pytest.fixture
+def warehouse(warehouse, built_once):
+    """A warehouse that already holds the shop's tax tables."""
+    shutil.copytree(built_once, warehouse.root)
+    return warehouse
+
+
 def versions(family, warehouse):
     return [warehouse.mart(layer).version() for layer in family.layers]
 
@@ -60,7 +76,6 @@ def test_a_refresh_equals_a_rebuild_and_repeating_it_changes_nothing(shop, wareh
 
 
 def test_a_refresh_rewrites_no_untouched_day_and_removes_emptied_ones(shop, warehouse, batch):
-    build(tax.FAMILY, shop, warehouse)
     before = versions(tax.FAMILY, warehouse)
     apply_corrections(tax.FAMILY, shop, warehouse, batch(MOVE_THE_LAST))
     for old, new in zip(before[:2], versions(tax.FAMILY, warehouse), strict=False):
@@ -70,7 +85,6 @@ def test_a_refresh_rewrites_no_untouched_day_and_removes_emptied_ones(shop, ware
 
 @pytest.mark.parametrize("stopped_at", [tax.FACT, tax.DAILY, tax.YEARLY], ids=lambda layer: layer.job)
 def test_a_restart_finishes_a_stopped_refresh(shop, warehouse, batch, corrected, break_writes, stopped_at):
-    build(tax.FAMILY, shop, warehouse)
     corrections = batch(VOID_THE_FIRST, MOVE_THE_LAST)
     break_writes(stopped_at.table)
     with pytest.raises(OSError):
@@ -87,7 +101,6 @@ def test_a_restart_finishes_a_stopped_refresh(shop, warehouse, batch, corrected,
 
 
 def test_rerunning_an_old_day_does_not_undo_its_corrections(shop, warehouse, batch, corrected):
-    load_fact(tax.FACT, shop, warehouse)
     apply_corrections(tax.FAMILY, shop, warehouse, batch(VOID_THE_FIRST, MOVE_THE_LAST), rollups=[])
     assert_rows(load_fact(tax.FACT, shop, warehouse, TimeWindow.of_days(DAY)), tax.FACT.compute(corrected))
     assert_rows(load_fact(sales.FACT, shop, warehouse), sales.FACT.compute(corrected))

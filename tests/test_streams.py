@@ -153,6 +153,15 @@ def test_document_versions_are_counted_once_despite_a_replay(inbox, warehouse, r
     assert_rows(quarantine.read(), [(3, "{", "not_a_json_object")])
 
 
+def test_batches_of_different_streams_have_different_names(inbox, tmp_path):
+    names = []
+    inbox.deliver("product_documents", (1, "{}"))
+    for checkpoint in ("first", "second"):
+        run = StreamRun(str(tmp_path / checkpoint))
+        run.start(inbox.stream("product_documents"), lambda _, name: names.append(name)).awaitTermination()
+    assert len(set(names)) == 2
+
+
 def test_a_closed_day_is_emitted_once_and_later_sales_are_set_aside(inbox, shop, warehouse, run):
     closing = DayClosing(warehouse, lateness=timedelta(hours=2))
 
