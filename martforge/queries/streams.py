@@ -1,6 +1,7 @@
 """The streaming jobs, each run until it has caught up with the files of its source table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,12 @@ def _new_run(spark: SparkSession) -> StreamRun:
     return StreamRun(scratch_folder(spark, "stream").path)
 
 
+def stateful_run(warehouse: Warehouse) -> StreamRun:
+    """A new run whose state has a partition per core, or more if the warehouse is sized for a large source."""
+    partitions = max(warehouse.spark.sparkContext.defaultParallelism, warehouse.buckets)
+    return replace(_new_run(warehouse.spark), state_partitions=partitions)
+
+
 def _stream_headers(spark: SparkSession, data_dir: str, family: MartFamily, rollups: Sequence[Rollup]) -> Warehouse:
     source, warehouse = trial(spark, data_dir)
     headers = source.stream("pos_transactions")
@@ -74,7 +81,7 @@ def stream_compliments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compliment mart, built from a stream of headers and a stream of promotions."""
     source, warehouse = trial(spark, data_dir)
     headers, promos = source.stream("pos_transactions"), source.stream("transaction_has_promo")
-    marts.stream_compliments(headers, promos, warehouse, _new_run(spark)).awaitTermination()
+    marts.stream_compliments(headers, promos, warehouse, stateful_run(warehouse)).awaitTermination()
     return warehouse.read(compliments.FACT)
 
 

@@ -1,11 +1,13 @@
 """Running a stream whose micro-batches are loaded into stored tables."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from martforge.session import temporary_settings
 from martforge.workspace import scratch_folder
 
 
@@ -14,10 +16,13 @@ class StreamRun:
     """How a stream runs. Started again with the same ``checkpoint``, it goes on from where it stopped.
 
     With an ``interval`` such as '1 minute' it runs until stopped; without, it ends once it has caught up.
+    ``state_partitions`` divides a stream's state for the life of its checkpoint; the session's number of shuffle
+    partitions is the default.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self,
@@ -42,4 +47,6 @@ class StreamRun:
 
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.foreachBatch(load_batch).trigger(**trigger).start()
+        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with temporary_settings(spark, settings) if settings else nullcontext():
+            return writer.foreachBatch(load_batch).trigger(**trigger).start()
