@@ -39,17 +39,14 @@ def costed_lines(transactions: Transactions) -> DataFrame:
         " * transaction_addon_detail_quantity * transaction_addon_detail_quantity_bahan"
     )
     addons = transactions.children("transaction_addon_detail")
-    return (
-        transactions.children("transaction_detail")
-        .join(addons.groupBy(LINE_ID).agg(F.expr(f"sum({addon_cost}) AS hpp_addon")), LINE_ID, "left")
-        .selectExpr(
-            TRANSACTION_ID,
-            "m_item_id_item",
-            "transaction_detail_jumlah AS product",
-            f"{cents('transaction_detail_total_price')} AS gross_sales",
-            f"{cents('transaction_detail_price_modal')} * transaction_detail_jumlah AS hpp_product",
-            "hpp_addon",
-        )
+    addon_costs = addons.groupBy(LINE_ID).agg(F.expr(f"sum({addon_cost}) AS hpp_addon"))
+    return join_totals(transactions.children("transaction_detail"), addon_costs, LINE_ID).selectExpr(
+        TRANSACTION_ID,
+        "m_item_id_item",
+        "transaction_detail_jumlah AS product",
+        f"{cents('transaction_detail_total_price')} AS gross_sales",
+        f"{cents('transaction_detail_price_modal')} * transaction_detail_jumlah AS hpp_product",
+        "hpp_addon",
     )
 
 

@@ -42,8 +42,7 @@ def line_taxes(transactions: Transactions) -> DataFrame:
     marks = transactions.children("transaction_detail_extend").groupBy(LINE_ID).agg(F.count("*").alias("marks"))
     line_tax, product_tax = cents("transaction_detail_total_pajak_produk"), cents("transaction_detail_pajak_produk")
     return (
-        transactions.children("transaction_detail")
-        .join(marks, LINE_ID, "left")
+        join_totals(transactions.children("transaction_detail"), marks, LINE_ID)
         .groupBy(TRANSACTION_ID)
         .agg(
             F.expr(f"min_by(marks IS NOT NULL, {LINE_ID}) AS by_line"),
