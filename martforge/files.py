@@ -70,7 +70,7 @@ class Files:
 class FreshFolder:
     """A new, uniquely named folder that is removed when its ``with`` block ends, unless it is kept.
 
-    This is the only place where the library removes anything, so it can only remove what this run made.
+    ``Files`` has no way to delete, so no path that came from a caller or an earlier run can be removed.
     """
 
     def __init__(self, files: Files, parent: str, label: str):

@@ -29,31 +29,32 @@ _COUNTS = ("product_qty", "transaction")
 MEASURES = tuple(_CONTRIBUTIONS)
 
 
-def costed_lines(transactions: Transactions) -> DataFrame:
-    """Each line with its ``product`` quantity and, in cents, ``gross_sales``, ``hpp_product`` and ``hpp_addon``.
+def addon_costs(addons: DataFrame) -> DataFrame:
+    """The cost of each line's add-ons in cents. The line's own quantity is no factor in it."""
+    unit_cost = cents("transaction_addon_detail_harga_modal")
+    units = "transaction_addon_detail_quantity * transaction_addon_detail_quantity_bahan"
+    return addons.groupBy(LINE_ID).agg(F.expr(f"sum({unit_cost} * {units}) AS hpp_addon"))
 
-    Add-ons are summed per line first, so they never multiply it; the line's quantity is no factor in their cost.
+
+def line_totals(transactions: Transactions, *line_columns: str) -> DataFrame:
+    """Per transaction and ``line_columns``: the ``product`` quantity and, in cents, gross sales and costs.
+
+    Lines and add-ons are stacked rather than joined. The amounts of the largest table are thus summed where
+    they are read, and only its ids are shuffled to find each add-on's transaction.
     """
-    addon_cost = (
-        f"{cents('transaction_addon_detail_harga_modal')}"
-        " * transaction_addon_detail_quantity * transaction_addon_detail_quantity_bahan"
-    )
-    addons = transactions.children("transaction_addon_detail")
-    addon_costs = addons.groupBy(LINE_ID).agg(F.expr(f"sum({addon_cost}) AS hpp_addon"))
-    return join_totals(transactions.children("transaction_detail"), addon_costs, LINE_ID).selectExpr(
-        TRANSACTION_ID,
-        "m_item_id_item",
+    keys, lines = [TRANSACTION_ID, *line_columns], transactions.children("transaction_detail")
+    of_lines = lines.selectExpr(
+        *keys,
         "transaction_detail_jumlah AS product",
         f"{cents('transaction_detail_total_price')} AS gross_sales",
         f"{cents('transaction_detail_price_modal')} * transaction_detail_jumlah AS hpp_product",
-        "hpp_addon",
     )
-
-
-def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
-    """The sums of ``costed_lines`` per transaction and any further ``keys``."""
-    measures = ("product", "gross_sales", "hpp_product", "hpp_addon")
-    return lines.groupBy(TRANSACTION_ID, *keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+    of_addons = join_totals(lines, addon_costs(transactions.children("transaction_addon_detail")), LINE_ID, "inner")
+    return (
+        of_lines.unionByName(of_addons.select(*keys, "hpp_addon"), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in ("product", "gross_sales", "hpp_product", "hpp_addon")))
+    )
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def sales_facts(transactions: Transactions) -> DataFrame:
     """
     sales = valid_sales(transactions.headers).withColumns({"earns": earns_commission(), "counts": is_countable()})
     for totals in (
-        line_totals(costed_lines(transactions)),
+        line_totals(transactions),
         payment_totals(transactions.children("transaction_has_payment_method")),
         commission_totals(transactions.children("transaction_commission")),
     ):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martforge.functions.numbers import TOTAL, cents, from_cents, or_zero, total
 from martforge.functions.times import month_start
 from martforge.marts.layers import OWNER
-from martforge.marts.sales import costed_lines, line_totals
+from martforge.marts.sales import line_totals
 from martforge.marts.transactions import CASH_METHOD, Transactions, unrefunded_sales
 from martforge.operators.ancestry import find_roots
 from martforge.operators.joins import look_up
@@ -50,7 +50,7 @@ def item_margins(transactions: Transactions) -> DataFrame:
     Lines are first summed per transaction and item, so counting sales needs no distinct aggregate and the
     best-selling item is summed across all tasks.
     """
-    per_sale = line_totals(costed_lines(transactions), "m_item_id_item")
+    per_sale = line_totals(transactions, "m_item_id_item")
     return (
         per_sale.join(unrefunded_sales(transactions.headers), TRANSACTION_ID)
         .groupBy("m_item_id_item", month_start(SOLD_AT).alias("month_start"))

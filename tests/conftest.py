@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
     # Tests run thousands of tiny plans once each, which the quick compiler alone serves best.
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     derby_log = f"-Dderby.stream.error.file={tmp_path_factory.mktemp('derby') / 'derby.log'}"
-    os.environ["SPARK_SUBMIT_OPTS"] = f"{java_options} {derby_log}"
+    os.environ["SPARK_SUBMIT_OPTS"] = " ".join([java_options, derby_log, os.environ.get("SPARK_SUBMIT_OPTS", "")])
     os.environ.setdefault("SPARK_MEM", "6g")
     settings = {
         "spark.sql.shuffle.partitions": "8",
