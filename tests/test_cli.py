@@ -1,11 +1,13 @@
 """The commands, run in the order in which a new deployment would use them."""
 
 import json
+import uuid
 
 import pytest
 
 from martforge import cli
 from martforge.marts import compliments, tax
+from martforge.marts.transactions import Transactions
 from martforge.plans.config import Config
 from tests.shop_tables import SHOP, correction, write_tables
 from tests.support import assert_rows
@@ -45,6 +47,19 @@ def test_commands_share_one_warehouse(spark, config_file, tmp_path, capsys):
     assert "part-0.csv" in printed and "raw_mart_tax_report/_versions/0000000001.json" in printed
 
 
+def test_a_mart_goes_from_a_source_database_to_a_serving_database(spark, shop, tmp_path):
+    url, expected = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", compliments.FACT.compute(Transactions(shop))
+    for name in ("pos_transactions", "transaction_has_promo"):
+        shop.table(name).write.jdbc(url, name)
+    expected.where("false").write.jdbc(url, "served")
+    settings = {"source": {"url": url}, "warehouse": {"root": str(tmp_path / "warehouse")}, "serving": {"url": url}}
+    (tmp_path / "config.json").write_text(json.dumps(settings))
+
+    for command in ("load compliment_fact --first 2023-10-02", "publish compliment_fact --table served"):
+        cli.run(spark, cli.parse_options(["--config", str(tmp_path / "config.json"), *command.split()]))
+    assert_rows(spark.read.jdbc(url, "served", properties={"preferTimestampNTZ": "true"}), expected)
+
+
 def test_a_last_day_needs_a_first_day():
     with pytest.raises(SystemExit):
         cli.parse_options(["--config", "any.json", "backfill", "tax", "--last", "2023-10-31"])
