@@ -9,8 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from martforge.sources.schemas import SCHEMAS
-
 
 def _comparable(value):
     if isinstance(value, float):
@@ -39,9 +37,8 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each source table."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
