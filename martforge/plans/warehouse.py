@@ -24,7 +24,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     grain: Grain = Grain.DAY
-    buckets: int = 256
+    buckets: int = 64
     table_names: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:

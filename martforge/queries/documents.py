@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from martforge.functions.nested import keys_as_json
 from martforge.operators.projection import DOCUMENT_ID, project_fields, stack
-from martforge.operators.spread import spread
 from martforge.operators.windows import changes_per_run
 from martforge.periods import DailySchedule, TimeWindow
 from martforge.plans.documents import (
@@ -30,17 +29,16 @@ _RENAMED = {DOCUMENT_ID: "id", "name": "product_name", "has_active_status": "is_
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = ParquetSource(spark, data_dir)
-    return spread(source.table("product_documents"), source.size("product_documents"))
+    return ParquetSource(spark, data_dir).table("product_documents")
 
 
 def _documents(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return parse_dump(_lines(spark, data_dir), product_fields(*fields)).documents()
 
 
-def document_warehouse(spark: SparkSession, data_dir: str) -> tuple[Warehouse, StoredTable]:
-    """A warehouse sized for the dump, and its quarantine of unreadable lines."""
-    warehouse = trial_warehouse(ParquetSource(spark, data_dir), "product_documents")
+def document_warehouse(spark: SparkSession) -> tuple[Warehouse, StoredTable]:
+    """An empty warehouse, and its quarantine of unreadable lines."""
+    warehouse = trial_warehouse(spark)
     return warehouse, warehouse.plain_table("product_documents_quarantine")
 
 
@@ -50,7 +48,7 @@ def _changed_products(*unrenamed: str) -> DocumentExtract:
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable line as a typed, nested row; the others are quarantined."""
-    lines, (_, quarantine) = _lines(spark, data_dir), document_warehouse(spark, data_dir)
+    lines, (_, quarantine) = _lines(spark, data_dir), document_warehouse(spark)
     dump = ParsedDump(materialize(parse_dump(lines).rows))
     quarantine_unreadable(dump, quarantine)
     return dump.documents().withColumn("attrs", F.map_entries("attrs"))
@@ -91,14 +89,14 @@ def documents_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_items_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored child table of the items in each document's latest version."""
-    warehouse, quarantine = document_warehouse(spark, data_dir)
+    warehouse, quarantine = document_warehouse(spark)
     target = warehouse.keyed_table("product_items", ["document_id"])
     return load_document_items(_lines(spark, data_dir), target, quarantine)
 
 
 def documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table, with nested values as JSON text, after two consecutive incremental runs."""
-    lines, (warehouse, quarantine) = _lines(spark, data_dir), document_warehouse(spark, data_dir)
+    lines, (warehouse, quarantine) = _lines(spark, data_dir), document_warehouse(spark)
     extract = _changed_products("qty", *_CHANGE_FIELDS, "tags", "items", "attrs")
     target = warehouse.keyed_table("products", ["id"])
     for first, last in ((date(2023, 9, 1), date(2023, 12, 1)), (date(2023, 12, 1), date(2024, 4, 1))):
@@ -108,7 +106,7 @@ def documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat product table that holds the first changed version of each document."""
-    lines, (warehouse, quarantine) = _lines(spark, data_dir), document_warehouse(spark, data_dir)
+    lines, (warehouse, quarantine) = _lines(spark, data_dir), document_warehouse(spark)
     extract = _changed_products("qty", "tags", *_CHANGE_FIELDS)
     window = TimeWindow.between_midnights(date(2023, 9, 1), date(2024, 4, 1))
     target = warehouse.keyed_table("products_flat", ["id"])

@@ -1,7 +1,6 @@
 """The streaming jobs, each run until it has caught up with the files of its source table."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,20 +20,14 @@ from martforge.streaming.runner import StreamRun
 from martforge.workspace import scratch_folder
 
 
-def _new_run(spark: SparkSession) -> StreamRun:
+def new_run(spark: SparkSession) -> StreamRun:
     return StreamRun(scratch_folder(spark, "stream").path)
 
 
-def stateful_run(warehouse: Warehouse) -> StreamRun:
-    """A new run whose state has a partition per core, or more if the warehouse is sized for a large source."""
-    partitions = max(warehouse.spark.sparkContext.defaultParallelism, warehouse.buckets)
-    return replace(_new_run(warehouse.spark), state_partitions=partitions)
-
-
 def _stream_headers(spark: SparkSession, data_dir: str, family: MartFamily, rollups: Sequence[Rollup]) -> Warehouse:
     source, warehouse = trial(spark, data_dir)
     headers = source.stream("pos_transactions")
-    marts.stream_headers(family, headers, source, warehouse, _new_run(spark), rollups).awaitTermination()
+    marts.stream_headers(family, headers, source, warehouse, new_run(spark), rollups).awaitTermination()
     return warehouse
 
 
@@ -42,7 +35,7 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored headers after a stream of corrections, in which each id's highest sequence number wins."""
     source = ParquetSource(spark, data_dir)
     target, corrections = stored_headers(source), source.stream("transaction_updates")
-    tables.stream_corrections(corrections, target, TRANSACTION_ID, SEQUENCE, _new_run(spark)).awaitTermination()
+    tables.stream_corrections(corrections, target, TRANSACTION_ID, SEQUENCE, new_run(spark)).awaitTermination()
     return target.read().drop(SEQUENCE)
 
 
@@ -50,7 +43,7 @@ def stream_replica_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored replica after a stream of master rows has been upserted into it."""
     source = ParquetSource(spark, data_dir)
     replica, master = stored_replica(source), source.stream("m_item_attribute")
-    tables.stream_replica(master, replica, "id", "updated_at", _new_run(spark)).awaitTermination()
+    tables.stream_replica(master, replica, "id", "updated_at", new_run(spark)).awaitTermination()
     return replica.read()
 
 
@@ -72,7 +65,7 @@ def stream_tax_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales mart after a stream of voids, refunds and moved sales."""
     source, warehouse = built(spark, data_dir, sales.FAMILY, [sales.DAILY])
-    corrections, run = source.stream("transaction_updates"), _new_run(spark)
+    corrections, run = source.stream("transaction_updates"), new_run(spark)
     marts.stream_header_corrections(sales.FAMILY, corrections, source, warehouse, run, [sales.DAILY]).awaitTermination()
     return warehouse.read(sales.DAILY)
 
@@ -81,17 +74,17 @@ def stream_compliments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compliment mart, built from a stream of headers and a stream of promotions."""
     source, warehouse = trial(spark, data_dir)
     headers, promos = source.stream("pos_transactions"), source.stream("transaction_has_promo")
-    marts.stream_compliments(headers, promos, warehouse, stateful_run(warehouse)).awaitTermination()
+    marts.stream_compliments(headers, promos, warehouse, new_run(spark)).awaitTermination()
     return warehouse.read(compliments.FACT)
 
 
 def stream_documents_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's latest version and number of versions, from a stream of raw JSON lines."""
-    warehouse, quarantine = document_warehouse(spark, data_dir)
+    warehouse, quarantine = document_warehouse(spark)
     lines = ParquetSource(spark, data_dir).stream("product_documents")
     target = warehouse.keyed_table("products_latest", [DOCUMENT_ID])
     fields = product_fields("name", "has_active_status", "qty", "tags", "created_at", "updated_at")
-    tables.stream_latest_documents(lines, target, quarantine, _new_run(spark), fields).awaitTermination()
+    tables.stream_latest_documents(lines, target, quarantine, new_run(spark), fields).awaitTermination()
     return target.read()
 
 
@@ -99,5 +92,5 @@ def stream_sales_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales buckets that are 'closed' a day after their end, still 'open', or made of 'late' sales."""
     source, warehouse = trial(spark, data_dir)
     closing = DayClosing(warehouse)
-    closing.start(source.stream("pos_transactions"), source, _new_run(spark)).awaitTermination()
+    closing.start(source.stream("pos_transactions"), source, new_run(spark)).awaitTermination()
     return closing.balance()

@@ -2,7 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-from martforge.periods import Grain
 from martforge.plans.config import Config
 from martforge.plans.warehouse import Warehouse
 from martforge.sinks.table import StoredTable
@@ -10,30 +9,23 @@ from martforge.sources.schemas import SOLD_AT
 from martforge.sources.tables import ParquetSource
 from martforge.workspace import scratch_folder
 
-# Below this size of source, a partition per day would be a file of a few megabytes at most.
-DAILY_PARTITIONS_FROM_BYTES = 4 << 30
-BYTES_PER_BUCKET = 1 << 30
 
+def trial_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse on shared storage, in the default layout."""
+    return Warehouse(spark, scratch_folder(spark, "warehouse").path)
 
-def trial_warehouse(source: ParquetSource, sized_for: str = "pos_transactions") -> Warehouse:
-    """An empty warehouse on shared storage, divided as finely as the size of one source table calls for."""
-    size = source.size(sized_for)
-    grain = Grain.DAY if size >= DAILY_PARTITIONS_FROM_BYTES else Grain.MONTH
-    return Warehouse(source.spark, scratch_folder(source.spark, "warehouse").path, grain, size // BYTES_PER_BUCKET + 1)
 
-
-def trial(spark: SparkSession, data_dir: str, sized_for: str = "pos_transactions") -> tuple[ParquetSource, Warehouse]:
-    source = ParquetSource(spark, data_dir)
-    return source, trial_warehouse(source, sized_for)
+def trial(spark: SparkSession, data_dir: str) -> tuple[ParquetSource, Warehouse]:
+    return ParquetSource(spark, data_dir), trial_warehouse(spark)
 
 
 def stored_headers(source: ParquetSource) -> StoredTable:
     """A stored copy of the transaction headers."""
-    table = trial_warehouse(source).dated_table("pos_transactions", SOLD_AT)
+    table = trial_warehouse(source.spark).dated_table("pos_transactions", SOLD_AT)
     table.overwrite(source.table("pos_transactions"))
     return table
 
 
 def stored_replica(source: ParquetSource) -> StoredTable:
     """A stored copy of the replica of the item attributes."""
-    return Config(source, trial_warehouse(source, "m_item_attribute_replica")).replica()
+    return Config(source, trial_warehouse(source.spark)).replica()

@@ -48,10 +48,6 @@ class ParquetSource:
     def path(self, name: str) -> str:
         return self._paths.get(name, f"{self._folder}/{name}.parquet")
 
-    def size(self, name: str) -> int:
-        """The table's bytes on disk."""
-        return Files(self.spark, self.path(name)).size(self.path(name))
-
     def check(self, names: Sequence[str]) -> None:
         run_together(self.spark, [partial(self.schema, name) for name in names if name not in self._checked])
 

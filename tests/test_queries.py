@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import martforge.queries
-from martforge.queries import trial
 from tests.hostile_tables import hostile_tables
 from tests.shop_tables import write_tables
 from tests.support import assert_matches_sql
@@ -29,14 +28,9 @@ STATED = _stated_queries()
 
 @pytest.fixture(scope="module", params=["sample", "hostile"])
 def data_dir(request, tmp_path_factory):
-    """The sample tables, or hostile ones whose warehouses are divided as finely as those of a large source."""
     if request.param == "sample":
-        yield request.getfixturevalue("sample_dir")
-        return
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(trial, "DAILY_PARTITIONS_FROM_BYTES", 0)
-        patch.setattr(trial, "BYTES_PER_BUCKET", 8_000)
-        yield write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables())
+        return request.getfixturevalue("sample_dir")
+    return write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables())
 
 
 @pytest.fixture(scope="module")
