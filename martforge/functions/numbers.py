@@ -2,12 +2,23 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType, NumericType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StringType,
+)
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
 _WHOLE_NUMBER_TEXT = r"\A *([+-]?[0-9]+)(?:\.0+)? *\z"
+_DATE_TEXT = r"\A *[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T]|\z)"
+_NON_ZERO_TEXT = r"\A[^eE]*[1-9]"
 _TWO_TO_THE_63 = float(2**63)
 
 
@@ -21,6 +32,11 @@ def cents(amount: str) -> str:
     return f"CAST({amount} * 100 AS BIGINT)"
 
 
+def cents_times(amount: str, *quantities: str) -> str:
+    """SQL for an amount times quantities, in cents. It is a decimal, so that no absurd row can fail a whole scan."""
+    return " * ".join([f"CAST({amount} * 100 AS DECIMAL(18,0))", *quantities])
+
+
 def from_cents(number: str) -> Column:
     """The exact amount of a SQL expression in cents."""
     return F.expr(f"CAST(({number}) * 0.01 AS {AMOUNT})")
@@ -39,6 +55,17 @@ def null_unless_finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def _survives_as_floating(value: Column, source: DataType, converted: Column) -> Column:
+    if isinstance(source, StringType):
+        whole = F.regexp_extract(value, _WHOLE_NUMBER_TEXT, 1).try_cast("bigint")
+        in_range = (converted != 0) & null_unless_finite(converted).isNotNull() | ~value.rlike(_NON_ZERO_TEXT)
+        return F.when(whole.isNull(), in_range).otherwise(is_whole(converted) & (converted.try_cast("bigint") == whole))
+    if isinstance(source, IntegralType):
+        return is_whole(converted) & (converted.try_cast(source) == value)
+    # No floating number is exactly 0.1, but the nearest one still reads as 0.1.
+    return (converted.try_cast(source) == value) | (converted.cast("string").try_cast(source) == value)
+
+
 def exact_cast(value: Column, source: DataType, target: DataType) -> Column:
     """``value`` as ``target``, or null where it is unreadable, out of range or would lose digits.
 
@@ -56,6 +83,10 @@ def exact_cast(value: Column, source: DataType, target: DataType) -> Column:
         finest = DecimalType(38, 38 - target.precision + target.scale)
         may_lose_digits = value.rlike(rf"\.[0-9]{{{target.scale + 1}}}|[eE]")
         return F.when(~may_lose_digits | (converted == value.try_cast(finest)), value).try_cast(target)
+    if isinstance(target, FloatType | DoubleType) and isinstance(source, NumericType | StringType):
+        return F.when(_survives_as_floating(value, source, converted), converted)
+    if isinstance(target, DateType) and isinstance(source, StringType):
+        return F.when(value.rlike(_DATE_TEXT) & value.try_cast("timestamp_ntz").isNotNull(), converted)
     return converted
 
 

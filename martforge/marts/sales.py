@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.numbers import TOTAL, cents, from_cents, or_zero
+from martforge.functions.numbers import TOTAL, cents, cents_times, from_cents, or_zero
 from martforge.marts.layers import OWNER, Fact, Layer, MartFamily, Rollup, month_and_year, regrain
 from martforge.marts.transactions import CASH_METHOD, LINE_ID, Transactions, is_refund, valid_sales
 from martforge.operators.joins import join_totals
@@ -31,9 +31,9 @@ MEASURES = tuple(_CONTRIBUTIONS)
 
 def addon_costs(addons: DataFrame) -> DataFrame:
     """The cost of each line's add-ons in cents. The line's own quantity is no factor in it."""
-    unit_cost = cents("transaction_addon_detail_harga_modal")
-    units = "transaction_addon_detail_quantity * transaction_addon_detail_quantity_bahan"
-    return addons.groupBy(LINE_ID).agg(F.expr(f"sum({unit_cost} * {units}) AS hpp_addon"))
+    units = ("transaction_addon_detail_quantity", "transaction_addon_detail_quantity_bahan")
+    cost = cents_times("transaction_addon_detail_harga_modal", *units)
+    return addons.groupBy(LINE_ID).agg(F.expr(f"sum({cost}) AS hpp_addon"))
 
 
 def line_totals(transactions: Transactions, *line_columns: str) -> DataFrame:
@@ -47,7 +47,7 @@ def line_totals(transactions: Transactions, *line_columns: str) -> DataFrame:
         *keys,
         "transaction_detail_jumlah AS product",
         f"{cents('transaction_detail_total_price')} AS gross_sales",
-        f"{cents('transaction_detail_price_modal')} * transaction_detail_jumlah AS hpp_product",
+        f"{cents_times('transaction_detail_price_modal', 'transaction_detail_jumlah')} AS hpp_product",
     )
     of_addons = join_totals(lines, addon_costs(transactions.children("transaction_addon_detail")), LINE_ID, "inner")
     return (

@@ -183,3 +183,19 @@ def test_malformed_records_can_be_quarantined_but_not_dropped(read_text, warehou
     )
     with pytest.raises(ValueError, match="cannot be dropped"):
         read_text("", options={"mode": "dropMalformed"})
+
+
+@pytest.mark.parametrize(
+    ("text", "reason"),
+    [
+        ('0,1,"cut off\n1,2,b\n2,3,c\n', "a quote is never closed"),
+        ('0,1,"cut off\n1,2,b\n2,3,"cut too\n', "a quote is out of place"),
+        ("0,1,abc\r\n1,2,\r\n2,3,nan\r\n", "records end in CR LF, but lineSep does not say so"),
+    ],
+)
+def test_a_file_whose_records_cannot_be_told_apart_is_reported(read_text, warehouse, text, reason):
+    with pytest.raises(ValueError, match=reason):
+        read_text(text, header=False, index_column=True)
+    quarantine = warehouse.plain_table("malformed")
+    assert_rows(read_text(text, header=False, index_column=True, quarantine=quarantine), [])
+    assert_rows(quarantine.read().select("reason"), [(reason,)])

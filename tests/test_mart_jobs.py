@@ -16,7 +16,7 @@ from martforge.plans.nightly import run_nightly
 from martforge.sinks.table import TableNotLoadedError
 from martforge.sources.schemas import SCHEMAS, SchemaMismatchError
 from martforge.sources.tables import ParquetSource
-from tests.shop_tables import DAY, NEXT_DAY, header, write_tables
+from tests.shop_tables import DAY, NEXT_DAY, SHOP, header, write_tables
 from tests.support import assert_rows
 
 NIGHTLY_TOTALS = [
@@ -64,6 +64,13 @@ def test_a_missing_or_mistyped_source_column_fails_the_load(spark, shop, warehou
         load_fact(sales.FACT, ParquetSource(spark, str(tmp_path)), warehouse)
 
 
+def test_an_absurd_line_that_no_sale_has_does_not_fail_the_load(spark, shop, warehouse, tmp_path):
+    lines = [*SHOP["transaction_detail"], (99, 404, 500, 2_000_000_000, 50_000_000)]
+    addons = [*SHOP["transaction_addon_detail"], (99, 2_000_000_000, 2_000_000_000, 50_000_000)]
+    folder = write_tables(tmp_path, SHOP | {"transaction_detail": lines, "transaction_addon_detail": addons})
+    assert_rows(load_fact(sales.FACT, ParquetSource(spark, folder), warehouse), sales.FACT.compute(Transactions(shop)))
+
+
 def test_rollups_replace_only_their_period(shop, warehouse):
     load_fact(tax.FACT, shop, warehouse)
     assert roll_up_days(tax.DAILY, warehouse, NEXT_DAY).count() == 1

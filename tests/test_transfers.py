@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import StructType
 
+from martforge.functions.numbers import exact_cast
 from martforge.operators import cleaning
 from martforge.operators.joins import drop_listed, keep_listed
 from martforge.operators.merge import LoadMode
@@ -55,6 +56,24 @@ def test_laying_out_a_value_that_does_not_fit_is_an_error(frame, value):
         lay_out(frame("total decimal(9,3)", (value,)), StructType.fromDDL("total decimal(5,2)")).collect()
 
 
+@pytest.mark.parametrize(
+    ("source", "target", "misfits", "fits"),
+    [
+        ("double", "float", [1e300, 1e-300, 0.123456789], [0.1, 0.5, float("nan")]),
+        ("bigint", "double", [2**53 + 1, 2**63 - 1], [2**53, 2**60, -7]),
+        ("decimal(20,2)", "double", [Decimal("12345678901234567.25")], [Decimal("0.10")]),
+        ("string", "double", ["1e400", "1e-400", "9007199254740993"], ["0.10000000000000001", "0e9", "7", "Infinity"]),
+        ("string", "date", ["2023-10-02 garbage", "2023", "2023-02-30"], ["2023-10-02", "2023-10-02 09:15:00"]),
+    ],
+)
+def test_floating_and_date_targets_take_only_what_they_can_hold(frame, source, target, misfits, fits):
+    rows, layout = frame(f"v {source}", *zip(misfits + fits)), StructType.fromDDL(f"v {target}")
+    cast = exact_cast(rows.v, rows.schema["v"].dataType, layout["v"].dataType)
+    assert_rows(rows.where(cast.isNull()), zip(misfits))
+    with pytest.raises(Exception, match="does not fit"):
+        lay_out(rows, layout).collect()
+
+
 def test_key_lists_ignore_repeats_and_nulls(frame):
     rows, listed = frame("n int", (1,), (2,), (None,)), frame("other int", (1,), (1,), (None,))
     assert_rows(keep_listed(rows, "n", listed), [(1,)])
