@@ -16,7 +16,7 @@ from martforge.plans.config import Config
 from martforge.plans.history import LoadHistory
 from martforge.plans.nightly import run_nightly
 from martforge.plans.publish import publish_mart
-from martforge.plans.refresh import apply_arrivals, apply_corrections
+from martforge.plans.refresh import apply_arrivals, apply_correction_feed
 from martforge.plans.replica import sync_replica
 from martforge.quality.validation import check_foreign_keys, validate_headers
 from martforge.session import build_session
@@ -94,10 +94,9 @@ def _stored_families(config: Config) -> list[MartFamily]:
 
 
 def _refresh(config: Config, _: Options) -> None:
-    """Carry the source's header corrections through every stored mart."""
-    corrections = config.source.table("transaction_updates")
-    for family in _stored_families(config):
-        apply_corrections(family, config.source, config.warehouse, corrections, rollups=[])
+    """Carry the source's new header corrections through every stored mart."""
+    if families := _stored_families(config):
+        apply_correction_feed(families, config.source, config.warehouse, config.source.table("transaction_updates"))
 
 
 def _absorb_late(config: Config, options: Options) -> None:

@@ -16,6 +16,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until none of the tables has such a column."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Fail on names that ``rows`` lacks, where Spark would silently skip or add the column."""
     present = set(rows.columns)

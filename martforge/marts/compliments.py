@@ -62,11 +62,19 @@ def as_compliments(valued_orders: DataFrame) -> DataFrame:
     )
 
 
-def compliment_facts(transactions: Transactions) -> DataFrame:
+def compliment_headers(headers: DataFrame) -> DataFrame:
+    """What each authorised order's header contributes to its fact: everything but the value."""
+    return as_compliments(authorised_orders(headers).withColumn("value", F.lit(None))).drop("value")
+
+
+def match_compliments(headers: DataFrame, promos: DataFrame) -> DataFrame:
     """One row per authorised order that has at least one compliment promotion."""
-    promos = compliment_promos(transactions.children("transaction_has_promo"))
-    values = promos.groupBy(TRANSACTION_ID).agg(first_promo_value())
-    return as_compliments(join_totals(authorised_orders(transactions.headers), values, TRANSACTION_ID, "inner"))
+    values = compliment_promos(promos).groupBy(TRANSACTION_ID).agg(first_promo_value())
+    return as_compliments(join_totals(authorised_orders(headers), values, TRANSACTION_ID, "inner"))
+
+
+def compliment_facts(transactions: Transactions) -> DataFrame:
+    return match_compliments(transactions.headers, transactions.children("transaction_has_promo"))
 
 
 def _control_totals(_: Layer) -> list[Column]:
@@ -83,5 +91,6 @@ FACT = Fact(
     mode=LoadMode.UPSERT,
     child_tables=("transaction_has_promo",),
     rule=compliment_facts,
+    header_rule=compliment_headers,
 )
 FAMILY = MartFamily("compliment", FACT, (), _control_totals)

@@ -84,13 +84,29 @@ def is_countable() -> Column:
     return F.expr(f"(transaction_refund > 0 OR transaction_refund_reason != '' OR ({split_off})) IS NOT TRUE")
 
 
+def sale_headers(headers: DataFrame, *extra: Column) -> DataFrame:
+    """What each valid sale's header contributes to its fact."""
+    return valid_sales(headers).select(
+        TRANSACTION_ID,
+        *OWNER,
+        is_refund().alias("is_refund"),
+        F.col(SOLD_AT).alias("datetime"),
+        F.to_date(SOLD_AT).alias("date"),
+        or_zero("transaction_total").alias("sales_value"),
+        or_zero("transaction_refund").alias("refund"),
+        F.coalesce("transaction_type", F.lit(UNKNOWN_ORDER_TYPE)).alias("order_type"),
+        is_countable().cast("int").alias("count_transaction"),
+        *extra,
+    )
+
+
 def sales_facts(transactions: Transactions) -> DataFrame:
     """One row per valid sale, with the totals of its lines, add-ons, payments and commissions; none gives 0.
 
     Each child table is reduced to one row per transaction before it is joined. Children therefore never
     multiply each other, all joins share one partitioning, and no transaction's size can skew them.
     """
-    sales = valid_sales(transactions.headers).withColumns({"earns": earns_commission(), "counts": is_countable()})
+    sales = sale_headers(transactions.headers, earns_commission().alias("earns"), F.col("transaction_kembalian"))
     for totals in (
         line_totals(transactions),
         payment_totals(transactions.children("transaction_has_payment_method")),
@@ -106,20 +122,20 @@ def sales_facts(transactions: Transactions) -> DataFrame:
     return sales.select(
         TRANSACTION_ID,
         *OWNER,
-        is_refund().alias("is_refund"),
-        F.col(SOLD_AT).alias("datetime"),
-        F.to_date(SOLD_AT).alias("date"),
-        or_zero("transaction_total").alias("sales_value"),
+        "is_refund",
+        "datetime",
+        "date",
+        "sales_value",
         amount(paid).alias("payment_value"),
         amount("gross_sales").alias("gross_sales"),
-        or_zero("transaction_refund").alias("refund"),
-        F.coalesce("transaction_type", F.lit(UNKNOWN_ORDER_TYPE)).alias("order_type"),
+        "refund",
+        "order_type",
         or_zero("product").alias("product"),
         amount("hpp_product").alias("hpp_product"),
         amount("hpp_addon").alias("hpp_addon"),
         amount("mdr").alias("mdr"),
         amount("if(earns, commission, NULL)").alias("commission"),
-        F.col("counts").cast("int").alias("count_transaction"),
+        "count_transaction",
     )
 
 
@@ -169,6 +185,7 @@ FACT = Fact(
         "transaction_commission",
     ),
     rule=sales_facts,
+    header_rule=sale_headers,
 )
 HOURLY = Rollup(
     job="sales_hourly",

@@ -60,17 +60,25 @@ def reported_tax() -> Column:
     return F.when(F.col("by_line"), from_cents("line_tax")).otherwise(F.col("transaction_tax_nominal"))
 
 
-def tax_facts(transactions: Transactions) -> DataFrame:
-    """One row per taxable sale, with its tax base type and its header or line tax."""
-    sales = taxable_sales(transactions.headers).withColumn("base_type", base_type(F.col("transaction_type_detail")))
-    return join_totals(sales, line_taxes(transactions), TRANSACTION_ID).select(
+def tax_headers(headers: DataFrame, *extra: str) -> DataFrame:
+    """What each taxable sale's header contributes to its fact."""
+    return taxable_sales(headers).select(
         TRANSACTION_ID,
         *OWNER,
         F.col(SOLD_AT).alias("datetime"),
         F.to_date(SOLD_AT).alias("date"),
         flatten(F.col("transaction_no_nota")).alias("no_nota"),
         F.col("transaction_total").alias("transaction_value"),
-        "base_type",
+        base_type(F.col("transaction_type_detail")).alias("base_type"),
+        *extra,
+    )
+
+
+def tax_facts(transactions: Transactions) -> DataFrame:
+    """One row per taxable sale, with its tax base type and its header or line tax."""
+    sales = tax_headers(transactions.headers, "transaction_tax_nominal")
+    return join_totals(sales, line_taxes(transactions), TRANSACTION_ID).select(
+        *sales.columns[:-1],
         reported_tax().alias("tax_value"),
         from_cents("coalesce(product_tax, 0)").alias("tax_product"),
     )
@@ -100,6 +108,7 @@ FACT = Fact(
     key="raw_mart_tax_report_id_transaction",
     child_tables=("transaction_detail", "transaction_detail_extend"),
     rule=tax_facts,
+    header_rule=tax_headers,
 )
 DAILY = Rollup(
     job="tax_daily",

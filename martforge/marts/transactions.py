@@ -6,9 +6,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import IdScope
+from martforge.operators.id_scope import IdScope
 from martforge.sources.schemas import SOLD_AT, TRANSACTION_ID
-from martforge.sources.tables import Source, Span
+from martforge.sources.tables import Source
+from martforge.workspace import Stage
 
 # Codes of the point-of-sale system.
 VALID_STATUS = "1"
@@ -50,13 +51,16 @@ def unrefunded_sales(headers: DataFrame) -> DataFrame:
 class Transactions:
     """All transactions of a source, or only those of the given ``headers``.
 
-    Child tables have no date, so a filter on the headers cannot prune them. For given headers, their ids
-    are measured once and used to cut each child table down before it is aggregated.
+    Child tables have no date, so a filter on the headers cannot prune them. For given headers, their ids are used
+    to cut each child table down before it is aggregated, unless ``are_all`` says that nothing would go. The lines
+    are needed several times; with a ``stage``, the source is scanned for them only once.
     """
 
-    def __init__(self, source: Source, headers: DataFrame | None = None):
-        self._source = source
-        self._is_whole = headers is None
+    def __init__(
+        self, source: Source, headers: DataFrame | None = None, stage: Stage | None = None, are_all: bool = False
+    ):
+        self._source, self._stage = source, stage
+        self._is_whole = headers is None or are_all
         self._children: dict[str, DataFrame] = {}
         self.headers = source.table("pos_transactions") if headers is None else headers
 
@@ -74,8 +78,8 @@ class Transactions:
             return self._source.table(table)
         foreign_key, parent_id = FOREIGN_KEYS[table]
         parents = self.header_ids if parent_id == TRANSACTION_ID else self._line_ids
-        rows = self._source.table(table, Span(foreign_key, parents.lowest, parents.highest))
-        return parents.narrow(rows, foreign_key)
+        rows = parents.keep(self._source.table(table, parents.spans(foreign_key)), foreign_key)
+        return self._stage(rows) if self._stage and table == "transaction_detail" else rows
 
     @cached_property
     def header_ids(self) -> IdScope:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.marts.transactions import is_refund, valid_sales
+from martforge.operators.skew import salted_join
 from martforge.sources.schemas import MERCHANT, OUTLET, SOLD_AT, TRANSACTION_ID
 from martforge.workspace import staged
 
@@ -32,7 +33,7 @@ PRIOR_REFUNDS = 10.0
 PRIOR_SALES, PRIOR_RATE = 30.0, 0.03
 """The first feature gives the rate itself; each of its values starts as if seen that often at that rate."""
 
-_FACTORS = "value string, factor double"
+_FACTORS = "value string, factor double, count long"
 
 
 def train(headers: DataFrame, model_path: str) -> None:
@@ -45,7 +46,8 @@ def train(headers: DataFrame, model_path: str) -> None:
             seen, expected = (PRIOR_REFUNDS, PRIOR_REFUNDS) if learnt else (PRIOR_SALES * PRIOR_RATE, PRIOR_SALES)
             factor = (F.sum("refunds") + seen) / (F.sum(F.col("sales") * F.col("rate")) + expected)
             by_value = _with_rate(cells, model_path, learnt).groupBy(F.col(feature).alias("value"))
-            by_value.agg(factor.alias("factor")).write.parquet(f"{model_path}/{feature}")
+            factors = by_value.agg(factor.alias("factor"), F.sum("sales").alias("count"))
+            factors.write.parquet(f"{model_path}/{feature}")
             learnt.append(feature)
 
 
@@ -67,11 +69,12 @@ def _features(headers: DataFrame) -> DataFrame:
 
 
 def _with_rate(rows: DataFrame, model_path: str, features: Sequence[str]) -> DataFrame:
-    """``rows`` with the product of their stored factors. Spark broadcasts the tables that are small on disk."""
+    """``rows`` with the product of their stored factors. Values that were frequent in training are salted."""
 
     def apply(rated: DataFrame, feature: str) -> DataFrame:
-        factors = rows.sparkSession.read.schema(_FACTORS).parquet(f"{model_path}/{feature}").toDF(feature, "factor")
-        joined = rated.join(factors, feature, "left")
+        factors = rows.sparkSession.read.schema(_FACTORS).parquet(f"{model_path}/{feature}")
+        factors = factors.withColumnRenamed("value", feature)
+        joined = salted_join(rated, factors.drop("count"), feature, factors, how="left")
         return joined.withColumn("rate", F.expr("rate * coalesce(factor, 1)")).drop("factor")
 
     return reduce(apply, features, rows.withColumn("rate", F.lit(1.0)))

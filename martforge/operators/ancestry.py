@@ -4,8 +4,8 @@ from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from martforge.operators.skew import salted_join
 from martforge.workspace import materialize, scratch_folder
 
 
@@ -17,7 +17,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     Each pass makes every open node point at its ancestor's ancestor, so a chain of length n takes about
     log2(n) passes. The open node nearest to a root is always settled by the next pass; a pass that settles
     nothing therefore proves that only loops remain. Passes are written to shared storage, which keeps the
-    plans short and lets adaptive execution split the join when many nodes share an ancestor.
+    plans short, and the join is salted where many nodes share an ancestor.
     """
     state = links.selectExpr(
         "id",
@@ -34,10 +34,8 @@ def find_roots(links: DataFrame) -> DataFrame:
             if not newly_settled or not still_open:
                 break
             known = reduce(DataFrame.union, settled[:-1], state)
-            state = (
-                state.where("NOT settled")
-                .alias("node")
-                .join(known.alias("above"), F.expr("node.ancestor = above.id"))
-                .selectExpr("node.id", "above.ancestor", "node.depth + above.depth AS depth", "above.settled")
-            )
+            above = known.selectExpr("id AS ancestor", "struct(ancestor, depth, settled) AS above")
+            unsettled = state.where("NOT settled")
+            state = salted_join(unsettled, above, "ancestor", unsettled.groupBy("ancestor").count(), ["id"])
+            state = state.selectExpr("id", "above.ancestor", "depth + above.depth AS depth", "above.settled")
         return materialize(reduce(DataFrame.union, settled).selectExpr("id", "ancestor AS root_id", "depth"))

@@ -2,15 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from martforge.functions.names import quoted
+from martforge.functions.names import column, quoted
 from martforge.operators.joins import key_columns
 
 IS_ADDED = "_is_added"
 
 
+def comparable(fields: StructType) -> Column:
+    """These columns as one value that can be compared. Spark cannot compare maps, so they count as their JSON."""
+
+    def value(entry: StructField) -> Column:
+        return F.to_json(column(entry.name)) if "map<" in entry.dataType.simpleString() else column(entry.name)
+
+    return F.struct(*(value(entry).alias(entry.name) for entry in fields))
+
+
 def differences(old: DataFrame, new: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """One row per key whose presence or values differ, over the columns of ``new``.
 

@@ -4,10 +4,11 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.names import column, quoted
+from martforge.functions.names import column, quoted, unused_name
+from martforge.operators.skew import salted_join
 from martforge.workspace import materialize
 
 BROADCAST_ID_LIMIT = 1_000_000
@@ -20,6 +21,11 @@ def key_columns(key: str | Sequence[str] | None) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def is_complete(keys: Sequence[str]) -> Column:
+    """Whether no part of the key is null."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys))
+
+
 def look_up(
     rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
@@ -63,40 +69,15 @@ def drop_listed(rows: DataFrame, key: str | Sequence[str], listed: DataFrame) ->
 def _join_list(rows: DataFrame, keys: list[str], listed: DataFrame, how: str) -> DataFrame:
     """The distinct entries are written out first, so that Spark plans the join from their true size.
 
-    A short list is then broadcast and ``rows`` are not shuffled at all; a long one is joined like any table.
+    A short list is then broadcast and ``rows`` are not shuffled at all; for a long one, hot keys are salted.
     """
     if len(listed.columns) != len(keys):
         raise ValueError(f"the list has {len(listed.columns)} values per entry, but the key has {len(keys)} columns")
-    return rows.join(materialize(listed.toDF(*keys).distinct()), keys, how).selectExpr(*map(quoted, rows.columns))
-
-
-class IdScope:
-    """Some integer ids, measured once so that large tables can be cut down to them without a shuffle."""
-
-    def __init__(self, rows: DataFrame, id_column: str):
-        self._ids = rows.select(column(id_column).alias("_scope_id"))
-        # Without ids, the range is one that holds nothing.
-        self.count, self.lowest, self.highest = self._ids.selectExpr(
-            "count(_scope_id)", "coalesce(min(_scope_id), 1)", "coalesce(max(_scope_id), 0)"
-        ).first()
-
-    def within_range(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """The rows between the lowest and highest id. Ids rise over time, so the scan skips most files."""
-        return rows.where(column(id_column).between(self.lowest, self.highest))
-
-    def narrow(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """Every row with one of the ids, and possibly others that a later join must drop. It never shuffles.
-
-        Only the range is used if the ids are too many to broadcast, or if they fill most of it anyway.
-        """
-        if self.count > BROADCAST_ID_LIMIT or 2 * self.count > self.highest - self.lowest:
-            return self.within_range(rows, id_column)
-        return self.keep(rows, id_column)
-
-    def keep(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """Exactly the rows with one of the ids, which are broadcast up to ``BROADCAST_ID_LIMIT``."""
-        nearby = self.within_range(rows, id_column)
-        if self.count <= BROADCAST_ID_LIMIT:
-            return nearby.join(F.broadcast(self._ids), column(id_column) == F.col("_scope_id"), "left_semi")
-        exact = look_up(nearby, self._ids.toDF(id_column).distinct(), id_column, "left_semi")
-        return exact.selectExpr(*map(quoted, rows.columns))
+    entries = materialize(listed.toDF(*keys).where(is_complete(keys)).distinct())
+    if entries.count() <= BROADCAST_ID_LIMIT:
+        return rows.join(entries, keys, how).selectExpr(*map(quoted, rows.columns))
+    key = unused_name("key", rows)
+    common_types = rows.selectExpr(*map(quoted, keys)).union(entries).schema
+    whole_key = F.struct(*map(column, keys)).cast(common_types).alias(key)
+    keyed = rows.select("*", whole_key)
+    return salted_join(keyed, entries.select(whole_key), key, keyed.groupBy(key).count(), how=how).drop(key)

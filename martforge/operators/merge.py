@@ -7,11 +7,11 @@ inserted. The keyed functions expect one batch row per key; ``one_per_key`` gets
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from martforge.functions.names import quoted
-from martforge.operators.joins import key_columns
+from martforge.operators.joins import is_complete, key_columns
 
 
 class LoadMode(StrEnum):
@@ -31,10 +31,6 @@ class RepeatedKeyError(ValueError):
     """A batch holds a key twice and nothing says which row counts."""
 
 
-def _is_complete(keys: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys))
-
-
 def one_per_key(
     rows: DataFrame, key: str | Sequence[str], order_by: str | Sequence[str], last: bool = True
 ) -> DataFrame:
@@ -47,20 +43,20 @@ def one_per_key(
     order = ", ".join(map(quoted, key_columns(order_by)))
     values = ", ".join(quoted(name) for name in rows.columns if name not in keys)
     winners = (
-        rows.where(_is_complete(keys))
+        rows.where(is_complete(keys))
         .groupBy(*map(quoted, keys))
         .agg(F.expr(f"{'max_by' if last else 'min_by'}(struct({values}), struct({order})) AS _winner"))
         .selectExpr(*(quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns))
     )
     if not any(rows.schema[name].nullable for name in keys):
         return winners
-    return winners.union(rows.where(~_is_complete(keys)))
+    return winners.union(rows.where(~is_complete(keys)))
 
 
 def repeated_key(rows: DataFrame, key: str | Sequence[str]) -> Row | None:
     """Any one complete key that occurs more than once. Only the key columns are read."""
     keys = key_columns(key)
-    copies = rows.where(_is_complete(keys)).groupBy(*map(quoted, keys)).agg(F.count("*").alias("_copies"))
+    copies = rows.where(is_complete(keys)).groupBy(*map(quoted, keys)).agg(F.count("*").alias("_copies"))
     return copies.where("_copies > 1").drop("_copies").first()
 
 
@@ -81,6 +77,11 @@ def without_keys(rows: DataFrame, others: DataFrame, key: str | Sequence[str]) -
     return rows.join(others.selectExpr(*map(quoted, keys)), keys, "left_anti").selectExpr(*map(quoted, rows.columns))
 
 
+def replace(target: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """The batch, and the target's rows with other keys."""
+    return append(without_keys(target, batch, key), batch)
+
+
 def upsert(target: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Insert new keys; for known ones overwrite the supplied columns, by nulls too, and keep the rest.
 

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from martforge.marts.layers import Fact, Layer, MartFamily, Rollup
 from martforge.operators.windows import days_of
 from martforge.periods import Grain, calendar_days
-from martforge.plans.corrections import current_headers
+from martforge.plans.corrections import all_current_headers
 from martforge.plans.history import LoadHistory, last_attempts
 from martforge.plans.mart_loads import load_fact, load_fact_days, roll_up
+from martforge.plans.refresh import record_release
 from martforge.plans.warehouse import Warehouse
 from martforge.sources.schemas import SOLD_AT
 from martforge.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
-DAYS_PER_LOAD = 366
+DAYS_PER_LOAD = 31
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,10 @@ def catch_up(fact: Fact, source: Source, warehouse: Warehouse, days_per_load: in
 
 
 def release_ready_months(monthly: Rollup, warehouse: Warehouse, history: DataFrame, daily_job: str) -> MonthlyRelease:
-    """Roll up the months in which ``daily_job`` has finished every calendar day, and leave the others untouched."""
+    """Roll up the months in which ``daily_job`` has finished every calendar day, and leave the others untouched.
+
+    From then on, refreshes too leave a month alone until it has been released.
+    """
     tried = last_attempts(history.where(F.col("job_name") == daily_job)).get(daily_job, {})
     known_days = [*tried, *days_of(warehouse.read(monthly.below), Grain.MONTH.first_day_sql(monthly.below.day))]
     days = Grain.MONTH.whole_periods(known_days)
@@ -99,13 +103,15 @@ def release_ready_months(monthly: Rollup, warehouse: Warehouse, history: DataFra
             held_back.setdefault(Grain.MONTH.first_day(day), []).append(day)
     for month, unfinished in held_back.items():
         log.warning("%s holds back %s; unfinished: %s", monthly.job, f"{month:%Y-%m}", ", ".join(map(str, unfinished)))
-    roll_up(monthly, warehouse, [day for day in days if Grain.MONTH.first_day(day) not in held_back])
+    ready = [day for day in days if Grain.MONTH.first_day(day) not in held_back]
+    roll_up(monthly, warehouse, ready)
+    record_release(warehouse.mart(monthly), ready, held_back)
     return MonthlyRelease(warehouse.read(monthly), held_back)
 
 
 def _trading_calendar(source: Source, warehouse: Warehouse, first: date | None, last: date | None) -> list[date]:
     """The days of every month with a transaction, up to the latest one, within whichever bounds are given."""
-    traded = days_of(current_headers(source, warehouse, F.lit(True)), f"to_date({SOLD_AT})")
+    traded = days_of(all_current_headers(source, warehouse), f"to_date({SOLD_AT})")
     return [day for day in Grain.MONTH.whole_periods(traded) if (first or day) <= day <= (last or traded[-1])]
 
 

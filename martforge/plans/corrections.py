@@ -4,15 +4,17 @@ The warehouse keeps the latest correction of each header. Jobs lay these over th
 rerun of an old day does not bring a voided sale back, and the header table itself is never copied.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
-from martforge.operators.joins import IdScope
+from martforge.operators.id_scope import IdScope
 from martforge.operators.merge import upsert, without_keys
-from martforge.periods import ALL_TIME, TimeWindow
 from martforge.plans.warehouse import Warehouse
 from martforge.sinks.table import StoredTable
 from martforge.sources.schemas import SOLD_AT, TRANSACTION_ID
-from martforge.sources.tables import Source, Span
+from martforge.sources.tables import Needed, Source
+from martforge.workspace import Stage
 
 SEQUENCE = "update_id"
 
@@ -21,29 +23,35 @@ def corrections_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.dated_table("header_corrections", SOLD_AT)
 
 
-def corrected_headers(source: Source, corrections: DataFrame, ids: IdScope) -> DataFrame:
-    """The whole header of each correction, whose id is among ``ids``.
-
-    Columns that corrections lack come from the source, or are null for a new id.
-    """
-    headers = source.table("pos_transactions", Span(TRANSACTION_ID, ids.lowest, ids.highest))
+def corrected_headers(source: Source, corrections: DataFrame) -> DataFrame:
+    """The whole header of each correction. Columns that corrections lack come from the source, or are null."""
+    ids = IdScope(corrections, TRANSACTION_ID)
+    headers = source.table("pos_transactions", ids.spans(TRANSACTION_ID))
     supplied = [name for name in corrections.columns if name != TRANSACTION_ID]
-    rest = ids.narrow(headers.drop(*supplied), TRANSACTION_ID)
+    rest = ids.keep(headers.drop(*supplied), TRANSACTION_ID)
     return corrections.join(rest, TRANSACTION_ID, "left").selectExpr(*headers.columns)
 
 
+def all_current_headers(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Every header as its stored correction leaves it, and those that only corrections have."""
+    headers, table = source.table("pos_transactions"), corrections_table(warehouse)
+    return upsert(headers, table.read().drop(SEQUENCE), TRANSACTION_ID) if table.is_loaded() else headers
+
+
 def current_headers(
-    source: Source, warehouse: Warehouse, condition: Column, within: TimeWindow = ALL_TIME
+    source: Source, warehouse: Warehouse, condition: Column, needed: Sequence[Needed], stage: Stage
 ) -> DataFrame:
-    """The corrected headers that meet a condition on time and merchant, which only holds ``within`` a window."""
-    headers = source.table("pos_transactions", Span(SOLD_AT, within.start, within.end)).where(condition)
+    """The corrected headers that meet a condition on time and merchant, which only holds within ``needed``.
+
+    They are staged, so the source is scanned for them once however often they are read.
+    """
+    headers = stage(source.table("pos_transactions", *needed).where(condition))
     table = corrections_table(warehouse)
     if not table.is_loaded():
         return headers
-    corrections = table.read()
-    relevant = corrections.where(condition)
-    corrected = corrected_headers(source, relevant, IdScope(relevant, TRANSACTION_ID))
-    return without_keys(headers, corrections, TRANSACTION_ID).unionByName(corrected)
+    superseded = IdScope(headers, TRANSACTION_ID).keep(table.read(), TRANSACTION_ID)
+    corrected = corrected_headers(source, stage(table.read().where(condition)))
+    return stage(without_keys(headers, superseded, TRANSACTION_ID).unionByName(corrected))
 
 
 def with_corrections(headers: DataFrame, warehouse: Warehouse) -> DataFrame:

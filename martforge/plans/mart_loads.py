@@ -1,6 +1,7 @@
 """Loading facts from the sources, and each rollup from the stored layer below it. Every load can be rerun."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +11,15 @@ from martforge.marts import compliments
 from martforge.marts.layers import Fact, Layer, Rollup
 from martforge.marts.transactions import Transactions
 from martforge.operators.windows import in_daily_windows, in_window
-from martforge.periods import ALL_TIME, Grain, TimeWindow, calendar_days
-from martforge.plans.corrections import corrections_table, current_headers
+from martforge.periods import ALL_TIME, Grain, TimeWindow, calendar_days, day_ranges
+from martforge.plans.corrections import all_current_headers, current_headers
 from martforge.plans.history import LoadHistory
 from martforge.plans.warehouse import Warehouse
 from martforge.sinks.loads import load, load_unique
 from martforge.sinks.table import TableNotLoadedError
 from martforge.sources.schemas import MERCHANT, SOLD_AT
-from martforge.sources.tables import Source
+from martforge.sources.tables import Source, Span
+from martforge.workspace import staging
 
 
 def load_fact(
@@ -32,20 +34,20 @@ def load_fact(
 
     Stored rows with the same ``key``, by default the transaction id, are replaced, and all others stay.
     """
-    if window.is_open and merchant is None and not corrections_table(warehouse).is_loaded():
-        transactions = Transactions(source)
-    else:
-        transactions = _transactions(source, warehouse, in_window(SOLD_AT, window), window, merchant)
-    return _store_facts(fact, warehouse, transactions, key)
+    if window.is_open and merchant is None:
+        everything = Transactions(source, all_current_headers(source, warehouse), are_all=True)
+        return _store_facts(fact, warehouse, everything, key)
+    with _transactions(source, warehouse, in_window(SOLD_AT, window), [window], merchant) as transactions:
+        return _store_facts(fact, warehouse, transactions, key)
 
 
 def load_fact_days(
     fact: Fact, source: Source, warehouse: Warehouse, days: Collection[date], merchant: int | None = None
 ) -> DataFrame:
     """Load in one job what the daily runs of ``days`` would load one by one, and return the stored table."""
-    span = TimeWindow.of_days(min(days), max(days)) if days else ALL_TIME
-    transactions = _transactions(source, warehouse, in_daily_windows(SOLD_AT, days), span, merchant)
-    return _store_facts(fact, warehouse, transactions)
+    windows = [TimeWindow.of_days(first, last) for first, last in day_ranges(days)]
+    with _transactions(source, warehouse, in_daily_windows(SOLD_AT, days), windows, merchant) as transactions:
+        return _store_facts(fact, warehouse, transactions)
 
 
 def load_compliments(
@@ -86,11 +88,14 @@ def roll_up(rollup: Rollup, warehouse: Warehouse, days: Collection[date] | None
         mart.replace_days(rollup.sum_up(below.read_days(days)), rollup.grain.whole_periods(days))
 
 
+@contextmanager
 def _transactions(
-    source: Source, warehouse: Warehouse, in_time: Column, span: TimeWindow, merchant: int | None
-) -> Transactions:
+    source: Source, warehouse: Warehouse, in_time: Column, windows: Sequence[TimeWindow], merchant: int | None
+) -> Iterator[Transactions]:
     wanted = in_time if merchant is None else in_time & (F.col(MERCHANT) == merchant)
-    return Transactions(source, current_headers(source, warehouse, wanted, span))
+    needed = [[Span(SOLD_AT, window.start, window.end) for window in windows], Span(MERCHANT, merchant, merchant)]
+    with staging(warehouse.spark) as stage:
+        yield Transactions(source, current_headers(source, warehouse, wanted, needed, stage), stage)
 
 
 def _store_facts(

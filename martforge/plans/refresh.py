@@ -7,7 +7,7 @@ done. A refresh that stops midway therefore loses nothing, and the next one fini
 ``rollups`` are the marts that a refresh maintains, by default all. Any other that is stored is kept right too.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -15,10 +15,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.marts.layers import OWNER, Layer, MartFamily, Rollup
+from martforge.marts.layers import OWNER, Fact, Layer, MartFamily, Rollup
 from martforge.marts.transactions import Transactions
 from martforge.operators.compare import IS_ADDED, differences, row_changes
-from martforge.operators.joins import IdScope
+from martforge.operators.id_scope import IdScope
 from martforge.operators.merge import without_keys
 from martforge.operators.windows import in_window
 from martforge.periods import TimeWindow
@@ -26,12 +26,14 @@ from martforge.plans.corrections import SEQUENCE, corrected_headers, corrections
 from martforge.plans.mart_loads import roll_up
 from martforge.plans.warehouse import Warehouse
 from martforge.session import run_together
-from martforge.sinks.loads import upsert_newer
+from martforge.sinks.loads import unprocessed, upsert_newer
+from martforge.sinks.table import StoredTable
 from martforge.sources.schemas import SOLD_AT, TRANSACTION_ID
-from martforge.sources.tables import Source
-from martforge.workspace import staged
+from martforge.sources.tables import Source, Span
+from martforge.workspace import Stage, staging
 
 _UNFINISHED = "unfinished_refresh"
+_RELEASE = "release"
 
 
 @dataclass(frozen=True)
@@ -51,13 +53,25 @@ def apply_corrections(
 ) -> Refresh:
     """Store a batch of header corrections and bring the family's stored tables in line with them.
 
-    Per header the highest ``update_id`` ever seen wins, so batches may repeat or come out of order.
+    Per header the highest ``update_id`` ever seen wins, so batches may repeat or come out of order. Child rows
+    are read only for transactions that have no stored fact, such as restored sales.
     """
     table = corrections_table(warehouse)
     upsert_newer(table, corrections, TRANSACTION_ID, SEQUENCE)
-    ids = IdScope(corrections, TRANSACTION_ID)
-    with staged(corrected_headers(source, ids.keep(table.read(), TRANSACTION_ID), ids)) as headers:
-        return _refresh(family, warehouse, Transactions(source, headers), rollups)
+    with staging(warehouse.spark) as stage:
+        latest = stage(IdScope(corrections, TRANSACTION_ID).keep(table.read(), TRANSACTION_ID))
+        _replace_facts(family, source, warehouse, corrected_headers(source, latest), stage, same_children=True)
+    return _rebuild_changed_days(family, warehouse, rollups)
+
+
+def apply_correction_feed(
+    families: Sequence[MartFamily], source: Source, warehouse: Warehouse, feed: DataFrame
+) -> None:
+    """Apply those rows of a growing feed of corrections that no earlier run has carried through all ``families``."""
+    with unprocessed(feed, SEQUENCE, warehouse.plain_table("applied_corrections")) as corrections:
+        if not corrections.isEmpty():
+            for family in families:
+                apply_corrections(family, source, warehouse, corrections, rollups=[])
 
 
 def apply_headers(
@@ -68,7 +82,11 @@ def apply_headers(
     rollups: Sequence[Rollup] | None = None,
 ) -> Refresh:
     """Make the stored tables reflect new or changed headers, one per id. One that no longer counts is withdrawn."""
-    return _refresh(family, warehouse, Transactions(source, with_corrections(headers, warehouse)), rollups)
+    with staging(warehouse.spark) as stage:
+        if corrections_table(warehouse).is_loaded():
+            headers = with_corrections(stage(headers), warehouse)
+        _replace_facts(family, source, warehouse, headers, stage)
+    return _rebuild_changed_days(family, warehouse, rollups)
 
 
 def apply_arrivals(
@@ -84,7 +102,8 @@ def apply_arrivals(
     windows do not. A header without an arrival time counts as having arrived when it was sold.
     """
     arrived = in_window("updatedate", window) | (F.col("updatedate").isNull() & in_window(SOLD_AT, window))
-    return apply_headers(family, source, warehouse, source.table("pos_transactions").where(arrived), rollups)
+    needed = [Span(name, window.start, window.end) for name in ("updatedate", SOLD_AT)]
+    return apply_headers(family, source, warehouse, source.table("pos_transactions", needed).where(arrived), rollups)
 
 
 def restatement(rollup: Rollup, warehouse: Warehouse, refresh: Refresh, keys: Sequence[str]) -> DataFrame:
@@ -104,6 +123,21 @@ def restatement(rollup: Rollup, warehouse: Warehouse, refresh: Refresh, keys: Se
     )
 
 
+def record_release(mart: StoredTable, released: Iterable[date], held_back: Iterable[date]) -> None:
+    """Note which periods of a mart are published. A refresh then adds no others, and leaves held-back ones alone."""
+    base = mart.version()
+    periods = {"released": released, "held_back": held_back}
+    mart.annotate({_RELEASE: {state: sorted(base.layout.partitions_of(days)) for state, days in periods.items()}}, base)
+
+
+def _released(mart: StoredTable, days: Sequence[date]) -> Sequence[date]:
+    version = mart.version()
+    if not (release := version.notes.get(_RELEASE)):
+        return days
+    published = version.partitions.union(release["released"]).difference(release["held_back"])
+    return [day for day in days if version.layout.partitions_of([day]) <= published]
+
+
 def rebuild_above(
     layer: Layer, rollups: Sequence[Rollup], warehouse: Warehouse, days: Sequence[date] | None = None
 ) -> None:
@@ -112,20 +146,16 @@ def rebuild_above(
     def rebuild(rollup: Rollup) -> None:
         if days is None or not warehouse.mart(rollup).is_loaded():
             roll_up(rollup, warehouse)
-        elif days:
-            roll_up(rollup, warehouse, rollup.grain.whole_periods(days))
+        elif released := _released(warehouse.mart(rollup), days):
+            roll_up(rollup, warehouse, rollup.grain.whole_periods(released))
         rebuild_above(rollup, rollups, warehouse, days)
 
     run_together(warehouse.spark, [partial(rebuild, rollup) for rollup in rollups if rollup.below == layer])
 
 
-def _refresh(
-    family: MartFamily, warehouse: Warehouse, transactions: Transactions, rollups: Sequence[Rollup] | None
-) -> Refresh:
+def _rebuild_changed_days(family: MartFamily, warehouse: Warehouse, rollups: Sequence[Rollup] | None) -> Refresh:
     wanted = family.rollups if rollups is None else rollups
     maintained = [rollup for rollup in family.rollups if rollup in wanted or warehouse.mart(rollup).is_loaded()]
-    _replace_facts(family, warehouse, transactions)
-
     facts = warehouse.mart(family.fact)
     version = facts.version()
     note = version.notes.get(_UNFINISHED) or _new_note(family, warehouse)
@@ -140,21 +170,41 @@ def _new_note(family: MartFamily, warehouse: Warehouse) -> dict:
     return {"days": [], "versions": {layer.job: warehouse.mart(layer).version().number for layer in family.layers}}
 
 
-def _replace_facts(family: MartFamily, warehouse: Warehouse, transactions: Transactions) -> None:
-    """Replace the stored facts of the transactions by their current ones, and note the days that changed."""
+def _restated(fact: Fact, source: Source, headers: DataFrame, stored: DataFrame, stage: Stage) -> DataFrame:
+    """The facts of ``headers``, in which those that are ``stored`` keep what their child rows contributed."""
+    own = fact.prefixed(fact.header_rule(headers))
+    restated = own.join(stored.drop(*own.drop(fact.key).columns), fact.key).select(*stored.columns)
+    unknown = without_keys(own, stored, fact.key).select(F.col(fact.key).alias(TRANSACTION_ID))
+    others = stage(headers.join(unknown, TRANSACTION_ID, "left_semi"))
+    return restated if others.isEmpty() else restated.unionByName(fact.compute(Transactions(source, others, stage)))
+
+
+def _replace_facts(
+    family: MartFamily,
+    source: Source,
+    warehouse: Warehouse,
+    headers: DataFrame,
+    stage: Stage,
+    same_children: bool = False,
+) -> None:
+    """Replace the stored facts of the headers by their current ones, and note the days that changed."""
     fact, table = family.fact, warehouse.mart(family.fact)
-    base = table.version()
-    current = fact.compute(transactions)
+    base, transactions = table.version(), Transactions(source, stage(headers), stage)
     if not base.number:
-        table.write(current, base=base)
+        table.write(fact.compute(transactions), base=base)
         return
     stored = transactions.header_ids.keep(table.read(version=base), fact.key)
-    with staged(row_changes(stored, current)) as changes:
-        changed_days = changes.selectExpr(fact.day, IS_ADDED).distinct().collect()
-        if not changed_days:
-            return
-        note = base.notes.get(_UNFINISHED) or _new_note(family, warehouse)
-        note = note | {"days": sorted({*note["days"], *(day.isoformat() for day, _ in changed_days)})}
-        rewritten = base.layout.partitions_of(day for day, is_added in changed_days if not is_added)
-        kept = without_keys(table.read(rewritten, base), changes.where(f"NOT {IS_ADDED}"), fact.key)
-        table.write(kept.unionByName(changes.where(IS_ADDED).drop(IS_ADDED)), rewritten, base, {_UNFINISHED: note})
+    if same_children:
+        stored = stage(stored)
+        current = _restated(fact, source, transactions.headers, stored, stage)
+    else:
+        current = fact.compute(transactions)
+    changes = stage(row_changes(stored, current))
+    changed_days = changes.selectExpr(fact.day, IS_ADDED).distinct().collect()
+    if not changed_days:
+        return
+    note = base.notes.get(_UNFINISHED) or _new_note(family, warehouse)
+    note = note | {"days": sorted({*note["days"], *(day.isoformat() for day, _ in changed_days)})}
+    rewritten = base.layout.partitions_of(day for day, is_added in changed_days if not is_added)
+    kept = without_keys(table.read(rewritten, base), changes.where(f"NOT {IS_ADDED}"), fact.key)
+    table.write(kept.unionByName(changes.where(IS_ADDED).drop(IS_ADDED)), rewritten, base, {_UNFINISHED: note})

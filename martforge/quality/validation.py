@@ -12,6 +12,7 @@ from martforge.functions import strict_json
 from martforge.marts.tax import HAS_REAL_TIME
 from martforge.marts.transactions import FOREIGN_KEYS, LINE_ID, is_sale
 from martforge.operators.projection import stack
+from martforge.operators.skew import salted_join
 from martforge.plans.warehouse import Warehouse
 from martforge.session import run_together
 from martforge.sinks.table import StoredTable
@@ -78,10 +79,11 @@ def quarantine_unreachable(children: DataFrame, foreign_key: str, parent_ids: Da
     The missing keys are found from the key columns alone, and staged so that Spark knows their size. They are
     normally few enough to broadcast, and the wide child rows are then picked out without a shuffle.
     """
-    keys = children.select(foreign_key).dropna().distinct()
+    keyless = F.col(foreign_key).isNull()
+    keys = children.where(~keyless).groupBy(foreign_key).count()
     with staged(keys.join(parent_ids.toDF(foreign_key), foreign_key, "left_anti")) as missing:
-        flagged = children.join(missing.toDF("_missing"), F.col(foreign_key) == F.col("_missing"), "left")
-        table.overwrite(flagged.where(f"{foreign_key} IS NULL OR _missing IS NOT NULL").drop("_missing"))
+        orphans = salted_join(children.where(~keyless), missing.drop("count"), foreign_key, missing, how="left_semi")
+        table.overwrite(children.where(keyless).unionByName(orphans))
 
 
 def check_foreign_keys(source: Source, warehouse: Warehouse) -> DataFrame:

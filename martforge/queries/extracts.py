@@ -12,6 +12,7 @@ from martforge.functions.times import labelled_time, to_utc
 from martforge.marts.transactions import is_refund, valid_sales
 from martforge.operators.joins import drop_listed, keep_listed
 from martforge.operators.projection import stack
+from martforge.operators.skew import salted_join
 from martforge.operators.windows import rows_per_run
 from martforge.periods import DailySchedule, TimeWindow
 from martforge.plans.sql_steps import run_script, run_sql, run_window_step
@@ -116,8 +117,9 @@ def sql_result_handler(spark: SparkSession, data_dir: str) -> DataFrame:
         return outlets.where("100 * outlet_refunds > 4 * outlet_sales")
 
     sales = valid_sales(_headers(spark, data_dir))
-    outlets = run_sql(spark, _REFUNDS_PER_OUTLET, tables={"sales": sales}, handler=refunding_often)
-    refunds = sales.where(is_refund()).join(materialize(outlets), OUTLET)
+    outlets = materialize(run_sql(spark, _REFUNDS_PER_OUTLET, tables={"sales": sales}, handler=refunding_often))
+    counts = outlets.withColumnRenamed("outlet_refunds", "count")
+    refunds = salted_join(sales.where(is_refund()), outlets, OUTLET, counts, [TRANSACTION_ID])
     return refunds.select(TRANSACTION_ID, OUTLET, "transaction_refund", "outlet_sales", "outlet_refunds")
 
 

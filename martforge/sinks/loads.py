@@ -1,19 +1,21 @@
-"""Keyed loads into stored tables. A load rewrites only the partitions that hold one of its keys."""
+"""Keyed loads into stored tables. A load rewrites only the partitions in which it changes a row."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from martforge.functions.names import column, quoted, require_columns
 from martforge.operators import merge
-from martforge.operators.joins import IdScope, key_columns
+from martforge.operators.compare import comparable
+from martforge.operators.id_scope import IdScope
+from martforge.operators.joins import key_columns
 from martforge.operators.merge import LoadMode
-from martforge.operators.projection import cast_like
+from martforge.operators.projection import cast_like, lay_out
 from martforge.sinks.table import StoredTable, Version
 from martforge.workspace import staged
 
@@ -58,12 +60,15 @@ def load_staged(table: StoredTable, batch: DataFrame, mode: LoadMode, key: Key,
     if mode is LoadMode.APPEND or not base.partitions:
         table.write(batch, base=base)
     elif mode is LoadMode.IGNORE:
-        table.write(merge.without_keys(batch, _near_keys(table.read(version=base), batch, keys), keys), base=base)
-    elif mode is LoadMode.REPLACE:
-        replace_keys(table, batch.selectExpr(*map(quoted, keys)), batch, base)
+        table.write(merge.without_keys(batch, rows_near(table, batch, keys, base), keys), base=base)
     else:
-        touched = _partitions_holding(table, base, batch, keys)
-        table.write(merge.upsert(table.read(touched, base), batch, keys), touched, base)
+        merge.require_known_columns(batch, base.schema.names)
+        batch = lay_out(batch, base.schema) if mode is LoadMode.REPLACE else batch
+        with staged(_matches(table, base, batch, keys)) as matches:
+            touched = {row[0] for row in matches.where("NOT _is_same").select("_home").distinct().collect()}
+            changed, stored = merge.without_keys(batch, matches.where("_is_same"), keys), table.read(touched, base)
+            combine = merge.replace if mode is LoadMode.REPLACE else merge.upsert
+            table.write(combine(stored, changed, keys), touched, base)
 
 
 def upsert_newer(table: StoredTable, batch: DataFrame, key: Key, sequence: str) -> None:
@@ -76,7 +81,7 @@ def upsert_newer(table: StoredTable, batch: DataFrame, key: Key, sequence: str)
     if not base.partitions:
         load(table, batch, LoadMode.UPSERT, keys, sequence)
         return
-    stored = _near_keys(table.read(version=base), batch, keys).select(*keys, column(sequence).alias("_stored"))
+    stored = rows_near(table, batch, keys, base).select(*keys, column(sequence).alias("_stored"))
     latest = _resolve(batch, base.schema, LoadMode.UPSERT, keys, sequence).join(stored, keys, "left")
     is_newer = F.col("_stored").isNull() | (column(sequence) > F.col("_stored"))
     with staged(latest.where(is_newer).drop("_stored")) as newer:
@@ -101,6 +106,14 @@ def replace_keys(
     table.write(rows, touched, base, notes)
 
 
+@contextmanager
+def unprocessed(rows: DataFrame, key: str, ledger: StoredTable) -> Iterator[DataFrame]:
+    """The rows whose key is not yet in ``ledger``. Their keys are entered there if the block succeeds."""
+    with staged(merge.without_keys(rows, ledger.read(), key) if ledger.is_loaded() else rows) as pending:
+        yield pending
+        ledger.append(pending.select(column(key)).distinct())
+
+
 @contextmanager
 def keyed_batch(
     batch: DataFrame, target: StructType | None, mode: LoadMode, key: Key | None, order_by: Key | None
@@ -126,17 +139,31 @@ def _resolve(
     return batch
 
 
+def _matches(table: StoredTable, base: Version, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """For each stored row with a key of the batch: its partition, and whether it alone already has those values."""
+    values, key = comparable(batch.drop(*keys).schema), list(map(column, keys))
+    home = F.expr(base.layout.partition_sql).alias("_home")
+    stored = rows_near(table, batch, keys, base).select(*key, home, values.alias("_old"))
+    is_same = F.col("_old").eqNullSafe(F.col("_new")) & (F.count("*").over(Window.partitionBy(*key)) == 1)
+    return stored.join(batch.select(*key, values.alias("_new")), keys).select(*key, "_home", is_same.alias("_is_same"))
+
+
 def _partitions_holding(table: StoredTable, base: Version, batch: DataFrame, keys: list[str]) -> set[str]:
     """The partitions that hold a key of the batch, found from the key and partition columns alone."""
     if not base.partitions:
         return set()
-    stored = _near_keys(table.read(version=base), batch, keys)
+    stored = rows_near(table, batch, keys, base)
     matches = stored.join(batch.selectExpr(*map(quoted, keys)), keys, "left_semi")
     return {row[0] for row in matches.selectExpr(base.layout.partition_sql).distinct().collect()}
 
 
-def _near_keys(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored rows, limited to the batch's range of ids where the key is one, so that files are skipped."""
+def rows_near(table: StoredTable, batch: DataFrame, keys: Sequence[str], base: Version) -> DataFrame:
+    """The stored rows with a key of the batch, and perhaps others. Other buckets or ranges of ids are not read."""
+    buckets = None
+    if base.layout.buckets > 1 and set(base.layout.bucket_key) <= set(keys):
+        homes = cast_like(batch, base.schema).selectExpr(base.layout.partition_sql).distinct()
+        buckets = {row[0] for row in homes.collect()}
+    stored = table.read(buckets, base)
     if len(keys) == 1 and isinstance(batch.schema[keys[0]].dataType, IntegralType):
-        return IdScope(batch, keys[0]).within_range(stored, keys[0])
+        return IdScope(batch, keys[0]).keep(stored, keys[0])
     return stored

@@ -1,7 +1,7 @@
 """Where the point-of-sale tables are read from."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date
 from functools import partial
 from typing import NamedTuple, Protocol
 
@@ -9,28 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martforge.files import Files
+from martforge.functions.names import quoted
 from martforge.session import run_together
 from martforge.sources.schemas import SCHEMAS, require_schema
 
 
 class Span(NamedTuple):
-    """The rows whose id or time in ``column`` lies between two bounds, both included. A None bound is open."""
+    """The rows whose value in ``column`` lies between two bounds, both included. A None bound is open."""
 
     column: str
-    lowest: int | datetime | None
-    highest: int | datetime | None
+    lowest: int | date | str | None
+    highest: int | date | str | None
+
+
+Needed = Span | list[Span]
+"""The rows within a span, or within any of several."""
 
 
 class Source(Protocol):
-    """Anything that serves the tables of ``SCHEMAS`` by name, in their declared columns and types."""
+    """Anything that serves tables by name; those of ``SCHEMAS`` come in their declared columns and types."""
 
     spark: SparkSession
 
     def check(self, names: Sequence[str]) -> None:
         """Fail if any of the tables does not fit its declaration, so that a job can stop before it starts work."""
 
-    def table(self, name: str, needed: Span | None = None) -> DataFrame:
-        """The table's rows, the same each time they are read. Rows outside ``needed`` may be left out."""
+    def table(self, name: str, *needed: Needed, columns: Sequence[str] = ()) -> DataFrame:
+        """The table's ``columns``, by default all, the same each time they are read.
+
+        Rows outside any one of the ``needed`` may be left out.
+        """
 
 
 class ParquetSource:
@@ -53,14 +61,17 @@ class ParquetSource:
 
     def schema(self, name: str) -> StructType:
         """The declared schema, checked against the files first, as Spark reads a missing column as nulls."""
+        if name not in SCHEMAS:
+            return self.spark.read.parquet(self.path(name)).schema
         if name not in self._checked:
             require_schema(name, self.spark.read.parquet(self.path(name)).schema, SCHEMAS[name])
             self._checked.add(name)
         return SCHEMAS[name]
 
-    def table(self, name: str, needed: Span | None = None) -> DataFrame:
+    def table(self, name: str, *needed: Needed, columns: Sequence[str] = ()) -> DataFrame:
         """The table's present files. The caller's own filters reach the scan, so ``needed`` adds nothing."""
-        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        rows = self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        return rows.selectExpr(*map(quoted, columns)) if columns else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream: the files it has now, then those that arrive."""

@@ -80,7 +80,7 @@ class DayClosing:
         """Store each new fact as timely or late. One that is already stored as either stays what it is."""
         for table in (self._timely_sales, self.late_sales):
             if table.is_loaded():
-                stored = transactions.header_ids.narrow(table.read(), TRANSACTION_ID)
+                stored = transactions.header_ids.keep(table.read(), TRANSACTION_ID)
                 facts = without_keys(facts, stored, TRANSACTION_ID)
         is_late = F.col("date") < F.greatest("cut", F.lit(open_from.isoformat()).cast("date"))
         with staged(facts) as new:

@@ -1,13 +1,16 @@
 """Working space on shared storage, where intermediate results outlive any executor."""
 
+import itertools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.files import Files, FreshFolder
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
@@ -38,3 +41,11 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` computed once, for a block that reads them several times and must see the same rows each time."""
     with scratch_folder(rows.sparkSession, "staged") as folder:
         yield materialize(rows, folder.path)
+
+
+@contextmanager
+def staging(spark: SparkSession, write: Callable[[DataFrame, str], DataFrame] = materialize) -> Iterator[Stage]:
+    """Gives a function that computes rows once, as ``staged`` does. All of them are removed when the block ends."""
+    numbers = itertools.count()
+    with scratch_folder(spark, "staged") as folder:
+        yield lambda rows: write(rows, f"{folder.path}/{next(numbers)}")

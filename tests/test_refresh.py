@@ -1,17 +1,19 @@
 """Corrections carried through stored marts give what a full rebuild would."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from martforge.marts import sales, tax
 from martforge.marts.transactions import Transactions
-from martforge.periods import TimeWindow
+from martforge.periods import TimeWindow, calendar_days
+from martforge.plans.backfill import release_ready_months
 from martforge.plans.mart_loads import load_fact
-from martforge.plans.refresh import apply_arrivals, apply_corrections, rebuild_above, restatement
+from martforge.plans.refresh import apply_arrivals, apply_correction_feed, apply_corrections, rebuild_above, restatement
 from martforge.plans.warehouse import Warehouse
-from martforge.sources.tables import ParquetSource
+from martforge.sources.schemas import SCHEMAS
+from martforge.sources.tables import ParquetSource, Span
 from tests.shop_tables import DAY, HEADERS, NEXT_DAY, SHOP, correction, header, write_tables
 from tests.support import assert_rows
 
@@ -21,6 +23,17 @@ MOVE_THE_LAST = correction(3, 5, "2024-01-01 12:00", 12)
 SUPERSEDED = correction(2, 5, "2023-12-01 12:00", 11)
 
 
+class WatchedSource:
+    """Notes what is asked of a source."""
+
+    def __init__(self, source):
+        self.spark, self.check, self._table, self.requests = source.spark, source.check, source.table, []
+
+    def table(self, name, *needed):
+        self.requests.append((name, *needed))
+        return self._table(name, *needed)
+
+
 @pytest.fixture
 def batch(spark, tmp_path_factory):
     """``batch(*corrections)`` makes a DataFrame of them."""
@@ -105,3 +118,44 @@ def test_rerunning_an_old_day_does_not_undo_its_corrections(shop, warehouse, bat
     assert_rows(load_fact(tax.FACT, shop, warehouse, TimeWindow.of_days(DAY)), tax.FACT.compute(corrected))
     assert_rows(load_fact(sales.FACT, shop, warehouse), sales.FACT.compute(corrected))
     assert not apply_arrivals(tax.FAMILY, shop, warehouse, TimeWindow.of_days(DAY), rollups=[]).days
+
+
+def test_repricing_a_stored_sale_reads_no_child_table_but_restoring_one_does(shop, warehouse, batch):
+    source = WatchedSource(shop)
+
+    def facts_after(change):
+        source.requests.clear()
+        apply_corrections(tax.FAMILY, source, warehouse, batch(change))
+        facts = tax.FACT.plain(warehouse.read(tax.FACT)).where("id_transaction = 1")
+        return facts.select("transaction_value", "tax_value").collect(), {name for name, *_ in source.requests}
+
+    assert facts_after(correction(1, 1, "2023-10-02", 70)) == ([(70, 11)], {"pos_transactions"})
+    assert facts_after(correction(2, 1, "2023-10-02", 70, status="9")) == ([], {"pos_transactions"})
+    assert facts_after(correction(3, 1, "2023-10-02", 60)) == ([(60, 11)], {"pos_transactions", *tax.FACT.child_tables})
+
+
+def test_a_feed_is_applied_only_as_far_as_it_is_new(shop, warehouse, batch):
+    source = WatchedSource(shop)
+    apply_correction_feed([tax.FAMILY], shop, warehouse, batch(VOID_THE_FIRST))
+    apply_correction_feed([tax.FAMILY], source, warehouse, batch(VOID_THE_FIRST))
+    assert not source.requests and warehouse.read(tax.FACT).count() == 2
+
+
+def test_windowed_jobs_ask_the_source_once_for_just_their_headers(shop, warehouse):
+    source, bounds = WatchedSource(shop), (datetime(2023, 10, 2), datetime(2023, 10, 3))
+    apply_arrivals(tax.FAMILY, source, warehouse, TimeWindow(*bounds))
+    load_fact(tax.FACT, source, warehouse, TimeWindow(*bounds), merchant=10)
+    sold = Span("transaction_tgl", *bounds)
+    assert [needed for name, *needed in source.requests if name == "pos_transactions"] == [
+        [[Span("updatedate", *bounds), sold]],
+        [[sold], Span("m_user_id_user", 10, 10)],
+    ]
+
+
+def test_a_refresh_keeps_released_months_right_and_publishes_no_other(shop, warehouse, batch, frame):
+    october = calendar_days(date(2023, 10, 1), date(2023, 10, 31))
+    attempts = [(number, "tax_fact", day, 1, "success", None, None) for number, day in enumerate([*october, NEW_YEAR])]
+    release_ready_months(tax.MONTHLY, warehouse, frame(SCHEMAS["load_history"], *attempts), "tax_fact")
+    apply_corrections(tax.FAMILY, shop, warehouse, batch(MOVE_THE_LAST, correction(4, 1, "2024-05-01", 100)))
+    assert_rows(tax.MONTHLY.plain(warehouse.read(tax.MONTHLY)).select("month", "transaction_value"), [(10, 80)])
+    assert_rows(tax.YEARLY.plain(warehouse.read(tax.YEARLY)).select("year"), [(2023,)])

@@ -10,11 +10,13 @@ from martforge.marts import compliments, sales, tax
 from martforge.marts.transactions import Transactions
 from martforge.operators import joins
 from martforge.operators.ancestry import find_roots
+from martforge.operators.id_scope import IdScope
 from martforge.operators.merge import one_per_key
 from martforge.operators.windows import in_window
 from martforge.periods import TimeWindow
+from martforge.sources.tables import ParquetSource
 from martforge.workspace import scratch_folder, shared_root, staged
-from tests.shop_tables import DAY
+from tests.shop_tables import DAY, header, write_tables
 from tests.support import assert_rows
 
 
@@ -50,13 +52,34 @@ def test_a_windowed_fact_pushes_a_range_into_every_scan(shop, plan_of, fact):
     assert not re.search("Python|CartesianProduct|NestedLoop|updatedate", plan)
 
 
-def test_ids_beyond_the_limit_are_not_broadcast(hot_rows, plan_of, monkeypatch):
+def test_of_ids_beyond_the_limit_only_a_bloom_filter_is_broadcast(hot_rows, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ID_LIMIT", 10)
-    kept = joins.IdScope(hot_rows.sparkSession.range(0, 100, 2), "id").keep(hot_rows, "key")
-    assert "Broadcast" not in plan_of(kept)
+    kept = IdScope(hot_rows.sparkSession.range(0, 100, 2), "id").keep(hot_rows, "key")
+    broadcast = re.findall(r"BroadcastExchange.*\n((?:.*\n){1,2})", plan_of(kept, "simple"))
+    assert len(broadcast) == 1 and "bit_or" in broadcast[0]
     assert kept.count() == hot_rows.where("key < 100 AND key % 2 = 0").count()
 
 
+def test_one_very_late_id_does_not_drag_other_child_rows_into_a_window(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ID_LIMIT", 0)
+    in_the_window = [*range(1, 200, 2), 4999]
+    headers = [header(number, "2023-10-02" if number in in_the_window else "2023-11-02", 1) for number in range(5000)]
+    lines = [(number, number) for number in range(5000)]
+    source = ParquetSource(spark, write_tables(tmp_path, {"pos_transactions": headers, "transaction_detail": lines}))
+    window = source.table("pos_transactions").where(in_window("transaction_tgl", TimeWindow.of_days(DAY)))
+    transactions = Transactions(source, window)
+    assert sum(highest - lowest + 1 for lowest, highest in transactions.header_ids.ranges) <= 200
+    assert_rows(transactions.children("transaction_detail").select("id_transaction"), zip(in_the_window))
+
+
+def test_a_key_list_beyond_the_limit_is_joined_with_salt(hot_rows, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ID_LIMIT", 10)
+    rows = hot_rows.withColumn("key", F.nullif("key", F.lit(1)))
+    listed = hot_rows.sparkSession.range(50).selectExpr("int(nullif(id, 1))")
+    assert joins.keep_listed(rows, "key", listed).count() == rows.where("key < 50").count()
+    assert joins.drop_listed(rows, "key", listed).count() == rows.where("key >= 50 OR key IS NULL").count()
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_splits_the_hot_key_over_several_tasks(hot_rows, plan_of, how):
     joined = joins.look_up(hot_rows, hot_rows.where("key % 2 = 0").groupBy("key").count(), "key", how)

@@ -59,6 +59,15 @@ def test_a_load_rewrites_only_the_partitions_that_hold_its_keys(table, frame):
     assert after.loads["2023-10-01"] == before.loads["2023-10-01"]
 
 
+@pytest.mark.parametrize("mode", KEYED_MODES)
+def test_rows_that_change_nothing_rewrite_nothing(table, frame, mode):
+    version, files = table.version(), data_files(table)
+    load(table, frame(COLUMNS, *START), mode, "id")
+    assert (table.version(), data_files(table)) == (version, files)
+    load(table, frame(COLUMNS, START[0], (2, None, SECOND)), mode, "id")
+    assert table.version().loads["2023-10-01"] == version.loads["2023-10-01"] and table.read().count() == 2
+
+
 @pytest.mark.parametrize("mode", LoadMode)
 def test_an_empty_batch_writes_nothing(table, frame, mode):
     version, files = table.version(), data_files(table)
