@@ -20,9 +20,11 @@ from martforge.llm.dedup.copies import collapse_copies, text_key
 from martforge.llm.dedup.pieces import FLAGS_PER_WORD, PIECES, cut_pieces, distinct_seeds
 from martforge.llm.support.arrays import bytes_of, run_starts, to_numpy
 from martforge.llm.support.columns import let, map_slices, text_or_empty
-from martforge.llm.support.scratch import Stage, scratch_tables, store
-from martforge.llm.support.skew import attach, salted_join
+from martforge.llm.support.scratch import scratch_tables, store
+from martforge.llm.support.skew import attach
 from martforge.llm.support.spans import gaps_around, merge_spans, span
+from martforge.operators.skew import salted_join
+from martforge.workspace import Stage
 
 _VERDICTS = "piece binary, earliest long, skip int, reach int"
 _SPANS = "array<struct<start int, end int>>"

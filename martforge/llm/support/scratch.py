@@ -1,15 +1,11 @@
 """Intermediate tables on shared storage, which cut the lineage and outlive any executor."""
 
-import itertools
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.session import temporary_settings
-from martforge.workspace import materialize, scratch_folder
-
-Stage = Callable[[DataFrame], DataFrame]
+from martforge.workspace import Stage, materialize, staging
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -18,9 +14,6 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
         return materialize(rows, path)
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+def scratch_tables(spark: SparkSession) -> AbstractContextManager[Stage]:
     """Gives a ``store`` whose tables are removed when the block ends."""
-    numbers = itertools.count()
-    with scratch_folder(spark, "steps") as folder:
-        yield lambda rows: store(rows, f"{folder.path}/{next(numbers)}")
+    return staging(spark, store)

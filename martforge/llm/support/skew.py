@@ -1,38 +1,12 @@
 """Joins and groupings that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from martforge.llm.support.columns import unused_name, with_fields
-from martforge.llm.support.scratch import Stage
-
-# Any key outside the thousand most frequent holds less than a thousandth of the rows.
-_SALTED_KEYS = 1000
-_ROWS_PER_SALT = 100
-
-
-def _salts_per_key(counts: DataFrame, key: str, name: str) -> DataFrame:
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hottest = counts.where(F.col("count") > _ROWS_PER_SALT).orderBy(F.desc("count"), key).limit(_SALTED_KEYS)
-    return hottest.select(key, F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(partitions)).alias(name))
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, counts: DataFrame, spread_by: Sequence[str] = (), how: str = "inner"
-) -> DataFrame:
-    """An inner or left join in which the rows of a frequent key are spread over many tasks.
-
-    ``counts`` has ``key`` and ``count``: roughly how many of ``rows`` have that key. The salt comes from a row's input
-    partition and its ``spread_by`` columns, so identical rows are spread too and a retried task deals the same way.
-    """
-    salt = unused_name("salt", rows, table)
-    hot = F.broadcast(_salts_per_key(counts, key, salt))
-    salts = F.coalesce(F.col(salt), F.lit(1))
-    spread = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), salts))
-    repeated = table.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, salt], how).drop(salt)
+from martforge.functions.names import unused_name
+from martforge.llm.support.columns import with_fields
+from martforge.operators.skew import salted_join
+from martforge.workspace import Stage
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.support.columns import text_or_empty
-from martforge.llm.support.scratch import Stage, scratch_tables, store
-from martforge.llm.support.skew import attach, salted_join
+from martforge.llm.support.scratch import scratch_tables, store
+from martforge.llm.support.skew import attach
 from martforge.llm.support.words import WORD
+from martforge.operators.skew import salted_join
+from martforge.workspace import Stage
 
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 100
