@@ -17,12 +17,12 @@ from martforge.llm.support.training_rows import bounded_sample, known_labels
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# What the forest sees: each of these counts as a share of the other.
+# What the forest sees: each of these counts as a share of the other. Duplicate lines are already among the repeated
+# words, and counting them twice would reject short documents for one line of boilerplate.
 _SHARES = [
     ("word_chars", "n_words"),
     ("n_symbols", "word_chars"),
     ("n_punctuation", "word_chars"),
-    ("n_dup_lines", "n_lines"),
     ("n_repeat_words", "n_words"),
     ("n_plain_words", "n_words"),
     ("n_short_words", "n_words"),
