@@ -1,6 +1,6 @@
 """The folder of stored tables that the jobs maintain."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.files import Files
 from martforge.marts.layers import Layer
 from martforge.periods import Grain
+from martforge.sinks.revised import RevisedTable
 from martforge.sinks.table import Layout, StoredTable
 
 
@@ -46,6 +47,12 @@ class Warehouse:
         """A table divided by a hash of its key."""
         return StoredTable(self.spark, self.path(name), Layout.by_bucket(key, self.buckets))
 
+    def revised_table(
+        self, name: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> RevisedTable:
+        """A table divided by a hash of its key, for batches that change little of it."""
+        return RevisedTable(self.spark, self.path(name), key, self.buckets, combine)
+
     def plain_table(self, name: str) -> StoredTable:
         """An undivided table, for what is only ever appended to or rewritten whole."""
         return StoredTable(self.spark, self.path(name))

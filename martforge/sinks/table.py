@@ -97,6 +97,13 @@ class Version:
     def partitions(self) -> set[str]:
         return set(self.loads)
 
+    def widened(self, columns: StructType) -> Self:
+        """The base for a write that, in the same step, adds those of ``columns`` that the table lacks."""
+        if self.schema is None:
+            return self
+        added = [column for column in columns if column.name not in self.schema.names]
+        return replace(self, schema=StructType([*self.schema, *added]).toNullable())
+
 
 class StoredTable:
     """The table at ``path``. Its first load fixes its columns and its ``layout``."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martforge.operators.merge import LoadMode, RepeatedKeyError
 from martforge.periods import Grain
 from martforge.sinks.loads import load, upsert_newer
+from martforge.sinks.revised import RevisedTable
 from martforge.sinks.table import ConcurrentLoadError, Layout, StoredTable, TableNotLoadedError
 from tests.support import assert_rows
 
@@ -174,3 +175,29 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(table, frame):
     assert [Path(path).name for path in table.unused_paths(versions_kept=2)] == ["0000000001.json"]
     unused = [Path(path).name for path in table.unused_paths(versions_kept=1)]
     assert unused == ["0000000001.json", "0000000002.json", *["_partition=2023-10-01"] * 2]
+
+
+def test_a_revised_table_takes_small_batches_without_being_rewritten(spark, frame, tmp_path):
+    revised = RevisedTable(spark, str(tmp_path / "revised"), ["id"], buckets=4)
+    revised.load(frame(COLUMNS, *START), LoadMode.UPSERT)
+    revised.load(frame(COLUMNS, *START), LoadMode.REPLACE)
+    assert not data_files(revised.revisions)
+    revised.load(frame("id int, a string", (1, None), (None, "keyless")), LoadMode.UPSERT)
+    revised.load(frame("id long, a string", (2, "new")), LoadMode.REPLACE)
+    revised.load(frame("id long, a string", (2, "ignored"), (3, "z")), LoadMode.IGNORE)
+    assert_rows(revised.read(), [(1, None, FIRST), (2, "new", None), (3, "z", None), (None, "keyless", None)])
+    assert revised.folded.version().number == 1
+
+
+def test_a_fold_keeps_the_rows_even_if_it_stops_midway(spark, frame, tmp_path, break_writes):
+    revised = RevisedTable(spark, str(tmp_path / "revised"), ["id"], buckets=4, fold_after=2)
+    revised.load(frame(COLUMNS, *START), LoadMode.UPSERT)
+    rows = [(2, "twice", None), (2, "twice", None), (None, "keyless", None)]
+    revised.replace_keys(frame("id long", (1,), (2,)), frame(COLUMNS, *rows))
+    break_writes("revised_revisions")
+    with pytest.raises(OSError):
+        revised.fold()
+    assert_rows(revised.read(), rows)
+    revised.load(frame(COLUMNS, START[0]), LoadMode.APPEND)
+    assert not revised.revisions.version().partitions
+    assert_rows(revised.read(), [START[0], *rows])
