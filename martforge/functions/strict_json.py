@@ -4,7 +4,8 @@ On its own, ``from_json`` reads "5" and 5 into the same string, ignores whatever
 loses a whole list over one element of the wrong kind. The variant type tells kinds apart, but reorders keys
 and rejects repeated ones. So every string literal first gets a mark after its opening quote, and scalars and
 list elements are read as text. The first character of such a *marked value* gives its kind: the mark for a
-string, a bracket for a list or an object, and so on.
+string, a bracket for a list or an object, and so on. Numbers become strings too, under a mark of their own,
+because the parser would otherwise pass them through a double.
 """
 
 import re
@@ -19,6 +20,12 @@ ANY_FIELDS = MapType(StringType(), StringType())
 
 # What follows the opening quote of a string literal; possessive, so that matching takes linear time.
 _LITERAL_REST = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_NUMBER_MARK = "#"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,\]}])"
+_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# Each of these skips from its last match to the next one outside any string.
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_LITERAL})*+)({_NUMBER})'
+_UP_TO_BOOLEAN = rf'\G((?:[^"tf]++|{_LITERAL})*+)(true|false)'
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 # Most short texts are one flat object without escapes, which a pattern recognises far faster than a parser.
@@ -97,9 +104,32 @@ def as_string(value: Column) -> Column:
     return F.when(value.startswith(MARK), F.substr(value, F.lit(len(MARK) + 1)))
 
 
+def as_number_text(value: Column) -> Column:
+    """A marked value that is a number, exactly as it was written; otherwise null."""
+    return F.when(value.startswith(_NUMBER_MARK), F.substr(value, F.lit(len(_NUMBER_MARK) + 1)))
+
+
 def as_text(value: Column) -> Column:
     """A string's decoded text, or the compact JSON of any other marked value; a null stays null."""
-    return F.coalesce(as_string(value), F.regexp_replace(value, f'"{MARK}{_LITERAL_REST}', '"$1'))
+    unmarked = F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*+)"|("){MARK}{_LITERAL_REST}', "$1$2$3")
+    return F.coalesce(as_string(value), as_number_text(value), using(unmarked, _with_plain_emoji))
+
+
+def with_text_leaves(nested: Column) -> Column:
+    """The compact JSON of a marked list or object, with its numbers and booleans as strings."""
+    quoted = F.regexp_replace(nested, _UP_TO_BOOLEAN, f'$1"{MARK}$2"')
+    return using(F.regexp_replace(quoted, f'"[{MARK}{_NUMBER_MARK}]{_LITERAL_REST}', '"$1'), _with_plain_emoji)
+
+
+def _with_plain_emoji(text: Column) -> Column:
+    """JSON text without the escapes that the parser gives characters beyond U+FFFF."""
+
+    def rewritten(token: Column) -> Column:
+        listed = F.to_json(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"))
+        return F.when(token.contains("\\uD"), F.btrim(listed, F.lit("[]"))).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(f'[^"]++|{_LITERAL}'), 0)
+    return F.when(text.contains("\\uD"), F.array_join(F.transform(tokens, rewritten), "")).otherwise(text)
 
 
 def kind_of(value: Column) -> Column:
@@ -132,4 +162,5 @@ def _parse_pair(text: Column, element: StructType | MapType) -> Column:
         element = StructType([*element, StructField("end", StringType())])
     schema = StructType([StructField("pair", ArrayType(element)), StructField("flawed", StringType())])
     marked = F.regexp_replace(text, '"' + _LITERAL_REST, f'"{MARK}$1')
+    marked = F.regexp_replace(marked, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     return F.from_json(F.concat(F.lit('{"pair":['), marked, F.lit(',{"end":1}]}')), schema, _OPTIONS)

@@ -19,7 +19,8 @@ from martforge.operators.merge import LoadMode, one_per_key
 from martforge.operators.projection import DOCUMENT_ID, pick_renamed, project_fields
 from martforge.operators.windows import changed_in
 from martforge.periods import ALL_TIME, TimeWindow
-from martforge.sinks.loads import Key, load_unique, replace_keys
+from martforge.sinks.loads import Key, load_unique
+from martforge.sinks.revised import RevisedTable
 from martforge.sinks.table import StoredTable
 from martforge.sources.documents import LINE_NO, ParsedDump, any_kind_field, parse_dump
 from martforge.sources.schemas import PRODUCT_DOCUMENT, product_fields
@@ -44,9 +45,11 @@ class DocumentExtract:
         return self.renames.get(DOCUMENT_ID, DOCUMENT_ID)
 
     def changed(self, lines: DataFrame, window: TimeWindow) -> ParsedDump:
-        """The window's documents. A field that is mapped but not declared is read as text."""
+        """The window's documents. Fields that the run does not need are skipped; undeclared ones are text."""
         undeclared = [name for name in self.renames if name not in (LINE_NO, DOCUMENT_ID, *self.schema.names)]
-        dump = parse_dump(lines, StructType([*self.schema, *map(any_kind_field, undeclared)]))
+        needed = {*(self.renames or self.schema.names), *(name.partition(".")[0] for name in self.change_fields)}
+        declared = [entry for entry in self.schema if entry.name in needed]
+        dump = parse_dump(lines, StructType([*declared, *map(any_kind_field, undeclared)]))
         return dump.where(changed_in(self.change_fields, window))
 
     def chosen_fields(self, documents: DataFrame) -> DataFrame:
@@ -56,8 +59,14 @@ class DocumentExtract:
 
 
 def quarantine_unreadable(dump: ParsedDump, quarantine: StoredTable) -> None:
-    """Store each unreadable line with its number and the reason, unless it is already there."""
-    load_unique(quarantine, dump.unreadable_lines().distinct(), LoadMode.IGNORE, LINE_NO)
+    """Store each unreadable line with its number and the reason, unless it is already there.
+
+    Dumps may number their lines alike, so a line counts as known only if its text and its dump are the same too.
+    """
+    lines = dump.unreadable_lines()
+    base = quarantine.version().widened(lines.schema)
+    known = quarantine.read(version=base).select(*lines.columns) if base.partitions else lines.where("false")
+    quarantine.write(lines.subtract(known), base=base)
 
 
 @contextmanager
@@ -71,7 +80,7 @@ def screened(dump: ParsedDump, quarantine: StoredTable) -> Iterator[DataFrame]:
 def upsert_documents(
     lines: DataFrame,
     extract: DocumentExtract,
-    target: StoredTable,
+    target: RevisedTable | StoredTable,
     quarantine: StoredTable,
     key: Key | None,
     window: TimeWindow = ALL_TIME,
@@ -95,14 +104,14 @@ def upsert_documents(
         rows = _one_version(null_markers(extract.chosen_fields(documents), spare=[extract.id_column]), mode, keys)
         textual = [entry for entry in rows.schema if isinstance(entry.dataType, (TimestampNTZType, *NESTED_TYPES))]
         rows = rows.withColumns({entry.name: as_text(column(entry.name), entry.dataType) for entry in textual})
-        load_unique(target, rows, mode, keys)
+        _load(target, rows, mode, keys)
     return target.read()
 
 
 def bulk_load_documents(
     lines: DataFrame,
     extract: DocumentExtract,
-    target: StoredTable,
+    target: RevisedTable | StoredTable,
     quarantine: StoredTable,
     key: Key,
     window: TimeWindow = ALL_TIME,
@@ -119,11 +128,11 @@ def bulk_load_documents(
         rows = extract.chosen_fields(documents)
         rows = rows.withColumns({name: join_elements(column(name)) for name in list_columns})
         rows = null_epoch_dates(null_markers(stringify_unrecognised(rows), spare=[extract.id_column]))
-        load_unique(target, _one_version(rows, mode, keys), mode, keys)
+        _load(target, _one_version(rows, mode, keys), mode, keys)
     return target.read()
 
 
-def load_document_items(lines: DataFrame, target: StoredTable, quarantine: StoredTable) -> DataFrame:
+def load_document_items(lines: DataFrame, target: RevisedTable, quarantine: StoredTable) -> DataFrame:
     """Store one row per item of each document's latest version, and return the stored table.
 
     All stored items of a loaded document are replaced, so one that now has no items loses them.
@@ -138,10 +147,19 @@ def load_document_items(lines: DataFrame, target: StoredTable, quarantine: Store
             "item.qty",
             F.col("item.at").alias("item_at"),
         )
-        replace_keys(target, versions.select("document_id").distinct(), items)
+        target.replace_keys(versions.select("document_id").distinct(), items)
     return target.read()
 
 
+def _load(target: RevisedTable | StoredTable, rows: DataFrame, mode: LoadMode, keys: Sequence[str] | None) -> None:
+    if isinstance(target, StoredTable):
+        load_unique(target, rows, mode, keys)
+    elif keys in (None, target.key):
+        target.load(rows, mode)
+    else:
+        raise ValueError(f"the target's key is {target.key}, not {keys}")
+
+
 def _one_version(rows: DataFrame, mode: LoadMode, keys: Sequence[str] | None) -> DataFrame:
     """The version of each key that counts under ``mode``; without a key, all of them."""
     if keys:

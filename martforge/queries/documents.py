@@ -90,7 +90,7 @@ def documents_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_items_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored child table of the items in each document's latest version."""
     warehouse, quarantine = document_warehouse(spark)
-    target = warehouse.keyed_table("product_items", ["document_id"])
+    target = warehouse.revised_table("product_items", ["document_id"])
     return load_document_items(_lines(spark, data_dir), target, quarantine)
 
 
@@ -98,7 +98,7 @@ def documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table, with nested values as JSON text, after two consecutive incremental runs."""
     lines, (warehouse, quarantine) = _lines(spark, data_dir), document_warehouse(spark)
     extract = _changed_products("qty", *_CHANGE_FIELDS, "tags", "items", "attrs")
-    target = warehouse.keyed_table("products", ["id"])
+    target = warehouse.revised_table("products", ["id"])
     for first, last in ((date(2023, 9, 1), date(2023, 12, 1)), (date(2023, 12, 1), date(2024, 4, 1))):
         upsert_documents(lines, extract, target, quarantine, "id", TimeWindow.between_midnights(first, last))
     return target.read()
@@ -109,5 +109,5 @@ def documents_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, (warehouse, quarantine) = _lines(spark, data_dir), document_warehouse(spark)
     extract = _changed_products("qty", "tags", *_CHANGE_FIELDS)
     window = TimeWindow.between_midnights(date(2023, 9, 1), date(2024, 4, 1))
-    target = warehouse.keyed_table("products_flat", ["id"])
+    target = warehouse.revised_table("products_flat", ["id"])
     return bulk_load_documents(lines, extract, target, quarantine, "id", window, list_columns=["tags"])

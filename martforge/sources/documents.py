@@ -4,6 +4,8 @@ Ids look like ``{"$oid": "..."}`` and times like ``{"$date": "2023-10-02T09:15:0
 digits of a time are local wall-clock time and are kept unshifted.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,13 +17,19 @@ from martforge.session import small_frame
 from martforge.sources.schemas import PRODUCT_DOCUMENT
 
 LINE_NO = "line_no"
+DUMP = "dump"
+CELLS = "cells"
 MAX_COLUMNS = 10_000
 
 _ANY_KIND = "any_kind"
 _UNREADABLE = "_unreadable"
-_ID_FIELD = T.StructField(DOCUMENT_ID, T.StructType([T.StructField("$oid", T.StringType())]))
-_TIME_DIGITS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_MARKED_TIME = rf'\A\{{"{strict_json.MARK}\$date":"{strict_json.MARK}({_TIME_DIGITS})Z"\}}\z'
+_ID_SHAPE = T.StructType([T.StructField("$oid", T.StringType())])
+_ID_FIELD = T.StructField(DOCUMENT_ID, _ID_SHAPE)
+_LEAP_YEAR = "(?:[0-9]{2}(?!00)(?:[02468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+_DAY_OF_ANY_YEAR = "(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8]|(?<!02-)(?:29|30))|(?:0[13578]|1[02])-31)"
+_TIME_DIGITS = f"(?:[0-9]{{4}}-{_DAY_OF_ANY_YEAR}|{_LEAP_YEAR}-02-29)T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+MARKED_TIME = rf'\{{"{strict_json.MARK}\$date":"{strict_json.MARK}({_TIME_DIGITS})Z"\}}'
+"""The pattern of a real time within a marked value."""
 
 
 def any_kind_field(name: str) -> T.StructField:
@@ -30,7 +38,7 @@ def any_kind_field(name: str) -> T.StructField:
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines files as ``(line_no, doc)``. The numbers have gaps, but rise by file name and then by position.
+    """JSON-lines files as ``(line_no, doc, dump)``. The numbers have gaps, but rise by file name and position.
 
     Each block of a file is numbered from its byte offset, so no task has to wait for, or see, any other block.
     Files that are added later, under later names, leave the earlier lines their numbers.
@@ -45,8 +53,8 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS position",
     )
     within_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("position"))
-    numbered = lines.withColumn("offset", F.col("block") + within_block)
-    return numbered.join(starts, "file").selectExpr(f"start + offset AS {LINE_NO}", "doc")
+    numbered, dump = lines.withColumn("offset", F.col("block") + within_block), F.lit(path.rstrip("/"))
+    return numbered.join(starts, "file").selectExpr(f"start + offset AS {LINE_NO}", "doc").withColumn(DUMP, dump)
 
 
 class ParsedDump:
@@ -69,7 +77,7 @@ class ParsedDump:
         return readable.withColumn(DOCUMENT_ID, F.coalesce(DOCUMENT_ID, F.lit("")))
 
     def unreadable_lines(self) -> DataFrame:
-        """``(line_no, doc, reason)`` of every other line."""
+        """``(line_no, doc, reason)`` of every other line, and its ``dump`` if the lines name one."""
         return self.rows.where(F.col(DOCUMENT_ID).isNull()).select(LINE_NO, f"{_UNREADABLE}.*")
 
 
@@ -79,22 +87,32 @@ def parse_dump(lines: DataFrame, schema: T.StructType = PRODUCT_DOCUMENT) -> Par
     A field that is absent, null or of the wrong kind is null and leaves the others intact. In lists and maps of
     text, values other than strings become their JSON text.
     """
-    text, fields = F.col("doc"), F.col("fields")
-    parsed = strict_json.parse_object(text, T.StructType([_ID_FIELD, *schema]))
-    object_id = strict_json.as_string(strict_json.field(strict_json.field(fields, DOCUMENT_ID), "$oid"))
+    fields = F.col("fields")
+    decoded = [_decode_field(fields, field) for field in schema]
+    return _parse(lines, T.StructType([_ID_FIELD, *schema]), strict_json.field(fields, DOCUMENT_ID), decoded)
+
+
+def parse_any_fields(lines: DataFrame, convert: Callable[[Column], Column]) -> ParsedDump:
+    """Read all top-level fields of each line into the map ``cells``, converting each from its marked value."""
+    fields = F.map_from_entries(strict_json.entries(F.col("fields"), lambda value: value))
+    id_object = strict_json.using(fields[DOCUMENT_ID], lambda value: strict_json.parse_nested(value, _ID_SHAPE))
+    cells = F.transform_values(fields, lambda _, value: convert(value)).alias(CELLS)
+    return _parse(lines, strict_json.ANY_FIELDS, id_object, [cells])
+
+
+def _parse(lines: DataFrame, shape: T.DataType, id_object: Column, values: Iterable[Column]) -> ParsedDump:
+    """``id_object`` and ``values`` see the line, parsed in that shape, as the column ``fields``."""
+    text, object_id = F.col("doc"), F.col(DOCUMENT_ID)
     reason = (
         F.when(text.isNull() | text.rlike(r"\A\s*\z"), "empty_line")
-        .when(fields.isNull(), "not_a_json_object")
+        .when(F.col("fields").isNull(), "not_a_json_object")
         .otherwise("no_id")
     )
+    unreadable = F.when(object_id.isNull(), F.struct(text, reason.alias("reason"), *{DUMP}.intersection(lines.columns)))
     # Exploding a one-element list keeps Spark from copying the parse into every filter above it.
-    rows = lines.select(LINE_NO, text, F.explode(F.array(parsed)).alias("fields")).select(
-        LINE_NO,
-        object_id.alias(DOCUMENT_ID),
-        *(_decode_field(fields, field) for field in schema),
-        F.when(object_id.isNull(), F.struct(text, reason.alias("reason"))).alias(_UNREADABLE),
-    )
-    return ParsedDump(rows)
+    parsed = lines.withColumn("fields", F.explode(F.array(strict_json.parse_object(text, shape))))
+    named = parsed.withColumn(DOCUMENT_ID, strict_json.as_string(strict_json.field(id_object, "$oid")))
+    return ParsedDump(named.select(LINE_NO, object_id, *values, unreadable.alias(_UNREADABLE)))
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
@@ -144,9 +162,9 @@ def _decode(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.BooleanType):
         return F.when(value.isin("true", "false"), value == "true")
     if isinstance(data_type, T.NumericType):
-        return value.try_cast(data_type)
+        return strict_json.as_number_text(value).try_cast(data_type)
     if isinstance(data_type, T.TimestampNTZType):
-        return F.nullif(F.regexp_extract(value, _MARKED_TIME, 1), F.lit("")).try_cast(data_type)
+        return F.nullif(F.regexp_extract(value, rf"\A{MARKED_TIME}\z", 1), F.lit("")).try_cast(data_type)
     if isinstance(data_type, T.ArrayType):
         return F.transform(value, lambda element: _decode_element(element, data_type.elementType))
     if isinstance(data_type, T.MapType):

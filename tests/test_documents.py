@@ -12,7 +12,8 @@ from martforge.operators.merge import LoadMode
 from martforge.operators.projection import project_fields
 from martforge.periods import TimeWindow
 from martforge.plans.documents import DocumentExtract, bulk_load_documents, load_document_items, upsert_documents
-from martforge.sources.documents import discover_schema, parse_dump, profile_fields, read_dump_files
+from martforge.plans.undeclared import field_columns, load_dump_folder
+from martforge.sources.documents import MARKED_TIME, discover_schema, parse_dump, profile_fields, read_dump_files
 from martforge.sources.schemas import SCHEMAS, product_fields
 from tests.shop_tables import DAY
 from tests.support import assert_rows
@@ -93,7 +94,7 @@ def test_dump_files_are_numbered_in_order_however_they_are_split(spark, tmp_path
     (tmp_path / "dump a.json").write_text("\n".join(texts[:40]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "200")
-    lines = dict(read_dump_files(session, str(tmp_path)).collect())
+    lines = dict(read_dump_files(session, str(tmp_path)).select("line_no", "doc").collect())
     assert [lines[number] for number in sorted(lines)] == texts
 
 
@@ -126,6 +127,49 @@ def test_a_field_of_the_wrong_kind_is_null_and_leaves_the_others(dump):
     assert_rows(read_documents(dump(document)), [expected])
 
 
+def test_numbers_in_lists_and_maps_stay_as_they_were_written(dump):
+    numbers = ["12345678901234567.25", "1e400", "12500000.5", "0.0001", "-0", "2.50", '[1.10,{"2.0":"3.0 🌶"}]']
+    attrs = ", ".join(f'"{place}": {number} ' for place, number in enumerate(numbers))
+    lines = dump(f'{{{ID}, "tags": [{", ".join(numbers)}], "attrs": {{{attrs}}}, "qty": 1E2}}')
+    assert_rows(read_documents(lines).select("tags", F.map_values("attrs"), "qty"), [(numbers, numbers, 100)])
+
+
+def test_only_real_days_are_times(dump):
+    years = (1900, 2000, 2023, 2024)
+    days = [f"{year}-{month:02}-{day:02}" for year in years for month in range(14) for day in range(33)]
+    lines = dump(*({"name": day, "created_at": {"$date": f"{day}T23:59:59Z"}} for day in days))
+    assert read_documents(lines).where("to_date(created_at) = try_cast(name AS DATE)").count() == 2 * 365 + 2 * 366
+    marked = F.format_string('{"s$date":"s%sT00:00:00Z"}', "name")
+    assert read_documents(lines).where(marked.rlike(MARKED_TIME) != F.col("created_at").isNotNull()).isEmpty()
+
+
+def test_successive_dumps_add_columns_and_keep_every_broken_line(warehouse, quarantine, break_writes, tmp_path):
+    target = warehouse.revised_table("collection", ["_id"])
+
+    def load_dump(name, *lines):
+        (tmp_path / name).mkdir(exist_ok=True)
+        (tmp_path / name / "dump.json").write_text("".join(f"{line}\n" for line in lines))
+        return load_dump_folder(str(tmp_path / name), target, quarantine)
+
+    nested = '{"t": {"$date": "2023-10-02T09:15:00Z"}, "nan": [true, 1.50, "nan", "true", null]}'
+    second = ["{", f'{{{ID}, "Name": "None", "Name": "B", "a.b": {nested}}}']
+    load_dump("first", "{", f'{{{ID}, "name": "A"}}', '{"_id": {"$oid": "b"}, "name": 1e400}')
+    break_writes("collection_revisions")
+    with pytest.raises(OSError):
+        load_dump("second", *second)
+    assert target.read().columns == ["_id", "name"]
+
+    converted = '{"t":"2023-10-02T09:15:00 +0700","nan":["true","1.50",null,"true",null]}'
+    assert_rows(load_dump("second", *second), [("a", None, converted, "B"), ("b", "1e400", None, None)])
+    assert field_columns(target) == {"_id": "_id", "name": "name", "a.b": "a_b", "Name": "Name_"}
+    broken_lines = [(1, "{", "not_a_json_object", str(tmp_path / name)) for name in ("first", "second")]
+    assert_rows(quarantine.read(), broken_lines)
+    versions = target.revisions.version(), quarantine.version()
+    load_dump("second", *second)
+    load_dump("empty")
+    assert (target.revisions.version(), quarantine.version()) == versions
+
+
 def test_the_last_value_of_a_repeated_name_counts(dump):
     lines = dump(f'{{{ID},"name":1,"attrs":{{"z":1,"a":2,"z":3}},"n\\u0061me":"last"}}')
     assert_rows(read_documents(lines).select("name", F.map_entries("attrs")), [("last", [("z", "3"), ("a", "2")])])
@@ -190,6 +234,6 @@ def test_a_bulk_load_matches_columns_by_name(dump, target, quarantine, mode, tag
 
 
 def test_reloading_a_document_replaces_all_its_items(dump, warehouse, quarantine):
-    items, other = warehouse.keyed_table("items", ["document_id"]), {"_id": {"$oid": "b"}, "items": [{"sku": "kept"}]}
+    items, other = warehouse.revised_table("items", ["document_id"]), {"_id": {"$oid": "b"}, "items": [{"sku": "kept"}]}
     assert load_document_items(dump({"items": [{"sku": "x"}, None]}, other), items, quarantine).count() == 3
     assert_rows(load_document_items(dump({"items": []}), items, quarantine), [("b", 1, "kept", None, None)])
