@@ -82,7 +82,7 @@ def stream_documents_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's latest version and number of versions, from a stream of raw JSON lines."""
     warehouse, quarantine = document_warehouse(spark)
     lines = ParquetSource(spark, data_dir).stream("product_documents")
-    target = warehouse.keyed_table("products_latest", [DOCUMENT_ID])
+    target = warehouse.revised_table("products_latest", [DOCUMENT_ID], tables.latest_versions)
     fields = product_fields("name", "has_active_status", "qty", "tags", "created_at", "updated_at")
     tables.stream_latest_documents(lines, target, quarantine, new_run(spark), fields).awaitTermination()
     return target.read()

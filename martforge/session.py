@@ -21,9 +21,6 @@ RECOMMENDED_SETTINGS = {
     # Micro-batches and backfill steps repeat the same plans, which overflow the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

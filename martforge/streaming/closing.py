@@ -7,19 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martforge.functions.times import wall_clock
 from martforge.marts import sales
 from martforge.marts.transactions import Transactions
+from martforge.operators.id_scope import IdScope
 from martforge.operators.merge import without_keys
 from martforge.operators.projection import stack
+from martforge.periods import local_now
+from martforge.plans.refresh import Refresh, apply_headers
 from martforge.plans.warehouse import Warehouse
+from martforge.sinks.loads import unprocessed
 from martforge.sinks.table import StoredTable
 from martforge.sources.schemas import TRANSACTION_ID
 from martforge.sources.tables import Source
 from martforge.streaming.marts import latest_headers
-from martforge.streaming.runner import StreamRun
+from martforge.streaming.runner import LAST_BATCH, StreamRun
 from martforge.workspace import staged
 
-_LAST_BATCH = "last_batch"
 _OPEN_FROM = "first_open_day"
 
 
@@ -29,8 +33,8 @@ class DayClosing:
 
     A day closes when a header reaches the database more than ``lateness`` after the day's end. The clock is
     the database's ``updatedate``, not the time of sale, so one till with a wrong clock cannot close days
-    early. A watermark would drop the sales that come later; here they are kept in ``late_sales``, whose ids
-    are the input of a refresh.
+    early, and an ``updatedate`` in the future counts as unknown. A watermark would drop the sales that come
+    later; here they are kept in ``late_sales``, for ``absorb_late_sales``.
     """
 
     warehouse: Warehouse
@@ -62,18 +66,27 @@ class DayClosing:
         }
         return stack("state", states)
 
+    def absorb_late_sales(self, source: Source) -> Refresh:
+        """Carry the late sales that no earlier call has handled through the stored sales fact and its marts."""
+        absorbed = self.warehouse.plain_table("sales_late_absorbed")
+        with unprocessed(self.late_sales.read().select(TRANSACTION_ID), TRANSACTION_ID, absorbed) as late:
+            ids = IdScope(late, TRANSACTION_ID)
+            headers = ids.keep(source.table("pos_transactions", ids.spans(TRANSACTION_ID)), TRANSACTION_ID)
+            return apply_headers(sales.FAMILY, source, self.warehouse, headers, rollups=[])
+
     def _first_open_day(self) -> date:
         return date.fromisoformat(self.closed_days.version().notes.get(_OPEN_FROM, date.min.isoformat()))
 
     def _load(self, transactions: Transactions, batch_name: str) -> None:
         base, open_from = self.closed_days.version(), self._first_open_day()
-        if base.notes.get(_LAST_BATCH) == batch_name:
+        if base.notes.get(LAST_BATCH) == batch_name:
             return
-        first_open_on_arrival = F.to_date(F.col("updatedate") - self.lateness)
+        arrived_at = F.when(F.col("updatedate") <= wall_clock(local_now()), F.col("updatedate"))
+        first_open_on_arrival = F.to_date(arrived_at - self.lateness)
         arrivals = transactions.headers.select(TRANSACTION_ID, first_open_on_arrival.alias("cut"))
         self._sort_sales(sales.sales_facts(transactions).join(arrivals, TRANSACTION_ID), transactions, open_from)
         open_next = max(arrivals.agg(F.max("cut")).first()[0] or open_from, open_from)
-        notes = {_LAST_BATCH: batch_name, _OPEN_FROM: open_next.isoformat()}
+        notes = {LAST_BATCH: batch_name, _OPEN_FROM: open_next.isoformat()}
         self.closed_days.write(self._buckets(open_from, open_next), base=base, notes=notes)
 
     def _sort_sales(self, facts: DataFrame, transactions: Transactions, open_from: date) -> None:

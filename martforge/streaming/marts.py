@@ -8,14 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martforge.marts import compliments
 from martforge.marts.layers import MartFamily, Rollup
-from martforge.operators.merge import LoadMode, one_per_key, repeated_key
-from martforge.plans.corrections import corrections_table
+from martforge.marts.transactions import FOREIGN_KEYS
+from martforge.operators.id_scope import IdScope
+from martforge.operators.merge import one_per_key, repeated_key
+from martforge.plans.corrections import corrections_table, with_corrections
 from martforge.plans.refresh import apply_corrections, apply_headers
 from martforge.plans.warehouse import Warehouse
-from martforge.sinks.loads import load_staged
+from martforge.sinks.loads import replace_keys
 from martforge.sources.schemas import TRANSACTION_ID
 from martforge.sources.tables import Source
 from martforge.streaming.runner import StreamRun
+from martforge.workspace import staged
 
 
 def latest_headers(batch: DataFrame) -> DataFrame:
@@ -66,27 +69,29 @@ def stream_header_corrections(
 def stream_compliments(headers: DataFrame, promos: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Build the compliment mart from two streams, in which either side may arrive any time before the other.
 
-    The two are united and aggregated per transaction rather than joined. A stream-stream join would keep
-    every promotion for ever; this keeps one small row of state per transaction that may be a compliment.
+    Both sides wait for each other in stored tables, since no watermark could say when to stop waiting. Each batch
+    rebuilds the facts of its own transactions from their latest header, its stored correction and all promotions.
     """
-    orders = compliments.authorised_orders(headers)
-    details = [name for name in orders.columns if name != TRANSACTION_ID]
-    offers = compliments.compliment_promos(promos).selectExpr(
-        f"transactions_id_transaction AS {TRANSACTION_ID}", "promo_id", "transaction_promo_value"
-    )
-    matched = (
-        orders.select(TRANSACTION_ID, F.struct(*details).alias("header"))
-        .unionByName(offers, allowMissingColumns=True)
-        .groupBy(TRANSACTION_ID)
-        .agg(F.max("header").alias("header"), F.min("promo_id").alias("promo_id"), compliments.first_promo_value())
-        .where("header IS NOT NULL AND promo_id IS NOT NULL")
-        .select(TRANSACTION_ID, "header.*", "value")
-    )
-    facts, mart = compliments.FACT.prefixed(compliments.as_compliments(matched)), warehouse.mart(compliments.FACT)
-    mart.create(facts.schema)
+    fact, mart = compliments.FACT, warehouse.mart(compliments.FACT)
+    orders, offers = (warehouse.dated_table(name, "received") for name in ("compliment_orders", "compliment_promos"))
+    promos = compliments.compliment_promos(promos).withColumnRenamed(*FOREIGN_KEYS["transaction_has_promo"])
+    is_header, received = F.col("promo_id").isNull(), F.current_date().alias("received")
 
     def load(batch: DataFrame, _: str) -> None:
-        load_staged(mart, batch, LoadMode.UPSERT, compliments.FACT.key)
-        mart.compact()
-
-    return run.start(facts, load, output_mode="update")
+        offers.append(batch.where(~is_header).select(*promos.columns, received))
+        # Whatever its status, for a correction may restore it; and every later version of such an order.
+        candidates = batch.where("transaction_otoritas IS NOT NULL").select(TRANSACTION_ID)
+        if orders.is_loaded():
+            known = IdScope(batch, TRANSACTION_ID).keep(orders.read(), TRANSACTION_ID)
+            candidates = candidates.union(known.select(TRANSACTION_ID))
+        with staged(candidates.distinct()) as ids:
+            scope = IdScope(ids, TRANSACTION_ID)
+            orders.append(scope.keep(batch.where(is_header), TRANSACTION_ID).select(*headers.columns, received))
+            latest = one_per_key(scope.keep(orders.read(), TRANSACTION_ID), TRANSACTION_ID, "updatedate")
+            offered = scope.keep(offers.read(), TRANSACTION_ID)
+            facts = compliments.match_compliments(with_corrections(latest, warehouse), offered)
+            replace_keys(mart, ids.toDF(fact.key), fact.prefixed(facts))
+        for table in (orders, offers, mart):
+            table.compact()
+
+    return run.start(headers.unionByName(promos, allowMissingColumns=True), load)

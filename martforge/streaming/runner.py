@@ -1,35 +1,33 @@
 """Running a stream whose micro-batches are loaded into stored tables."""
 
 from collections.abc import Callable
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martforge.session import temporary_settings
 from martforge.workspace import scratch_folder
 
+LAST_BATCH = "last_batch"
+"""The note in which a table that must not take a batch twice remembers the last one."""
+
 
 @dataclass(frozen=True)
 class StreamRun:
     """How a stream runs. Started again with the same ``checkpoint``, it goes on from where it stopped.
 
     With an ``interval`` such as '1 minute' it runs until stopped; without, it ends once it has caught up.
-    ``state_partitions`` divides a stream's state for the life of its checkpoint; the session's number of shuffle
-    partitions is the default.
+    Whatever a stream has to remember lies in stored tables, so none of them has streaming state.
     """
 
     checkpoint: str
     interval: str | None = None
-    state_partitions: int | None = None
 
     def start(
         self,
         stream: DataFrame,
         load: Callable[[DataFrame, str], object],
         prepare: Callable[[DataFrame], DataFrame] | None = None,
-        output_mode: str = "append",
     ) -> StreamingQuery:
         """Call ``load(rows, batch_name)`` for each micro-batch, after ``prepare`` if that is given.
 
@@ -45,8 +43,6 @@ class StreamRun:
                 rows.write.parquet(folder.path)
                 load(spark.read.schema(rows.schema).parquet(folder.path), f"{stream_id}/{number}")
 
-        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with temporary_settings(spark, settings) if settings else nullcontext():
-            return writer.foreachBatch(load_batch).trigger(**trigger).start()
+        return writer.foreachBatch(load_batch).trigger(**trigger).start()

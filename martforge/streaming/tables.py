@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from martforge.functions.names import quoted
+from martforge.functions.names import column
 from martforge.operators.cleaning import TextRule, clean_text
 from martforge.operators.joins import key_columns
 from martforge.operators.merge import LoadMode, one_per_key
 from martforge.operators.projection import DOCUMENT_ID
 from martforge.plans.documents import screened
-from martforge.sinks.loads import Key, load_staged, replace_keys, upsert_newer
+from martforge.sinks.loads import Key, load_staged, upsert_newer
+from martforge.sinks.revised import RevisedTable
 from martforge.sinks.table import StoredTable
 from martforge.sources.documents import LINE_NO, parse_dump
 from martforge.sources.schemas import PRODUCT_DOCUMENT
-from martforge.streaming.runner import StreamRun
-
-_LAST_BATCH = "last_batch"
+from martforge.streaming.runner import LAST_BATCH, StreamRun
 
 
 def stream_corrections(
@@ -51,36 +50,31 @@ def stream_replica(master: DataFrame, replica: StoredTable, key: Key, order_by:
     return run.start(clean_text(master, TextRule.UPSERT), load, partial(one_per_key, key=keys, order_by=order_by))
 
 
+def latest_versions(documents: DataFrame) -> DataFrame:
+    """Each document's row with the highest line number, and the sum of its ``versions``."""
+    latest = F.max_by(F.struct(*map(column, documents.drop(DOCUMENT_ID, "versions").columns)), LINE_NO)
+    merged = documents.groupBy(DOCUMENT_ID).agg(latest.alias("latest"), F.sum("versions").alias("versions"))
+    return merged.select(DOCUMENT_ID, "latest.*", "versions")
+
+
 def stream_latest_documents(
     lines: DataFrame,
-    target: StoredTable,
+    target: RevisedTable,
     quarantine: StoredTable,
     run: StreamRun,
     schema: StructType = PRODUCT_DOCUMENT,
 ) -> StreamingQuery:
     """Keep each document's version with the highest line number, and in ``versions`` how many lines it had.
 
+    ``target`` must combine its rows by ``latest_versions``. A batch is then only appended, and reads nothing stored.
     Counting a batch twice would be wrong, so the table notes its last batch in the step that loads it.
     """
-    fields = ", ".join(map(quoted, [LINE_NO, *schema.names]))
-
-    def latest(documents: DataFrame) -> DataFrame:
-        return (
-            documents.groupBy(DOCUMENT_ID)
-            .agg(F.expr(f"max_by(struct({fields}), {LINE_NO}) AS latest"), F.sum("versions").alias("versions"))
-            .select(DOCUMENT_ID, "latest.*", "versions")
-        )
 
     def load(batch: DataFrame, batch_name: str) -> None:
-        base = target.version()
-        if base.notes.get(_LAST_BATCH) == batch_name:
+        if target.notes.get(LAST_BATCH) == batch_name:
             return
         with screened(parse_dump(batch, schema), quarantine) as documents:
-            ids, versions = documents.select(DOCUMENT_ID).distinct(), documents.withColumn("versions", F.lit(1))
-            if base.partitions:
-                versions = versions.unionByName(target.read(version=base).join(ids, DOCUMENT_ID, "left_semi"))
-            replace_keys(target, ids, latest(versions), base, {_LAST_BATCH: batch_name})
-        target.compact()
+            target.add(documents.withColumn("versions", F.lit(1)), {LAST_BATCH: batch_name})
         quarantine.compact()
 
     return run.start(lines, load)

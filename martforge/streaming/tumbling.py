@@ -1,50 +1,38 @@
-"""Sales per tumbling window, with state that a watermark keeps bounded."""
-
-from datetime import datetime
+"""Sales per tumbling window."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martforge.functions.times import wall_clock
 from martforge.marts import sales
-from martforge.marts.layers import OWNER
-from martforge.operators.joins import look_up
+from martforge.marts.layers import OWNER, regrain
 from martforge.operators.windows import days_of
 from martforge.sinks.table import StoredTable
-from martforge.streaming.runner import StreamRun
+from martforge.streaming.runner import LAST_BATCH, StreamRun
 
 
 def stream_tumbling_sales(
-    facts: DataFrame, target: StoredTable, run: StreamRun, length: str = "1 hour", lateness: str = "1 day"
+    facts: DataFrame, target: StoredTable, run: StreamRun, length: str = "1 hour"
 ) -> StreamingQuery:
-    """Keep the eight measures per tumbling window of local time, from a stream of rows of the sales fact.
+    """Keep the eight measures per tumbling window of local time, from a stream that brings each sales fact once.
 
-    This is the light alternative to ``stream_headers``: it stores no facts and its state is bounded by a
-    watermark, but a sale more than ``lateness`` behind the newest one may be left for a refresh to pick up.
-    ``target`` must be divided by the period of ``window_start``.
+    This is the light alternative to ``stream_headers``, as it stores no facts. The measures add up, so each batch's
+    sums are added to the stored windows, however old those are. There is no watermark for a sale to fall behind, or
+    for a sale with a wrong date to move. ``target`` must be divided by the period of ``window_start``.
     """
-    # A watermark needs instants, and starts at 1970. Taking the time since the year 1 as the instant aligns
-    # windows on local midnight, and puts no sale behind the watermark from the start.
-    origin = wall_clock(datetime.min)
-    instant = F.timestamp_seconds((F.col("datetime") - origin).cast("decimal(20,6)"))
-    window_start = F.timestamp_add("MICROSECOND", F.unix_micros("window.start"), origin)
-    buckets = (
-        sales.FACT.plain(facts)
-        .withColumn("instant", instant)
-        .withWatermark("instant", lateness)
-        .groupBy(*OWNER, "order_type", F.window("instant", length))
-        .agg(*sales.measures())
-        .select(*OWNER, "order_type", window_start.alias("window_start"), *sales.MEASURES)
-    )
-    key = [*OWNER, "order_type", "window_start"]
-
-    def load(changed: DataFrame, _: str) -> None:
-        if not target.is_loaded():
-            target.append(changed)
+
+    def sum_batch(batch: DataFrame) -> DataFrame:
+        windows = sales.FACT.plain(batch).groupBy(*OWNER, "order_type", F.window("datetime", length))
+        start = F.col("window.start").alias("window_start")
+        return windows.agg(*sales.measures()).select(*OWNER, "order_type", start, *sales.MEASURES)
+
+    def load(sums: DataFrame, batch_name: str) -> None:
+        base = target.version()
+        if base.notes.get(LAST_BATCH) == batch_name:
             return
-        days = days_of(changed, "to_date(window_start)")
-        unchanged = look_up(target.read_days(days), changed.select(*key), key, "left_anti", nulls_match=True)
-        target.replace_days(unchanged.unionByName(changed), days)
+        touched = base.partitions & base.layout.partitions_of(days_of(sums, base.layout.day))
+        if touched:
+            sums = regrain(sums.unionByName(target.read(touched, base)), ["order_type", "window_start"], sales.MEASURES)
+        target.write(sums, touched, base, {LAST_BATCH: batch_name})
 
-    return run.start(buckets, load, output_mode="update")
+    return run.start(facts, load, sum_batch)

@@ -1,23 +1,26 @@
 """Streams fed file by file: across batches, restarts, replays and any order of arrival."""
 
 import json
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from martforge.marts import compliments, sales, tax
+from martforge.marts.layers import OWNER
 from martforge.marts.transactions import Transactions
 from martforge.plans.config import Config
 from martforge.plans.mart_loads import load_fact
+from martforge.plans.refresh import apply_corrections, apply_headers
 from martforge.sources.schemas import product_fields
 from martforge.sources.tables import ParquetSource
 from martforge.streaming import marts, tables
 from martforge.streaming.closing import DayClosing
 from martforge.streaming.runner import StreamRun
 from martforge.streaming.tumbling import stream_tumbling_sales
-from tests.shop_tables import DAY, HEADERS, NEXT_DAY, correction, header, write_file
+from martforge.workspace import materialize
+from tests.shop_tables import DAY, HEADERS, NEXT_DAY, correction, header, write_file, write_tables
 from tests.support import assert_rows
 
 
@@ -135,8 +138,26 @@ def test_compliments_wait_across_restarts_for_whichever_side_comes_last(inbox, w
     assert_rows(values_after_catching_up(), [(1, None), (2, 8)])
 
 
+def test_streamed_compliments_follow_the_latest_header_and_stored_corrections(spark, inbox, warehouse, run, tmp_path):
+    def order(number, **others):
+        return header(number, "2023-10-02", 0, **{"otoritas": 7, "id_kasir_bayar": 3, "catatan": "z"} | others)
+
+    voided = {"pos_transactions": [order(1)], "transaction_updates": [correction(1, 1, "2023-10-02", 0, status="9")]}
+    source, later = ParquetSource(spark, write_tables(tmp_path / "source", voided)), datetime(2023, 10, 5)
+    apply_corrections(compliments.FAMILY, source, warehouse, source.table("transaction_updates"))
+    inbox.deliver("transaction_has_promo", *((number, number, 4, 5) for number in (1, 2, 3)))
+    inbox.deliver("pos_transactions", order(1), order(2, catatan="a", updatedate=later), order(3))
+    inbox.deliver("pos_transactions", order(2), order(3, otoritas=None, updatedate=later))
+    headers, promos = inbox.stream("pos_transactions"), inbox.stream("transaction_has_promo")
+    stream = marts.stream_compliments(headers, promos, warehouse, run)
+    stream.awaitTermination()
+    assert_rows(compliments.FACT.plain(warehouse.read(compliments.FACT)).select("transaction_id", "note"), [(2, "a")])
+    assert not stream.lastProgress.stateOperators
+
+
 def test_document_versions_are_counted_once_despite_a_replay(inbox, warehouse, run):
-    target, quarantine = warehouse.keyed_table("latest", ["_id"]), warehouse.plain_table("quarantine")
+    target = warehouse.revised_table("latest", ["_id"], tables.latest_versions)
+    quarantine = warehouse.plain_table("quarantine")
 
     def line(number, **fields):
         return number, json.dumps({"_id": {"$oid": "a"}, **fields})
@@ -151,6 +172,9 @@ def test_document_versions_are_counted_once_despite_a_replay(inbox, warehouse, r
     with_a_replay(start, run)
     assert_rows(target.read(), [("a", 5, "newest", None, 3)])
     assert_rows(quarantine.read(), [(3, "{", "not_a_json_object")])
+    assert target.folded.version().number == 1
+    target.fold()
+    assert_rows(target.read(), [("a", 5, "newest", None, 3)])
 
 
 def test_batches_of_different_streams_have_different_names(inbox, tmp_path):
@@ -183,6 +207,37 @@ def test_a_closed_day_is_emitted_once_and_later_sales_are_set_aside(inbox, shop,
     assert_rows(balance(), [("closed", DAY, 3), ("open", NEXT_DAY, 4), ("late", DAY, 8)])
 
 
+def test_an_arrival_in_the_future_closes_nothing_and_late_sales_reach_the_marts(spark, inbox, warehouse, run, tmp_path):
+    timely = [header(1, "2023-10-02", 1), header(2, "2023-10-09", 2, updatedate=datetime(2999, 1, 1))]
+    late = header(3, "2023-10-02", 4, updatedate=datetime(2023, 10, 9))
+    source = ParquetSource(spark, write_tables(tmp_path / "source", {"pos_transactions": [*timely, late]}))
+    loaded_in_time = source.table("pos_transactions").where("id_transaction < 3")
+    apply_headers(sales.FAMILY, source, warehouse, loaded_in_time, [sales.DAILY])
+
+    closing, last_day = DayClosing(warehouse), date(2023, 10, 9)
+    inbox.deliver("pos_transactions", *timely, late)
+    closing.start(inbox.stream("pos_transactions"), source, run).awaitTermination()
+    assert_rows(closing.balance().select("state", "date"), [("closed", DAY), ("open", last_day), ("late", DAY)])
+    assert closing.absorb_late_sales(source).days == [DAY]
+    daily = sales.DAILY.plain(warehouse.read(sales.DAILY))
+    assert_rows(daily.select("date", "sales_value"), [(DAY, 5), (last_day, 2)])
+
+
+def test_tumbling_windows_lose_no_late_sale_and_count_no_replay(spark, warehouse, run, tmp_path):
+    sold = ["2023-10-20 09:15", "2024-10-20 09:00", "2023-10-20 09:59", "2023-09-01 23:30", "1969-12-31 23:59"]
+    headers = [header(number, moment, 2**number) for number, moment in enumerate(sold)]
+    transactions = Transactions(ParquetSource(spark, write_tables(tmp_path / "source", {"pos_transactions": headers})))
+    facts, folder = materialize(sales.FACT.compute(transactions)), str(tmp_path / "facts")
+    target = warehouse.dated_table("windows", "window_start")
+    for number in range(len(sold)):
+        facts.where(F.col(sales.FACT.key) == number).coalesce(1).write.parquet(folder, mode="append")
+    stream = spark.readStream.schema(facts.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    with_a_replay(lambda how: stream_tumbling_sales(stream, target, how), run)
+    hour_and_date = F.hour("window_start"), F.to_date("window_start")
+    by_hour = target.read().select(*OWNER, "order_type", *hour_and_date, *sales.MEASURES)
+    assert_rows(by_hour, sales.HOURLY.compute(transactions))
+
+
 def test_tumbling_days_start_at_local_midnight_and_grow_across_batches(spark, shop, warehouse, run, tmp_path):
     facts, folder = sales.FACT.compute(Transactions(shop)), str(tmp_path / "facts")
     target = warehouse.dated_table("windows", "window_start")
