@@ -14,10 +14,11 @@ from martforge.plans import mart_loads
 from martforge.plans.backfill import backfill, catch_up, release_ready_months
 from martforge.plans.config import Config
 from martforge.plans.history import LoadHistory
-from martforge.plans.nightly import run_nightly
+from martforge.plans.nightly import run_nightly, run_replicas
 from martforge.plans.publish import publish_mart
 from martforge.plans.refresh import apply_arrivals, apply_correction_feed
 from martforge.plans.replica import sync_replica
+from martforge.plans.replica_tasks import ITEM_ATTRIBUTES
 from martforge.quality.validation import check_foreign_keys, validate_headers
 from martforge.session import build_session
 from martforge.sinks.exports import export_table
@@ -40,6 +41,7 @@ _ARGUMENTS = {
     "--first": {"type": date.fromisoformat, "help": "the first day; all days if left out"},
     "--last": {"type": date.fromisoformat, "help": "the last day"},
     "--merchant": {"type": int, "help": "load the facts of this merchant only"},
+    "--task": {"default": ITEM_ATTRIBUTES.name, "help": "the name of a replica task"},
     "--format": {"choices": ("csv", "json", "parquet"), "default": "json"},
     "--gzip": {"action": "store_true"},
     "--replace": {"action": "store_true", "help": "export over an earlier export"},
@@ -105,9 +107,17 @@ def _absorb_late(config: Config, options: Options) -> None:
         apply_arrivals(family, config.source, config.warehouse, TimeWindow.of_days(options.day), rollups=[])
 
 
-def _sync_replica(config: Config, _: Options) -> None:
-    """Bring the replica fully in line with its source, deletes included."""
-    sync_replica(config.source.table("m_item_attribute"), config.replica(), config.replica_key, local_now())
+def _replicate(config: Config, options: Options) -> None:
+    """Upsert every configured table's rows from the midnight of --first to that of --last."""
+    run_replicas(config, options.first, options.last)
+
+
+def _sync_replica(config: Config, options: Options) -> None:
+    """Bring one task's replica fully in line with its source, deletes included."""
+    task = {task.name: task for task in config.replica_tasks}.get(options.task)
+    if task is None or task.order_by:
+        raise SystemExit(f"{options.task} is not a configured task whose source has each key once")
+    sync_replica(task.extract.read(config.source, None), config.replica(task.name), task.key, local_now())
 
 
 def _validate(config: Config, _: Options) -> DataFrame:
@@ -155,7 +165,8 @@ _COMMANDS: dict[str, tuple[Callable[[Config, Options], DataFrame | None], Sequen
     "release-months": (_release_months, ["family"]),
     "refresh": (_refresh, []),
     "absorb-late": (_absorb_late, ["day"]),
-    "sync-replica": (_sync_replica, []),
+    "replicate": (_replicate, ["--first", "--last"]),
+    "sync-replica": (_sync_replica, ["--task"]),
     "validate": (_validate, []),
     "export": (_export, ["mart", "folder", "--format", "--gzip", "--replace"]),
     "publish": (_publish, ["mart", "--first", "--last", "--table"]),

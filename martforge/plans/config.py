@@ -2,26 +2,25 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+from martforge.plans.replica_tasks import ITEM_ATTRIBUTES, ReplicaTask
 from martforge.plans.warehouse import Warehouse
 from martforge.sinks.table import StoredTable
 from martforge.sources.database import Database, DatabaseSource
 from martforge.sources.tables import ParquetSource, Source
 
-REPLICA_JOB = "replica_repair"
-
 
 @dataclass(frozen=True)
 class Config:
     """Where the jobs read and write.
 
     ``keys`` gives a job's target another key than its usual one, as the warehouse can give it another name.
-    ``serving`` is the database that marts are published to, if there is one.
+    ``serving`` is the database that marts are published to, if there is one. ``replicas`` are the tables to copy.
     """
 
     source: Source
@@ -30,6 +29,7 @@ class Config:
     serving: Database | None = None
     retries: int = 1
     retry_delay_seconds: float = 30
+    replicas: Sequence[ReplicaTask] = (ITEM_ATTRIBUTES,)
 
     @classmethod
     def from_settings(cls, spark: SparkSession, settings: Mapping[str, Any]) -> Self:
@@ -43,20 +43,23 @@ class Config:
             source = ParquetSource(spark, **where)
         if "serving" in rest:
             rest["serving"] = Database(**rest["serving"])
+        if "replicas" in rest:
+            rest["replicas"] = list(map(ReplicaTask.from_settings, rest["replicas"]))
         return cls(source, Warehouse(spark, **rest.pop("warehouse")), **rest)
 
     @classmethod
-    def from_file(cls, spark: SparkSession, path: str | Path) -> Self:
-        return cls.from_settings(spark, json.loads(Path(path).read_text(encoding="utf-8")))
+    def from_file(cls, spark: SparkSession, path: str | Path, **overrides: Any) -> Self:
+        return cls.from_settings(spark, json.loads(Path(path).read_text(encoding="utf-8")) | overrides)
 
     @property
-    def replica_key(self) -> Sequence[str]:
-        return self.keys.get(REPLICA_JOB, ["id"])
-
-    def replica(self) -> StoredTable:
-        """The stored replica of the item attributes, which starts as a copy of what replication delivered."""
-        name = self.warehouse.table_names.get(REPLICA_JOB, "m_item_attribute_replica")
-        table = self.warehouse.dated_table(name, "created_at")
-        if not table.is_loaded():
-            table.overwrite(self.source.table("m_item_attribute_replica"))
-        return table
+    def replica_tasks(self) -> list[ReplicaTask]:
+        """The ``replicas``, under any other keys and table names that are set for them."""
+        names = self.warehouse.table_names
+        return [
+            replace(task, key=self.keys.get(task.name, task.key), target=names.get(task.name, task.target))
+            for task in self.replicas
+        ]
+
+    def replica(self, name: str = ITEM_ATTRIBUTES.name) -> StoredTable:
+        """The stored target of one replica task."""
+        return {task.name: task for task in self.replica_tasks}[name].stored_target(self.source, self.warehouse)

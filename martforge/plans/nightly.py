@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from martforge.functions.numbers import total
 from martforge.marts import compliments, sales, tax
 from martforge.marts.layers import Fact, Rollup
-from martforge.periods import ONE_DAY, TimeWindow
-from martforge.plans.config import REPLICA_JOB, Config
+from martforge.periods import TimeWindow
+from martforge.plans.config import Config
 from martforge.plans.history import LoadHistory
 from martforge.plans.mart_loads import load_fact, roll_up
-from martforge.plans.replica import repair_replica
 from martforge.session import run_together
-from martforge.sources.tables import Span
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +25,7 @@ log = logging.getLogger(__name__)
 class _Job(NamedTuple):
     name: str
     load: Callable[[], DataFrame]
-    amount_column: str
+    amount_column: str | None
 
 
 def run_nightly(config: Config, day: date) -> DataFrame:
@@ -50,36 +48,47 @@ def run_nightly(config: Config, day: date) -> DataFrame:
 
         return _Job(layer.job, load, layer.prefix + amount)
 
-    def repair() -> DataFrame:
-        master = source.table("m_item_attribute", Span("created_at", window.start, window.end))
-        return repair_replica(master, config.replica(), config.replica_key, day, day + ONE_DAY)
-
     chains = [
         [fact(sales.FACT, "sales_value"), rollup(sales.HOURLY, "sales_value"), rollup(sales.DAILY, "sales_value")],
         [fact(tax.FACT, "tax_value"), rollup(tax.DAILY, "tax_value")],
         [fact(compliments.FACT, "value")],
-        [_Job(REPLICA_JOB, repair, "extra_price")],
+        *([job] for job in _replica_jobs(config, window)),
     ]
     history = LoadHistory(warehouse)
 
     def run_chain(jobs: Sequence[_Job]) -> DataFrame:
-        return reduce(DataFrame.union, [_summary(job, _run_with_retries(job, day, config, history)) for job in jobs])
+        return reduce(DataFrame.union, [_summary(job, _run_with_retries(job, [day], config, history)) for job in jobs])
 
     return reduce(DataFrame.union, run_together(warehouse.spark, [partial(run_chain, jobs) for jobs in chains]))
 
 
-def _run_with_retries(job: _Job, day: date, config: Config, history: LoadHistory) -> DataFrame:
+def run_replicas(config: Config, first: date | None = None, last: date | None = None) -> dict[str, DataFrame]:
+    """Run every replica task from the midnight of ``first`` to that of ``last``; return the stored targets by task.
+
+    A failed task leaves its target as it was. It is retried and then fails the run, once the others have finished.
+    """
+    jobs, history = _replica_jobs(config, TimeWindow.between_midnights(first, last)), LoadHistory(config.warehouse)
+    runs = [partial(_run_with_retries, job, [], config, history) for job in jobs]
+    return {job.name: target for job, target in zip(jobs, run_together(config.warehouse.spark, runs), strict=True)}
+
+
+def _replica_jobs(config: Config, window: TimeWindow) -> list[_Job]:
+    tasks = config.replica_tasks
+    return [_Job(task.name, partial(task.run, config.source, config.warehouse, window), task.amount) for task in tasks]
+
+
+def _run_with_retries(job: _Job, days: Sequence[date], config: Config, history: LoadHistory) -> DataFrame:
     for _ in range(config.retries):
         try:
-            with history.attempt(job.name, [day]):
+            with history.attempt(job.name, days):
                 return job.load()
         except Exception:
-            log.exception("%s failed for %s; retrying in %s s", job.name, day, config.retry_delay_seconds)
+            log.exception("%s failed; retrying in %s s", job.name, config.retry_delay_seconds)
             time.sleep(config.retry_delay_seconds)
-    with history.attempt(job.name, [day]):
+    with history.attempt(job.name, days):
         return job.load()
 
 
 def _summary(job: _Job, target: DataFrame) -> DataFrame:
-    amount = total(job.amount_column).alias("amount")
+    amount = total(job.amount_column or F.lit(0)).alias("amount")
     return target.agg(F.lit(job.name).alias("job"), F.count("*").alias("row_count"), amount)

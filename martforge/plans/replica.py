@@ -72,7 +72,8 @@ def sync_replica(
     with staged(drift) as changes:
         found = dict(changes.groupBy("problem").count().collect())
         if found:
-            copies = changes.where("new IS NOT NULL").select(*keys, "new.*", wall_clock(run_time).alias(stamp_column))
+            stamp = [wall_clock(run_time).alias(stamp_column)] if stamp_column in base.schema.names else []
+            copies = changes.where("new IS NOT NULL").select(*keys, "new.*", *stamp)
             replace_keys(replica, changes.select(*keys), copies, base)
     counts = SyncCounts(*(found.get(problem, 0) for problem in ("missing", "stale", "extra")))
     log.info("synced %s: %s", replica.path, counts)

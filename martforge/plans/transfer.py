@@ -1,20 +1,26 @@
-"""The generic transfer: clean an extract and load it, with an audit record if one is wanted."""
+"""The generic transfer: clean an extract and load or export it, with an audit record if one is wanted."""
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martforge.functions.names import quoted
 from martforge.operators import cleaning
 from martforge.operators.joins import key_columns
 from martforge.operators.merge import LoadMode
 from martforge.operators.projection import drop_columns
-from martforge.periods import local_now
+from martforge.periods import ALL_TIME, TimeWindow, local_now
 from martforge.session import small_frame
+from martforge.sinks.exports import export_days
+from martforge.sinks.formats import Csv, file_format
 from martforge.sinks.loads import Key, load
 from martforge.sinks.table import StoredTable
+from martforge.sources.extract import Extract
+from martforge.sources.tables import Source
 from martforge.workspace import staged
 
 _AUDIT = "table_name string, num_row long, actdate timestamp_ntz, duration double"
@@ -69,6 +75,30 @@ def transfer(
     return target.read()
 
 
+def transfer_to_files(
+    source: Source,
+    extract: Extract,
+    prefix: str,
+    steps: Cleaning | None = None,
+    days: Collection[date] | None = None,
+    format: str = "csv",
+    delimiter: str = ",",
+    replace: bool = False,
+) -> DataFrame:
+    """Clean an extract and export each of ``days``, by default all, as ``export_days`` does; CSV has no header.
+
+    Returns the rows that the files hold, each after the name of its ``destination``.
+    """
+    written_as = Csv(delimiter, header=False) if file_format(format) == Csv() else file_format(format)
+    window = TimeWindow.of_days(min(days), max(days)) if days else ALL_TIME
+    rows = (steps or Cleaning()).apply(extract.read(source, window))
+    destinations = export_days(rows, extract.time_column, prefix, days, written_as, replace)
+    if not destinations:
+        return rows.select(F.lit("").alias("destination"), "*").where("false")
+    folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("destination")
+    return written_as.read(source.spark, list(destinations.values()), rows.schema).select(folder_name, "*")
+
+
 def audited_load(
     name: str,
     extract: DataFrame,

@@ -2,22 +2,32 @@
 
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.functions.text import LINE_BREAKS_AND_TABS
 from martforge.marts.transactions import FOREIGN_KEYS
 from martforge.operators.merge import LoadMode
-from martforge.operators.projection import lay_out
+from martforge.operators.projection import lay_out, stack
+from martforge.periods import TimeWindow
+from martforge.plans.config import Config
+from martforge.plans.header_history import record_corrections, start_history
+from martforge.plans.nightly import run_replicas
 from martforge.plans.replica import find_drift, repair_replica, sync_replica
-from martforge.plans.transfer import Cleaning, audited_load, transfer
+from martforge.plans.replica_tasks import ReplicaTask
+from martforge.plans.transfer import Cleaning, audited_load, transfer, transfer_to_files
 from martforge.queries.trial import stored_headers, stored_replica, trial
 from martforge.session import run_together
 from martforge.sinks.loads import load
+from martforge.sources.extract import Extract
 from martforge.sources.schemas import MERCHANT, OUTLET, SOLD_AT, TRANSACTION_ID
 from martforge.sources.tables import ParquetSource
+from martforge.workspace import scratch_folder
 
 FIRST_REPAIRED_DAY = date(2022, 1, 27)
+REPLICAS_FILE = Path(__file__).with_name("steps") / "replicas.json"
 
 _CLEAN_HEADERS = """
     id_transaction bigint, m_user_id_user bigint, m_cabang_id_cabang bigint, transaction_tgl timestamp_ntz,
@@ -118,6 +128,48 @@ def table_transfer_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*described, "stock", *times, "synced_at")
 
 
+def table_transfer_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned headers, read back from the headerless CSV export of each day."""
+    steps = Cleaning(["transaction_type_detail"], LINE_BREAKS_AND_TABS, casts={"transaction_refund": "boolean"})
+    prefix = f"{scratch_folder(spark, 'export').path}/transactions_"
+    return transfer_to_files(ParquetSource(spark, data_dir), Extract("pos_transactions", SOLD_AT), prefix, steps)
+
+
+def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every header, after all corrections have been recorded."""
+    source, warehouse = trial(spark, data_dir)
+    history = start_history(warehouse, source.table("pos_transactions"))
+    return record_corrections(history, source.table("transaction_updates"))
+
+
+def replica_tasks_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of three configured replicas, with whether the run 'inserted' or 'matched' it or left it 'untouched'."""
+    root = scratch_folder(spark, "warehouse").path
+    config = Config.from_file(spark, REPLICAS_FILE, source={"folder": data_dir}, warehouse={"root": root})
+    targets = run_replicas(config, first=FIRST_REPAIRED_DAY)
+    shown = {
+        "attributes": ("name", "synced_at"),
+        "headers": ("transaction_catatan", "transaction_tgl_payment"),
+        "loads": ("run_state", "CAST(NULL AS TIMESTAMP_NTZ)"),
+    }
+
+    def report(task: ReplicaTask) -> DataFrame:
+        batch = task.batch(config.source, TimeWindow.between_midnights(FIRST_REPAIRED_DAY, None))
+        before = config.source.table(task.starts_as) if task.starts_as else batch.where("false")
+        known = before.select(*task.key, F.lit("matched").alias("outcome"))
+        outcomes = batch.select(*task.key).distinct().join(known, task.key, "left").fillna({"outcome": "inserted"})
+        text, kept_time = shown[task.name]
+        return targets[task.name].join(outcomes, task.key, "left").selectExpr(
+            f"concat_ws('|', {', '.join(task.key)}) AS row_key",
+            "coalesce(outcome, 'untouched') AS outcome",
+            f"{task.extract.time_column} AS row_time",
+            f"{text} AS row_text",
+            f"{kept_time} AS kept_time",
+        )
+
+    return stack("task", {task.name: report(task) for task in config.replica_tasks})
+
+
 def replica_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica after re-copying the master rows created since 2022-01-27."""
     source = ParquetSource(spark, data_dir)

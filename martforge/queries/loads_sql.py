@@ -101,3 +101,54 @@ WITH drift AS ({REPLICA_DRIFT})
 SELECT * FROM m_item_attribute_replica ANTI JOIN drift USING (id)
 UNION ALL
 SELECT * REPLACE ({_WITHOUT_NUL}), TIMESTAMP '2024-03-11' FROM m_item_attribute SEMI JOIN drift USING (id)"""
+
+_CLEANED_TEXTS = ", ".join(
+    f"{unmarked(flattened(entry.name))} AS {entry.name}"
+    for entry in SCHEMAS["pos_transactions"]
+    if entry.dataType.simpleString() == "string" and entry.name != "transaction_type_detail"
+)
+
+TABLE_TRANSFER_EXPORT = f"""
+SELECT 'transactions_' || transaction_tgl::DATE || '.csv' AS destination,
+       * EXCLUDE (transaction_type_detail)
+       REPLACE ({_CLEANED_TEXTS}, coalesce(transaction_refund, 0) != 0 AS transaction_refund)
+FROM pos_transactions WHERE transaction_tgl IS NOT NULL"""
+
+TRANSACTION_HISTORY = f"""
+SELECT id_transaction, (row_number() OVER versions)::INT AS version_no, update_id,
+       {", ".join(name for name in _CORRECTED_COLUMNS if name != "updatedate")},
+       updatedate AS valid_from, lead(updatedate) OVER versions AS valid_to,
+       version_no = count(*) OVER (PARTITION BY id_transaction) AS is_current
+FROM (SELECT * FROM pos_transactions UNION ALL BY NAME SELECT DISTINCT * FROM transaction_updates)
+WINDOW versions AS (PARTITION BY id_transaction ORDER BY update_id NULLS FIRST)"""
+
+
+def _replicated(task: str, source: str, before: str, key: str, order: str, time: str, text: str, kept: str) -> str:
+    return f"""
+    SELECT '{task}' AS task, row_key,
+           CASE WHEN new.row_time IS NULL THEN 'untouched' WHEN old.is_there THEN 'matched' ELSE 'inserted' END outcome,
+           coalesce(new.row_time, old.row_time) AS row_time,
+           if(new.row_time IS NULL, old.row_text, new.row_text) AS row_text, kept_time
+    FROM (SELECT {key} AS row_key, true is_there, {time} row_time, {text} row_text, {kept} kept_time FROM {before}) old
+    FULL JOIN (
+        SELECT replace({key}, chr(0), '') AS row_key, {time} AS row_time, replace({text}, chr(0), '') AS row_text
+        FROM {source} WHERE {time} >= TIMESTAMP '2022-01-27'
+        QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY {order} DESC) = 1) new USING (row_key)"""
+
+
+REPLICA_TASKS_RUN = " UNION ALL ".join(
+    [
+        _replicated(
+            "attributes", "m_item_attribute", "m_item_attribute_replica", key="id::VARCHAR", order="id",
+            time="created_at", text="name", kept="synced_at",
+        ),
+        _replicated(
+            "headers", "transaction_updates", "pos_transactions", key="id_transaction::VARCHAR", order="update_id",
+            time="updatedate", text="transaction_catatan", kept="transaction_tgl_payment",
+        ),
+        _replicated(
+            "loads", "load_history", "load_history WHERE false", key="job_name || '|' || data_date", order="attempt_id",
+            time="actdate", text="run_state", kept="NULL::TIMESTAMP",
+        ),
+    ]
+)

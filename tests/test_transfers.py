@@ -13,10 +13,14 @@ from martforge.operators.merge import LoadMode
 from martforge.operators.projection import lay_out
 from martforge.periods import local_now
 from martforge.plans.config import Config
+from martforge.plans.header_history import record_corrections, start_history
+from martforge.plans.nightly import run_replicas
 from martforge.plans.replica import SyncCounts, find_drift, repair_replica, sync_replica
-from martforge.plans.transfer import Cleaning, audited_load, transfer
+from martforge.plans.transfer import Cleaning, audited_load, transfer, transfer_to_files
 from martforge.queries.loads import load_audit
-from tests.shop_tables import DAY, NEXT_DAY
+from martforge.sources.extract import Extract
+from martforge.sources.tables import ParquetSource
+from tests.shop_tables import DAY, NEXT_DAY, correction, write_tables
 from tests.support import assert_rows, duck
 
 
@@ -131,3 +135,55 @@ def test_a_sync_is_all_or_nothing_and_leaves_no_drift(shop, warehouse, break_wri
     version = replica.version()
     assert sync_replica(master, replica, "id", now) == SyncCounts(0, 0, 0)
     assert replica.version() == version
+
+
+def test_a_transfer_to_files_restricts_cleans_and_replaces(shop, frame, tmp_path):
+    def export(ids, replace=False, pattern="N"):
+        columns = ["id_transaction", "transaction_tgl", "transaction_no_nota", "transaction_refund", "status"]
+        listed = {"id_transaction": frame("id long", *zip(ids))}
+        extract = Extract("pos_transactions", "transaction_tgl", columns, {"transaction_purpose": "5"}, listed)
+        steps = Cleaning(["status"], pattern, casts={"transaction_refund": "boolean", "transaction_no_nota": "int"})
+        return transfer_to_files(shop, extract, f"{tmp_path}/t_", steps, [DAY, NEXT_DAY], "csv", ";", replace)
+
+    assert_rows(export([2, 5, 7]).select("destination"), [("t_2023-10-02.csv",), ("t_2023-10-03.csv",)])
+    [part] = (tmp_path / "t_2023-10-02.csv").glob("part-*")
+    with pytest.raises(FileExistsError):
+        export([1])
+    with pytest.raises(Exception, match="does not fit"):
+        export([1], replace=True, pattern="X")
+    assert part.read_text() == "2;2023-10-02 09:45:00.000000;2;true\n"
+    assert_rows(export([1], replace=True).select("id_transaction"), [(1,)])
+    assert not (tmp_path / "t_2023-10-03.csv").exists()
+
+
+def test_any_configured_table_is_replicated_and_a_failed_task_stops_no_other(spark, frame, tmp_path, break_writes):
+    prices = [("a\0", 1, datetime(2023, 10, 2)), ("a", 2, datetime(2023, 10, 3)), ("b", 3, datetime(2023, 10, 4))]
+    frame("code string, price int, changed timestamp_ntz", *prices).write.parquet(f"{tmp_path}/prices.parquet")
+    task = {"extract": {"table": "prices", "time_column": "changed"}, "key": "code", "order_by": "changed"}
+    settings = {"source": {"folder": str(tmp_path)}, "warehouse": {"root": f"{tmp_path}/w"}, "retry_delay_seconds": 0}
+    tasks = [task | {"name": name, "target": name} for name in ("failing", "sound")]
+    config = Config.from_settings(spark, settings | {"replicas": tasks})
+
+    break_writes("failing", times=2)
+    with pytest.raises(OSError):
+        run_replicas(config, DAY, NEXT_DAY)
+    assert config.replica("sound").is_loaded() and not config.replica("failing").is_loaded()
+    break_writes("failing")
+    for target in run_replicas(config, DAY, NEXT_DAY).values():
+        assert_rows(target, [prices[1]])
+    with pytest.raises(ValueError, match="key is required"):
+        Config.from_settings(spark, settings | {"replicas": [tasks[0] | {"key": None}]})
+
+
+def test_a_late_correction_takes_its_place_in_the_history(spark, shop, warehouse, tmp_path):
+    updates = 2 * [correction(9, 1, "2023-11-09", 90), correction(4, 1, "2023-10-04", 40)]
+    updates.append(correction(5, 99, "2023-10-05", 50))
+    feed = ParquetSource(spark, write_tables(tmp_path, {"transaction_updates": updates})).table("transaction_updates")
+    history = start_history(warehouse, shop.table("pos_transactions").where("id_transaction = 1"))
+    record_corrections(history, feed.where("update_id = 9"))
+    versions = record_corrections(history, feed).select("version_no", "transaction_total", "valid_to", "is_current")
+    ended = [(1, 100, datetime(2023, 10, 4), False), (2, 40, datetime(2023, 11, 9), False)]
+    assert_rows(versions, [*ended, (3, 90, None, True), (1, 50, None, True)])
+    version = history.version()
+    record_corrections(history, feed)
+    assert history.version() == version
