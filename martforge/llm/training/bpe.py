@@ -1,6 +1,7 @@
 """Byte-level byte-pair encoding of whole texts, and its decoding, with the vocabulary of a ``tokenizer.json`` file."""
 
 import json
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from martforge.llm.support.arrays import bytes_of, lists, to_numpy
 from martforge.llm.support.columns import map_slices, text_or_empty
@@ -28,6 +30,17 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
+def _unrecognised_characters() -> list[tuple[int, int]]:
+    """The ranges of letters and digits that are newer than the Unicode tables of the ``tokenizers`` library."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    splitter, points = ByteLevel(add_prefix_space=False), set()
+    for pattern, example in ((r"\p{L}", "a"), (r"\p{N}", "1")):
+        # Between two characters of its class, only one that the library does not recognise becomes a word by itself.
+        probe = example.join(["", *regex.findall(pattern, everything), ""])
+        points |= {ord(probe[start]) for _, (start, _) in splitter.pre_tokenize_str(probe) if start % 2}
+    return list(zip(sorted(p for p in points if p - 1 not in points), sorted(p for p in points if p + 1 not in points)))
+
+
 def _is_supported(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     options = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
@@ -44,6 +57,7 @@ class ByteBpe:
     merges: Merges
     added_ids: dict[str, int]
     spellings: pa.Array
+    unrecognised: list[tuple[int, int]]
 
     @classmethod
     def load(cls, path: str | Path) -> Self:
@@ -61,11 +75,12 @@ class ByteBpe:
             merges=Merges([(ids[left], ids[right], ids[left + right]) for left, right in merges]),
             added_ids=added_ids,
             spellings=pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], pa.binary()),
+            unrecognised=_unrecognised_characters(),
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Each distinct word of the batch is merged once."""
-        words = pa.array(map(self._splitter(), texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
+        words = pa.array(map(self._splitter(texts), texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
         numbered = words.flatten().dictionary_encode()
         ids = self._encode_words(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
@@ -78,8 +93,11 @@ class ByteBpe:
         joined = pc.binary_join(tokens, b"").to_pylist()
         return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
-    def _splitter(self) -> Callable[[str], list[str]]:
-        find_words = regex.compile(_WORD_PATTERN).findall
+    def _splitter(self, texts: pa.Array) -> Callable[[str], list[str]]:
+        pattern, too_new = _WORD_PATTERN, "".join(f"{chr(first)}-{chr(last)}" for first, last in self.unrecognised)
+        if too_new and pc.any(pc.match_substring_regex(texts, f"[{too_new}]")).as_py():
+            pattern = regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{too_new}]]", pattern)
+        find_words = regex.compile(pattern, regex.VERSION1).findall
         added = "|".join(map(regex.escape, sorted(self.added_ids, key=len, reverse=True)))
         split_at_added = regex.compile(f"({added or '(?!)'})").split
 
