@@ -5,8 +5,9 @@ from typing import Self
 
 import numpy as np
 
-_DEPTH = 8
-ROWS_PER_TREE = 1 << _DEPTH
+# Junk comes in clusters, which large samples and deep trees make look ordinary.
+ROWS_PER_TREE = 64
+_DEPTH = 3
 
 
 def _expected_path(size: int) -> float:
