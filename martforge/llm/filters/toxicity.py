@@ -101,7 +101,8 @@ def fit_toxicity_model(
     """
     with scratch_tables(docs.sparkSession) as stage:
         texts, known = docs.select("doc_id", "text"), stage(known_labels(labels, "toxic"))
-        evidence = Evidence({**lexicons, **mine_lexicons(with_labels(texts, known), max_terms, stage)})
+        given = {**lexicons, "all_given": [term for terms in lexicons.values() for term in terms]}
+        evidence = Evidence(given | mine_lexicons(with_labels(texts, known), max_terms, stage))
         examples = stage(_examples(texts, known, evidence))
         label_model = _fit_label_model(examples, evidence.voters)
         labelled = stage(examples.withColumn("posterior", _posterior(label_model, evidence.voters)))

@@ -64,11 +64,12 @@ def _expectation_maximisation(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The labelers' rates, the posterior labels, and the weights of kinds and votes in their log-odds.
 
-    Two anchors give the classes their meaning: a proved span is personal, and one that nobody votes for is not.
+    It starts from the majority vote. Two anchors keep the meaning of the classes: a proved span is personal, and one
+    that nobody votes for is not.
     """
     is_right = np.stack([~_SAYS_PERSONAL, _SAYS_PERSONAL])
     certain, supported = kinds @ _IS_CERTAIN > 0, votes @ _SAYS_PERSONAL > 0
-    posterior = np.where(certain, 1, supported * _sigmoid(votes @ np.where(_SAYS_PERSONAL, 2, -2)))
+    posterior = (certain | (votes @ np.where(_SAYS_PERSONAL, 1, -1) > 0)).astype(float)
     for _ in range(_EM_STEPS):
         spans = np.stack([1 - posterior, posterior]) * counts
         rates = _with_belief(spans @ votes, spans @ kinds @ _APPLIES, np.where(is_right, _RIGHT_RATE, _WRONG_RATE))
