@@ -1,5 +1,7 @@
 """Dashboard views, breakdowns and estimates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.marts import compliments, sales, tax
@@ -8,6 +10,7 @@ from martforge.periods import Grain
 from martforge.queries.marts import SCHEDULED_DAY, built
 from martforge.queries.trial import trial
 from martforge.reports import breakdowns, dashboard, sketches
+from martforge.session import run_together
 from martforge.sinks.table import Layout, StoredTable
 from martforge.sources.tables import ParquetSource
 
@@ -28,10 +31,10 @@ def sales_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlet_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, tax and compliments per outlet and trading day."""
-    transactions = _transactions(spark, data_dir)
-    marts = (mart.compute(transactions) for mart in (sales.DAILY, tax.DAILY, compliments.FACT))
-    return dashboard.outlet_overview(*marts)
+    """Sales, tax and compliments per outlet and trading day, from the three stored marts."""
+    (source, warehouse), marts = trial(spark, data_dir), (sales.DAILY, tax.DAILY, compliments.FACT)
+    run_together(spark, [partial(warehouse.mart(mart).overwrite, mart.compute(Transactions(source))) for mart in marts])
+    return dashboard.outlet_overview(*map(warehouse.read, marts))
 
 
 def compliments_by_authoriser(spark: SparkSession, data_dir: str) -> DataFrame:
