@@ -5,9 +5,9 @@ from typing import Self
 
 import numpy as np
 
-# Junk comes in clusters, which large samples and deep trees make look ordinary.
-ROWS_PER_TREE = 64
-_DEPTH = 3
+# Junk comes in clusters, which large samples and deep trees make look ordinary; smaller ones miss lone outliers.
+ROWS_PER_TREE = 128
+_DEPTH = 5
 
 
 def _expected_path(size: int) -> float:

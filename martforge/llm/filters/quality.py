@@ -74,7 +74,7 @@ def _calibrate(labelled: DataFrame, forest: IsolationForest) -> float:
 def fit_quality_model(measured: DataFrame, labels: DataFrame, trees: int = 500, seed: int = 0) -> QualityModel:
     """Learn from ``doc_id`` and ``rule_statistics``, which are read several times and so are best stored first.
 
-    Each tree is grown on 64 documents, drawn from all that pass the fixed rules. The threshold is calibrated on all
+    Each tree is grown on 128 documents, drawn from all that pass the fixed rules. The threshold is calibrated on all
     such documents that have a ``quality`` in ``labels`` (1 is good). Null and contradictory labels are ignored, and
     without both good and bad examples the threshold is 0.65.
     """
