@@ -37,12 +37,13 @@ def _locate(matches: Column) -> Column:
     values, gaps = matches["values"], matches["gaps"]
 
     def proposal(end: Column, i: Column) -> Column:
+        before = F.concat_ws("", F.get(gaps, i - 1), F.get(values, i - 1), gaps[i])
         return F.struct(
             (end - F.length(values[i])).alias("start"),
             matches["rank"].alias("rank"),
             end.alias("end"),
             values[i].alias("value"),
-            F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
+            F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
             F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
         )
 
