@@ -2,9 +2,9 @@
 
 One index of the whole corpus would need a round for every byte of its longest text. So texts are cut into short
 pieces, such that equal windows lie in pieces with the same seed (see ``pieces``). A seed that only one text has can
-match nothing. The other pieces are sorted by seed into Spark's shuffle files, which each task reads in sequence,
-building the suffix array of a few thousand pieces at a time (see ``collection_bwt``). Hashes only route the pieces;
-every match is read from the common prefixes.
+match nothing, and identical pieces count as one. The others are sorted by seed into Spark's shuffle files, which each
+task reads in sequence, building the suffix array of a few thousand pieces at a time (see ``collection_bwt``). Seeds
+only route the pieces; which windows two pieces share is read from the common prefixes.
 """
 
 from collections.abc import Iterator
@@ -30,6 +30,7 @@ _VERDICTS = "piece binary, earliest long, skip int, reach int"
 _SPANS = "array<struct<start int, end int>>"
 # Hashing makes many passes over eight bytes per byte of text, which should stay in the processor's cache.
 _SLICE_BYTES = 128 << 10
+_DIGEST_BYTES = 16
 
 
 def _shared_pieces(texts: DataFrame, window: int, stage: Stage) -> DataFrame:
@@ -64,17 +65,21 @@ def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
 
 
 def _judge_collection(window: int, pieces: pa.RecordBatch) -> pa.RecordBatch:
-    """For each piece the bytes ``skip`` to ``reach`` under windows that occur before the piece's earliest document."""
-    data, offsets = bytes_of(pieces["piece"])
-    lengths, earliest = np.diff(offsets), to_numpy(pieces["earliest"])
-    index = index_collection(data, lengths)
-    is_window = index.starts + window <= lengths[index.strings]
-    strings, starts = index.strings[is_window], index.starts[is_window]
+    """For each piece the bytes ``skip`` to ``reach`` under windows that occur before the piece's earliest document.
+
+    A piece that is alone with its seed shares no window with another, and is not indexed.
+    """
+    per_seed = np.diff(run_starts(to_numpy(pieces["seed"])), append=len(pieces))
+    rivals, earliest = np.flatnonzero(np.repeat(per_seed > 1, per_seed)), to_numpy(pieces["earliest"])
+    data, offsets = bytes_of(pieces["piece"].take(rivals))
+    index = index_collection(data, np.diff(offsets))
+    is_window = index.starts + window <= np.diff(offsets)[index.strings]
+    strings, starts = rivals[index.strings[is_window]], index.starts[is_window]
     # Equal windows are neighbours in the suffix array, with a common prefix of at least their length.
     differs = index.lcp[is_window] < window
     first_seen = np.minimum.reduceat(earliest[strings], np.flatnonzero(differs))[np.cumsum(differs) - 1]
     repeated = first_seen < earliest[strings]
-    skip, reach = lengths.astype(np.int32), np.zeros(len(lengths), np.int32)
+    skip, reach = np.full(len(pieces), window, np.int32), np.zeros(len(pieces), np.int32)
     np.minimum.at(skip, strings[repeated], starts[repeated].astype(np.int32))
     np.maximum.at(reach, strings[repeated], starts[repeated].astype(np.int32) + window)
     return pa.record_batch({"piece": pieces["piece"], "earliest": earliest, "skip": skip, "reach": reach})
@@ -86,12 +91,15 @@ def _distinct_pieces(pieces: DataFrame) -> DataFrame:
 
 def _with_verdicts(pieces: DataFrame, distinct: DataFrame, verdicts: DataFrame) -> DataFrame:
     """A verdict holds for a piece's earliest document; in any later one, all of the piece is repeated."""
-    judged = salted_join(pieces.drop("seed"), verdicts, "piece", distinct, ["first_id"])
+    sized = pieces.drop("seed").withColumn("length", F.length("piece"))
+    digest = F.unhex(F.substring(F.sha2("piece", 256), 1, 2 * _DIGEST_BYTES))
+    sized, verdicts, distinct = (rows.withColumn("piece", digest) for rows in (sized, verdicts, distinct))
+    judged = salted_join(sized, verdicts, "piece", distinct, ["first_id"])
     later = F.col("first_id") > F.col("earliest")
     return judged.withColumns(
         {
             "skip": F.when(later, 0).otherwise(F.col("skip")),
-            "reach": F.when(later, F.length("piece")).otherwise(F.col("reach")),
+            "reach": F.when(later, F.col("length")).otherwise(F.col("reach")),
         }
     )
 
@@ -156,7 +164,7 @@ def _without(data: Column, spans: Column) -> Column:
     return F.array_join(let(data, parts).cast("array<string>"), "").cast("binary")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, collection_size: int = 2048) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, collection_size: int = 8192) -> DataFrame:
     """Remove every UTF-8 byte under a string of ``window`` bytes that a document with a smaller id also has.
 
     Strings are judged on the input, may overlap, and never cross documents. Adds ``removed``, the maximal removed runs
