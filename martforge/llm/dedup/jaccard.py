@@ -4,7 +4,7 @@
 2. A text that can spend all its units on subsets which no other text has is finished. That is most of a corpus.
 3. The others are indexed by their subsets and one-deletion neighbourhoods, and each spends its units on the
    shortest index lists.
-4. Texts that share a candidate form a block, and a text visits each block that holds one of its candidates. There the
+4. Texts on a much-read list form a block, and a text visits each block that holds one of its candidates. There the
    words themselves are compared. So a text travels once per block instead of once per pair, and no pair is a row.
 """
 
@@ -27,6 +27,8 @@ from martforge.workspace import Stage
 TILE_SHINGLES = 1 << 18
 # What even the shortest text counts for in a tile, which bounds the tile's matrix of pairs.
 _LEAST_WEIGHT = 256
+# Comparing this many pairs in a tile costs about as much as sending one text there.
+_MEETINGS_PER_VISIT = 64
 _ENTRY_SLICE_BYTES = 1 << 20
 
 
@@ -99,17 +101,20 @@ def _blocks_and_visits(entries: DataFrame, stage: Stage) -> DataFrame:
     probes = stage(_allocate(entries))
     postings = entries.where("is_home").select("node", _index_list(F.col("is_deletion")))
     uses = postings.withColumn("is_probe", F.lit(False)).unionByName(probes.withColumn("is_probe", F.lit(True)))
+    is_probe = F.col("is_probe")
     summary = uses.groupBy("list").agg(
-        F.min(F.when(~F.col("is_probe"), F.col("node"))).alias("head"),
+        F.min(F.when(~is_probe, F.col("node"))).alias("head"),
         F.count("*").alias("count"),
-        F.bool_or("is_probe").alias("is_read"),
+        F.count_if(is_probe).alias("readers"),
     )
-    read = stage(summary.where("is_read"))
-    uses = stage(salted_join(uses, read.select("list", "head"), "list", read, ["node"]))
-
-    # Near copies read the same lists, so the first text of those lists names one block for most of them.
-    first_candidate = F.min(F.when(F.col("is_probe"), F.col("head"))).over(Window.partitionBy("node"))
-    blocked = uses.withColumn("group", F.least(first_candidate, F.col("node"))).where(~F.col("is_probe"))
+    # A block spares a list's readers a visit to each of its texts, but makes strangers among those meet.
+    loss = F.col("count") / _MEETINGS_PER_VISIT - F.col("readers")
+    read = stage(summary.where(F.col("readers") > 0).select("list", "count", F.struct(loss, "head").alias("choice")))
+    posted = salted_join(postings, read.drop("count"), "list", read, ["node"])
+
+    # Near copies are on the same much-read lists, so the first text of those lists names one block for most of them.
+    best = F.min("choice").over(Window.partitionBy("node"))
+    blocked = stage(posted.select("node", "list", best["head"].alias("group")))
     blocks_of_lists = blocked.select("list", "group").distinct()
     visits = salted_join(probes, blocks_of_lists, "list", read, ["node"])
     members = blocked.select("node", "group", F.lit(True).alias("is_member")).distinct()
