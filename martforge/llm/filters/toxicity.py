@@ -25,6 +25,8 @@ from martforge.llm.support.scratch import scratch_tables
 from martforge.llm.support.training_rows import known_labels, with_labels
 from martforge.session import small_frame
 
+_CONVINCING_VOTES = 4
+_LEAST_TOXIC_LABELS = 10
 _REGULARISATION = 1e-4
 _MAX_ITERATIONS = 40
 
@@ -57,7 +59,7 @@ def _as_matrix(votes: pa.ListArray) -> np.ndarray:
 def _examples(docs: DataFrame, known: DataFrame, evidence: Evidence) -> DataFrame:
     """``cues, label, count`` of all documents.
 
-    Two imagined documents say which class is which, even without labels: one without cues, and one with every vote.
+    Two imagined documents keep both classes in being: a clean one without cues, and a toxic one with every vote.
     """
     cued = docs.select("doc_id", map_slices(text_or_empty(), evidence.cues, "array<string>").alias("cues"))
     counted = with_labels(cued, known, "left").groupBy("cues", "label").count()
@@ -70,7 +72,11 @@ def _fit_label_model(examples: DataFrame, voters: Sequence[str]) -> LabelModel:
     patterns = examples.groupBy(_votes(voters), "label").agg(F.sum("count").alias("count"))
     found = patterns.orderBy("votes", "label").toArrow()
     votes, known = _as_matrix(found["votes"].combine_chunks()), to_numpy(found["label"].cast(pa.float64()))
-    return LabelModel.fit(votes, to_numpy(found["count"]), known, guess=np.minimum(votes.sum(1) / 4, 1))
+    counts, guess = to_numpy(found["count"]), np.minimum(votes.sum(1) / _CONVINCING_VOTES, 1)
+    if counts[known == 1].sum() < _LEAST_TOXIC_LABELS:
+        # Correlations alone can explain any agreement, so the plain cases have to stand in for labels.
+        known = np.where(np.isnan(known) & (guess % 1 == 0), guess, known)
+    return LabelModel.fit(votes, counts, known, guess)
 
 
 def _posterior(model: LabelModel, voters: Sequence[str]) -> Column:
