@@ -133,7 +133,8 @@ def _replicated(task: str, source: str, before: str, key: str, order: str, time:
     FULL JOIN (
         SELECT replace({key}, chr(0), '') AS row_key, {time} AS row_time, replace({text}, chr(0), '') AS row_text
         FROM {source} WHERE {time} >= TIMESTAMP '2022-01-27'
-        QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY {order} DESC) = 1) new USING (row_key)"""
+        QUALIFY row_number() OVER (PARTITION BY replace({key}, chr(0), '') ORDER BY {order} DESC) = 1
+    ) new USING (row_key)"""
 
 
 REPLICA_TASKS_RUN = " UNION ALL ".join(
