@@ -3,11 +3,11 @@
 One index of the whole corpus would need a round for every byte of its longest text. So texts are cut into short
 pieces, such that equal windows lie in pieces with the same seed (see ``pieces``). A seed that only one text has can
 match nothing, and identical pieces count as one. The others are sorted by seed into Spark's shuffle files, which each
-task reads in sequence, building the suffix array of a few thousand pieces at a time (see ``collection_bwt``). Seeds
+task reads in sequence, building the suffix array of about a thousand pieces at a time (see ``collection_bwt``). Seeds
 only route the pieces; which windows two pieces share is read from the common prefixes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,11 +26,11 @@ from martforge.llm.support.spans import gaps_around, merge_spans, span
 from martforge.operators.skew import salted_join
 from martforge.workspace import Stage
 
-_VERDICTS = "piece binary, earliest long, skip int, reach int"
+_VERDICTS = "piece binary, skip int, reach int"
 _SPANS = "array<struct<start int, end int>>"
-# Hashing makes many passes over eight bytes per byte of text, which should stay in the processor's cache.
+# Hashing and indexing pass over their arrays many times, so those are sized to stay in the processor's cache.
 _SLICE_BYTES = 128 << 10
-_DIGEST_BYTES = 16
+_PIECES_AT_ONCE = 1024
 
 
 def _shared_pieces(texts: DataFrame, window: int, stage: Stage) -> DataFrame:
@@ -51,7 +51,7 @@ def _shared_pieces(texts: DataFrame, window: int, stage: Stage) -> DataFrame:
     return cut.select("node", "first_id", F.inline("pieces"))
 
 
-def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _whole_seeds(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by seed, regrouped into about ``size`` at a time without dividing a seed."""
     held = []
     for batch in batches:
@@ -64,81 +64,84 @@ def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
     yield from filter(len, held)
 
 
-def _judge_collection(window: int, pieces: pa.RecordBatch) -> pa.RecordBatch:
-    """For each piece the bytes ``skip`` to ``reach`` under windows that occur before the piece's earliest document.
-
-    A piece that is alone with its seed shares no window with another, and is not indexed.
-    """
+def _with_rivals(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """A piece that is alone with its seed shares no window with another."""
     per_seed = np.diff(run_starts(to_numpy(pieces["seed"])), append=len(pieces))
-    rivals, earliest = np.flatnonzero(np.repeat(per_seed > 1, per_seed)), to_numpy(pieces["earliest"])
-    data, offsets = bytes_of(pieces["piece"].take(rivals))
-    index = index_collection(data, np.diff(offsets))
-    is_window = index.starts + window <= np.diff(offsets)[index.strings]
-    strings, starts = rivals[index.strings[is_window]], index.starts[is_window]
+    return pieces.filter(np.repeat(per_seed > 1, per_seed))
+
+
+def _judge_collection(window: int, pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """The bytes ``skip`` to ``reach`` of each piece that has windows which occur before its earliest document."""
+    data, offsets = bytes_of(pieces["piece"])
+    lengths, earliest = np.diff(offsets), to_numpy(pieces["earliest"])
+    index = index_collection(data, lengths)
+    is_window = index.starts + window <= lengths[index.strings]
+    strings, starts = index.strings[is_window], index.starts[is_window].astype(np.int32)
     # Equal windows are neighbours in the suffix array, with a common prefix of at least their length.
     differs = index.lcp[is_window] < window
     first_seen = np.minimum.reduceat(earliest[strings], np.flatnonzero(differs))[np.cumsum(differs) - 1]
     repeated = first_seen < earliest[strings]
-    skip, reach = np.full(len(pieces), window, np.int32), np.zeros(len(pieces), np.int32)
-    np.minimum.at(skip, strings[repeated], starts[repeated].astype(np.int32))
-    np.maximum.at(reach, strings[repeated], starts[repeated].astype(np.int32) + window)
-    return pa.record_batch({"piece": pieces["piece"], "earliest": earliest, "skip": skip, "reach": reach})
+    skip, reach = lengths.astype(np.int32), np.zeros(len(pieces), np.int32)
+    np.minimum.at(skip, strings[repeated], starts[repeated])
+    np.maximum.at(reach, strings[repeated], starts[repeated] + window)
+    return pa.record_batch({"piece": pieces["piece"], "skip": skip, "reach": reach}).filter(reach > 0)
 
 
-def _distinct_pieces(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy("seed", "piece").agg(F.min("first_id").alias("earliest"), F.count("*").alias("count"))
+def _digest() -> Column:
+    """128 bits of a piece's SHA-256, which stand for it where its bytes are not needed."""
+    return F.unhex(F.substring(F.sha2("piece", 256), 1, 32))
 
 
-def _with_verdicts(pieces: DataFrame, distinct: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """A verdict holds for a piece's earliest document; in any later one, all of the piece is repeated."""
-    sized = pieces.drop("seed").withColumn("length", F.length("piece"))
-    digest = F.unhex(F.substring(F.sha2("piece", 256), 1, 2 * _DIGEST_BYTES))
-    sized, verdicts, distinct = (rows.withColumn("piece", digest) for rows in (sized, verdicts, distinct))
-    judged = salted_join(sized, verdicts, "piece", distinct, ["first_id"])
-    later = F.col("first_id") > F.col("earliest")
-    return judged.withColumns(
-        {
-            "skip": F.when(later, 0).otherwise(F.col("skip")),
-            "reach": F.when(later, F.col("length")).otherwise(F.col("reach")),
-        }
-    )
+def _distinct_pieces(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("seed", "piece").agg(F.min("first_id").alias("earliest"), F.count("*").alias("count"))
 
 
-def _single_windows(distinct: DataFrame, window: int) -> DataFrame:
-    """Pieces of a seed too common for one collection, cut into single windows that each have a seed of their own."""
-    starts = F.explode(F.sequence(F.lit(0), F.length("piece") - window)).alias("start")
-    wholes = distinct.select(F.col("piece").alias("whole"), F.col("earliest").alias("first_id"), starts)
-    piece = F.substring("whole", F.col("start") + 1, window)
-    return wholes.withColumns({"piece": piece, "seed": F.xxhash64(piece)})
+def _index(distinct: DataFrame, window: int) -> DataFrame:
+    """The verdicts, ``digest, skip, reach``, that the suffix arrays give on distinct pieces."""
 
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rivals = map(_with_rivals, _whole_seeds(batches, _PIECES_AT_ONCE))
+        return map(partial(_judge_collection, window), _whole_seeds(rivals, _PIECES_AT_ONCE))
 
-def _rejoin_windows(judged: DataFrame) -> DataFrame:
-    repeated_at = F.when(F.col("reach") > 0, F.col("start"))
-    return judged.groupBy(F.col("whole").alias("piece"), F.col("first_id").alias("earliest")).agg(
-        F.min(repeated_at).alias("skip"), F.max(repeated_at + F.col("reach")).alias("reach")
-    )
+    in_order = distinct.select("seed", "piece", "earliest").repartition("seed").sortWithinPartitions("seed")
+    return in_order.mapInArrow(judge, _VERDICTS).select(_digest().alias("digest"), "skip", "reach")
 
 
-def _repeated_parts(pieces: DataFrame, window: int, collection_size: int, stage: Stage) -> DataFrame:
-    """The ``pieces`` that have windows of an earlier document, with the bytes ``skip`` to ``reach`` under those."""
+def _apply_verdicts(pieces: DataFrame, distinct: DataFrame, verdicts: DataFrame, stage: Stage) -> DataFrame:
+    """The ``pieces`` that have windows of an earlier document, with the span that those cover in their text.
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(partial(_judge_collection, window), _collections(batches, collection_size))
+    A verdict holds for a piece's earliest document; in any later one, all of the piece is repeated.
+    """
+    copied = distinct.where(F.col("count") > 1).select(_digest().alias("digest"), "earliest", "count")
+    known = stage(copied.join(verdicts, "digest", "full"))
+    named = pieces.withColumns({"digest": _digest(), "length": F.length("piece")}).drop("seed", "piece")
+    judged = salted_join(named, known.drop("count"), "digest", known, ["first_id"])
+    start, is_later = F.col("start"), F.col("first_id") > F.col("earliest")
+    covered = F.when(is_later, span(start, start + F.col("length")))
+    covered = covered.otherwise(span(start + F.col("skip"), start + F.col("reach")))
+    return judged.where(is_later | F.col("reach").isNotNull()).select("node", covered.alias("covered"))
+
+
+def _index_by_window(distinct: DataFrame, window: int, stage: Stage) -> DataFrame:
+    """``_index`` for the pieces of a seed too common for one task. Each window becomes a piece with its own seed."""
+    wholes = distinct.select(_digest().alias("node"), F.col("earliest").alias("first_id"), "piece")
+    placed = wholes.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("piece") - window)))
+    cut = F.substring("piece", F.col("start") + 1, window)
+    windows = placed.withColumns({"piece": cut, "seed": F.xxhash64(cut)})
+    distinct_windows = stage(_distinct_pieces(windows))
+    repeated = _apply_verdicts(windows, distinct_windows, _index(distinct_windows, window), stage)
+    by_piece = repeated.groupBy(F.col("node").alias("digest"))
+    return by_piece.agg(F.min("covered.start").alias("skip"), F.max("covered.end").alias("reach"))
 
-    def index(distinct: DataFrame) -> DataFrame:
-        in_order = distinct.select("seed", "piece", "earliest").repartition("seed").sortWithinPartitions("seed")
-        return in_order.mapInArrow(judge, _VERDICTS)
 
+def _repeated_parts(pieces: DataFrame, window: int, collection_size: int, stage: Stage) -> DataFrame:
     distinct = stage(_distinct_pieces(pieces))
     crowded = stage(distinct.groupBy("seed").count().where(F.col("count") > collection_size))
-    marked = salted_join(distinct.drop("count"), crowded, "seed", crowded, ["piece"], "left")
-    verdicts = index(marked.where(F.col("count").isNull()))
+    by_seed = partial(salted_join, distinct, crowded.drop("count"), "seed", crowded, ["piece"])
+    verdicts = _index(by_seed("left_anti"), window)
     if not crowded.isEmpty():
-        windows = _single_windows(stage(marked.where(F.col("count").isNotNull())), window)
-        distinct_windows = stage(_distinct_pieces(windows))
-        judged_windows = _with_verdicts(windows, distinct_windows, index(distinct_windows))
-        verdicts = verdicts.unionByName(_rejoin_windows(judged_windows))
-    return _with_verdicts(pieces, distinct, verdicts).where(F.col("reach") > 0)
+        verdicts = verdicts.unionByName(_index_by_window(stage(by_seed("left_semi")), window, stage))
+    return _apply_verdicts(pieces, distinct, verdicts, stage)
 
 
 def _repeats_per_text(docs: DataFrame, window: int, collection_size: int) -> DataFrame:
@@ -148,9 +151,8 @@ def _repeats_per_text(docs: DataFrame, window: int, collection_size: int) -> Dat
             ordered = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
             spelled = briefly(collapse_copies(ordered, text_key(), "doc_id", text=text_or_empty()))
             texts, pieces = stage(spelled.drop("text")), stage(_shared_pieces(spelled, window, briefly))
-        covered = span(F.col("start") + F.col("skip"), F.col("start") + F.col("reach"))
         parts = _repeated_parts(pieces, window, collection_size, stage)
-        spans = parts.groupBy("node").agg(merge_spans(F.collect_list(covered)).alias("spans"))
+        spans = parts.groupBy("node").agg(merge_spans(F.collect_list("covered")).alias("spans"))
         removed = F.struct("first_id", "spans").alias("removed")
         return store(texts.join(spans, "node", "left").select("key", "count", removed))
 
@@ -164,12 +166,12 @@ def _without(data: Column, spans: Column) -> Column:
     return F.array_join(let(data, parts).cast("array<string>"), "").cast("binary")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, collection_size: int = 8192) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, collection_size: int = 32_768) -> DataFrame:
     """Remove every UTF-8 byte under a string of ``window`` bytes that a document with a smaller id also has.
 
     Strings are judged on the input, may overlap, and never cross documents. Adds ``removed``, the maximal removed runs
     as ``start, end`` in bytes, and ``kept_bytes``, the rest. That is binary, because a run may end inside a character.
-    ``collection_size`` is about the number of pieces that a task indexes at once.
+    ``collection_size`` is about the most pieces that a task indexes at once, at some 2 kB of memory each.
 
     A null text is empty, and a text shorter than the window loses nothing. Rows with the same id, such as repeated
     rows, take nothing from each other, nor does a text from itself. A row with a null id neither loses nor takes

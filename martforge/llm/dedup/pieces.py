@@ -4,6 +4,7 @@ A window's seed is its minimiser (Roberts et al., 2004): the smallest hash among
 depends on nothing but the window, and neighbouring windows mostly share it. A piece holds a run of such windows.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,19 +19,18 @@ FLAGS_PER_WORD = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _doubling_steps(width: int) -> list[int]:
-    """Shifts by which combining each value with a later one, again and again, comes to cover ``width`` values."""
-    steps, covered = [], 1
+def _doubling_steps(width: int, covered: int = 1) -> Iterator[int]:
+    """Shifts by which combining each value with a later one, again and again, comes to cover ``width`` places."""
     while covered < width:
-        steps.append(min(covered, width - covered))
-        covered += steps[-1]
-    return steps
+        yield min(covered, width - covered)
+        covered *= 2
 
 
 def _window_seeds(data: np.ndarray, window: int) -> np.ndarray:
     seed_length = max(1, 2 * window // 5)
-    values = data.astype(np.uint64)
-    for step in _doubling_steps(seed_length):
+    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    values = eight_bytes << np.uint64(8 * max(0, 8 - seed_length))
+    for step in _doubling_steps(seed_length, covered=8):
         mixed = values[:-step] * _MULTIPLIER
         mixed ^= mixed >> np.uint64(29)
         mixed += values[step:]
