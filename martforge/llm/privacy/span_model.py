@@ -20,6 +20,8 @@ _NEWTON_STEPS = 100
 _RIGHT_RATE, _WRONG_RATE = 0.5, 0.02
 # That belief weighs as much as this many spans, plus a share of those seen, so that it holds at any corpus size.
 _BELIEF_SPANS, _BELIEF_SHARE = 20, 0.1
+# A span's prior leans to its majority vote, or two sorts of personal data could be taken for the two classes.
+_MAJORITY_LOG_ODDS = 3.0
 
 _APPLIES = np.array([[kind.name in labeler.kinds for labeler in LABELERS] for kind in KINDS])
 _SAYS_PERSONAL = np.array([labeler.personal for labeler in LABELERS])
@@ -64,12 +66,12 @@ def _expectation_maximisation(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The labelers' rates, the posterior labels, and the weights of kinds and votes in their log-odds.
 
-    It starts from the majority vote. Two anchors keep the meaning of the classes: a proved span is personal, and one
-    that nobody votes for is not.
+    A proved span is always personal, and one that nobody votes for never is.
     """
     is_right = np.stack([~_SAYS_PERSONAL, _SAYS_PERSONAL])
     certain, supported = kinds @ _IS_CERTAIN > 0, votes @ _SAYS_PERSONAL > 0
-    posterior = (certain | (votes @ np.where(_SAYS_PERSONAL, 1, -1) > 0)).astype(float)
+    lean = np.where(votes @ np.where(_SAYS_PERSONAL, 1, -1) > 0, _MAJORITY_LOG_ODDS, -_MAJORITY_LOG_ODDS)
+    posterior = (certain | (lean > 0)).astype(float)
     for _ in range(_EM_STEPS):
         spans = np.stack([1 - posterior, posterior]) * counts
         rates = _with_belief(spans @ votes, spans @ kinds @ _APPLIES, np.where(is_right, _RIGHT_RATE, _WRONG_RATE))
@@ -78,7 +80,7 @@ def _expectation_maximisation(
         shares = _with_belief(spans[1] @ kinds, counts @ kinds, 0.5)
         spoke, kept_silent = np.log(rates[1] / rates[0]), np.log((1 - rates[1]) / (1 - rates[0]))
         weights = np.r_[np.log(shares / (1 - shares)) + _APPLIES @ kept_silent, spoke - kept_silent]
-        posterior = np.where(certain, 1, supported * _sigmoid(np.c_[kinds, votes] @ weights))
+        posterior = np.where(certain, 1, supported * _sigmoid(np.c_[kinds, votes] @ weights + lean))
     return rates, posterior, weights
 
 
