@@ -15,7 +15,8 @@ def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     ``table`` has one row per ``key`` and tells in ``count`` how many rows have that key; those two are not added.
     """
     key_name, found = unused_name("key", rows), unused_name("found", rows)
-    keyed = table.select(F.col("key").alias(key_name), "count", F.struct(*table.drop("key", "count")).alias(found))
+    values = F.struct(*table.drop("key", "count").columns)
+    keyed = table.select(F.col("key").alias(key_name), "count", values.alias(found))
     joined = salted_join(rows.withColumn(key_name, key), keyed.drop("count"), key_name, keyed, how="left")
     return with_fields(joined, F.col(found)).drop(key_name, found)
 
