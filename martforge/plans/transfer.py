@@ -87,7 +87,7 @@ def transfer_to_files(
 ) -> DataFrame:
     """Clean an extract and export each of ``days``, by default all, as ``export_days`` does; CSV has no header.
 
-    Returns the rows that the files hold, each after the name of its ``destination``.
+    The extract's time column must be exported. Returns the rows that the files hold, each with its ``destination``.
     """
     written_as = Csv(delimiter, header=False) if file_format(format) == Csv() else file_format(format)
     window = TimeWindow.of_days(min(days), max(days)) if days else ALL_TIME

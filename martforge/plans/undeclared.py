@@ -52,7 +52,7 @@ def _cell(value: Column, zone_label: str) -> Column:
 def load_dump_folder(
     folder: str, target: RevisedTable, quarantine: StoredTable, zone_label: str = LOCAL_ZONE_LABEL
 ) -> DataFrame:
-    """Load one dump and return the stored table, in which each key's last line replaces its whole row.
+    """Load one dump and return the stored table, in which the last line of each ``target.key`` replaces its row.
 
     Every top-level field of any readable line is a text column, added in the same step as the rows that bring it.
     Times get ``zone_label``, numbers stay as written and missing-value markers become null. Unreadable lines go to
