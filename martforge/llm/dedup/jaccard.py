@@ -29,12 +29,12 @@ TILE_SHINGLES = 1 << 18
 _LEAST_WEIGHT = 256
 # Comparing this many pairs in a tile costs about as much as sending one text there.
 _MEETINGS_PER_VISIT = 64
-_ENTRY_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 256 << 10
 
 
 def _screen(docs: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """The distinct texts with their ``size``, and ``is_crowded`` where too few of their subsets are theirs alone."""
-    sketch = map_slices(text_or_empty(), similarity.sketch, SKETCH)
+    sketch = map_slices(text_or_empty(), similarity.sketch, SKETCH, _SLICE_BYTES)
     texts = stage(collapse_copies(docs, text_key(), "doc_id", sketch=sketch).select("*", "sketch.*").drop("sketch"))
     layouts = texts.select("node", F.posexplode("bands.signatures").alias("layout", "signatures"))
     subsets = layouts.select("node", "layout", F.explode("signatures").alias("signature"))
@@ -51,7 +51,7 @@ def _screen(docs: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
 
 def _shared_entries(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """The entries that can match another, with the number of indexed subsets and deletions of their signature."""
-    listed = map_slices(F.col("text"), similarity.entries, ENTRIES, _ENTRY_SLICE_BYTES)
+    listed = map_slices(F.col("text"), similarity.entries, ENTRIES, _SLICE_BYTES)
     entries = texts.select("node", listed.alias("entries")).select("node", F.inline("entries"))
     home, deletion = F.col("is_home"), F.col("is_deletion")
     lengths = entries.groupBy("signature").agg(

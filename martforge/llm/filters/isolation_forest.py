@@ -8,6 +8,7 @@ import numpy as np
 # Junk comes in clusters, which large samples and deep trees make look ordinary; smaller ones miss lone outliers.
 ROWS_PER_TREE = 128
 _DEPTH = 5
+_POINTS_AT_ONCE = 128
 
 
 def _expected_path(size: int) -> float:
@@ -50,10 +51,13 @@ class IsolationForest:
 
     def anomaly(self, points: np.ndarray) -> np.ndarray:
         """Between 0 and 1. A point with the usual path length scores 0.5, as all do if the sample was a single one."""
-        rows, total = np.arange(len(points)), np.zeros(len(points))
-        for features, cuts, path_lengths in zip(self.features, self.cuts, self.path_lengths):
-            nodes = np.ones(len(points), int)
-            for _ in range(_DEPTH):
-                nodes = 2 * nodes + (points[rows, features[nodes]] > cuts[nodes])
-            total += path_lengths[nodes]
-        return 2 ** -(total / len(self.cuts) / self.usual_path) if self.usual_path else np.full(len(points), 0.5)
+        blocks = np.split(points, range(_POINTS_AT_ONCE, len(points), _POINTS_AT_ONCE))
+        paths = np.concatenate([self._mean_paths(block) for block in blocks])
+        return 2 ** -(paths / self.usual_path) if self.usual_path else np.full(len(points), 0.5)
+
+    def _mean_paths(self, points: np.ndarray) -> np.ndarray:
+        trees, nodes = np.arange(len(self.cuts)), np.ones((len(points), len(self.cuts)), int)
+        for _ in range(_DEPTH):
+            values = np.take_along_axis(points, self.features[trees, nodes], axis=1)
+            nodes = 2 * nodes + (values > self.cuts[trees, nodes])
+        return self.path_lengths[trees, nodes].mean(1)

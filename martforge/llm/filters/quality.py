@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.filters.isolation_forest import ROWS_PER_TREE, IsolationForest
-from martforge.llm.filters.rule_statistics import rule_statistics
-from martforge.llm.support.arrays import offsets_of, to_numpy
-from martforge.llm.support.columns import map_slices
+from martforge.llm.filters.rule_statistics import measure_texts, rule_statistics
+from martforge.llm.support.arrays import offsets_of, records, to_numpy
+from martforge.llm.support.columns import map_slices, text_or_empty, with_fields
 from martforge.llm.support.scratch import scratch_tables
 from martforge.llm.support.training_rows import bounded_sample, known_labels
 
@@ -28,42 +28,45 @@ _SHARES = [
     ("n_short_words", "n_words"),
     ("n_capital_words", "n_words"),
 ]
+_VERDICT = "base_failed boolean, anomaly double, kept boolean"
 _SCORE_BINS = 1000
 _UNCALIBRATED_THRESHOLD = 0.65
 
 
-@dataclass(frozen=True)
-class QualityModel:
-    """A document is anomalous if the forest scores it at or above the threshold."""
-
-    forest: IsolationForest
-    threshold: float
+def _counts() -> Column:
+    return F.struct(*sorted({name for share in _SHARES for name in share})).alias("counts")
 
 
-def _fails_base_rules() -> Column:
-    words = F.col("n_words")
-    return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+def _fails_base_rules(n_words: Column | np.ndarray, n_repeat_words: Column | np.ndarray) -> Column | np.ndarray:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
-def _shares() -> Column:
-    return F.array(*[F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in _SHARES]).alias("shares")
+def _as_points(counts: pa.StructArray) -> np.ndarray:
+    parts, wholes = (np.stack([to_numpy(counts.field(name)) for name in names], axis=1) for names in zip(*_SHARES))
+    return parts / np.maximum(wholes, 1)
 
 
-def _as_points(shares: pa.ListArray) -> np.ndarray:
-    return to_numpy(shares.flatten()).reshape(len(shares), len(_SHARES))
+@dataclass(frozen=True)
+class QualityModel:
+    """A document is anomalous if the forest scores it at or above the threshold."""
 
+    forest: IsolationForest
+    threshold: float
 
-def _anomaly(forest: IsolationForest) -> Column:
-    return map_slices(_shares(), lambda shares: pa.array(forest.anomaly(_as_points(shares))), "double")
+    def verdicts(self, counts: pa.StructArray) -> pa.StructArray:
+        failed = _fails_base_rules(to_numpy(counts.field("n_words")), to_numpy(counts.field("n_repeat_words")))
+        anomaly = self.forest.anomaly(_as_points(counts))
+        return records(base_failed=failed, anomaly=anomaly, kept=~failed & (anomaly < self.threshold))
 
 
 def _calibrate(labelled: DataFrame, forest: IsolationForest) -> float:
     """The threshold that misjudges the fewest labelled documents; of several, the middle one."""
-    binned = labelled.select("label", F.floor(_anomaly(forest) * _SCORE_BINS).alias("bin"))
-    counts = np.zeros((2, _SCORE_BINS + 1), np.int64)
+    anomaly = map_slices(_counts(), lambda counts: pa.array(forest.anomaly(_as_points(counts))), "double")
+    binned = labelled.select("label", F.floor(anomaly * _SCORE_BINS).alias("bin"))
+    histogram = np.zeros((2, _SCORE_BINS + 1), np.int64)
     for is_good, number, count in binned.groupBy("label", "bin").count().collect():
-        counts[int(is_good), number] = count
-    bad, good = counts
+        histogram[int(is_good), number] = count
+    bad, good = histogram
     if not bad.any() or not good.any():
         return _UNCALIBRATED_THRESHOLD
     mistakes = offsets_of(bad) + good.sum() - offsets_of(good)
@@ -78,9 +81,9 @@ def fit_quality_model(measured: DataFrame, labels: DataFrame, trees: int = 500,
     such documents that have a ``quality`` in ``labels`` (1 is good). Null and contradictory labels are ignored, and
     without both good and bad examples the threshold is 0.65.
     """
-    passing = measured.where(~_fails_base_rules())
-    sample = bounded_sample(passing.select("doc_id", _shares()), trees * ROWS_PER_TREE).toArrow()
-    forest = IsolationForest.fit(_as_points(sample["shares"].combine_chunks()), trees, seed)
+    passing = measured.where(~_fails_base_rules(F.col("n_words"), F.col("n_repeat_words")))
+    sample = bounded_sample(passing.select("doc_id", _counts()), trees * ROWS_PER_TREE).toArrow()
+    forest = IsolationForest.fit(_as_points(sample["counts"].combine_chunks()), trees, seed)
     return QualityModel(forest, _calibrate(passing.join(known_labels(labels, "quality"), "doc_id"), forest))
 
 
@@ -90,13 +93,11 @@ def judge_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
     A document fails the fixed rules with fewer than 50 words, so if null or empty too, or if over half of its words
     are repeats. It is kept if it passes them and its anomaly is below the threshold. Equal texts are judged alike.
     """
-    scored = measured.withColumns({"base_failed": _fails_base_rules(), "anomaly": _anomaly(model.forest)})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < model.threshold))
+    return with_fields(measured, map_slices(_counts(), model.verdicts, _VERDICT))
 
 
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows that a model fitted on these documents keeps, with no columns added. An empty table stays empty."""
-    measured = rule_statistics(docs.select("doc_id", "text", F.struct("*").alias("doc")))
     with scratch_tables(docs.sparkSession) as stage:
-        model = fit_quality_model(stage(measured.drop("text", "doc")), labels)
-    return judge_quality(measured, model).where("kept").select("doc.*")
+        model = fit_quality_model(stage(rule_statistics(docs.select("doc_id", "text")).drop("text")), labels)
+    return docs.where(map_slices(text_or_empty(), lambda texts: model.verdicts(measure_texts(texts)), _VERDICT)["kept"])

@@ -50,7 +50,8 @@ def _count_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return sums_by(lines.owners, has_word, len(texts)), sums_by(lines.owners[firsts], has_word[firsts], len(texts))
 
 
-def _measure(texts: pa.Array) -> pa.StructArray:
+def measure_texts(texts: pa.Array) -> pa.StructArray:
+    """The ``rule_statistics`` of a batch."""
     words = split_words(texts)
     lengths, is_plain = to_numpy(pc.utf8_length(words.vocabulary)), to_numpy(pc.utf8_is_alpha(words.vocabulary))
     n_lines, n_distinct_lines = _count_lines(texts)
@@ -84,4 +85,4 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 
     All are 0 for a null or empty text. Rows are independent, so repeats stay and nothing is shuffled.
     """
-    return with_fields(docs, map_slices(text_or_empty(), _measure, _STATISTICS))
+    return with_fields(docs, map_slices(text_or_empty(), measure_texts, _STATISTICS))

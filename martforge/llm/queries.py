@@ -20,7 +20,7 @@ from martforge.llm.privacy.proposals import propose_spans
 from martforge.llm.privacy.span_model import fit_span_model
 from martforge.llm.support.columns import text_or_empty
 from martforge.llm.support.scratch import store
-from martforge.llm.training.bpe import ByteBpe, decode_documents, encode_documents
+from martforge.llm.training.bpe import ByteBpe, round_trip_documents
 from martforge.llm.training.chat import format_conversations
 from martforge.llm.training.chat_digests import conversation_digests
 from martforge.llm.training.mixing import balance_sources, cycling_weights
@@ -106,8 +106,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_token_round_trip(docs: DataFrame) -> DataFrame:
     """Encode and decode each document. Its ``token_ids`` come with their number and the digests of both results."""
-    vocabulary = default_vocabulary()
-    return decode_documents(encode_documents(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
+    return round_trip_documents(docs, default_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

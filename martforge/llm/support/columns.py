@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from martforge.functions.names import unused_name
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _RESULTS_PER_BATCH = 256
 
 
@@ -45,7 +45,10 @@ def slices(values: pa.Array | pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> I
 def map_slices(
     values: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = SLICE_BYTES
 ) -> Column:
-    """Apply a vectorised function to a column. Its memory follows ``max_bytes`` or the longest value, not the batch."""
+    """Apply a vectorised function to a column. Its memory follows ``max_bytes`` or the longest value, not the batch.
+
+    Each such function in a stage has a Python process of its own per core, so steps in a row are best made one kernel.
+    """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

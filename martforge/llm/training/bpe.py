@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from martforge.llm.support.arrays import bytes_of, lists, to_numpy
-from martforge.llm.support.columns import map_slices, text_or_empty
+from martforge.llm.support.arrays import bytes_of, lists, records, to_numpy
+from martforge.llm.support.columns import map_slices, text_or_empty, with_fields
 from martforge.llm.training.merges import Merges
 
 # How byte-level tokenizers split a text into the words that they encode one by one.
@@ -129,3 +129,13 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 def decode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Set ``text`` to what ``token_ids`` spell. A null list is empty, and null or unknown ids are skipped."""
     return docs.withColumn("text", map_slices(F.col("token_ids"), vocabulary.decode, "string"))
+
+
+def round_trip_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one pass."""
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = vocabulary.encode(texts)
+        return records(token_ids=ids, text=vocabulary.decode(ids))
+
+    return with_fields(docs, map_slices(text_or_empty(), round_trip, "token_ids array<int>, text string"))
