@@ -30,7 +30,8 @@ _SHARES = [
 ]
 _VERDICT = "base_failed boolean, anomaly double, kept boolean"
 _SCORE_BINS = 1000
-_UNCALIBRATED_THRESHOLD = 0.65
+# Even a corpus without any junk has tails that score nearly this high.
+_UNCALIBRATED_THRESHOLD = 0.75
 
 
 def _counts() -> Column:
@@ -79,7 +80,7 @@ def fit_quality_model(measured: DataFrame, labels: DataFrame, trees: int = 500,
 
     Each tree is grown on 128 documents, drawn from all that pass the fixed rules. The threshold is calibrated on all
     such documents that have a ``quality`` in ``labels`` (1 is good). Null and contradictory labels are ignored, and
-    without both good and bad examples the threshold is 0.65.
+    without both good and bad examples the threshold is 0.75.
     """
     passing = measured.where(~_fails_base_rules(F.col("n_words"), F.col("n_repeat_words")))
     sample = bounded_sample(passing.select("doc_id", _counts()), trees * ROWS_PER_TREE).toArrow()
