@@ -33,15 +33,15 @@ class IndexSettings:
     the square root of the largest label's size, and at most an eighth of the sample.
 
     Of two linked vectors in different lists, one is within half the search radius of the border between those lists.
-    A vector probes across every border within ``reach`` times that distance. So 1 finds every link, and the default
-    misses only pairs whose difference runs, for over half the radius, straight across a border.
+    A vector probes across every border within ``reach`` times that distance. So 1 finds every link. Half of
+    that needs far fewer probes, and misses only the rare pairs whose difference runs nearly straight across a border.
 
     ``tile_size`` is about the most vectors of a list, and the most queries, that a task holds at once.
     """
 
     sample_size: int = 32_768
     subspaces: int = 8
-    reach: float = 0.5
+    reach: float = 1.0
     tile_size: int = 1024
 
 

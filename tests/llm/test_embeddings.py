@@ -45,6 +45,14 @@ def test_the_default_index_has_full_recall_on_wide_vectors(spark, frame, tmp_pat
     assert_matches_sql(found, queries_sql.EMBEDDING_NEAR_DUPLICATES, str(tmp_path))
 
 
+def test_half_the_reach_finds_nearly_all_links_and_no_false_one(frame):
+    points = clustered(900, 64)
+    vectors = frame(VECTORS, *zip(range(900), points.tolist(), [0] * 900))
+    found = embedding_duplicates(vectors, settings=IndexSettings(reach=0.5)).select("vec_id", "n_links")
+    n_links, expected = np.array(sorted(found.collect()))[:, 1], np.array(expected_links(points, np.zeros(900)))[:, 0]
+    assert (n_links <= expected).all() and n_links.sum() > 0.98 * expected.sum()
+
+
 def test_table_look_ups_rule_out_most_members_and_no_close_one():
     points = clustered(3000, 64).astype(np.float32)
     quantizer = Quantizer.fit(points[::2], lists=1, subspaces=8)
