@@ -147,7 +147,7 @@ def embedding_duplicates(
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or non-finite
     component. Vectors of different lengths never link. Repeated rows link with each other. Ids only name components:
     a repeated id links nothing by itself, and a null id names a component only if it has no other. An empty table
-    gives an empty result.
+    gives an empty result. Other columns pass through, unless they have the name of an added one.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be between -1 and 1")

@@ -171,6 +171,7 @@ def similar_documents(
     A null text, or one without words, has an empty set and links with nothing. Texts of any length are compared whole.
     A pair exactly at the threshold links. Repeated rows link with each other. Ids only name components: a repeated id
     links nothing by itself, and a null id names a component only if it has no other. An empty table stays empty.
+    Other columns pass through, unless they have the name of an added one.
     """
     classes = _text_classes(docs, similarity, tile_shingles)
     results = classes.select("key", "count", F.col("size").alias("n_shingles"), "n_links", "component_id")

@@ -125,7 +125,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     first by name in a tie) and ``score`` (its share of the letters, each span weighted by its posterior probability).
 
     A text that is null or has no letter is ``und``, with score 0 and no spans, and so is every text if the model knows
-    no language. Rows are independent, so repeats stay and nothing is shuffled.
+    no language. Rows are independent, so repeats stay, an empty table stays empty and nothing is shuffled. Other
+    columns pass through, unless they have the name of an added one.
     """
     if not model.languages:
         return with_fields(docs, F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_RESULT}>"))

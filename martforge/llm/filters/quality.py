@@ -93,6 +93,7 @@ def judge_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
 
     A document fails the fixed rules with fewer than 50 words, so if null or empty too, or if over half of its words
     are repeats. It is kept if it passes them and its anomaly is below the threshold. Equal texts are judged alike.
+    An empty table stays empty. Other columns pass through, unless they have the name of an added one.
     """
     return with_fields(measured, map_slices(_counts(), model.verdicts, _VERDICT))
 

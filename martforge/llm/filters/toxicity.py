@@ -118,7 +118,7 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``: the chance, from the whole ``text`` and nothing else, that a document is toxic.
 
-    A null or empty text scores like any text without cues. Rows are independent, so repeats stay and score alike, and
-    nothing is shuffled.
+    A null or empty text scores like any text without cues. Rows are independent, so repeats stay and score alike, an
+    empty table stays empty and nothing is shuffled. Other columns pass through; an existing ``score`` is replaced.
     """
     return docs.withColumn("score", map_slices(text_or_empty(), model.scores, "double"))

@@ -19,7 +19,8 @@ def find_personal_data(proposed: DataFrame, model: SpanModel) -> DataFrame:
 
     Proved e-mail addresses, IP addresses, card numbers and international phone numbers are always accepted. Spans are
     in order of start and then kind, and those of different kinds may overlap. A null or empty text has none. Rows are
-    independent, so repeats stay and nothing is shuffled.
+    independent, so repeats stay, an empty table stays empty and nothing is shuffled. Other columns pass through; an
+    existing ``spans`` is replaced.
     """
     names = F.lit([kind.name for kind in KINDS])
 

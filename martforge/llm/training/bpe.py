@@ -51,7 +51,10 @@ def _is_supported(spec: dict) -> bool:
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A vocabulary: the id of each byte, the merges, the tokens that are matched whole, and the bytes of each id."""
+    """A vocabulary: the id of each byte, the merges, the tokens that are matched whole, and the bytes of each id.
+
+    ``unrecognised`` are the code point ranges that must be split as symbols, although they are letters or digits.
+    """
 
     byte_ids: np.ndarray
     merges: Merges
@@ -121,7 +124,8 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add ``token_ids``: the ids that the ``tokenizers`` library gives each whole text, with nothing added or cut.
 
     The string of an added token, such as ``<|endoftext|>``, becomes that token. A null or empty text has no ids. Of
-    equal ranks the leftmost merges first. Rows are independent, so repeats stay and nothing is shuffled.
+    equal ranks the leftmost merges first. Rows are independent, so repeats stay, an empty table stays empty and
+    nothing is shuffled. Other columns pass through; an existing ``token_ids`` is replaced.
     """
     return docs.withColumn("token_ids", map_slices(text_or_empty(), vocabulary.encode, "array<int>"))
 
