@@ -79,7 +79,7 @@ def stream_compliments(headers: DataFrame, promos: DataFrame, warehouse: Warehou
 
     def load(batch: DataFrame, _: str) -> None:
         offers.append(batch.where(~is_header).select(*promos.columns, received))
-        # Whatever its status, for a correction may restore it; and every later version of such an order.
+        # An authorised order is kept even if it is void, as a correction may restore it. So are its later versions.
         candidates = batch.where("transaction_otoritas IS NOT NULL").select(TRANSACTION_ID)
         if orders.is_loaded():
             known = IdScope(batch, TRANSACTION_ID).keep(orders.read(), TRANSACTION_ID)
