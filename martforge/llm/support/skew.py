@@ -1,5 +1,7 @@
 """Joins and groupings that stay balanced when one key holds much of a table."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -8,8 +10,19 @@ from martforge.llm.support.columns import with_fields
 from martforge.operators.skew import salted_join
 from martforge.workspace import Stage
 
+_BROADCAST_ROWS = 100_000
+
+
+def broadcast_or_salted_join(
+    rows: DataFrame, table: DataFrame, key: str, counts: DataFrame, spread_by: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """``salted_join`` for a narrow, stored table that is usually short. If it is, ``rows`` are not shuffled at all."""
+    if table.count() <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, counts, spread_by, how)
+
 
-def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
+def attach(rows: DataFrame, key: Column, table: DataFrame, join: Callable[..., DataFrame] = salted_join) -> DataFrame:
     """A caller's ``rows`` with the columns of the matching row of ``table``, or with nulls if there is none.
 
     ``table`` has one row per ``key`` and tells in ``count`` how many rows have that key; those two are not added.
@@ -17,7 +30,7 @@ def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     key_name, found = unused_name("key", rows), unused_name("found", rows)
     values = F.struct(*table.drop("key", "count").columns)
     keyed = table.select(F.col("key").alias(key_name), "count", values.alias(found))
-    joined = salted_join(rows.withColumn(key_name, key), keyed.drop("count"), key_name, keyed, how="left")
+    joined = join(rows.withColumn(key_name, key), keyed.drop("count"), key_name, keyed, how="left")
     return with_fields(joined, F.col(found)).drop(key_name, found)
 
 

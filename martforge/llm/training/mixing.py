@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from martforge.llm.support.columns import text_or_empty
 from martforge.llm.support.scratch import scratch_tables, store
-from martforge.llm.support.skew import attach
+from martforge.llm.support.skew import attach, broadcast_or_salted_join
 from martforge.llm.support.words import WORD
-from martforge.operators.skew import salted_join
 from martforge.workspace import Stage
 
 _TOLERANCE = 1e-6
@@ -105,7 +104,7 @@ def _with_tilts(sources: DataFrame, cells: DataFrame, max_copies: int, stage: St
 def _last_tickets(sized: DataFrame, sources: DataFrame, max_copies: int, stage: Stage) -> DataFrame:
     """``key, last_ticket``: how far each source's queue is served to come closest to its target."""
     rate = _rate(F.col("tilt"), max_copies)
-    queued = salted_join(sized, sources.select("key", "tilt", "target"), "key", sources, ["luck"])
+    queued = broadcast_or_salted_join(sized, sources.select("key", "tilt", "target"), "key", sources, ["luck"])
     queue = queued.groupBy("key", "target", _ticket(rate, F.col("luck")).alias("ticket")).agg(
         F.sum(F.floor(rate) * F.col("size")).alias("certain"), F.sum("size").alias("words")
     )
@@ -152,7 +151,8 @@ def balance_sources(docs: DataFrame, weights: DataFrame, budget: float = 1.0, ma
     """
     if budget < 0 or max_copies < 1:
         raise ValueError("budget must not be negative, and max_copies must be positive")
-    planned = attach(docs, _source_key(), _plan(docs, weights, budget, max_copies)).withColumn("size", _size())
+    plan = _plan(docs, weights, budget, max_copies)
+    planned = attach(docs, _source_key(), plan, broadcast_or_salted_join).withColumn("size", _size())
     rate = _rate(F.col("rate.tilt"), max_copies)
     is_served = F.coalesce(_ticket(rate, _luck()) <= F.col("rate.last_ticket"), F.lit(False))
     return planned.withColumns({"rate": rate, "copies": F.floor(rate).cast("int") + is_served.cast("int")})

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from martforge.llm import queries
+from martforge.llm.support import skew
 from martforge.llm.training.mixing import balance_sources, cycling_weights, mix_sources
 from tests.llm.support import sample_rows, with_clashing_columns, words_of
 from tests.support import assert_rows
@@ -26,7 +27,9 @@ def test_sources_take_their_weights_in_code_point_order(frame):
     assert_rows(cycling_weights(docs, (3, 1, 2)), [("Z", 3), ("a", 1), ("é", 2), ("\uffff", 3), ("😀", 1), (None, 2)])
 
 
-def test_targets_rates_and_copies(frame):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_targets_rates_and_copies(frame, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "_BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(6)
     sizes = {"full": [100], "refilled": [40] * 50, "thinned": [*range(1, 201)], None: [*range(100)], "unwanted": [50]}
     texts = [(source, "w " * size) for source, own in sizes.items() for size in own] + [("blank", None), ("blank", "")]
