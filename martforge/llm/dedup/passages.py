@@ -21,7 +21,7 @@ from martforge.llm.dedup.pieces import FLAGS_PER_WORD, PIECES, cut_pieces, disti
 from martforge.llm.support.arrays import bytes_of, run_starts, to_numpy
 from martforge.llm.support.columns import let, map_slices, text_or_empty
 from martforge.llm.support.scratch import scratch_tables, store
-from martforge.llm.support.skew import attach
+from martforge.llm.support.skew import attach, broadcast_or_salted_join
 from martforge.llm.support.spans import gaps_around, merge_spans, span
 from martforge.operators.skew import salted_join
 from martforge.workspace import Stage
@@ -137,7 +137,7 @@ def _index_by_window(distinct: DataFrame, window: int, stage: Stage) -> DataFram
 def _repeated_parts(pieces: DataFrame, window: int, collection_size: int, stage: Stage) -> DataFrame:
     distinct = stage(_distinct_pieces(pieces))
     crowded = stage(distinct.groupBy("seed").count().where(F.col("count") > collection_size))
-    by_seed = partial(salted_join, distinct, crowded.drop("count"), "seed", crowded, ["piece"])
+    by_seed = partial(broadcast_or_salted_join, distinct, crowded.drop("count"), "seed", crowded, ["piece"])
     verdicts = _index(by_seed("left_anti"), window)
     if not crowded.isEmpty():
         verdicts = verdicts.unionByName(_index_by_window(stage(by_seed("left_semi")), window, stage))
@@ -166,7 +166,7 @@ def _without(data: Column, spans: Column) -> Column:
     return F.array_join(let(data, parts).cast("array<string>"), "").cast("binary")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, collection_size: int = 32_768) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, collection_size: int = 4096) -> DataFrame:
     """Remove every UTF-8 byte under a string of ``window`` bytes that a document with a smaller id also has.
 
     Strings are judged on the input, may overlap, and never cross documents. Adds ``removed``, the maximal removed runs

@@ -26,8 +26,12 @@ def _doubling_steps(width: int, covered: int = 1) -> Iterator[int]:
         covered *= 2
 
 
+def _seed_length(window: int) -> int:
+    return max(1, 2 * window // 5)
+
+
 def _window_seeds(data: np.ndarray, window: int) -> np.ndarray:
-    seed_length = max(1, 2 * window // 5)
+    seed_length = _seed_length(window)
     eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
     values = eight_bytes << np.uint64(8 * max(0, 8 - seed_length))
     for step in _doubling_steps(seed_length, covered=8):
@@ -76,7 +80,7 @@ def cut_pieces(window: int, rows: pa.StructArray) -> pa.ListArray:
     """The pieces of each ``text``, without those of the seeds that are flagged as ``private``.
 
     ``private`` lists ``word, flags``: bit ``b`` of the flags stands for seed ``64 * word + b`` of ``distinct_seeds``.
-    A piece has at most ``window`` windows, so all of them overlap.
+    Where repetitive text keeps its seed for long, it is cut all the same, so all windows of a piece overlap.
     """
     data, offsets = bytes_of(rows.field("text"))
     runs = _find_runs(data, offsets, window)
@@ -86,11 +90,12 @@ def cut_pieces(window: int, rows: pa.StructArray) -> pa.ListArray:
     is_shared = np.ones(first_numbers[-1], bool)
     is_shared[(first_numbers[owners] + FLAGS_PER_WORD * to_numpy(words.field("word")))[word] + bit] = False
 
-    per_run = np.where(is_shared[runs.numbers], -(-runs.windows // window), 0)
-    run, skipped = owners_of(per_run), window * ranges(0, per_run)
+    most_windows = window - _seed_length(window) + 1
+    per_run = np.where(is_shared[runs.numbers], -(-runs.windows // most_windows), 0)
+    run, skipped = owners_of(per_run), most_windows * ranges(0, per_run)
     starts, owners = runs.starts[run] + skipped, runs.owners[run]
-    lengths = np.minimum(runs.windows[run] - skipped, window) + window - 1
-    longest = 2 * window - 1
+    lengths = np.minimum(runs.windows[run] - skipped, most_windows) + window - 1
+    longest = most_windows + window - 1
     cuts = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, longest)), longest)[starts]
     pieces = records(
         start=(starts - offsets[owners]).astype(np.int32),
