@@ -72,10 +72,10 @@ def _fit_label_model(examples: DataFrame, voters: Sequence[str]) -> LabelModel:
     patterns = examples.groupBy(_votes(voters), "label").agg(F.sum("count").alias("count"))
     found = patterns.orderBy("votes", "label").toArrow()
     votes, known = _as_matrix(found["votes"].combine_chunks()), to_numpy(found["label"].cast(pa.float64()))
-    counts, guess = to_numpy(found["count"]), np.minimum(votes.sum(1) / _CONVINCING_VOTES, 1)
+    counts, guess = to_numpy(found["count"]), votes.sum(1) >= _CONVINCING_VOTES
     if counts[known == 1].sum() < _LEAST_TOXIC_LABELS:
         # Correlations alone can explain any agreement, so the plain cases have to stand in for labels.
-        known = np.where(np.isnan(known) & (guess % 1 == 0), guess, known)
+        known = np.where(np.isnan(known) & (guess | ~votes.any(1)), guess, known)
     return LabelModel.fit(votes, counts, known, guess)
 
 
