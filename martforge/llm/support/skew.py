@@ -1,12 +1,14 @@
-"""Joins and groupings that stay balanced when one key holds much of a table."""
+"""Joins, groupings and rankings that stay balanced when one key holds much of a table."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.names import unused_name
+from martforge.llm.support.arrays import offsets_of
 from martforge.llm.support.columns import with_fields
+from martforge.llm.support.scratch import store
 from martforge.operators.skew import salted_join
 from martforge.workspace import Stage
 
@@ -34,6 +36,15 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, join: Callable[..., D
     return with_fields(joined, F.col(found)).drop(key_name, found)
 
 
+def with_places(rows: DataFrame, order: Column, name: str) -> DataFrame:
+    """``rows`` with their places in ``order``, from 0. Each task numbers a range, and only its size is collected."""
+    part = unused_name("part", rows)
+    ranged = store(rows.repartitionByRange(order).withColumn(part, F.spark_partition_id()))
+    sizes = dict(ranged.groupBy(part).count().collect())
+    ahead = F.lit(offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0))]))[F.col(part)]
+    return ranged.withColumn(name, ahead + F.row_number().over(Window.partitionBy(part).orderBy(order)) - 1).drop(part)
+
+
 def tiles(rows: DataFrame, capacity: int, stage: Stage) -> DataFrame:
     """Deal ``rows`` into tiles in which every visitor of a ``group`` meets every one of its members exactly once.
 

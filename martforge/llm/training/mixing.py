@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martforge.llm.support.columns import text_or_empty
 from martforge.llm.support.scratch import scratch_tables, store
-from martforge.llm.support.skew import attach, broadcast_or_salted_join
+from martforge.llm.support.skew import attach, broadcast_or_salted_join, with_places
 from martforge.llm.support.words import WORD
 from martforge.workspace import Stage
 
@@ -54,8 +54,8 @@ def _ticket(rate: Column, luck: Column) -> Column:
 
 def cycling_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """``source, weight``: the ``weights`` in turn for the sources in code point order, null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(weights))[turn % len(weights)])
+    sources = with_places(docs.select("source").distinct(), F.asc_nulls_last("source"), "place")
+    return sources.select("source", F.lit(list(weights))[F.col("place") % len(weights)].alias("weight"))
 
 
 def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:

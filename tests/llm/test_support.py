@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martforge.llm.dedup.components import connected_components
 from martforge.llm.support.columns import slices
 from martforge.llm.support.scratch import scratch_tables
-from martforge.llm.support.skew import tiles
+from martforge.llm.support.skew import tiles, with_places
 from martforge.llm.support.spans import merge_spans, running_totals
 from martforge.llm.support.training_rows import bounded_sample, known_labels
 from martforge.operators.skew import salted_join
@@ -48,6 +48,14 @@ def test_a_hot_key_is_spread_over_all_tasks_and_joined_whole(spark):
     assert len(tasks) >= 4 and max(tasks.values()) < 1500
 
 
+def test_places_run_on_from_one_task_to_the_next(spark):
+    rows = spark.range(1000).select(F.nullif("id", F.lit(0)).alias("part"))
+    with temporary_settings(spark, NO_SHORTCUTS):
+        placed = with_places(rows, F.desc_nulls_last("part"), "place")
+        assert_rows(placed, [(999 - place or None, place) for place in range(1000)])
+        assert len({task for _, task in placed.select("place", F.spark_partition_id()).collect()}) > 2
+
+
 def test_every_visitor_meets_every_member_in_exactly_one_bounded_tile(spark, frame):
     sides = [(0, node, node < 100, 1) for node in range(170)] + [(1, 500, True, 1), (1, 501, False, 1)]
     with scratch_tables(spark) as stage:
