@@ -6,8 +6,12 @@
    shortest index lists.
 4. Texts on a much-read list form a block, and a text visits each block that holds one of its candidates. There the
    words themselves are compared. So a text travels once per block instead of once per pair, and no pair is a row.
+5. Where a block is too large for one task, its texts and visitors are first compared with its most typical text. Those
+   that are close to it form a crowd (see ``crowds``), whose links follow from the triangle inequality.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 
 from martforge.llm.dedup.components import LINK_SUMMARY, duplicate_classes, summarise_links
 from martforge.llm.dedup.copies import collapse_copies, first_copies, text_key
+from martforge.llm.dedup.crowds import between_crowds, links_within_crowds
 from martforge.llm.dedup.shingles import ENTRIES, SKETCH, Similarity, shingle_sets
 from martforge.llm.support.arrays import to_numpy
 from martforge.llm.support.columns import map_slices, text_or_empty
@@ -33,7 +38,7 @@ _SLICE_BYTES = 256 << 10
 
 
 def _screen(docs: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """The distinct texts with their ``size``, and ``is_crowded`` where too few of their subsets are theirs alone."""
+    """The distinct texts with their ``size``, and ``is_suspect`` where too few of their subsets are theirs alone."""
     sketch = map_slices(text_or_empty(), similarity.sketch, SKETCH, _SLICE_BYTES)
     texts = stage(collapse_copies(docs, text_key(), "doc_id", sketch=sketch).select("*", "sketch.*").drop("sketch"))
     layouts = texts.select("node", F.posexplode("bands.signatures").alias("layout", "signatures"))
@@ -45,7 +50,7 @@ def _screen(docs: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     free = free_units.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("layout", "count"))).alias("free"))
     short = F.transform("bands.units", lambda units, layout: F.coalesce(F.col("free")[layout], F.lit(0)) < units)
     return texts.join(free, "node", "left").select(
-        "node", "key", "first_id", "count", "size", F.array_contains(short, True).alias("is_crowded")
+        "node", "key", "first_id", "count", "size", F.array_contains(short, True).alias("is_suspect")
     )
 
 
@@ -121,42 +126,88 @@ def _blocks_and_visits(entries: DataFrame, stage: Stage) -> DataFrame:
     return members.unionByName(visits.select("node", "group", F.lit(False).alias("is_member")).distinct())
 
 
-def _verify_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+def _typicality(entries: DataFrame) -> DataFrame:
+    """``node, typicality``: how often a text's subsets are indexed. Among near copies, the least edited leads."""
+    is_indexed_subset = F.col("is_home") & ~F.col("is_deletion")
+    return entries.groupBy("node").agg(F.sum(F.col("n_subsets") * is_indexed_subset.cast("int")).alias("typicality"))
+
+
+def _compare(similarity: Similarity, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Visitors by members: which two are similar, and in which pairs the visitor has the larger set."""
     nodes, rows, places = np.unique(to_numpy(tile["node"]), return_index=True, return_inverse=True)
-    sets = shingle_sets(tile["text"].take(rows).combine_chunks(), similarity.width)
     is_member = to_numpy(tile["is_member"])
     visitors, members = places[~is_member], places[is_member]
-    # A pair counts once: when its larger set visits the block of the smaller.
-    rank = sets.sizes * len(nodes) + np.arange(len(nodes))
+    same = visitors[:, None] == members
+    if not same.size:
+        return same, same
+    sets = shingle_sets(tile["text"].take(rows).combine_chunks(), similarity.width)
     similar = similarity.holds(sets.overlaps(visitors, members), sets.sizes[visitors, None], sets.sizes[members])
-    counted = tile.select(["node", "count"])
-    linked = similar & (rank[visitors, None] > rank[members])
-    return summarise_links(counted.filter(~is_member), counted.filter(is_member), linked)
+    rank = sets.sizes * len(nodes) + np.arange(len(nodes))
+    return similar | same, rank[visitors, None] > rank[members]
+
+
+def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """A pair counts once: when its larger set visits the block of the smaller."""
+    similar, larger = _compare(similarity, tile)
+    counted, is_member = tile.select(["node", "count"]), to_numpy(tile["is_member"])
+    return summarise_links(counted.filter(~is_member), counted.filter(is_member), similar & larger)
+
+
+def _near_centre(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    similar, _ = _compare(similarity, tile)
+    return tile.select(["node", "count", "group"]).filter(~to_numpy(tile["is_member"])).filter(similar.any(1))
+
+
+def _in_tiles(
+    tiled: DataFrame, kernel: Callable[[Similarity, pa.Table], pa.Table], similarity: Similarity, result_type: str
+) -> DataFrame:
+    def run(tile: pa.Table) -> pa.Table:
+        return kernel(similarity, tile)
+
+    return by_tile(tiled).applyInArrow(run, result_type)
+
+
+def _find_crowds(
+    sides: DataFrame, spelled: DataFrame, closeness: Similarity, tile_shingles: int, stage: Stage
+) -> DataFrame:
+    """``node, count, crowd`` for the texts that are close to the centre of a large block; the largest block wins."""
+    blocks = sides.where("is_member").groupBy("group").agg(
+        F.count("*").alias("count"), F.sum("weight").alias("weight"), F.max_by("node", "typicality").alias("centre")
+    )
+    crowd = F.struct("weight", "centre").alias("crowd")
+    large = stage(blocks.where(F.col("weight") > tile_shingles).select("group", "count", crowd))
+    around = salted_join(sides, large.drop("count"), "group", large, ["node"])
+    met = around.select("node", "count", "weight", F.col("crowd").alias("group")).distinct()
+    roles = F.when(F.col("node") == F.col("group.centre"), F.lit([False, True])).otherwise(F.lit([False]))
+    tiled = tiles(stage(met.withColumn("is_member", F.explode(roles))), tile_shingles, stage).join(spelled, "node")
+    close = _in_tiles(tiled, _near_centre, closeness, "node long, count long, group struct<weight long, centre long>")
+    return stage(close.groupBy("node", "count").agg(F.max("group")["centre"].alias("crowd")))
 
 
 def _find_links(
-    texts: DataFrame, docs: DataFrame, similarity: Similarity, tile_shingles: int, stage: Stage
+    texts: DataFrame, docs: DataFrame, similarity: Similarity, closeness: Similarity, tile_shingles: int, stage: Stage
 ) -> DataFrame:
     plain = docs.select("doc_id", text_or_empty().alias("text"))
     spelled = stage(first_copies(plain, texts).select("node", "doc.text"))
     with scratch_tables(docs.sparkSession) as briefly:
-        sides = _blocks_and_visits(briefly(_shared_entries(spelled, similarity, briefly)), briefly)
+        entries = briefly(_shared_entries(spelled, similarity, briefly))
         weights = texts.select("node", "count", F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight"))
-        sides = stage(sides.join(weights, "node"))
-    tiled = tiles(sides, tile_shingles, stage).join(spelled, "node")
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(similarity, tile)
-
-    return by_tile(tiled).applyInArrow(verify, LINK_SUMMARY)
+        sides = stage(_blocks_and_visits(entries, briefly).join(weights.join(_typicality(entries), "node"), "node"))
+    crowds = _find_crowds(sides, spelled, closeness, tile_shingles, stage)
+    tiled = tiles(stage(between_crowds(sides.drop("typicality"), crowds, stage)), tile_shingles, stage)
+    compared = _in_tiles(tiled.join(spelled, "node"), _link_tile, similarity, LINK_SUMMARY)
+    return compared.unionByName(links_within_crowds(crowds, stage))
 
 
-def _text_classes(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+def _text_classes(docs: DataFrame, similarity: Similarity, tile_shingles: int, count_links: bool) -> DataFrame:
+    # Texts that are similar to one centre share its component. To be similar to each other, they must be closer to it.
+    closeness = similarity.twice_as_close() if count_links else similarity
     with scratch_tables(docs.sparkSession) as stage:
         with scratch_tables(docs.sparkSession) as briefly:
             texts = stage(_screen(docs, similarity, briefly).where(F.col("size") > 0))
-        links = _find_links(texts.where("is_crowded"), docs, similarity, tile_shingles, stage)
-        return store(duplicate_classes(texts, links, stage))
+        links = _find_links(texts.where("is_suspect"), docs, similarity, closeness, tile_shingles, stage)
+        classes = duplicate_classes(texts, links, stage)
+        return store(classes if count_links else classes.drop("n_links"))
 
 
 def similar_documents(
@@ -166,14 +217,15 @@ def similar_documents(
 
     Adds ``n_shingles`` (the size of the set), ``n_links`` (other rows linked directly) and ``component_id`` (the
     smallest id that links lead to, or the row's own). A task compares about ``tile_shingles`` shingles with as many
-    others at once. The work within a group of distinct near copies grows with the square of its size, as its links do.
+    others at once. Near copies within half the allowed distance of their most typical text cost linear work; one that
+    is further from it is compared with all of its group.
 
     A null text, or one without words, has an empty set and links with nothing. Texts of any length are compared whole.
     A pair exactly at the threshold links. Repeated rows link with each other. Ids only name components: a repeated id
     links nothing by itself, and a null id names a component only if it has no other. An empty table stays empty.
     Other columns pass through, unless they have the name of an added one.
     """
-    classes = _text_classes(docs, similarity, tile_shingles)
+    classes = _text_classes(docs, similarity, tile_shingles, count_links=True)
     results = classes.select("key", "count", F.col("size").alias("n_shingles"), "n_links", "component_id")
     return attach(docs, text_key(), results).withColumns(
         {
@@ -190,6 +242,7 @@ def drop_similar_documents(
     """Keep exactly one row of each component of ``similar_documents``, one with its smallest id, and add no columns.
 
     Rows without words are in no component and all stay. A tie is settled by the rows' contents, so reruns agree.
+    As links are not counted, all near copies that are similar to their most typical text cost linear work.
     """
-    firsts = _text_classes(docs, similarity, tile_shingles).where("is_first")
+    firsts = _text_classes(docs, similarity, tile_shingles, count_links=False).where("is_first")
     return first_copies(docs, firsts).select("doc.*").union(docs.where(~text_or_empty().rlike(WORD)))

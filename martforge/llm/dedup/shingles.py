@@ -5,8 +5,10 @@ A hash deals all possible shingles into segments. If two sets differ in at most
 finds the sets with the same subset there, and a second those whose subset has one shingle more or fewer.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ _BAND_TOPS = np.unique(np.ceil(1.5 ** np.arange(54)).astype(np.int64))
 # Segments per unit, so that a set can do without the few subsets that it shares by chance.
 _SEGMENT_SURPLUS = 1.15
 _COLUMNS_AT_ONCE = 2048
+_MAX_DENOMINATOR = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -98,7 +101,11 @@ class Similarity:
 
     @property
     def _ratio(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator(1_000_000)
+        return Fraction(self.threshold).limit_denominator(_MAX_DENOMINATOR)
+
+    def twice_as_close(self) -> Self:
+        """Two texts that are this similar to a third are similar to each other, as Jaccard distance is a metric."""
+        return replace(self, threshold=math.ceil((1 + self._ratio) / 2 * _MAX_DENOMINATOR) / _MAX_DENOMINATOR)
 
     def holds(self, overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         return overlap * self._ratio.denominator >= (size + other_size - overlap) * self._ratio.numerator

@@ -7,6 +7,8 @@ import pyarrow as pa
 import pytest
 
 from martforge.llm import queries, queries_sql
+from martforge.llm.dedup import jaccard
+from martforge.llm.dedup.crowds import between_crowds
 from martforge.llm.dedup.jaccard import drop_similar_documents, similar_documents
 from martforge.llm.dedup.shingles import Similarity, shingle_sets
 from tests.llm.support import links_and_components, made_up_words, shingles_of, with_clashing_columns
@@ -50,6 +52,42 @@ def test_every_link_is_found_and_counted_once(documents, similarity):
     assert_rows(found.select("doc_id", "n_shingles", "n_links", "component_id"), all_pairs(rows, similarity))
 
 
+def edited_copies(chance: random.Random, words: list[str], edits: list[int]) -> list[str]:
+    """For each number in ``edits``, a copy of ``words`` with that many replaced."""
+    changed = [chance.sample(range(len(words)), count) for count in edits]
+    return [" ".join(f"{chance.random()}" if i in own else word for i, word in enumerate(words)) for own in changed]
+
+
+@pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity(5, 0.8)], ids=str)
+def test_overlapping_crowds_and_their_fringes_keep_every_link(documents, similarity):
+    chance = random.Random(4)
+    words = made_up_words(chance, 200)
+    originals = [words, words[:-12], words[30:], made_up_words(chance, 130)]
+    texts = [text for own in originals for text in edited_copies(chance, own, [0, *[1, 1, 1, 2, 3, 4, 5, 9] * 15])]
+    rows = list(enumerate(chance.sample(texts, len(texts)) + texts[::7]))
+    docs, expected = documents(*rows), all_pairs(rows, similarity)
+    found = similar_documents(docs, similarity, tile_shingles=5000)
+    assert_rows(found.select("doc_id", "n_shingles", "n_links", "component_id"), expected)
+    kept = drop_similar_documents(docs, similarity, tile_shingles=5000)
+    assert_rows(kept.select("doc_id"), [(first,) for first in {row[-1] for row in expected}])
+
+
+def test_the_texts_of_a_crowd_are_counted_without_meeting_each_other(documents, monkeypatch):
+    visits = []
+
+    def count_visits(*arguments):
+        sides = between_crowds(*arguments)
+        visits.append(sides.where("NOT is_member").count())
+        return sides
+
+    monkeypatch.setattr(jaccard, "between_crowds", count_visits)
+    chance = random.Random(5)
+    texts = edited_copies(chance, made_up_words(chance, 150), [1] * 999 + [0])
+    found = similar_documents(documents(*enumerate(texts)), Similarity(3, 0.9), tile_shingles=20_000)
+    assert_rows(found.select("n_links", "component_id"), [(999, 0)] * 1000)
+    assert visits == [0]
+
+
 def test_the_sample_corpus_matches_its_sql(spark, sample_dir):
     found = queries.near_duplicate_documents(spark, sample_dir)
     assert_matches_sql(found, queries_sql.NEAR_DUPLICATE_DOCUMENTS, sample_dir)
