@@ -11,8 +11,10 @@ from martforge.sources.tables import Span
 
 _BANDS = 4096
 _MAX_RANGES = 32
-# 2^28 bits, of which each id sets three. That lets through about one stranger in thirty at 30 million ids.
-_BLOOM_WORDS = 1 << 22
+# A scope is broadcast anew for each table of each load, so neither its ids nor its filter may exceed this many rows.
+_BLOOM_WORDS = 1 << 17
+# Each id sets three bits of a word. At 16 ids a word, about one stranger in six gets through, and soon after most do.
+_BLOOM_CAPACITY = 16 * _BLOOM_WORDS
 
 
 def _bloom_word(value: Column) -> Column:
@@ -34,7 +36,8 @@ class IdScope:
     def __init__(self, rows: DataFrame, id_column: str):
         self._ids = rows.select(column(id_column).cast("bigint").alias("_scope_id")).dropna()
         count, lowest, highest = self._ids.selectExpr("count(*)", "min(_scope_id)", "max(_scope_id)").first()
-        self._is_small = count <= joins.BROADCAST_ID_LIMIT
+        self._is_small = count <= min(joins.BROADCAST_ID_LIMIT, _BLOOM_WORDS)
+        self._fits_filter = count <= _BLOOM_CAPACITY
         self.ranges = self._split_at_widest_gaps(lowest, highest) if count else []
 
     def spans(self, id_column: str) -> list[Span]:
@@ -50,18 +53,23 @@ class IdScope:
     def keep(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Exactly the rows with one of the ids.
 
-        Ids too many to broadcast are joined by a shuffle, ahead of which a Bloom filter of fixed size drops most of
-        the other rows.
+        Ids too many to broadcast are joined by a shuffle. Unless they would saturate it, a small Bloom filter drops
+        most of the other rows first. What is broadcast is thus bounded, however many ids there are.
         """
         nearby, value = self.nearby(rows, id_column), column(id_column).cast("bigint")
         if self._is_small:
             return nearby.join(F.broadcast(self._ids), value == F.col("_scope_id"), "left_semi")
+        likely = self._passing_filter(nearby, id_column) if self._fits_filter else nearby
+        # Spark underestimates one column of a wide Parquet table, and would broadcast millions of ids without the hint.
+        ids = self._ids.toDF(id_column).distinct().hint("merge")
+        return joins.look_up(likely, ids, id_column, "left_semi").selectExpr(*map(quoted, rows.columns))
+
+    def _passing_filter(self, rows: DataFrame, id_column: str) -> DataFrame:
+        value = column(id_column).cast("bigint")
         words = self._ids.groupBy(_bloom_word(F.col("_scope_id")).alias("_word"))
         bloom, bits = words.agg(F.bit_or(_bloom_bits("_scope_id")).alias("_bits")), _bloom_bits(id_column)
         passes = (_bloom_word(value) == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        likely = nearby.join(F.broadcast(bloom), passes, "left_semi")
-        exact = joins.look_up(likely, self._ids.toDF(id_column).distinct(), id_column, "left_semi")
-        return exact.selectExpr(*map(quoted, rows.columns))
+        return rows.join(F.broadcast(bloom), passes, "left_semi")
 
     def _split_at_widest_gaps(self, lowest: int, highest: int) -> list[tuple[int, int]]:
         by_band = self._ids.groupBy(F.expr(f"_scope_id DIV {(highest - lowest) // _BANDS + 1}"))

@@ -60,6 +60,21 @@ def test_of_ids_beyond_the_limit_only_a_bloom_filter_is_broadcast(hot_rows, plan
     assert kept.count() == hot_rows.where("key < 100 AND key % 2 = 0").count()
 
 
+def test_ids_beyond_the_limit_are_shuffled_even_if_spark_takes_them_for_few(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ID_LIMIT", 10)
+    ids = spark.range(100).selectExpr("nullif(id % 50 * 2, 0) AS id")
+    rows = spark.range(300).selectExpr("id AS payload", "int(nullif(id % 150, 4)) AS key")
+    kept = IdScope(ids, "id").keep(rows, "key")
+    assert_rows(kept, rows.where("key BETWEEN 2 AND 98 AND key % 2 = 0"))
+    assert re.search("SortMergeJoin.*LeftSemi", plan_of(kept, "simple").partition("Initial Plan")[0])
+
+
+def test_of_millions_of_ids_nothing_is_broadcast(spark, plan_of):
+    kept = IdScope(spark.range(0, 4_400_000, 2), "id").keep(spark.range(-3, 8), "id")
+    assert_rows(kept, zip([0, 2, 4, 6]))
+    assert "Broadcast" not in plan_of(kept, "simple")
+
+
 def test_one_very_late_id_does_not_drag_other_child_rows_into_a_window(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ID_LIMIT", 0)
     in_the_window = [*range(1, 200, 2), 4999]
