@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martforge.marts import compliments, sales, tax
-from martforge.marts.transactions import Transactions
+from martforge.marts.transactions import LINE_ID, Transactions
 from martforge.operators import joins
 from martforge.operators.ancestry import find_roots
 from martforge.operators.id_scope import IdScope
@@ -75,6 +75,19 @@ def test_of_millions_of_ids_nothing_is_broadcast(spark, plan_of):
     assert "Broadcast" not in plan_of(kept, "simple")
 
 
+def test_a_windowed_tax_fact_broadcasts_fewer_rows_than_it_has_lines(spark, tmp_path, monkeypatch):
+    tables = {"pos_transactions": [header(1, "2023-10-02", 1)], "transaction_detail": [(1, 1)]}
+    folder, many_lines = write_tables(tmp_path, tables), str(tmp_path / "many_lines")
+    line = ParquetSource(spark, folder).table("transaction_detail").drop(LINE_ID)
+    spark.range(300_000).toDF(LINE_ID).crossJoin(line).write.parquet(many_lines)
+    source = ParquetSource(spark, folder, {"transaction_detail": many_lines})
+    sizes, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
+    windowed = Transactions(source, source.table("pos_transactions"))
+    assert_rows(tax.line_taxes(windowed).select("id_transaction", "line_count"), [(1, 300_000)])
+    assert max(sizes) <= 131_072
+
+
 def test_one_very_late_id_does_not_drag_other_child_rows_into_a_window(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ID_LIMIT", 0)
     in_the_window = [*range(1, 200, 2), 4999]
