@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from martforge.functions.names import column, quoted, require_columns
-from martforge.operators import merge
+from martforge.operators import joins, merge
 from martforge.operators.compare import comparable
 from martforge.operators.id_scope import IdScope
 from martforge.operators.joins import key_columns
@@ -21,6 +21,9 @@ from martforge.workspace import staged
 
 Key = str | Sequence[str]
 
+# Whole rows take far more memory than their keys, so fewer of them may be broadcast.
+_BROADCAST_ROW_LIMIT = 100_000
+
 
 def load(
     table: StoredTable, batch: DataFrame, mode: LoadMode, key: Key | None = None, order_by: Key | None = None
@@ -55,18 +58,27 @@ def load_unique(table: StoredTable, batch: DataFrame, mode: LoadMode, key: Key |
 
 
 def load_staged(table: StoredTable, batch: DataFrame, mode: LoadMode, key: Key, base: Version | None = None) -> None:
-    """``load_unique`` for a batch that is already on disk in the table's types, and so can be read twice."""
+    """``load_unique`` for a batch that is already on disk in the table's types, and so can be read twice.
+
+    Spark would judge the batch by its compressed files and broadcast even a large one, so it is counted first.
+    """
     mode, keys, base = LoadMode(mode), key_columns(key), base or table.version()
     if mode is LoadMode.APPEND or not base.partitions:
         table.write(batch, base=base)
-    elif mode is LoadMode.IGNORE:
-        table.write(merge.without_keys(batch, rows_near(table, batch, keys, base), keys), base=base)
+        return
+    size = batch.count()
+    many_keys = size > joins.BROADCAST_ID_LIMIT
+    if mode is LoadMode.IGNORE:
+        near = _shuffled_if(many_keys, rows_near(table, batch, keys, base))
+        table.write(merge.without_keys(batch, near, keys), base=base)
     else:
         merge.require_known_columns(batch, base.schema.names)
         batch = lay_out(batch, base.schema) if mode is LoadMode.REPLACE else batch
-        with staged(_matches(table, base, batch, keys)) as matches:
+        near = _shuffled_if(many_keys or size > _BROADCAST_ROW_LIMIT, rows_near(table, batch, keys, base))
+        with staged(_matches(near, base, batch, keys)) as matches:
             touched = {row[0] for row in matches.where("NOT _is_same").select("_home").distinct().collect()}
-            changed, stored = merge.without_keys(batch, matches.where("_is_same"), keys), table.read(touched, base)
+            changed = merge.without_keys(batch, _shuffled_if(many_keys, matches.where("_is_same")), keys)
+            stored = _shuffled_if(many_keys, table.read(touched, base))
             combine = merge.replace if mode is LoadMode.REPLACE else merge.upsert
             table.write(combine(stored, changed, keys), touched, base)
 
@@ -139,11 +151,16 @@ def _resolve(
     return batch
 
 
-def _matches(table: StoredTable, base: Version, batch: DataFrame, keys: list[str]) -> DataFrame:
+def _shuffled_if(is_large: bool, rows: DataFrame) -> DataFrame:
+    """``rows`` for a join that, if it is large, broadcasts neither side."""
+    return rows.hint("merge") if is_large else rows
+
+
+def _matches(near: DataFrame, base: Version, batch: DataFrame, keys: list[str]) -> DataFrame:
     """For each stored row with a key of the batch: its partition, and whether it alone already has those values."""
     values, key = comparable(batch.drop(*keys).schema), list(map(column, keys))
     home = F.expr(base.layout.partition_sql).alias("_home")
-    stored = rows_near(table, batch, keys, base).select(*key, home, values.alias("_old"))
+    stored = near.select(*key, home, values.alias("_old"))
     is_same = F.col("_old").eqNullSafe(F.col("_new")) & (F.count("*").over(Window.partitionBy(*key)) == 1)
     return stored.join(batch.select(*key, values.alias("_new")), keys).select(*key, "_home", is_same.alias("_is_same"))
 

@@ -14,6 +14,7 @@ from martforge.operators.id_scope import IdScope
 from martforge.operators.merge import one_per_key
 from martforge.operators.windows import in_window
 from martforge.periods import TimeWindow
+from martforge.sinks import loads
 from martforge.sources.tables import ParquetSource
 from martforge.workspace import scratch_folder, shared_root, staged
 from tests.shop_tables import DAY, header, write_tables
@@ -31,6 +32,24 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def broadcasts_of_load(plan_of, monkeypatch):
+    """``broadcasts_of_load(table, batch, mode)`` loads by ``id``, and gives the kinds of join planned by broadcast."""
+
+    def load(table, batch, mode):
+        plans = []
+
+        def watched(write):
+            return lambda rows, *args, **kwargs: plans.append(plan_of(rows, "simple")) or write(rows, *args, **kwargs)
+
+        monkeypatch.setattr(loads, "staged", watched(staged))
+        monkeypatch.setattr(table, "write", watched(table.write))
+        loads.load_unique(table, batch, mode, "id")
+        return set(re.findall(r"BroadcastHashJoin .*, (\w+), Build", "".join(plans)))
+
+    return load
+
+
 @pytest.fixture
 def hot_rows(spark):
     """Rows of which a third share one key, in a session that treats kilobytes as it would gigabytes."""
@@ -88,6 +107,27 @@ def test_a_windowed_tax_fact_broadcasts_fewer_rows_than_it_has_lines(spark, tmp_
     assert max(sizes) <= 131_072
 
 
+@pytest.mark.parametrize("size, is_broadcast", [(100, True), (150_000, False)])
+def test_only_a_small_batch_is_broadcast_to_be_compared(spark, warehouse, broadcasts_of_load, size, is_broadcast):
+    table = warehouse.plain_table("facts")
+    table.append(spark.range(-5, 5).selectExpr("id", "'old' AS state"))
+    batch = spark.range(size).selectExpr("id", "'new' AS state")
+    assert ("Inner" in broadcasts_of_load(table, batch, "replace")) == is_broadcast
+    assert_rows(table.read().groupBy("state").count(), [("old", 5), ("new", size)])
+
+
+@pytest.mark.parametrize("mode, winner", [("replace", "new"), ("upsert", "new"), ("ignore", "old")])
+def test_a_load_of_keys_beyond_the_limit_broadcasts_only_their_filter(
+    frame, warehouse, broadcasts_of_load, monkeypatch, mode, winner
+):
+    monkeypatch.setattr(joins, "BROADCAST_ID_LIMIT", 2)
+    table, schema = warehouse.plain_table("facts"), "id long, state string"
+    table.append(frame(schema, (1, "old"), (2, "same"), (3, "old"), (None, "old")))
+    batch = frame(schema, (2, "same"), (3, "new"), (4, "new"), (None, "new"))
+    assert broadcasts_of_load(table, batch, mode) == {"LeftSemi"}
+    assert_rows(table.read(), [(1, "old"), (2, "same"), (3, winner), (4, "new"), (None, "old"), (None, "new")])
+
+
 def test_one_very_late_id_does_not_drag_other_child_rows_into_a_window(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ID_LIMIT", 0)
     in_the_window = [*range(1, 200, 2), 4999]
