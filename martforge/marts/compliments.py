@@ -11,6 +11,7 @@ from martforge.marts.layers import OWNER, Fact, Layer, MartFamily
 from martforge.marts.transactions import VALID_STATUS, Transactions
 from martforge.operators.joins import join_totals
 from martforge.operators.merge import LoadMode
+from martforge.periods import LOCAL_OFFSET_HOURS
 from martforge.sources.schemas import SOLD_AT, TRANSACTION_ID
 
 # Codes of the point-of-sale system.
@@ -88,6 +89,7 @@ FACT = Fact(
     day="raw_mart_compliment_date",
     zone="UTC",
     key="raw_mart_compliment_transaction_id",
+    sold_at=f"raw_mart_compliment_datetime + INTERVAL '{LOCAL_OFFSET_HOURS}' HOUR",
     mode=LoadMode.UPSERT,
     child_tables=("transaction_has_promo",),
     rule=compliment_facts,

sales_backfill: read the sources once for all steps

Symptom: Each 31-day fact load scanned the headers and every child table again, so reads grew with steps times table size.
Evidence: At 10 times sf0.1, 55.0M of 65.9M rows read were source tables or the per-step copies of headers and lines.
Fix: The facts of all due days are worked out in one pass, with the shuffle partitions of all steps, into a scratch table. Each step still loads its days by key and is recorded on its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2249 -> 1153 s, shuffle 6.23 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 3.22 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 514 -> 294 MB; at 6 GB of input CPU 9846 -> 3786 s, shuffle 55.93 -> 33.72 GB, spill 0.00 -> 0.00 GB, read 54.78 -> 18.19 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 2072 -> 1252 s, shuffle 6.76 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 3.25 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 638 -> 294 MB.

@@ -43,10 +43,12 @@ class Fact(Layer):
     """A mart with one row per transaction. It is loaded in ``mode`` by ``key``, the column that holds the id.
 
     ``header_rule`` gives, for the headers that can have a fact, the columns that follow from the header alone. All
-    that a correction can change is among them, so a corrected fact keeps its other columns.
+    that a correction can change is among them, so a corrected fact keeps its other columns. ``sold_at`` is SQL for
+    a row's local time of sale.
     """
 
     key: str
+    sold_at: str
     mode: LoadMode = LoadMode.REPLACE
     child_tables: Sequence[str]
     rule: Callable[[Transactions], DataFrame]

@@ -178,6 +178,7 @@ FACT = Fact(
     prefix="raw_mart_sales_dashboard_",
     day="raw_mart_sales_dashboard_date",
     key="raw_mart_sales_dashboard_id_transaction",
+    sold_at="raw_mart_sales_dashboard_datetime",
     child_tables=(
         "transaction_detail",
         "transaction_addon_detail",

@@ -106,6 +106,7 @@ FACT = Fact(
     prefix="raw_mart_tax_report_",
     day="raw_mart_tax_report_date",
     key="raw_mart_tax_report_id_transaction",
+    sold_at="raw_mart_tax_report_datetime",
     child_tables=("transaction_detail", "transaction_detail_extend"),
     rule=tax_facts,
     header_rule=tax_headers,

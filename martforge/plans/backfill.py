@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.marts.layers import Fact, Layer, MartFamily, Rollup
-from martforge.operators.windows import days_of
-from martforge.periods import Grain, calendar_days
+from martforge.operators.windows import days_of, in_daily_windows
+from martforge.periods import ONE_DAY, Grain, calendar_days
 from martforge.plans.corrections import all_current_headers
 from martforge.plans.history import LoadHistory, last_attempts
 from martforge.plans.mart_loads import load_fact, load_fact_days, roll_up
 from martforge.plans.refresh import record_release
 from martforge.plans.warehouse import Warehouse
+from martforge.session import wider_shuffles
+from martforge.sinks.loads import load_unique
 from martforge.sources.schemas import SOLD_AT
 from martforge.sources.tables import Source
+from martforge.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -44,18 +47,22 @@ def backfill(
     """Build every layer for the days ``first`` through ``last``, by default all, and return control totals.
 
     Each layer is loaded in steps of ``days_per_load`` days, and each finished step goes into the history. A
-    restart skips those, so fewer days per load lose less to a stop but read the child tables more often.
+    restart skips those. The fact's first step reads the sources for all the days that are due.
     """
     days = calendar_days(first, last) if first and last else _trading_calendar(source, warehouse, first, last)
     history = LoadHistory(warehouse)
     for layer in family.layers:
         due = _due_days(history, layer, days)
         steps = _in_steps(due, days_per_load) or ([] if warehouse.mart(layer).is_loaded() else [[]])
+        are_all = first is None and last is None and due == days
+        if isinstance(layer, Fact) and len(steps) > 1:
+            _load_fact_in_steps(layer, source, warehouse, history, steps, are_all)
+            continue
         for step in steps:
             with history.attempt(layer.job, step):
                 if isinstance(layer, Rollup):
                     roll_up(layer, warehouse, layer.grain.whole_periods(step))
-                elif first is None and last is None and step == days:
+                elif are_all:
                     load_fact(layer, source, warehouse)
                 else:
                     load_fact_days(layer, source, warehouse, step)
@@ -109,6 +116,26 @@ def release_ready_months(monthly: Rollup, warehouse: Warehouse, history: DataFra
     return MonthlyRelease(warehouse.read(monthly), held_back)
 
 
+def _load_fact_in_steps(
+    fact: Fact, source: Source, warehouse: Warehouse, history: LoadHistory, steps: list[list[date]], are_all: bool
+) -> None:
+    """Work out the facts of all steps in one pass, then load each step's by key and record it.
+
+    Child tables have no date, so each step on its own would scan them again.
+    """
+    due = [day for step in steps for day in step]
+    with scratch_folder(warehouse.spark, "facts") as folder:
+        scratch = replace(warehouse, root=folder.path)
+        for step in steps:
+            with history.attempt(fact.job, step):
+                if step is steps[0]:
+                    with wider_shuffles(warehouse.spark, len(steps)):
+                        load_fact_days(fact, source, warehouse, due, into=scratch, are_all=are_all)
+                # A day's closing midnight is stored under the next day.
+                rows = scratch.mart(fact).read_days({*step, *(day + ONE_DAY for day in step)})
+                load_unique(warehouse.mart(fact), rows.where(in_daily_windows(fact.sold_at, step)), fact.mode, fact.key)
+
+
 def _trading_calendar(source: Source, warehouse: Warehouse, first: date | None, last: date | None) -> list[date]:
     """The days of every month with a transaction, up to the latest one, within whichever bounds are given."""
     traded = days_of(all_current_headers(source, warehouse), f"to_date({SOLD_AT})")

@@ -42,12 +42,22 @@ def load_fact(
 
 
 def load_fact_days(
-    fact: Fact, source: Source, warehouse: Warehouse, days: Collection[date], merchant: int | None = None
+    fact: Fact,
+    source: Source,
+    warehouse: Warehouse,
+    days: Collection[date],
+    merchant: int | None = None,
+    into: Warehouse | None = None,
+    are_all: bool = False,
 ) -> DataFrame:
-    """Load in one job what the daily runs of ``days`` would load one by one, and return the stored table."""
+    """Load in one job what the daily runs of ``days`` would load one by one, and return the stored table.
+
+    The facts follow the corrections in ``warehouse`` even if they go ``into`` another. ``are_all`` says that nothing
+    was sold on any other day, so that no child table is worth cutting down.
+    """
     windows = [TimeWindow.of_days(first, last) for first, last in day_ranges(days)]
-    with _transactions(source, warehouse, in_daily_windows(SOLD_AT, days), windows, merchant) as transactions:
-        return _store_facts(fact, warehouse, transactions)
+    with _transactions(source, warehouse, in_daily_windows(SOLD_AT, days), windows, merchant, are_all) as transactions:
+        return _store_facts(fact, into or warehouse, transactions)
 
 
 def load_compliments(
@@ -90,12 +100,19 @@ def roll_up(rollup: Rollup, warehouse: Warehouse, days: Collection[date] | None
 
 @contextmanager
 def _transactions(
-    source: Source, warehouse: Warehouse, in_time: Column, windows: Sequence[TimeWindow], merchant: int | None
+    source: Source,
+    warehouse: Warehouse,
+    in_time: Column,
+    windows: Sequence[TimeWindow],
+    merchant: int | None,
+    are_all: bool = False,
 ) -> Iterator[Transactions]:
     wanted = in_time if merchant is None else in_time & (F.col(MERCHANT) == merchant)
     needed = [[Span(SOLD_AT, window.start, window.end) for window in windows], Span(MERCHANT, merchant, merchant)]
     with staging(warehouse.spark) as stage:
-        yield Transactions(source, current_headers(source, warehouse, wanted, needed, stage), stage)
+        # A copy of all headers would be no cheaper to read than the source.
+        headers = current_headers(source, warehouse, wanted, needed, (lambda rows: rows) if are_all else stage)
+        yield Transactions(source, headers, stage, are_all)
 
 
 def _store_facts(

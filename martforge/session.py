@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -52,6 +52,19 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def wider_shuffles(spark: SparkSession, factor: int) -> AbstractContextManager[None]:
+    """Give a block that handles ``factor`` times the rows that many times the shuffle partitions, so no task grows.
+
+    Adaptive execution would merge them down to one per core, so that floor is raised too. It still merges tiny ones.
+    """
+    defaults = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": spark.conf.get("spark.sql.shuffle.partitions"),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": spark.sparkContext.defaultParallelism,
+    }
+    scaled = {name: str(factor * int(spark.conf.get(name, None) or default)) for name, default in defaults.items()}
+    return temporary_settings(spark, scaled)
+
+
 def run_together(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one fills the cores another leaves idle.
 

@@ -1,4 +1,4 @@
-"""Comparing DataFrames with plain rows, with each other and with DuckDB SQL."""
+"""Comparing DataFrames with plain rows, with each other and with DuckDB SQL, and watching what a job reads."""
 
 import math
 from collections import Counter
@@ -10,6 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 
+class WatchedSource:
+    """Notes what is asked of a source."""
+
+    def __init__(self, source):
+        self.spark, self.check, self._table, self.requests = source.spark, source.check, source.table, []
+
+    def table(self, name, *needed):
+        self.requests.append((name, *needed))
+        return self._table(name, *needed)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else value

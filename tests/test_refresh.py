@@ -15,7 +15,7 @@ from martforge.plans.warehouse import Warehouse
 from martforge.sources.schemas import SCHEMAS
 from martforge.sources.tables import ParquetSource, Span
 from tests.shop_tables import DAY, HEADERS, NEXT_DAY, SHOP, correction, header, write_tables
-from tests.support import assert_rows
+from tests.support import WatchedSource, assert_rows
 
 NEW_YEAR = date(2024, 1, 1)
 VOID_THE_FIRST = correction(1, 1, "2023-10-02 09:15", 100, status="9")
@@ -23,17 +23,6 @@ MOVE_THE_LAST = correction(3, 5, "2024-01-01 12:00", 12)
 SUPERSEDED = correction(2, 5, "2023-12-01 12:00", 11)
 
 
-class WatchedSource:
-    """Notes what is asked of a source."""
-
-    def __init__(self, source):
-        self.spark, self.check, self._table, self.requests = source.spark, source.check, source.table, []
-
-    def table(self, name, *needed):
-        self.requests.append((name, *needed))
-        return self._table(name, *needed)
-
-
 @pytest.fixture
 def batch(spark, tmp_path_factory):
     """``batch(*corrections)`` makes a DataFrame of them."""
