tax_backfill: sum each month and each year once

Symptom: Monthly and yearly marts were loaded in 31-day steps although each load rebuilds whole periods, so a month was summed and written about twice and a full year about twelve times.
Evidence: At 10 times sf0.1, seven yearly loads built three years, and the daily report was read as 334,944 rows where one rollup and the control totals need 235,824.
Fix: A step runs on to the end of its last period and records all due days of the periods it rebuilt. Facts and daily layers keep their steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1404 -> 828 s, shuffle 3.99 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 1.81 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 323 -> 235 MB; at 6 GB of input CPU 6135 -> 2362 s, shuffle 37.30 -> 20.49 GB, spill 0.00 -> 0.00 GB, read 42.36 -> 10.29 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 1347 -> 824 s, shuffle 4.05 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 1.83 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -1,6 +1,7 @@
 """Jobs that use the load history to decide which days still need work."""
 
 import logging
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -47,13 +48,14 @@ def backfill(
     """Build every layer for the days ``first`` through ``last``, by default all, and return control totals.
 
     Each layer is loaded in steps of ``days_per_load`` days, and each finished step goes into the history. A
-    restart skips those. The fact's first step reads the sources for all the days that are due.
+    restart skips those. The fact's first step reads the sources for all the days that are due. A step of a monthly
+    or yearly mart rebuilds whole periods, and so finishes all their due days.
     """
     days = calendar_days(first, last) if first and last else _trading_calendar(source, warehouse, first, last)
     history = LoadHistory(warehouse)
     for layer in family.layers:
         due = _due_days(history, layer, days)
-        steps = _in_steps(due, days_per_load) or ([] if warehouse.mart(layer).is_loaded() else [[]])
+        steps = _in_steps(due, days_per_load, layer.grain) or ([] if warehouse.mart(layer).is_loaded() else [[]])
         are_all = first is None and last is None and due == days
         if isinstance(layer, Fact) and len(steps) > 1:
             _load_fact_in_steps(layer, source, warehouse, history, steps, are_all)
@@ -153,5 +155,13 @@ def _due_days(history: LoadHistory, layer: Layer, days: Sequence[date]) -> list[
     return [day for day in days if not is_current(day)]
 
 
-def _in_steps(days: list[date], days_per_load: int) -> list[list[date]]:
-    return [days[start : start + days_per_load] for start in range(0, len(days), days_per_load)]
+def _in_steps(days: list[date], days_per_load: int, grain: Grain = Grain.DAY) -> list[list[date]]:
+    """The sorted ``days`` in steps that each run on to the end of their last period, so that no period is in two."""
+    if days_per_load < 1:
+        raise ValueError("a load needs at least one day")
+    steps = []
+    while days:
+        end = bisect_right(days, grain.last_day(days[:days_per_load][-1]))
+        steps.append(days[:end])
+        days = days[end:]
+    return steps

@@ -8,7 +8,7 @@ import pytest
 
 from martforge.marts import compliments, sales, tax
 from martforge.marts.transactions import Transactions
-from martforge.periods import Grain
+from martforge.periods import Grain, calendar_days
 from martforge.plans.backfill import backfill
 from martforge.plans.corrections import corrections_table
 from martforge.plans.history import LoadHistory
@@ -110,6 +110,17 @@ def test_the_shared_pass_has_the_partitions_of_all_steps_and_fails_as_the_first(
     assert states(warehouse, tax.FACT) == {FIRST_DAY: "failed"}
 
 
+def test_each_month_and_year_is_rolled_up_once(spark, warehouse, tmp_path):
+    sold = ["2023-11-01", "2023-12-01", "2023-12-31", "2024-01-02"]
+    headers = [header(number, day, 10) for number, day in enumerate(sold)]
+    source = ParquetSource(spark, write_tables(tmp_path, {"pos_transactions": headers}))
+    backfill(tax.FAMILY, source, warehouse)
+    for layer in (tax.MONTHLY, tax.YEARLY):
+        assert not [path for path in warehouse.mart(layer).unused_paths(1) if "/load-" in path]
+        assert_rows(warehouse.read(layer), layer.compute(Transactions(source)))
+        assert states(warehouse, layer) == dict.fromkeys(calendar_days(date(2023, 11, 1), date(2024, 1, 2)), "success")
+
+
 @pytest.mark.parametrize("headers", [[], HEADERS[-2:]], ids=["no headers", "no sales"])
 def test_a_history_without_sales_leaves_an_empty_fact(spark, warehouse, tmp_path, headers):
     source = ParquetSource(spark, write_tables(tmp_path, {"pos_transactions": headers}))
