@@ -23,9 +23,12 @@ def corrections_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.dated_table("header_corrections", SOLD_AT)
 
 
-def corrected_headers(source: Source, corrections: DataFrame) -> DataFrame:
-    """The whole header of each correction. Columns that corrections lack come from the source, or are null."""
-    ids = IdScope(corrections, TRANSACTION_ID)
+def corrected_headers(source: Source, corrections: DataFrame, ids: IdScope | None = None) -> DataFrame:
+    """The whole header of each correction. Columns that corrections lack come from the source, or are null.
+
+    ``ids`` are those of the corrections, if the caller has them already.
+    """
+    ids = ids or IdScope(corrections, TRANSACTION_ID)
     headers = source.table("pos_transactions", ids.spans(TRANSACTION_ID))
     supplied = [name for name in corrections.columns if name != TRANSACTION_ID]
     rest = ids.keep(headers.drop(*supplied), TRANSACTION_ID)

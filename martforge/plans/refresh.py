@@ -59,8 +59,10 @@ def apply_corrections(
     table = corrections_table(warehouse)
     upsert_newer(table, corrections, TRANSACTION_ID, SEQUENCE)
     with staging(warehouse.spark) as stage:
-        latest = stage(IdScope(corrections, TRANSACTION_ID).keep(table.read(), TRANSACTION_ID))
-        _replace_facts(family, source, warehouse, corrected_headers(source, latest), stage, same_children=True)
+        # The same ids find the latest corrections, their headers and their stored facts.
+        ids = IdScope(stage(corrections.select(TRANSACTION_ID).distinct()), TRANSACTION_ID)
+        headers = corrected_headers(source, stage(ids.keep(table.read(), TRANSACTION_ID)), ids)
+        _replace_facts(family, source, warehouse, headers, stage, same_children=True, ids=ids)
     return _rebuild_changed_days(family, warehouse, rollups)
 
 
@@ -186,14 +188,18 @@ def _replace_facts(
     headers: DataFrame,
     stage: Stage,
     same_children: bool = False,
+    ids: IdScope | None = None,
 ) -> None:
-    """Replace the stored facts of the headers by their current ones, and note the days that changed."""
+    """Replace the stored facts of the headers by their current ones, and note the days that changed.
+
+    ``ids`` are those of the headers, if the caller has them already.
+    """
     fact, table = family.fact, warehouse.mart(family.fact)
     base, transactions = table.version(), Transactions(source, stage(headers), stage)
     if not base.number:
         table.write(fact.compute(transactions), base=base)
         return
-    stored = transactions.header_ids.keep(table.read(version=base), fact.key)
+    stored = (ids or transactions.header_ids).keep(table.read(version=base), fact.key)
     if same_children:
         stored = stage(stored)
         current = _restated(fact, source, transactions.headers, stored, stage)

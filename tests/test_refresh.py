@@ -7,6 +7,7 @@ import pytest
 
 from martforge.marts import sales, tax
 from martforge.marts.transactions import Transactions
+from martforge.operators.id_scope import IdScope
 from martforge.periods import TimeWindow, calendar_days
 from martforge.plans.backfill import release_ready_months
 from martforge.plans.mart_loads import load_fact
@@ -123,6 +124,29 @@ def test_repricing_a_stored_sale_reads_no_child_table_but_restoring_one_does(sho
     assert facts_after(correction(3, 1, "2023-10-02", 60)) == ([(60, 11)], {"pos_transactions", *tax.FACT.child_tables})
 
 
+def test_the_ids_of_a_batch_are_gathered_once_and_without_repeats(shop, warehouse, batch, monkeypatch):
+    gathered, gather = [], IdScope.__init__
+
+    def watched(scope, rows, id_column):
+        gathered.append(sorted(row[id_column] for row in rows.collect()))
+        gather(scope, rows, id_column)
+
+    monkeypatch.setattr(IdScope, "__init__", watched)
+    apply_corrections(tax.FAMILY, shop, warehouse, batch(VOID_THE_FIRST, SUPERSEDED, MOVE_THE_LAST))
+    assert gathered == [[1, 5]]
+
+
+def test_empty_batches_null_ids_and_copies_have_no_effect(shop, warehouse, batch, corrected):
+    # Made up for the test: a correction that names no transaction.
+    nameless, before = correction(9, None, "2023-10-02 12:00", 5), versions(tax.FAMILY, warehouse)
+    for corrections in (batch(), batch(nameless)):
+        assert not apply_corrections(tax.FAMILY, shop, warehouse, corrections).days
+    assert versions(tax.FAMILY, warehouse) == before
+
+    apply_corrections(tax.FAMILY, shop, warehouse, batch(nameless, *[VOID_THE_FIRST, MOVE_THE_LAST] * 2))
+    assert_rows(warehouse.read(tax.FACT), tax.FACT.compute(corrected))
+
+
 def test_a_feed_is_applied_only_as_far_as_it_is_new(shop, warehouse, batch):
     source = WatchedSource(shop)
     apply_correction_feed([tax.FAMILY], shop, warehouse, batch(VOID_THE_FIRST))
